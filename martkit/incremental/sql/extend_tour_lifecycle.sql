@@ -1,0 +1,5 @@
+-- A run that reaches 30 November was current then. It has since grown or stopped being current.
+-- uses: dim_tour_lifecycle_stage_history
+SELECT *, CASE WHEN valid_from > DATE '2024-11-30' THEN 'inserted'
+               WHEN valid_to >= DATE '2024-11-30' THEN 'updated' ELSE 'kept' END AS merge_action
+FROM dim_tour_lifecycle_stage_history
