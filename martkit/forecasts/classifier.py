@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import literal_rows
+from martkit.session import checkpoint
 from martkit.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -36,26 +37,38 @@ QUALITY_COLUMNS = {
 
 def train(
     examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], folder: str
-) -> str:
-    """Learn the boolean `label` from non-null `numbers` and any `categories`; return the new model's path."""
-    labelled = examples.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
+) -> str | None:
+    """Learn the boolean `label` from non-null `numbers` and any `categories`, and store the model.
+
+    Returns its path under `folder`, or None if no example has a label.
+    """
+    known = examples.where(F.col(label).isNotNull())
+    labelled = checkpoint(known.select(*numbers, *categories, F.col(label).cast("double").alias("label")))
     if labelled.isEmpty():
-        raise ValueError(f"there is no row with a known {label} to learn from")
-    hashers = [FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=CATEGORY_SLOTS)] if categories else []
-    assembler = VectorAssembler(inputCols=[*numbers, *[hasher.getOutputCol() for hasher in hashers]], outputCol="features")
-    regression = LogisticRegression(family="binomial", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
+        log.warning("no row has a known %s to learn from, so all get even odds", label)
+        return None
+    stages, inputs = [], list(numbers)
+    if categories:
+        stages.append(FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=CATEGORY_SLOTS))
+        inputs.append("hashed")
+    stages += [
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        LogisticRegression(family="binomial", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4),
+    ]
     path = f"{folder}/{uuid.uuid4().hex}"
-    Pipeline(stages=[*hashers, assembler, regression]).fit(labelled).save(path)
+    Pipeline(stages=stages).fit(labelled).save(path)
     return path
 
 
-def score(rows: DataFrame, model_path: str, name: str) -> DataFrame:
+def score(rows: DataFrame, model_path: str | None, name: str) -> DataFrame:
     """`rows` with the stored model's probability that the label is true."""
+    if model_path is None:
+        return rows.withColumn(name, F.lit(0.5))
     predicted = PipelineModel.load(model_path).transform(rows)
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def report_quality(scored: DataFrame, label: str, probability: str, model_path: str, report: Table) -> None:
+def report_quality(scored: DataFrame, label: str, probability: str, model_path: str | None, report: Table) -> None:
     """Log and store how well the scores fit the known labels. Ranking is only judged if both labels occur."""
     known = scored.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("label"), probability)
     rows, positives, mean, brier = known.agg(

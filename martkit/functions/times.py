@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 SECONDS_PER_DAY = 86_400
 
 # The `valid_to` of a version that still holds.
@@ -21,7 +22,7 @@ def instant(moment: datetime | date) -> Column:
     """A timestamp literal. A date stands for the start of its UTC day."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time.min, UTC)
-    return F.timestamp_micros(F.lit((moment - EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit((moment - EPOCH) // MICROSECOND))
 
 
 def utc_date(timestamp: Column | str) -> Column:
@@ -34,6 +35,11 @@ def utc_month(timestamp: Column | str) -> Column:
     return F.trunc(utc_date(timestamp), "month")
 
 
+def shifted(timestamp: Column | str, by: timedelta) -> Column:
+    """An instant moved by an exact duration. Adding an interval would follow the session's summer time."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + by // MICROSECOND)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """`end` minus `start` in seconds, after dropping each one's fraction of a second."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -17,9 +17,20 @@ from martkit.functions.times import instant
 from martkit.incremental import loads
 from martkit.plans.warehouse import Warehouse
 from martkit.settings import DEFAULTS, ONE_DAY, Calendar, Settings
+from martkit.sources.schemas import ddl
 from martkit.sources.tables import Partitioning
 
 
+def merge_booking_load(spark: SparkSession, source: str, target: str, changes: str, load: int) -> DataFrame:
+    """Upsert the new and changed bookings at the Parquet path `changes` into `<target>/fct_bookings`.
+
+    Tours and destinations come from `source`. Number the loads in ascending order: one that has been applied
+    already is skipped. The result is the stored fact, with what this run did to each booking.
+    """
+    bookings = spark.read.schema(ddl("bookings")).parquet(changes)
+    return loads.merge_bookings(Warehouse(spark, source, target), bookings, load)
+
+
 def refresh_daily_aggregate(
     spark: SparkSession,
     source: str,

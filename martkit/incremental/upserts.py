@@ -35,8 +35,9 @@ def upsert(
     else:
         # A row may have moved to another partition, so look up where its key is stored now.
         touched = table.partitions_of(union_all([rows, join_null_safe(table.read(), stale, keys, "left_semi")]))
-    untouched_rows = join_null_safe(table.read(touched), stale, keys, "left_anti")
-    table.replace(touched, untouched_rows.unionByName(rows), load)
+    if touched:
+        others = join_null_safe(table.read(touched), stale, keys, "left_anti")
+        table.replace(touched, others.unionByName(rows), load)
 
 
 def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.functions.logic import all_of, is_true
 from martkit.functions.times import instant, utc_date
 from martkit.marts.vocabulary import ACTIVE
-from martkit.operators.frames import named, stacked, union_all
+from martkit.operators.frames import stacked, union_all
 from martkit.operators.joins import join_null_safe
 from martkit.operators.spans import to_days
 from martkit.settings import ONE_DAY, Calendar, Settings
@@ -31,54 +31,30 @@ def is_bookable() -> Column:
 
 def online_days(spans: DataFrame) -> DataFrame:
     """From `ownership_spans`, whether each tour was online on each day, for each of the day's owners."""
-    distinct = spans.groupBy("tour_id", "supplier_id", "first_day", "last_day").agg(
-        F.max("online_until").alias("online_until")
-    )
     is_online = is_true(F.col("calendar_date") <= F.col("online_until")).alias("is_online")
-    return to_days(distinct, "calendar_date").select("calendar_date", "tour_id", "supplier_id", is_online)
+    return to_days(spans, "calendar_date").select("calendar_date", "tour_id", "supplier_id", is_online)
 
 
 def ownership_spans(tour_log: DataFrame, option_log: DataFrame, settings: Settings) -> DataFrame:
-    """Spans of calendar days on which a supplier owned a tour. A span of one day may be given twice.
+    """The calendar days on which a supplier owned a tour, as spans that don't overlap for one owner.
 
     Within a span the tour is online for this owner up to `online_until`. `last_online` is the day from
     which its idle time counts, whoever owned it then; it is null if the tour has never been online, and
-    lies ahead while the tour still is. On a day with several owners they take turns in order of their ids,
-    so one doesn't yet see that a higher one had the tour online.
+    lies ahead while the tour still is.
     """
     changes = _on_calendar(tour_log, "update_timestamp_org", settings.calendar)
     turns = _turning_days(changes, _bookable_periods(option_log, settings), settings.calendar)
-    day = F.col("day")
-
-    def on_the_day(owner: str, is_online: str) -> dict[str, Column | str]:
-        sees_online = (F.col("bookable_until") >= day) | (F.col(owner) >= F.col("first_online_owner"))
-        return {
-            "supplier_id": owner,
-            "first_day": day,
-            "last_day": day,
-            "online_until": F.when(F.col(is_online), day).otherwise(F.col("bookable_until")),
-            "last_online": F.when(sees_online, F.col("last_online")).otherwise(F.col("last_online_before")),
-        }
-
-    after_the_day = {
-        "supplier_id": "closing.user_id",
-        "first_day": F.date_add(day, 1),
-        "last_day": "quiet_until",
-        "online_until": F.when(F.col("closing.is_online"), F.col("quiet_until")).otherwise(F.col("bookable_until")),
-        "last_online": "last_online",
-    }
-    carried = turns.select("tour_id", stacked(on_the_day("opening.user_id", "opening.is_online"), after_the_day))
-
-    owners = (
-        changes.where(day >= settings.calendar.first)
-        .groupBy("tour_id", "day", "user_id")
-        .agg(F.bool_or("is_online").alias("is_online"))
-    )
-    logged = join_null_safe(owners, turns, ["tour_id", "day"], "inner").select(
-        "tour_id", *named(on_the_day("user_id", "is_online"))
+    sole_owner_from = F.date_add("day", F.col("is_handover").cast("int"))
+    owned_alone = turns.select(
+        "tour_id",
+        F.col("closing.user_id").alias("supplier_id"),
+        F.greatest(sole_owner_from, F.lit(settings.calendar.first)).alias("first_day"),
+        F.col("quiet_until").alias("last_day"),
+        "online_until",
+        "last_online",
     )
-    is_on_calendar = F.col("first_day").between(F.lit(settings.calendar.first), F.col("last_day"))
-    return union_all([carried.where(F.col("supplier_id").isNotNull() & is_on_calendar), logged])
+    handovers = _handover_days(changes.where(F.col("day") >= settings.calendar.first), turns)
+    return union_all([owned_alone.where("first_day <= last_day"), handovers])
 
 
 def _on_calendar(log: DataFrame, time: str, calendar: Calendar) -> DataFrame:
@@ -107,23 +83,23 @@ def _bookable_periods(option_log: DataFrame, settings: Settings) -> DataFrame:
 def _turning_days(changes: DataFrame, bookable: DataFrame, calendar: Calendar) -> DataFrame:
     """A row for each tour and `day` on which its log has a row or a bookable period starts.
 
-    `opening` and `closing` are the logged states in which the day begins and ends, and nothing starts
-    after it up to `quiet_until`. `first_online_owner` is the lowest owner that had the tour online that
-    day. `last_online` is the last online day that follows from all turns up to this one, and
-    `last_online_before` the same without this one.
+    Columns:
+        opening, closing: The logged states in which the day begins and ends.
+        quiet_until: The last day before the next turn.
+        is_handover: Whether the day saw more than one owner.
+        first_online_owner: The lowest owner that had the tour online that day.
+        bookable_until, online_until: How long this turn leaves the tour bookable, and online.
+        last_online, last_online_before: The greatest `online_until` so far, with and without this turn.
     """
-    logged = changes.select(
-        "tour_id",
-        "day",
-        F.struct("update_timestamp_org", "user_id", "is_online").alias("state"),
-        F.when(F.col("is_online"), F.col("user_id")).alias("online_owner"),
-    )
+    logged = changes.withColumn("state", F.struct("update_timestamp_org", "user_id", "is_online"))
     days = (
         union_all([logged, bookable])
         .groupBy("tour_id", "day")
         .agg(
             F.max("state").alias("state"),
-            F.min("online_owner").alias("online_owner"),
+            F.min("user_id").alias("lowest_owner"),
+            F.max("user_id").alias("highest_owner"),
+            F.min(F.when(F.col("is_online"), F.col("user_id"))).alias("online_owner"),
             F.max("bookable_until").alias("bookable_until"),
         )
     )
@@ -138,7 +114,7 @@ def _turning_days(changes: DataFrame, bookable: DataFrame, calendar: Calendar) -
             "bookable_until": F.max("bookable_until").over(so_far),
             "quiet_until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(calendar.last)),
         }
-    ).where(F.col("closing").isNotNull())
+    ).where("closing IS NOT NULL")
 
     first_online_owner = F.least("online_owner", F.when(F.col("opening.is_online"), F.col("opening.user_id")))
     reach = F.greatest(
@@ -146,11 +122,33 @@ def _turning_days(changes: DataFrame, bookable: DataFrame, calendar: Calendar) -
         F.when(F.col("closing.is_online"), F.col("quiet_until")),
         F.when(F.col("bookable_until") >= F.col("day"), F.col("bookable_until")),
     )
-    reach_on_calendar = F.when(reach >= calendar.first, reach)
-    return states.withColumns(
+    turns = states.withColumns(
         {
+            "is_handover": is_true(F.expr("lowest_owner != highest_owner OR lowest_owner != opening.user_id")),
             "first_online_owner": first_online_owner,
-            "last_online": F.max(reach_on_calendar).over(so_far),
-            "last_online_before": F.max(reach_on_calendar).over(before),
+            "online_until": F.when(reach >= calendar.first, reach),
         }
     )
+    latest = F.max("online_until")
+    return turns.withColumns({"last_online": latest.over(so_far), "last_online_before": latest.over(before)})
+
+
+def _handover_days(changes: DataFrame, turns: DataFrame) -> DataFrame:
+    """A one-day span for each owner on a day that saw several.
+
+    They take turns in order of their ids, so one doesn't yet see that a higher one had the tour online.
+    """
+    sees_today = F.expr("bookable_until >= day OR supplier_id >= first_online_owner")
+    last_online = F.when(sees_today, F.col("last_online")).otherwise(F.col("last_online_before"))
+    online_until = F.when(F.col("was_online"), F.col("day")).otherwise(F.col("bookable_until"))
+    owners = stacked(
+        {"supplier_id": "user_id", "was_online": "is_online"},
+        {"supplier_id": "opening.user_id", "was_online": "opening.is_online"},
+    )
+    return (
+        join_null_safe(changes, turns.where("is_handover"), ["tour_id", "day"], "inner")
+        .select("*", owners)
+        .where("supplier_id IS NOT NULL")
+        .groupBy("tour_id", "supplier_id", F.col("day").alias("first_day"), F.col("day").alias("last_day"))
+        .agg(F.max(online_until).alias("online_until"), F.max(last_online).alias("last_online"))
+    )

@@ -15,11 +15,16 @@ from martkit.settings import Calendar
 RANGE_BLOCK = 4096
 
 
-def literal_rows(spark: SparkSession, schema: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
-    """A few declared rows, such as test names, as a frame that needs no Python worker to read."""
+def literal_structs(schema: Mapping[str, str], rows: Iterable[Sequence]) -> Column:
+    """A few declared rows, such as test names, as a constant array of structs."""
     text = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in schema.items())
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))
+    return F.from_json(F.lit(text), f"array<struct<{fields}>>")
+
+
+def literal_rows(spark: SparkSession, schema: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
+    """A few declared rows as a frame that, unlike `createDataFrame`, needs no Python worker to read."""
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_structs(schema, rows)))
 
 
 def calendar_days(spark: SparkSession, calendar: Calendar, name: str) -> DataFrame:

@@ -11,7 +11,6 @@ from martkit.operators.frames import literal_rows
 from martkit.plans.models import INTERMEDIATE, MARTS, MODELS, STAGING
 from martkit.plans.warehouse import Warehouse, model_named
 from martkit.quality.checks import FAIL
-from martkit.session import in_parallel
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
@@ -25,7 +24,13 @@ MART_NAMES = tuple(model.name for model in MARTS)
 def materialize_all(warehouse: Warehouse, names: Collection[str]) -> None:
     """Materialize the named models, each after those of its parents that are named too."""
     for wave in _waves(names):
-        in_parallel(warehouse.spark, warehouse.materialize, wave, warehouse.settings.threads)
+        warehouse.in_parallel(warehouse.materialize, wave)
+
+
+def materialize_missing(warehouse: Warehouse, names: Collection[str]) -> None:
+    """Use the named models as they are stored, and materialize only those that aren't."""
+    warehouse.use_stored()
+    materialize_all(warehouse, [name for name in names if not warehouse.table(name).exists()])
 
 
 def build_everything(warehouse: Warehouse) -> DataFrame:
@@ -38,7 +43,7 @@ def build_everything(warehouse: Warehouse) -> DataFrame:
         rows = warehouse[name]
         return name, MODELS[name].materialized, rows.count(), len(rows.columns)
 
-    inventory = in_parallel(warehouse.spark, describe, MART_NAMES, warehouse.settings.threads)
+    inventory = warehouse.in_parallel(describe, MART_NAMES)
     return warehouse.table("inventory").overwrite(literal_rows(warehouse.spark, INVENTORY_COLUMNS, inventory))
 
 
@@ -60,9 +65,7 @@ def rebuild(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
     for wave in _waves(names):
         skipped = [name for name in wave if blocked & _ancestors(name)]
         due = [name for name in wave if name not in skipped]
-        sizes = in_parallel(
-            warehouse.spark, lambda name: warehouse.materialize(name).count(), due, warehouse.settings.threads
-        )
+        sizes = warehouse.in_parallel(lambda name: warehouse.materialize(name).count(), due)
         failing = [result.model for result in warehouse.test(due) if result.status == FAIL]
         outcomes += [(name, SKIPPED, None, None) for name in skipped]
         outcomes += [

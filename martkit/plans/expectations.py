@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from martkit.lifecycle.stages import STAGES
 from martkit.marts.aggregates import MEASURES
@@ -55,6 +55,10 @@ def filled(*columns: str) -> list[Check]:
     return [NotNull(column) for column in columns]
 
 
+def guaranteed(*checks: Check) -> list[Check]:
+    return [replace(check, blocking=True) for check in checks]
+
+
 def known(*columns: str) -> list[Check]:
     """Sources are extracted at different times, so a missing parent is only a warning."""
     return [Relationship(column, PARENT_OF[column], severity=WARN) for column in columns]
@@ -95,7 +99,7 @@ MART_TESTS: dict[str, list[Check]] = {
         AcceptedValues("current_lifecycle_stage", (*MILESTONES, NO_MILESTONE)),
     ],
     "fct_reviews": [*key("review_id"), *filled("review_date"), AcceptedValues("review_status", REVIEW_STATUSES)],
-    "agg_bookings_checkout_daily": [*key("checkout_date"), Between("cancellation_rate", 0, 1)],
+    "agg_bookings_checkout_daily": [*key("checkout_date"), *guaranteed(Between("cancellation_rate", 0, 1))],
     "agg_bookings_destination_daily": filled("checkout_date", "destination_id"),
     "agg_bookings_supplier_monthly": filled("checkout_month", "supplier_id"),
     "agg_bookings_tour_category_monthly": filled("checkout_month", "tour_category"),
@@ -103,17 +107,17 @@ MART_TESTS: dict[str, list[Check]] = {
     "dim_customers": [*key("customer_id"), AcceptedValues("signup_source", SIGNUP_SOURCES)],
     "dim_destinations": [*key("destination_id"), *filled("destination_name")],
     "dim_tours": [*key("tour_id"), *filled("tour_name")],
-    "dim_suppliers_history": [*key("supplier_version_id"), *filled("supplier_id")],
-    "dim_tour_lifecycle_stage_history": [
+    "dim_suppliers_history": [*guaranteed(*key("supplier_version_id")), *filled("supplier_id")],
+    "dim_tour_lifecycle_stage_history": guaranteed(
         *filled("tour_id", "supplier_id", "valid_from", "valid_to", "lifecycle_stage"),
         AcceptedValues("lifecycle_stage", STAGES),
-    ],
+    ),
     "dim_tour_lifecycle_stage": [*key("tour_id"), *filled("supplier_id", "lifecycle_stage")],
-    "dim_supplier_lifecycle_stage_history": [
+    "dim_supplier_lifecycle_stage_history": guaranteed(
         *filled("supplier_id", "valid_from", "valid_to", "lifecycle_stage"),
         AcceptedValues("lifecycle_stage", STAGES),
-    ],
-    "dim_supplier_lifecycle_stage": [*key("supplier_id"), *filled("lifecycle_stage")],
+    ),
+    "dim_supplier_lifecycle_stage": guaranteed(*key("supplier_id"), *filled("lifecycle_stage")),
 }
 
 RELATIONSHIP_TESTS: dict[str, list[Check]] = {
@@ -123,9 +127,9 @@ RELATIONSHIP_TESTS: dict[str, list[Check]] = {
 }
 
 BUSINESS_RULE_TESTS: dict[str, list[Check]] = {
-    "agg_bookings_checkout_daily": [
+    "agg_bookings_checkout_daily": guaranteed(
         AddsUpTo("confirmed_bookings", "fct_bookings", ("is_cancelled",), MEASURES["confirmed_bookings"])
-    ],
+    ),
     "fct_bookings_accumulating_snapshot": [NotBefore("confirmed_at", earlier="pending_at")],
     "dim_suppliers_history": [NoOverlap("supplier_id")],
     "dim_tour_lifecycle_stage_history": [Unique("valid_from", within=("tour_id", "supplier_id"))],

@@ -26,6 +26,7 @@ class Model:
     """A named query.
 
     Attributes:
+        source: For a staging model, the raw table that it reads.
         parents: The marts that the query reads, which are built before it.
         star: For a fact, its rows and dimensions apart, so that readers of a few columns can skip joins.
     """
@@ -33,6 +34,7 @@ class Model:
     name: str
     materialized: str
     query: Callable[[Warehouse], DataFrame]
+    source: str | None = None
     parents: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     star: Callable[[Warehouse], Star] | None = None
@@ -56,7 +58,7 @@ def supplier_stage_spans(w: Warehouse) -> DataFrame:
 
 
 def _staged(source: str) -> Model:
-    return Model(f"stg_{source}", VIEW, lambda w: staging.stage(source, w.sources[source]))
+    return Model(f"stg_{source}", VIEW, lambda w: staging.stage(source, w.sources[source]), source=source)
 
 
 def _booking_aggregate(name: str, materialized: str, query: Callable[[Star], DataFrame]) -> Model:
@@ -66,7 +68,7 @@ def _booking_aggregate(name: str, materialized: str, query: Callable[[Star], Dat
 STAGING = [_staged(source) for source in SCHEMAS]
 
 INTERMEDIATE = [
-    Model("bookings_enriched", VIEW, lambda w: booking_star(w).select(*facts.BOOKING_FACT_COLUMNS), star=booking_star),
+    Model("bookings_enriched", VIEW, lambda w: booking_star(w).select(*facts.BOOKING_FACT_COLUMNS)),
     Model("booking_milestones", VIEW, lambda w: snapshots.milestones(w["stg_booking_status_history"])),
     Model(
         "booking_cancellation_timing",

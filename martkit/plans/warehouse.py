@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from martkit.operators.frames import literal_rows
 from martkit.operators.star import Star
 from martkit.plans.expectations import checks_of
 from martkit.plans.models import MODELS, TABLE, Model
-from martkit.quality.checks import PASS, run_checks
-from martkit.session import in_parallel, output_folder
+from martkit.quality.checks import WARN, Check, Relationship, run_checks
+from martkit.session import Result, in_parallel, output_folder
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.catalog import Sources
 from martkit.sources.tables import Partitioning, Table
@@ -31,6 +32,10 @@ TEST_RESULT_COLUMNS = {
 }
 
 
+class BrokenBuild(RuntimeError):
+    """A mart fails a test that no input should be able to break."""
+
+
 class Warehouse:
     """`warehouse["fct_bookings"]` is a model's rows: as stored once it is materialized, else computed.
 
@@ -82,11 +87,16 @@ class Warehouse:
         return rows
 
     def publish(self, *names: str) -> DataFrame:
-        """Materialize models in the given order, test them, and return the last one."""
-        for name in names:
-            rows = self.materialize(name)
-        self.test(names)
-        return rows
+        """Materialize models in the given order, test them, and return the last one.
+
+        Tests that find dirty data are only reported. A blocking one that fails raises `BrokenBuild`.
+        """
+        built = [self.materialize(name) for name in names]
+        blocking = {(name, check.column, check.test) for name in names for check in checks_of(name) if check.blocking}
+        for result in self.test(names):
+            if result.failures and (result.model, result.column_name, result.test) in blocking:
+                raise BrokenBuild(_describe(result))
+        return built[-1]
 
     def test(self, names: Iterable[str]) -> list[Row]:
         """Run the models' declared tests, log what they find, and update the table `test_results`."""
@@ -95,12 +105,12 @@ class Warehouse:
             return []
 
         def run(name: str) -> list[Row]:
-            return run_checks({name: checks_of(name)}, self.read).collect()
+            return run_checks({name: list(filter(self._can_run, checks_of(name)))}, self.read).collect()
 
-        results = [row for rows in in_parallel(self.spark, run, tested, self.settings.threads) for row in rows]
-        for row in results:
-            if row.status != PASS:
-                log.warning("%s: %s.%s has %d %s failures", row.status, row.model, row.column_name, row.failures, row.test)
+        results = list(chain.from_iterable(self.in_parallel(run, tested)))
+        for result in results:
+            if result.failures:
+                log.warning("%s", _describe(result))
 
         table, report = self.table(TEST_RESULTS), literal_rows(self.spark, TEST_RESULT_COLUMNS, results)
         if table.exists():
@@ -108,6 +118,22 @@ class Warehouse:
         table.overwrite(report.coalesce(1))
         return results
 
+    def in_parallel(self, work: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
+        return in_parallel(self.spark, work, names, self.settings.threads)
+
+    def _can_run(self, check: Check) -> bool:
+        """A mere warning doesn't stop a job whose source folder holds only the tables that it is built from."""
+        if isinstance(check, Relationship) and check.severity == WARN:
+            source = model_named(check.parent).source
+            if source and not self.sources.is_delivered(source):
+                log.warning("%s is not checked against %s, which %s lacks", check.column, source, self.sources.folder)
+                return False
+        return True
+
+
+def _describe(result: Row) -> str:
+    return f"{result.status}: {result.test} on {result.model}.{result.column_name} has {result.failures} failures"
+
 
 def model_named(name: str) -> Model:
     if name not in MODELS:

@@ -14,6 +14,8 @@ from martkit.operators.frames import literal_rows
 from martkit.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, run_checks
 from martkit.sources.schemas import SCHEMAS, id_column
 
+PASS, DEVIATES, SUPPRESSED, NOT_APPLICABLE = "PASS", "DEVIATES", "SUPPRESSED", "NA"
+
 
 @dataclass(frozen=True)
 class Standard:
@@ -72,14 +74,18 @@ def scorecard(tables: Mapping[str, DataFrame], standard: Standard) -> DataFrame:
     results = run_checks(enforced, lambda table, columns: tables[table].select(*columns))
     columns = dict.fromkeys(("model", "rule", "justification", "column_name", "test"), "string")
     failing_rows = F.col("failing_rows")
-    ladder = {"SUPPRESSED": F.col("justification").isNotNull(), "NA": failing_rows.isNull(), "PASS": failing_rows == 0}
+    ladder = {
+        SUPPRESSED: F.col("justification").isNotNull(),
+        NOT_APPLICABLE: failing_rows.isNull(),
+        PASS: failing_rows == 0,
+    }
     return (
         literal_rows(results.sparkSession, columns, grid)
         .join(results, ["model", "column_name", "test"], "left")
         .select(
             F.col("model").alias("table_name"),
             "rule",
-            first_match(ladder, "DEVIATES").alias("status"),
+            first_match(ladder, DEVIATES).alias("status"),
             failing_rows,
             F.avg((failing_rows == 0).cast("int")).over(Window.partitionBy()).alias("pass_rate"),
             "justification",

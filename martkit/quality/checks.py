@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.logic import any_of
 from martkit.functions.numbers import total
-from martkit.operators.frames import literal_rows, union_all
+from martkit.operators.frames import literal_structs, union_all
 from martkit.operators.joins import without_parent
 from martkit.operators.versions import flag_overlaps
 
@@ -24,11 +24,17 @@ Reader = Callable[[str, Sequence[str]], DataFrame]
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A test of `column`. `severity` is the status that it gets when it finds failures."""
+    """A test of `column`.
+
+    Attributes:
+        severity: The status that the test gets when it finds failures.
+        blocking: Whether it holds for any input, so that a failure means a broken build, not dirty data.
+    """
 
     test: ClassVar[str]
     column: str
     severity: str = field(default=FAIL, kw_only=True)
+    blocking: bool = field(default=False, kw_only=True)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -162,27 +168,38 @@ def run_checks(declared: Mapping[str, Sequence[Check]], read: Reader) -> DataFra
     """One row for each declared test: `model`, `column_name`, `test`, its failures and its `status`."""
     labels, findings = [], []
     for model, checks in declared.items():
-        numbered = dict(enumerate(checks, start=len(labels)))
-        labels += [(number, model, check.column, check.test, check.severity) for number, check in numbered.items()]
         rows = read(model, list(dict.fromkeys(column for check in checks for column in check.columns)))
-        findings += _findings(rows, numbered, read)
+        findings += _findings(rows, dict(enumerate(checks, start=len(labels))), read)
+        labels += [(model, check.column, check.test, check.severity) for check in checks]
 
-    counts = union_all(findings).groupBy("number").agg(F.count("*").alias("found"), F.sum("failing_rows").alias("rows"))
-    schema = {"number": "int", "model": "string", "column_name": "string", "test": "string", "severity": "string"}
+    every_test = findings[0].sparkSession.range(0, len(labels), 1, 1).selectExpr("int(id) AS number")
+    label = literal_structs(dict.fromkeys(("model", "column_name", "test", "severity"), "string"), labels)
+    status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("label.severity")).alias("status")
     return (
-        literal_rows(counts.sparkSession, schema, labels)
-        .join(counts, "number", "left")
-        .select(
-            "model",
-            "column_name",
-            "test",
-            F.coalesce("found", F.lit(0)).alias("failures"),
-            F.coalesce("rows", F.lit(0)).alias("failing_rows"),
-            F.when(F.col("found").isNull(), PASS).otherwise(F.col("severity")).alias("status"),
-        )
+        union_all([every_test, *findings])
+        .groupBy("number")
+        .agg(F.count("failing_rows").alias("failures"), total("failing_rows").alias("failing_rows"))
+        .withColumn("label", F.get(label, "number"))
+        .select("label.model", "label.column_name", "label.test", "failures", "failing_rows", status)
     )
 
 
+def list_failures(rows: DataFrame, checks: Sequence[Check], read: Reader) -> DataFrame:
+    """One row for each failure of each test, with the offending row or value as JSON in `offender`."""
+
+    def describe(check: Check) -> DataFrame:
+        failures = check.failures(rows, read)
+        offender = F.struct(*[name for name in failures.columns if name != "failing_rows"])
+        return failures.select(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.test).alias("test"),
+            F.to_json(offender, {"timeZone": "UTC", "ignoreNullFields": "false"}).alias("offender"),
+            "failing_rows",
+        )
+
+    return union_all(map(describe, checks))
+
+
 def broken_rules(checks: Sequence[RowCheck | AcceptedValues]) -> Column:
     """For each row, an array of the `column_name`, `rule` and `bad_value` of every test that it breaks."""
     reasons = [

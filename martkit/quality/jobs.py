@@ -11,11 +11,19 @@ from martkit.marts.snapshots import MILESTONE_TIMES
 from martkit.marts.vocabulary import BOOKING_STATUSES
 from martkit.operators.frames import union_all
 from martkit.operators.versions import overlapping_pairs
-from martkit.plans.builds import materialize_all
-from martkit.plans.expectations import GRAINS, MART_TESTS, RELATIONSHIP_TESTS, STAGING_TESTS
-from martkit.plans.warehouse import Warehouse
+from martkit.plans.builds import materialize_missing
+from martkit.plans.expectations import (
+    GRAINS,
+    INTERMEDIATE_TESTS,
+    MART_TESTS,
+    RELATIONSHIP_TESTS,
+    STAGING_TESTS,
+    checks_of,
+)
+from martkit.plans.models import MODELS
+from martkit.plans.warehouse import TEST_RESULTS, Warehouse
 from martkit.quality import audit, integrity, profiles
-from martkit.quality.checks import AcceptedValues, Between, NotNull, broken_rules, run_checks
+from martkit.quality.checks import AcceptedValues, Between, NotNull, broken_rules, list_failures, run_checks
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.catalog import Sources
 from martkit.sources.schemas import SCHEMAS
@@ -44,15 +52,42 @@ def test_staging_layer(spark: SparkSession, source: str) -> DataFrame:
     return results.select(table_name, "column_name", "test", "failures", "status")
 
 
+def test_intermediate_layer(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the declared tests on the views between staging and marts, where a join could multiply rows."""
+    return run_checks(INTERMEDIATE_TESTS, Warehouse(spark, source, settings=settings).read).drop("failing_rows")
+
+
 def test_mart_layer(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the declared column tests on the marts as stored in `target`, first building those it lacks."""
-    warehouse = Warehouse(spark, source, target, settings).use_stored()
-    materialize_all(warehouse, [name for name in MART_TESTS if not warehouse.table(name).exists()])
+    warehouse = Warehouse(spark, source, target, settings)
+    materialize_missing(warehouse, MART_TESTS)
     return run_checks(MART_TESTS, warehouse.read).drop("failing_rows")
 
 
+def test_warehouse(spark: SparkSession, source: str, target: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run every declared test on the warehouse in `target` without building anything, and store the results."""
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    warehouse.test(MODELS)
+    return warehouse.table(TEST_RESULTS).read()
+
+
+def dq_test_failures(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    models: tuple[str, ...] = tuple(STAGING_TESTS),
+) -> DataFrame:
+    """List the rows and values behind the failures of the models' declared tests, for whoever has to fix them."""
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    return union_all(
+        list_failures(warehouse[model], checks_of(model), warehouse.read).select(F.lit(model).alias("model"), "*")
+        for model in models
+    )
+
+
 def dq_failing_bookings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List each rule that a booking breaks, and set such bookings apart from the clean ones.
 
@@ -87,12 +122,19 @@ def dq_reconcile_aggregates(spark: SparkSession, source: str, target: str | None
 
     Whichever of them `target` lacks is built first.
     """
-    warehouse = Warehouse(spark, source, target).use_stored()
-    materialize_all(warehouse, [name for name in ("fct_bookings", *BOOKING_AGGREGATES) if not warehouse.table(name).exists()])
+    warehouse = Warehouse(spark, source, target)
+    materialize_missing(warehouse, ("fct_bookings", *BOOKING_AGGREGATES))
     aggregates = {name: warehouse[name] for name in BOOKING_AGGREGATES}
     return integrity.reconcile(warehouse["fct_bookings"], aggregates, measures())
 
 
+def dq_stored_aggregate_drift(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """List the days on which the daily aggregate stored in `target` no longer matches the bookings."""
+    warehouse = Warehouse(spark, source, target)
+    stored = warehouse.table("agg_bookings_checkout_daily").read()
+    return integrity.daily_booking_drift(stored, warehouse.star("fct_bookings").facts)
+
+
 def dq_milestone_order(spark: SparkSession, source: str) -> DataFrame:
     """List the bookings that reached a later milestone before an earlier one."""
     snapshot = Warehouse(spark, source)["fct_bookings_accumulating_snapshot"]

@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     # Unlike the default INT96, these timestamps have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full build compiles far more than the 100 code units that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation takes most of the time to put a plan together.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

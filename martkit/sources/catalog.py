@@ -39,6 +39,9 @@ class Sources(Mapping[str, DataFrame]):
     def __contains__(self, name: object) -> bool:
         return name in SCHEMAS
 
+    def is_delivered(self, name: str) -> bool:
+        return self._files.contains(f"{name}.parquet") or self._files.contains(name)
+
     def paths(self, name: str) -> list[str]:
         if self._files.contains(f"{name}.parquet"):
             return [f"{self.folder}/{name}.parquet"]

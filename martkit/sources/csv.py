@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.session import shuffle_partitions
 from martkit.sources.tables import Table
 
 DIALECT = {"header": "true", "escape": '"', "nullValue": "", "timeZone": "UTC"}
@@ -21,7 +22,18 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "2000000",
 }
 
-READ_OPTIONS = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+READ_OPTIONS = {
+    **DIALECT,
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS][XXX]",
+    "enableDateTimeParsingFallback": "false",
+}
+
+# Spark numbers files with five digits. Beyond that, name order would no longer be partition order.
+MAX_SORTED_PARTITIONS = 100_000
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -40,8 +52,9 @@ class CsvExport(Table):
         """
         text = [name for name, kind in rows.dtypes if kind == "string"]
         rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in text})
-        ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-        return self.overwrite(ordered.drop("_origin"))
+        rows, keys = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+        limit = [MAX_SORTED_PARTITIONS] if shuffle_partitions(self.spark) > MAX_SORTED_PARTITIONS else []
+        return self.overwrite(rows.repartitionByRange(*limit, *keys).sortWithinPartitions(*order).drop("_origin"))
 
     def read_numbered(self, name: str) -> DataFrame:
         """The records with their position over all files, from 1, as a first column called `name`."""

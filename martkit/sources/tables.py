@@ -110,7 +110,7 @@ class Table:
         """The labels of the partitions that `rows` belong in."""
         partitioning = self.partitioning()
         if partitioning is None:
-            return {WHOLE_TABLE}
+            return set() if rows.isEmpty() else {WHOLE_TABLE}
         return {label for (label,) in rows.select(partitioning.label()).distinct().collect()}
 
     def folders(self) -> list[str]:

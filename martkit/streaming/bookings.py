@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.logic import all_matches, is_true
-from martkit.functions.times import utc_date
+from martkit.functions.times import MICROSECOND, shifted, utc_date
 from martkit.incremental.upserts import fold, upsert
 from martkit.marts.snapshots import combine_milestones, milestone_marks, time_if
 from martkit.marts.vocabulary import MILESTONES
@@ -55,7 +55,7 @@ def hourly_counts(messages: DataFrame, late_after: timedelta) -> DataFrame:
         .groupBy(F.window("changed_at", "1 hour"), "booking_status")
         .agg(
             F.count("*").alias("message_count"),
-            F.count_if(delay > late_after // timedelta(microseconds=1)).alias("late_count"),
+            F.count_if(delay > late_after // MICROSECOND).alias("late_count"),
             F.max(delay).alias("longest_delay"),
         )
         .select(
@@ -89,10 +89,10 @@ class UnconfirmedAlerts:
         before, now = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in self._advance_clock(events, batch))
 
         pending, deadline = F.col("pending_at"), F.col("deadline_at")
-        has_just_lapsed = (pending >= before - self._grace) & (pending < now - self._grace)
+        has_just_lapsed = (pending >= shifted(before, -self._grace)) & (pending < shifted(now, -self._grace))
         examined = self._decisions.read().where((F.col("last_batch") == batch) | has_just_lapsed)
         overdue = checkpoint(
-            examined.withColumn("deadline_at", pending + self._grace).where(
+            examined.withColumn("deadline_at", shifted(pending, self._grace)).where(
                 (deadline < now) & ~is_true(F.col("decided_at") <= deadline)
             )
         )
