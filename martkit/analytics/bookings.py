@@ -103,7 +103,8 @@ def by_tour_stage(bookings: Star, tour_history: DataFrame) -> DataFrame:
 
 def taken_while_offline(bookings: DataFrame, tour_log: DataFrame) -> DataFrame:
     """The bookings at whose checkout the tour's log had no row yet, showed it offline or named another owner."""
-    timed = bookings.select("booking_id", "tour_id", "supplier_id", "checkout_at").dropna(subset=["tour_id", "checkout_at"])
+    timed = bookings.select("booking_id", "tour_id", "supplier_id", "checkout_at")
+    timed = timed.dropna(subset=["tour_id", "checkout_at"])
     states = tour_log.select(
         "tour_id", F.col("update_timestamp_org").alias("state_since"), F.col("user_id").alias("owner_id"), "is_online"
     )

@@ -40,7 +40,8 @@ def service_levels(tickets: DataFrame) -> DataFrame:
         },
         percentiles={"p50_response_seconds": percentile(50), "p90_response_seconds": percentile(90)},
     )
-    return levels.withColumn("avg_resolution_seconds", ratio("resolution_total", "resolved_count")).drop("resolution_total")
+    average = ratio("resolution_total", "resolved_count")
+    return levels.withColumn("avg_resolution_seconds", average).drop("resolution_total")
 
 
 def cohort_retention(customers: DataFrame, bookings: DataFrame) -> DataFrame:

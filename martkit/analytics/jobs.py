@@ -1,4 +1,4 @@
-"""Entry points for analyses. They compute what they need from the sources and store no table."""
+"""Entry points for analyses. They read the marts stored in `target`, compute any others, and store no table."""
 
 from __future__ import annotations
 
@@ -28,9 +28,11 @@ def booking_status_mismatches(spark: SparkSession, source: str) -> DataFrame:
     return bookings.status_mismatches(warehouse["stg_bookings"], warehouse["stg_booking_status_history"])
 
 
-def bookings_by_tour_stage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bookings_by_tour_stage(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Attribute monthly bookings and revenue to the tour's lifecycle stage on the day of checkout."""
-    warehouse = Warehouse(spark, source, settings=settings)
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
     return bookings.by_tour_stage(warehouse.star("fct_bookings"), warehouse["dim_tour_lifecycle_stage_history"])
 
 
@@ -40,9 +42,9 @@ def bookings_while_offline(spark: SparkSession, source: str) -> DataFrame:
     return bookings.taken_while_offline(sources["bookings"], sources["tour_history"])
 
 
-def bookings_with_supplier_version(spark: SparkSession, source: str) -> DataFrame:
+def bookings_with_supplier_version(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Attach to each booking the supplier version valid at checkout, and say how many were valid."""
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, source, target).use_stored()
     return bookings.with_supplier_version(warehouse["stg_bookings"], warehouse["dim_suppliers_history"])
 
 
@@ -58,9 +60,10 @@ def supplier_transfer_groups(spark: SparkSession, source: str) -> DataFrame:
     return supply.transfer_groups(Sources(spark, source)["tour_history"])
 
 
-def care_service_levels(spark: SparkSession, source: str) -> DataFrame:
+def care_service_levels(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report the support desk's monthly response and resolution times by priority."""
-    return customers.service_levels(Warehouse(spark, source)["dim_care_tickets"])
+    warehouse = Warehouse(spark, source, target).use_stored()
+    return customers.service_levels(warehouse["dim_care_tickets"])
 
 
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:

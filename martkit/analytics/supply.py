@@ -16,13 +16,17 @@ from martkit.session import checkpoint
 
 def activation_cohorts(suppliers: DataFrame, tour_log: DataFrame, bookings: DataFrame) -> DataFrame:
     """By month of registration: the `registered_suppliers` who got a tour online and a booking, and how fast."""
-    online = tour_log.where("is_online").groupBy(F.col("user_id").alias("supplier_id"))
-    firsts = suppliers.join(online.agg(F.min("update_timestamp_org").alias("online")), "supplier_id", "left").join(
-        bookings.groupBy("supplier_id").agg(F.min("checkout_at").alias("booked")), "supplier_id", "left"
+    online = (
+        tour_log.where("is_online")
+        .groupBy(F.col("user_id").alias("supplier_id"))
+        .agg(F.min("update_timestamp_org").alias("online"))
     )
-    waits = firsts.select(
-        F.trunc("registered_on", "month").alias("cohort_month"),
-        stacked(*[{"goal": F.lit(goal), "days": F.datediff(utc_date(goal), "registered_on")} for goal in ("online", "booked")]),
+    booked = bookings.groupBy("supplier_id").agg(F.min("checkout_at").alias("booked"))
+    goals = [{"goal": F.lit(at), "days": F.datediff(utc_date(at), "registered_on")} for at in ("online", "booked")]
+    waits = (
+        suppliers.join(online, "supplier_id", "left")
+        .join(booked, "supplier_id", "left")
+        .select(F.trunc("registered_on", "month").alias("cohort_month"), stacked(*goals))
     )
     per_goal = summarise(
         waits,

@@ -14,6 +14,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
+from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -116,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _typed(value: Any, kind: Any, base: Any = None) -> Any:
     """A TOML value as `kind`. A table changes only those fields of the dataclass `base` that it names."""
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
     if dataclasses.is_dataclass(kind):
         types, has_base = get_type_hints(kind), isinstance(base, kind)
         fields = {name: _typed(item, types.get(name), getattr(base, name, None)) for name, item in dict(value).items()}

@@ -23,7 +23,7 @@ TICKET_DEFAULTS = {"ticket_category": DEFAULT_TICKET_CATEGORY, "ticket_priority"
 def anonymise(source: str, rows: DataFrame, salt: str = "") -> DataFrame:
     """A source's rows with customers' ids and suppliers' email addresses replaced.
 
-    A ticket's customer is named after its booking, as the desk's own customer ids aren't reliable.
+    A ticket's own customer is dropped; its pseudonym is made from its booking.
     """
     if source in ("suppliers", "supplier_history"):
         return rows.withColumn("supplier_email", masked_email("supplier", "supplier_id"))

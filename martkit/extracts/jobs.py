@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martkit.extracts import anonymised, sampling, seeds
 from martkit.functions import places
 from martkit.functions.keys import in_hash_sample
-from martkit.operators.frames import union_all
+from martkit.operators.frames import named, union_all
 from martkit.operators.versions import close_windows
 from martkit.quality.profiles import column_profile
 from martkit.session import in_parallel, output_folder
@@ -42,16 +42,19 @@ def load_seed_files(
     The profile of the loaded columns shows that nothing was lost; only empty text comes back as null.
     """
     sources, target = Sources(spark, source), output_folder(spark, target)
-    in_parallel(
-        spark, lambda name: CsvExport(spark, f"{target}/seeds/{name}").overwrite(sources[name]), sources, settings.threads
-    )
+
+    def deliver(name: str) -> None:
+        CsvExport(spark, f"{target}/seeds/{name}").overwrite(sources[name])
+
+    in_parallel(spark, deliver, sources, settings.threads)
     return load_seeds(spark, f"{target}/seeds", f"{target}/loaded", settings)
 
 
 def export_sorted_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the status log as CSV files in one overall order, and return their numbered records."""
+    events = Sources(spark, source)["booking_status_history"].select(*STATUS_LOG_COLUMNS)
     export = CsvExport(spark, f"{output_folder(spark, target)}/status_log")
-    export.overwrite_sorted(Sources(spark, source)["booking_status_history"].select(*STATUS_LOG_COLUMNS), STATUS_LOG_ORDER)
+    export.overwrite_sorted(events, STATUS_LOG_ORDER)
     return export.read_numbered("record_number")
 
 
@@ -79,9 +82,8 @@ def sample_seed_extract(
     def write(seed: tuple[str, str]) -> DataFrame:
         profile, table = seed
         written = seeds.write_seed(table, samples[profile][table], f"{target}/{profile}", settings.hash_salt)
-        return written.select(
-            F.lit(profile).alias("profile"), F.lit(table).alias("table_name"), F.col(id_column(table)).alias("sampled_id")
-        )
+        columns = {"profile": F.lit(profile), "table_name": F.lit(table), "sampled_id": id_column(table)}
+        return written.select(*named(columns))
 
     wanted = [(profile, table) for profile, tables in samples.items() for table in tables]
     ids = union_all(in_parallel(spark, write, wanted, settings.threads))
@@ -97,8 +99,11 @@ def sample_supplier_slice(
     """
     sources, target = Sources(spark, source), output_folder(spark, target)
     kept = sampling.supplier_slice(sources, divisor)
-    written = in_parallel(spark, lambda name: Table(spark, f"{target}/{name}").overwrite(kept[name]), kept, settings.threads)
-    sample = dict(zip(kept, written, strict=True))
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, Table(spark, f"{target}/{name}").overwrite(kept[name])
+
+    sample = dict(in_parallel(spark, write, kept, settings.threads))
     if lost := sampling.lost_parents(sources, sample, sampling.SLICE_LINKS).first():
         raise RuntimeError(f"the sample in {target} lacks id {lost.id} of {lost.parent}")
     return sampling.sample_sizes(sources, sample)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.keys import in_hash_sample
-from martkit.operators.frames import stacked, union_all
+from martkit.operators.frames import named, stacked, union_all
 from martkit.operators.joins import with_parent
 from martkit.session import checkpoint
 from martkit.sources.schemas import id_column
@@ -86,7 +86,8 @@ def supplier_slice(sources: Mapping[str, DataFrame], divisor: int) -> dict[str,
     roots = sources["supplier_accounts"].where(in_hash_sample("user_id", divisor))
     bookings = checkpoint(with_parent(sources["bookings"], "supplier_id", roots, "user_id"))
     owned = with_parent(sources["tours"], "supplier_id", roots, "user_id")
-    tours = checkpoint(with_parent(sources["tours"], "tour_id", owned.select("tour_id").union(bookings.select("tour_id"))))
+    tour_ids = owned.select("tour_id").union(bookings.select("tour_id"))
+    tours = checkpoint(with_parent(sources["tours"], "tour_id", tour_ids))
     owners = roots.select("user_id").union(tours.select("supplier_id"))
     places = bookings.select("destination_id").union(tours.select("destination_id"))
     return {
@@ -113,12 +114,13 @@ def lost_parents(
         for child, columns in links.items()
     ]
     present = [
-        tables[parent].select(F.lit(parent).alias("parent"), F.col(id_column(parent)).alias("id"), F.lit(True).alias(flag))
+        tables[parent].select(*named({"parent": F.lit(parent), "id": id_column(parent), flag: F.lit(True)}))
         for flag, tables in {"in_source": sources, "in_sample": sample}.items()
         for parent in parents
     ]
     is_lost = F.bool_or("is_wanted") & F.bool_or("in_source") & (F.count("in_sample") == 0)
-    return union_all([*wanted, *present]).groupBy("parent", "id").agg(is_lost.alias("is_lost")).where("is_lost").drop("is_lost")
+    ids = union_all([*wanted, *present]).groupBy("parent", "id").agg(is_lost.alias("is_lost"))
+    return ids.where("is_lost").drop("is_lost")
 
 
 def sample_sizes(sources: Mapping[str, DataFrame], sample: Mapping[str, DataFrame]) -> DataFrame:

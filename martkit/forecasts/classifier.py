@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from martkit.operators.frames import literal_rows
 from martkit.session import checkpoint
-from martkit.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -35,45 +34,52 @@ QUALITY_COLUMNS = {
 }
 
 
-def train(
-    examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], folder: str
-) -> str | None:
-    """Learn the boolean `label` from non-null `numbers` and any `categories`, and store the model.
+@dataclass(frozen=True)
+class Classifier:
+    """Predicts the boolean `label`, as the column `probability`, from non-null `numbers` and any `categories`."""
 
-    Returns its path under `folder`, or None if no example has a label.
-    """
-    known = examples.where(F.col(label).isNotNull())
-    labelled = checkpoint(known.select(*numbers, *categories, F.col(label).cast("double").alias("label")))
-    if labelled.isEmpty():
-        log.warning("no row has a known %s to learn from, so all get even odds", label)
-        return None
-    stages, inputs = [], list(numbers)
-    if categories:
-        stages.append(FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=CATEGORY_SLOTS))
-        inputs.append("hashed")
-    stages += [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4),
-    ]
-    path = f"{folder}/{uuid.uuid4().hex}"
-    Pipeline(stages=stages).fit(labelled).save(path)
-    return path
+    label: str
+    probability: str
+    numbers: tuple[str, ...]
+    categories: tuple[str, ...] = ()
 
+    def train(self, examples: DataFrame, folder: str) -> str | None:
+        """Learn from the labelled examples and return the stored model's path, or None if there are none."""
+        labelled = checkpoint(self._labelled(examples, *self.numbers, *self.categories))
+        if labelled.isEmpty():
+            log.warning("no row has a known %s to learn from, so all get even odds", self.label)
+            return None
+        path = f"{folder}/{uuid.uuid4().hex}"
+        self._pipeline().fit(labelled).save(path)
+        return path
 
-def score(rows: DataFrame, model_path: str | None, name: str) -> DataFrame:
-    """`rows` with the stored model's probability that the label is true."""
-    if model_path is None:
-        return rows.withColumn(name, F.lit(0.5))
-    predicted = PipelineModel.load(model_path).transform(rows)
-    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    def score(self, rows: DataFrame, model_path: str | None) -> DataFrame:
+        """`rows` with the stored model's probability in place of their features."""
+        kept = [name for name in rows.columns if name not in (*self.numbers, *self.categories)]
+        if model_path is None:
+            return rows.select(*kept, F.lit(0.5).alias(self.probability))
+        predicted = PipelineModel.load(model_path).transform(rows)
+        return predicted.select(*kept, vector_to_array("probability")[1].alias(self.probability))
 
+    def quality(self, scored: DataFrame, model_path: str | None) -> DataFrame:
+        """One row on how well the scores fit the known labels. Ranking is judged only if both labels occur."""
+        known, label, score = self._labelled(scored, self.probability), F.col("label"), F.col(self.probability)
+        figures = known.agg(F.count("*"), F.count_if(label == 1), F.avg(score), F.avg((score - label) ** 2)).first()
+        rows, positives = figures[:2]
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=self.probability)
+        area = evaluator.evaluate(known) if 0 < positives < rows else None
+        log.info("%s has an area under the ROC curve of %s on %d labelled rows", self.probability, area, rows)
+        return literal_rows(scored.sparkSession, QUALITY_COLUMNS, [(model_path, *figures, area)])
 
-def report_quality(scored: DataFrame, label: str, probability: str, model_path: str | None, report: Table) -> None:
-    """Log and store how well the scores fit the known labels. Ranking is only judged if both labels occur."""
-    known = scored.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("label"), probability)
-    rows, positives, mean, brier = known.agg(
-        F.count("*"), F.count_if(F.col("label") == 1), F.avg(probability), F.avg((F.col(probability) - F.col("label")) ** 2)
-    ).first()
-    area = BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(known) if 0 < positives < rows else None
-    log.info("%s on %d labelled rows: area under the ROC curve %s, Brier score %s", probability, rows, area, brier)
-    report.overwrite(literal_rows(scored.sparkSession, QUALITY_COLUMNS, [(model_path, rows, positives, mean, brier, area)]))
+    def _labelled(self, rows: DataFrame, *columns: str) -> DataFrame:
+        label = F.col(self.label)
+        return rows.where(label.isNotNull()).select(label.cast("double").alias("label"), *columns)
+
+    def _pipeline(self) -> Pipeline:
+        stages, inputs = [], list(self.numbers)
+        if self.categories:
+            stages.append(FeatureHasher(inputCols=self.categories, outputCol="hashed", numFeatures=CATEGORY_SLOTS))
+            inputs.append("hashed")
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        regression = LogisticRegression(family="binomial", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
+        return Pipeline(stages=[*stages, assembler, regression])

@@ -74,5 +74,8 @@ def forecast_demand(daily: DataFrame, horizon: Calendar) -> DataFrame:
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """One row: the actual bookings, and the summed absolute errors of the forecast and of the baseline."""
     actual = F.col("actual_bookings")
-    errors = [total(F.abs(F.col(f"{name}_bookings") - actual)).alias(f"{name}_error") for name in ("forecast", "baseline")]
-    return forecast.agg(total(actual).alias("actual_bookings"), *errors)
+    return forecast.agg(
+        total(actual).alias("actual_bookings"),
+        total(F.abs(F.col("forecast_bookings") - actual)).alias("forecast_error"),
+        total(F.abs(F.col("baseline_bookings") - actual)).alias("baseline_error"),
+    )

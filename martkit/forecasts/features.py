@@ -77,7 +77,8 @@ def supplier_features(bookings: DataFrame, tour_log: DataFrame, reviews: DataFra
         "has_online_tour": F.coalesce(F.col("online_tours") > 0, F.lit(False)),
         "log_recent_reviews": _log(F.col("recent_reviews")),
     }
-    return sales.join(catalogues, "supplier_id", "left").select("supplier_id", "recent_bookings", "has_lapsed", *named(features))
+    selling = sales.join(catalogues, "supplier_id", "left")
+    return selling.select("supplier_id", "recent_bookings", "has_lapsed", *named(features))
 
 
 def add_months(month: date, count: int) -> date:

@@ -11,13 +11,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.forecasts import classifier, demand, features
+from martkit.forecasts import demand, features
+from martkit.forecasts.classifier import Classifier
 from martkit.functions.times import instant
 from martkit.plans.warehouse import Warehouse
 from martkit.settings import Calendar
 
 log = logging.getLogger(__name__)
 
+CANCELLATION = Classifier("is_cancelled", "cancel_probability", features.BOOKING_NUMBERS, features.BOOKING_CATEGORIES)
+LAPSE = Classifier("has_lapsed", "lapse_probability", features.SUPPLIER_NUMBERS)
+
 
 def cancellation_risk(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = date(2024, 7, 1)
@@ -25,17 +29,8 @@ def cancellation_risk(
     """How likely each booking from `cutoff` on is to be cancelled, by a stored model of the earlier ones."""
     warehouse = Warehouse(spark, source, target)
     bookings, is_past = warehouse.star("fct_bookings"), F.col("checkout_at") < instant(cutoff)
-    model = classifier.train(
-        features.booking_features(bookings.where(is_past)),
-        "is_cancelled",
-        features.BOOKING_NUMBERS,
-        features.BOOKING_CATEGORIES,
-        f"{warehouse.target}/models/cancellation_risk",
-    )
-    scored = classifier.score(features.booking_features(bookings.where(~is_past)), model, "cancel_probability")
-    risks = warehouse.table("cancellation_risk").overwrite(scored.select("booking_id", "is_cancelled", "cancel_probability"))
-    classifier.report_quality(risks, "is_cancelled", "cancel_probability", model, warehouse.table("cancellation_risk_quality"))
-    return risks
+    past, present = (features.booking_features(bookings.where(part)) for part in (is_past, ~is_past))
+    return _predict(warehouse, "cancellation_risk", CANCELLATION, past, present)
 
 
 def supplier_lapse_risk(
@@ -48,11 +43,7 @@ def supplier_lapse_risk(
     warehouse = Warehouse(spark, source, target)
     logs = [warehouse.sources[name] for name in ("bookings", "tour_history", "reviews")]
     past = features.supplier_features(*logs, features.add_months(cutoff, -features.SELLING_MONTHS))
-    model = classifier.train(past, "has_lapsed", features.SUPPLIER_NUMBERS, (), f"{warehouse.target}/models/supplier_lapse_risk")
-    scored = classifier.score(features.supplier_features(*logs, cutoff), model, "lapse_probability")
-    risks = warehouse.table("supplier_lapse_risk").overwrite(scored.drop(*features.SUPPLIER_NUMBERS))
-    classifier.report_quality(risks, "has_lapsed", "lapse_probability", model, warehouse.table("supplier_lapse_risk_quality"))
-    return risks
+    return _predict(warehouse, "supplier_lapse_risk", LAPSE, past, features.supplier_features(*logs, cutoff))
 
 
 def demand_forecast(
@@ -60,9 +51,17 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast each destination country's daily bookings from `cutoff` on, beside the actual counts."""
     warehouse = Warehouse(spark, source, target)
-    daily = warehouse.star("fct_bookings").aggregate(["destination_country", "checkout_date"], {"bookings": F.count("*")})
+    bookings = warehouse.star("fct_bookings")
+    daily = bookings.aggregate(["destination_country", "checkout_date"], {"bookings": F.count("*")})
     horizon = Calendar(cutoff, cutoff + timedelta(days=days - 1))
     forecast = warehouse.table("demand_forecast").overwrite(demand.forecast_demand(daily.dropna(), horizon))
     errors = warehouse.table("demand_forecast_quality").overwrite(demand.forecast_errors(forecast)).first()
     log.info("absolute error of the forecast %.1f, of the baseline %.1f", errors.forecast_error, errors.baseline_error)
     return forecast.drop("baseline_bookings")
+
+
+def _predict(warehouse: Warehouse, name: str, classifier: Classifier, past: DataFrame, present: DataFrame) -> DataFrame:
+    model = classifier.train(past, f"{warehouse.target}/models/{name}")
+    scored = warehouse.table(name).overwrite(classifier.score(present, model))
+    warehouse.table(f"{name}_quality").overwrite(classifier.quality(scored, model))
+    return scored

@@ -20,10 +20,13 @@ def surrogate_key(*columns: str) -> Column:
 def id_hash(column: str, salt: str = "") -> Column:
     """The absolute Murmur3 hash of an id's decimal text.
 
-    The hash is widened first because the lowest 32-bit integer has no 32-bit absolute value.
+    With a salt the text goes through SHA-256 first, as Murmur3 alone would keep no secret. The hash is
+    widened because the lowest 32-bit integer has no 32-bit absolute value.
     """
     text = F.col(column).cast("string")
-    return F.abs(F.hash(F.concat(F.lit(salt), text) if salt else text).cast("bigint"))
+    if salt:
+        text = F.sha2(F.concat(F.lit(salt), text), 256)
+    return F.abs(F.hash(text).cast("bigint"))
 
 
 def in_hash_sample(column: str, divisor: int) -> Column:

@@ -1,6 +1,7 @@
 """Entry points that catch a stored table up with its source, one period at a time.
 
-Each can be stopped and started again with the same `target`: finished periods are skipped.
+Each can be stopped and started again with the same `target`: finished periods are skipped. When the source
+has grown, add the time of the last run as a further cutoff, and the rows since then become the next load.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ def merge_supplier_versions(
     spark: SparkSession,
     source: str,
     target: str | None = None,
+    settings: Settings = DEFAULTS,
     cutoffs: tuple[date, ...] = (date(2024, 1, 1), date(2025, 1, 1)),
 ) -> DataFrame:
     """Maintain the clean type 2 dimension `<target>/supplier_versions` from the supplier change feed.
@@ -60,7 +62,8 @@ def merge_supplier_versions(
     placed in time go to `<target>/quarantine/supplier_history`.
     """
     warehouse = Warehouse(spark, source, target)
-    dimension = warehouse.table("supplier_versions", Partitioning.by_id_range("supplier_id"))
+    by_supplier = Partitioning.by_id_range("supplier_id", settings.ids_per_partition)
+    dimension = warehouse.table("supplier_versions", by_supplier)
     quarantine = warehouse.table("quarantine/supplier_history")
     for load, changes in enumerate(_periods(warehouse["stg_supplier_history"], "valid_from", cutoffs)):
         loads.apply_supplier_changes(dimension, quarantine, changes, load)

@@ -32,8 +32,8 @@ def merge_bookings(warehouse: Warehouse, bookings: DataFrame, load: int) -> Data
 
     Returns the whole stored fact with the `merge_action` that this load took on each row.
     """
-    table = warehouse.table("fct_bookings")
-    star = booking_star(stage("bookings", bookings), lambda: warehouse["stg_tours"], lambda: warehouse["stg_destinations"])
+    table, staged = warehouse.table("fct_bookings"), stage("bookings", bookings)
+    star = booking_star(staged, lambda: warehouse["stg_tours"], lambda: warehouse["stg_destinations"])
     facts = star.select(*BOOKING_FACT_COLUMNS)
     before = table.read() if table.exists() else facts.limit(0)
     upsert(table, facts, ["booking_id"], load)
@@ -48,7 +48,8 @@ def add_to_daily_aggregate(table: Table, bookings: DataFrame, load: int) -> None
     days = bookings.groupBy(utc_date("checkout_at").alias("checkout_date")).agg(
         *named(measures(*DAILY_FIGURES)), F.lit(load).alias("first_load"), F.lit(load).alias("last_load")
     )
-    merged = {name: F.sum(name) for name in DAILY_FIGURES} | {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
+    merged = {name: F.sum(name) for name in DAILY_FIGURES}
+    merged |= {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
     fold(table, days, lambda parts: parts.groupBy("checkout_date").agg(*named(merged)), load)
 
 
@@ -65,29 +66,25 @@ def apply_supplier_changes(dimension: Table, quarantine: Table, changes: DataFra
     """
     if dimension.has_load(load):
         return
-    stored = dimension.read() if dimension.exists() else changes.limit(0).select("*", F.lit(1).alias("version_number"))
-    current = stored.where(F.col("valid_to") == instant(END_OF_TIME))
+    if dimension.exists():
+        current = dimension.read(dimension.partitions_of(changes)).where("is_current")
+    else:
+        current = changes.limit(0).withColumn("version_number", F.lit(None).cast("int"))
 
     starts = current.select("supplier_id", F.col("valid_from").alias("current_since"))
     faults = {"no_time": F.col("valid_from").isNull(), "too_late": F.col("valid_from") <= F.col("current_since")}
     judged = lookup(changes, starts, "supplier_id").select(*changes.columns, first_match(faults).alias("reason"))
     quarantine.append(judged.where("reason IS NOT NULL"), load)
-    versions = _continue_versions(current, judged.where("reason IS NULL"))
+    versions = _continue_versions(with_parent(current, "supplier_id", changes), judged.where("reason IS NULL"))
     upsert(dimension, versions, ["supplier_id", "version_number"], load)
 
 
 def _continue_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current versions of the suppliers in `changes`, followed by the versions that these open."""
+    """The `current` versions followed by those that `changes` open. At one instant the greatest change counts."""
     tracked = F.struct(*TRACKED_SUPPLIER_COLUMNS)
-    timeline = union_all(
-        [
-            with_parent(current, "supplier_id", changes).select(
-                "supplier_id", "valid_from", tracked.alias("state"), "version_number"
-            ),
-            changes.groupBy("supplier_id", "valid_from").agg(F.max(tracked).alias("state")),
-        ]
-    )
-    timeline = checkpoint(timeline)
+    standing = current.select("supplier_id", "valid_from", tracked.alias("state"), "version_number")
+    arriving = changes.groupBy("supplier_id", "valid_from").agg(F.max(tracked).alias("state"))
+    timeline = checkpoint(union_all([standing, arriving]))
     by_supplier = OrderedGroups(timeline, ["supplier_id"], ["valid_from"])
     openers = by_supplier.scan(timeline, earlier=previous("state")).where("state IS DISTINCT FROM earlier")
     # A stored version starts the count at its own number, and each new one adds one.

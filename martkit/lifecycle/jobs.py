@@ -1,4 +1,8 @@
-"""Entry points for tour and supplier lifecycles. The calendar and all limits come from `settings`."""
+"""Entry points for tour and supplier lifecycles. The calendar and all limits come from `settings`.
+
+Reports read a history that is stored in `target`, which must be for the same calendar, and otherwise work it
+out from the logs.
+"""
 
 from __future__ import annotations
 
@@ -53,9 +57,12 @@ def tour_lifecycle_full_history(
     return warehouse.table("tour_lifecycle_full_history").overwrite(warehouse[TOUR_HISTORY])
 
 
-def tour_stage_transitions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tour_stage_transitions(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The monthly moves of tours between stages, and how long they had stayed before moving."""
-    return movements.monthly_transitions(Warehouse(spark, source, settings=settings)[TOUR_HISTORY])
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    return movements.monthly_transitions(warehouse[TOUR_HISTORY])
 
 
 def supplier_deactivation_windows(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,9 +70,12 @@ def supplier_deactivation_windows(spark: SparkSession, source: str, settings: Se
     return Warehouse(spark, source, settings=settings).materialize("supplier_deactivation_windows")
 
 
-def supplier_stage_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def supplier_stage_daily(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each supplier's stage on each calendar day from its registration on."""
-    return suppliers.supplier_stage_days(supplier_stage_spans(Warehouse(spark, source, settings=settings)))
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    return suppliers.supplier_stage_days(supplier_stage_spans(warehouse))
 
 
 def dim_supplier_lifecycle_stage_history(
@@ -82,14 +92,18 @@ def dim_supplier_lifecycle_stage(
     return Warehouse(spark, source, target, settings).publish("dim_supplier_lifecycle_stage")
 
 
-def supplier_stage_census(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def supplier_stage_census(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The number of suppliers in each stage on every calendar day, with arrivals and departures."""
-    return movements.daily_census(Warehouse(spark, source, settings=settings)[SUPPLIER_HISTORY], settings.calendar)
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    return movements.daily_census(warehouse[SUPPLIER_HISTORY], settings.calendar)
 
 
 def supplier_stage_projection(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, months: int = 12
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS, months: int = 12
 ) -> DataFrame:
     """The suppliers expected in each stage in coming months, if they keep moving as on the calendar."""
-    history = Warehouse(spark, source, settings=settings)[SUPPLIER_HISTORY]
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    history = warehouse[SUPPLIER_HISTORY]
     return movements.project_stages(movements.month_end_moves(history, settings.calendar), months)

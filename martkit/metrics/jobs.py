@@ -1,4 +1,7 @@
-"""Entry points that serve metrics. Sums ignore currency unless currency is one of the dimensions."""
+"""Entry points that serve metrics, from the marts stored in `target` or else straight from the sources.
+
+Sums ignore currency unless currency is one of the dimensions.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +15,16 @@ from martkit.operators.frames import union_all
 from martkit.plans.warehouse import Warehouse
 from martkit.settings import DEFAULTS, Settings
 
-MONTHLY_BY_CONTINENT = MetricRequest(
-    metrics=tuple(METRICS),
-    group_by=(METRIC_TIME, "destination_continent", "tour_category", "currency_code"),
-    grain="month",
-)
+STANDING_REQUESTS = {
+    "euro_bookings": MetricRequest(
+        metrics=tuple(METRICS),
+        group_by=(METRIC_TIME, "destination_continent", "tour_category"),
+        grain="month",
+        filters=(Filter("currency_code", "=", ("EUR",)),),
+    ),
+    "weekly_volume": MetricRequest(("daily_total_bookings", "reviews_count"), (METRIC_TIME,), "week"),
+    "review_moderation": MetricRequest(("reviews_count",), (METRIC_TIME, "review_status"), "quarter"),
+}
 
 
 def answer_metric_request(
@@ -24,31 +32,40 @@ def answer_metric_request(
     source: str,
     target: str | None = None,
     settings: Settings = DEFAULTS,
-    request: MetricRequest = MONTHLY_BY_CONTINENT,
+    request: MetricRequest | None = None,
 ) -> DataFrame:
     """Answer a request for declared booking, daily and review metrics by dimensions, grain and filters.
 
-    Marts stored in `target` are used; others are computed from the sources. Anything that isn't declared
-    is refused. By default: all metrics by month, continent, tour category and currency.
+    Anything that isn't declared is refused. Without a request, the `STANDING_REQUESTS` are answered together:
+    the column `request` tells them apart, and columns that one didn't ask for are null in its rows.
     """
-    return semantic_layer(Warehouse(spark, source, target, settings).use_stored()).answer(request)
+    layer = semantic_layer(Warehouse(spark, source, target, settings).use_stored())
+    if request:
+        return layer.answer(request)
+    return union_all(
+        layer.answer(standing).select(F.lit(name).alias("request"), "*") for name, standing in STANDING_REQUESTS.items()
+    )
 
 
-def metrics_by_travel_day(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def metrics_by_travel_day(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The five booking metrics by day of travel, for every day of the time spine."""
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
     request = MetricRequest(tuple(METRICS), ("travel_at",), on_time_spine=True)
-    layer = semantic_layer(Warehouse(spark, source, settings=settings))
-    return layer.answer(request).withColumnRenamed("travel_at", "travel_date")
+    return semantic_layer(warehouse).answer(request).withColumnRenamed("travel_at", "travel_date")
 
 
 def metrics_by_dimension(
     spark: SparkSession,
     source: str,
+    target: str | None = None,
     metrics: tuple[str, ...] = (*BOOKINGS.measures, "cancellation_rate"),
     dimensions: tuple[str, ...] = BOOKINGS.dimensions,
 ) -> DataFrame:
     """All booking measures and the cancellation rate by each categorical dimension in turn."""
-    return semantic_layer(Warehouse(spark, source)).break_down(metrics, dimensions)
+    warehouse = Warehouse(spark, source, target).use_stored()
+    return semantic_layer(warehouse).break_down(metrics, dimensions)
 
 
 def metrics_from_daily_aggregate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -66,32 +83,38 @@ def metrics_from_daily_aggregate(spark: SparkSession, source: str, target: str |
     )
 
 
-def metrics_reviews_daily(spark: SparkSession, source: str) -> DataFrame:
+def metrics_reviews_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The review measures by UTC day of creation and review status."""
+    warehouse = Warehouse(spark, source, target).use_stored()
     request = MetricRequest(tuple(REVIEWS.measures), ("created_at", "review_status", "is_active"))
-    return semantic_layer(Warehouse(spark, source)).answer(request).withColumnRenamed("created_at", "review_day")
+    return semantic_layer(warehouse).answer(request).withColumnRenamed("created_at", "review_day")
 
 
-def metrics_supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def metrics_supplier_scorecard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Booking and review metrics side by side for each supplier and month."""
+    warehouse = Warehouse(spark, source, target).use_stored()
     request = MetricRequest(
         metrics=("booking_count", "cancelled_bookings", "net_bookings", "cancellation_rate", *REVIEWS.measures),
         group_by=("supplier_id", METRIC_TIME),
         grain="month",
         filters=(Filter("supplier_id", "is_not_null"), Filter(METRIC_TIME, "is_not_null")),
     )
-    scorecard = semantic_layer(Warehouse(spark, source)).answer(request)
+    scorecard = semantic_layer(warehouse).answer(request)
     return scorecard.withColumnRenamed(METRIC_TIME, "metric_month").fillna(0, subset=["net_bookings"])
 
 
-def metrics_rolling_by_country(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def metrics_rolling_by_country(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each destination country's daily, trailing 28-day and year-to-date net revenue in each currency."""
-    return reports.rolling_net_revenue(Warehouse(spark, source).star("fct_bookings"), settings.time_spine)
+    warehouse = Warehouse(spark, source, target).use_stored()
+    return reports.rolling_net_revenue(warehouse.star("fct_bookings"), settings.time_spine)
 
 
-def booking_performance_dashboard(spark: SparkSession, source: str) -> DataFrame:
+def booking_performance_dashboard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Monthly revenue, growth and cancellation rate by country, with continent and overall totals."""
-    return reports.performance_dashboard(Warehouse(spark, source).star("fct_bookings"))
+    warehouse = Warehouse(spark, source, target).use_stored()
+    return reports.performance_dashboard(warehouse.star("fct_bookings"))
 
 
 def top_tours_per_destination(spark: SparkSession, source: str, count: int = 3) -> DataFrame:
@@ -100,11 +123,13 @@ def top_tours_per_destination(spark: SparkSession, source: str, count: int = 3)
     return reports.top_tours(warehouse["stg_bookings"], warehouse["stg_tours"], count)
 
 
-def approx_distinct_customers(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimated distinct booking customers for each country and month, each of them alone, and overall."""
-    return reports.distinct_customers(Warehouse(spark, source).star("fct_bookings"))
+    warehouse = Warehouse(spark, source, target).use_stored()
+    return reports.distinct_customers(warehouse.star("fct_bookings"))
 
 
-def approx_booking_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_booking_value_quantiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The estimated median, 90th and 99th percentile of booking value by tour category and currency."""
-    return reports.value_quantiles(Warehouse(spark, source).star("fct_bookings"))
+    warehouse = Warehouse(spark, source, target).use_stored()
+    return reports.value_quantiles(warehouse.star("fct_bookings"))

@@ -97,7 +97,7 @@ class MetricRequest:
         on_time_spine: Give every period of the time spine a row, and leave out facts beyond it.
     """
 
-    metrics: tuple[str, ...]
+    metrics: tuple[str, ...] = ()
     group_by: tuple[str, ...] = ()
     grain: str = "day"
     filters: tuple[Filter, ...] = ()

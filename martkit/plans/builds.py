@@ -30,7 +30,7 @@ def materialize_all(warehouse: Warehouse, names: Collection[str]) -> None:
 def materialize_missing(warehouse: Warehouse, names: Collection[str]) -> None:
     """Use the named models as they are stored, and materialize only those that aren't."""
     warehouse.use_stored()
-    materialize_all(warehouse, [name for name in names if not warehouse.table(name).exists()])
+    materialize_all(warehouse, [name for name in names if not warehouse.is_stored(name)])
 
 
 def build_everything(warehouse: Warehouse) -> DataFrame:

@@ -42,10 +42,6 @@ class Grain:
     keys: tuple[str, ...]
     times: tuple[str, ...]
 
-    @property
-    def columns(self) -> list[str]:
-        return list(dict.fromkeys((*self.keys, *self.times)))
-
 
 def key(column: str) -> list[Check]:
     return [Unique(column), NotNull(column)]

@@ -140,7 +140,11 @@ MARTS = [
         TABLE,
         lambda w: dimensions.tickets_with_durations(w["stg_care_tickets"], w.settings.resolved_ticket_statuses),
     ),
-    Model("dim_customers", TABLE, lambda w: dimensions.customers_with_tenure(w["stg_customers"], w.settings.as_of_date)),
+    Model(
+        "dim_customers",
+        TABLE,
+        lambda w: dimensions.customers_with_tenure(w["stg_customers"], w.settings.as_of_date),
+    ),
     Model("dim_destinations", TABLE, lambda w: w["stg_destinations"]),
     Model("dim_tours", TABLE, lambda w: w["tours_with_context"].drop("is_destination_active")),
     Model("dim_suppliers_history", TABLE, lambda w: dimensions.supplier_versions(w["stg_supplier_history"])),

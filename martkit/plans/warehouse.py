@@ -50,9 +50,10 @@ class Warehouse:
         self.target = output_folder(spark, target)
         self.settings = settings
         self._stored: dict[str, DataFrame] = {}
+        self._uses_earlier_runs = False
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._stored[name] if name in self._stored else self.compute(name)
+        return self._stored[name] if self.is_stored(name) else self.compute(name)
 
     def compute(self, name: str) -> DataFrame:
         """A model's rows as its inputs give them now, whether or not it is stored."""
@@ -61,7 +62,7 @@ class Warehouse:
     def star(self, name: str) -> Star:
         """A model in the form that joins only the dimensions that a question needs."""
         star = model_named(name).star
-        return star(self) if star and name not in self._stored else Star(self[name])
+        return star(self) if star and not self.is_stored(name) else Star(self[name])
 
     def read(self, name: str, columns: Sequence[str]) -> DataFrame:
         return self.star(name).select(*columns)
@@ -73,11 +74,16 @@ class Warehouse:
 
     def use_stored(self) -> Warehouse:
         """From now on, read the tables that earlier runs left in the target instead of computing them."""
-        for name, model in MODELS.items():
-            if model.materialized == TABLE and self.table(name).exists():
-                self._stored[name] = self.table(name).read()
+        self._uses_earlier_runs = True
         return self
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the model is read from its table."""
+        may_be_there = self._uses_earlier_runs and model_named(name).materialized == TABLE
+        if name not in self._stored and may_be_there and self.table(name).exists():
+            self._stored[name] = self.table(name).read()
+        return name in self._stored
+
     def materialize(self, name: str) -> DataFrame:
         """Store a table model, replacing any earlier table, and offer any model to SQL under its name."""
         rows = self.compute(name)

@@ -38,7 +38,8 @@ def dimension_coverage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     Both sides are counted per key in one shuffle, so hot and repeated keys cost and multiply nothing.
     """
     keys = {name: table.columns[0] for name, table in dimensions.items()}
-    used = facts.select(stacked(*[{"dimension": F.lit(name), "id": key, "uses": F.lit(1)} for name, key in keys.items()]))
+    ids = stacked(*[{"dimension": F.lit(name), "id": key} for name, key in keys.items()])
+    used = facts.select(ids, F.lit(1).alias("uses"))
     offered = [
         table.select(F.lit(name).alias("dimension"), F.col(keys[name]).alias("id"), F.lit(1).alias("entries"))
         for name, table in dimensions.items()
@@ -102,7 +103,9 @@ def version_integrity(versions: DataFrame, key: str) -> DataFrame:
 def reconcile(fact: DataFrame, aggregates: Mapping[str, DataFrame], measures: Mapping[str, Column]) -> DataFrame:
     """For each aggregate and measure, the total of its column beside the measure over the whole fact."""
     expected = fact.agg(*named({f"fact_{name}": measure for name, measure in measures.items()}))
-    found = [rows.select(F.lit(model).alias("model"), F.lit(1).alias("row"), *measures) for model, rows in aggregates.items()]
+    found = [
+        rows.select(F.lit(model).alias("model"), F.lit(1).alias("row"), *measures) for model, rows in aggregates.items()
+    ]
     totals = (
         union_all([*found, expected.withColumn("model", F.explode(F.lit(list(aggregates))))])
         .groupBy("model")

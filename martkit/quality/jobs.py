@@ -102,11 +102,11 @@ def dq_failing_bookings(spark: SparkSession, source: str, target: str | None = N
     return warehouse.table("quarantine/bookings").overwrite(failing).select("booking_id", F.inline("reasons"))
 
 
-def dq_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
+def dq_orphan_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the ids that the declared relationship tests find no parent for. These are warnings only."""
-    read = Warehouse(spark, source).read
+    warehouse = Warehouse(spark, source, target).use_stored()
     return union_all(
-        check.failures(read(child, check.columns), read).select(
+        check.failures(warehouse.read(child, check.columns), warehouse.read).select(
             F.lit(child.removeprefix("stg_")).alias("child"),
             F.lit(check.column).alias("column_name"),
             F.col(check.column).alias("missing_id"),
@@ -135,9 +135,10 @@ def dq_stored_aggregate_drift(spark: SparkSession, source: str, target: str) ->
     return integrity.daily_booking_drift(stored, warehouse.star("fct_bookings").facts)
 
 
-def dq_milestone_order(spark: SparkSession, source: str) -> DataFrame:
+def dq_milestone_order(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the bookings that reached a later milestone before an earlier one."""
-    snapshot = Warehouse(spark, source)["fct_bookings_accumulating_snapshot"]
+    warehouse = Warehouse(spark, source, target).use_stored()
+    snapshot = warehouse["fct_bookings_accumulating_snapshot"]
     return integrity.misordered_milestones(snapshot, "booking_id", MILESTONE_TIMES)
 
 
@@ -151,13 +152,13 @@ def dq_version_integrity(spark: SparkSession, source: str) -> DataFrame:
     return integrity.version_integrity(Sources(spark, source)["supplier_history"], "supplier_id")
 
 
-def dq_fact_grain(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dq_fact_grain(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check that facts, snapshots and aggregates keep their declared grain and have an event time."""
-    warehouse = Warehouse(spark, source, settings=settings)
+    warehouse = Warehouse(spark, source, target, settings).use_stored()
     return union_all(
-        integrity.grain_report(warehouse.read(model, grain.columns), grain.keys, grain.times).select(
-            F.lit(model).alias("model"), "*"
-        )
+        integrity.grain_report(warehouse[model], grain.keys, grain.times).select(F.lit(model).alias("model"), "*")
         for model, grain in GRAINS.items()
     )
 

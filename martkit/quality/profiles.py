@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.numbers import ratio, total
+from martkit.functions.numbers import ratio
 from martkit.operators.frames import literal_rows, named, stacked, union_all
 
 # A column holds an enumeration if its name has one of these words and none of these endings.
@@ -24,7 +24,9 @@ def is_enum_like(column: str) -> bool:
 def enum_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every value of every status-like column, null included, with its rows and its share of the table."""
     columns, values = _value_counts(tables, is_enum_like)
-    sizes = union_all(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("size")) for name, rows in tables.items())
+    sizes = union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("size")) for name, rows in tables.items()
+    )
     # One row per profiled column, however large the tables are.
     described = F.broadcast(columns.join(sizes, "table_name"))
     return values.join(described, "column").select(

@@ -44,11 +44,10 @@ class Partitioning:
         return cls(column, f"trunc({column}, 'month')")
 
     @classmethod
-    def by_id_range(cls, column: str, width: int = 250_000, partitions: int = 4096) -> Partitioning:
+    def by_id_range(cls, column: str, width: int, partitions: int = 4096) -> Partitioning:
         """Ranges of `width` ids, dealt out over a fixed number of partitions.
 
         Ids issued at about the same time change at about the same time, so a load touches few ranges.
-        Choose a width that makes `width * partitions` cover the ids in use.
         """
         return cls(column, f"pmod({column} div {width}, {partitions})")
 
@@ -151,6 +150,12 @@ class Table:
             folders[label] = folders.get(label, []) + written
         self._publish(base, rows.schema, partitioning, folders, load)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders. No row or load is forgotten."""
+        scattered = [label for label, folders in self._required().folders.items() if len(folders) > 1]
+        if scattered:
+            self.replace(scattered, self.read(scattered))
+
     def _configure_reader(self, reader: DataFrameReader) -> DataFrameReader:
         return reader.format("parquet")
 

@@ -36,7 +36,9 @@ def land_events(landed: Table, quarantine: Table, messages: DataFrame, batch: in
     valid = judged.where("reason IS NULL").select(*EVENT, utc_date("changed_at").alias("event_date"))
     new = valid.distinct()
     if landed.exists():
-        new = join_null_safe(new, landed.read(landed.partitions_of(valid)), EVENT, "left_anti")
+        # An anti join alone would shuffle the stored months. With a small batch, this only scans them.
+        seen = join_null_safe(landed.read(landed.partitions_of(valid)), new.select(*EVENT), EVENT, "left_semi")
+        new = join_null_safe(new, seen.select(*EVENT), EVENT, "left_anti")
     landed.append(new, batch)
 
 

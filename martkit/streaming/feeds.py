@@ -38,10 +38,10 @@ class StreamJob:
     def read(self, source: str) -> DataFrame:
         """A source as a stream with its declared schema.
 
-        A source that is a folder is followed in place, so a later run picks up the files added since. A
-        single file can't grow; it is cut into pieces once, in its own order, and these are streamed.
+        A source that is a folder is followed in place, so a later run picks up the files added since. Any
+        other is taken as complete: it is cut into pieces once, in its own order, and these are streamed.
         """
-        (path,) = self.sources.paths(source)
+        path = f"{self.sources.folder}/{source}.parquet"
         if not Folder(self._spark, path).exists():
             path = self._cut_into_pieces(source)
         files = self._per_batch(Folder(self._spark, path).count("*.parquet"))

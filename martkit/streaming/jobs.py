@@ -20,8 +20,6 @@ from martkit.streaming import bookings, supply
 from martkit.streaming.feeds import StreamJob
 
 STATUS_TOPIC = "booking_status_history"
-BY_BOOKING = Partitioning.by_id_range("booking_id")
-BY_TOUR = Partitioning.by_id_range("tour_id")
 
 
 def stream_land_status_events(
@@ -35,11 +33,11 @@ def stream_land_status_events(
 
 
 def stream_booking_milestones(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = 3
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS, batches: int = 3
 ) -> DataFrame:
     """Keep every booking's milestones, and the waits between them, up to date as status events arrive."""
     job = StreamJob(spark, source, target, "live_booking_milestones", batches)
-    milestones = job.result(BY_BOOKING)
+    milestones = job.result(Partitioning.by_id_range("booking_id", settings.ids_per_partition))
     job.catch_up(job.read(STATUS_TOPIC), partial(bookings.update_milestones, milestones))
     return milestones.read()
 
@@ -52,29 +50,41 @@ def stream_status_counts_hourly(
     The counts are held in Spark's state store, where they grow with the hours, not with the messages.
     """
     job = StreamJob(spark, source, target, "status_counts_hourly", batches)
-    hours = job.result()
+    hours, keys = job.result(), ["hour_start", "booking_status"]
     counts = bookings.hourly_counts(job.read(STATUS_TOPIC), timedelta(hours=late_after_hours))
-    job.catch_up(counts, lambda changed, batch: upsert(hours, changed, ["hour_start", "booking_status"], batch), "update")
+    job.catch_up(counts, lambda changed, batch: upsert(hours, changed, keys, batch), "update")
     return hours.read()
 
 
 def stream_unconfirmed_bookings(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = 3, grace_hours: int = 24
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    batches: int = 3,
+    grace_hours: int = 24,
 ) -> DataFrame:
     """Keep an alert for each booking that was neither confirmed nor cancelled within a day of becoming pending."""
     job = StreamJob(spark, source, target, "unconfirmed_bookings", batches)
-    alerts = job.result(BY_BOOKING)
+    by_booking = Partitioning.by_id_range("booking_id", settings.ids_per_partition)
+    alerts = job.result(by_booking)
     watcher = bookings.UnconfirmedAlerts(
-        alerts, job.state("decisions", BY_BOOKING), job.state("clock"), job.sources["bookings"], timedelta(hours=grace_hours)
+        alerts,
+        decisions=job.state("decisions", by_booking),
+        clock=job.state("clock"),
+        bookings=job.sources["bookings"],
+        grace=timedelta(hours=grace_hours),
     )
     job.catch_up(job.read(STATUS_TOPIC), watcher.update)
     return alerts.read()
 
 
-def stream_option_state(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
+def stream_option_state(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS, batches: int = 3
+) -> DataFrame:
     """Apply the change capture of tour options to a table of their present state."""
     job = StreamJob(spark, source, target, "option_states", batches)
-    states = job.result(Partitioning.by_id_range("tour_option_id"))
+    states = job.result(Partitioning.by_id_range("tour_option_id", settings.ids_per_partition))
     job.catch_up(job.read("tour_option_bookable_history"), partial(supply.update_option_states, states))
     return states.read()
 
@@ -84,7 +94,8 @@ def stream_tour_activation(
 ) -> DataFrame:
     """Detect, as reviews arrive, which review activates each tour. An older one that is late moves it."""
     job = StreamJob(spark, source, target, "tour_activations", batches)
-    activations, needed = job.result(BY_TOUR), settings.reviews_to_activate
+    activations = job.result(Partitioning.by_id_range("tour_id", settings.ids_per_partition))
+    needed = settings.reviews_to_activate
     job.catch_up(job.read("reviews"), partial(supply.update_activations, activations, needed=needed))
     activated = activations.read().where(F.col("active_reviews") >= needed)
     return activated.select("tour_id", "review_id", "activation_date", "active_reviews")
@@ -95,7 +106,8 @@ def stream_tour_stages(
 ) -> DataFrame:
     """Keep each tour's present lifecycle stage up to date from its two change logs and its reviews."""
     job = StreamJob(spark, source, target, "live_tour_stages", batches)
-    stages, journal = job.result(BY_TOUR), job.state("journal", BY_TOUR)
+    by_tour = Partitioning.by_id_range("tour_id", settings.ids_per_partition)
+    stages, journal = job.result(by_tour), job.state("journal", by_tour)
     events = supply.tour_events({name: job.read(name) for name in supply.STAGE_SOURCES})
     job.catch_up(events, partial(supply.restate_tour_stages, stages, journal, settings=settings))
     return stages.read()

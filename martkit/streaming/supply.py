@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from martkit.incremental.upserts import fold, upsert
 from martkit.lifecycle.online import is_bookable, ownership_spans
 from martkit.lifecycle.tours import REVIEW_ORDER, active_reviews, current_tour_stages, tour_stage_history
-from martkit.operators.frames import top_per_key, union_all
+from martkit.operators.frames import named, top_per_key, union_all
 from martkit.operators.joins import with_parent
+from martkit.session import checkpoint
 from martkit.settings import Settings
 from martkit.sources.tables import Table
 
@@ -68,9 +69,8 @@ def update_activations(activations: Table, reviews: DataFrame, batch: int, neede
 
 def tour_events(logs: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all `STAGE_SOURCES` as one frame or stream: `tour_id`, and a struct for each source."""
-    return union_all(
-        logs[name].select(F.col(tour).alias("tour_id"), F.struct("*").alias(name)) for name, tour in STAGE_SOURCES.items()
-    ).where("tour_id IS NOT NULL")
+    tagged = [logs[name].select(*named({"tour_id": tour, name: F.struct("*")})) for name, tour in STAGE_SOURCES.items()]
+    return union_all(tagged).where("tour_id IS NOT NULL")
 
 
 def restate_tour_stages(stages: Table, journal: Table, events: DataFrame, batch: int, settings: Settings) -> None:
@@ -80,7 +80,7 @@ def restate_tour_stages(stages: Table, journal: Table, events: DataFrame, batch:
     of the mentioned tours are read back.
     """
     journal.append(events, batch)
-    known = with_parent(journal.read(journal.partitions_of(events)), "tour_id", events)
+    known = checkpoint(with_parent(journal.read(journal.partitions_of(events)), "tour_id", events))
     tour_log, option_log, reviews = (known.where(F.col(name).isNotNull()).select(f"{name}.*") for name in STAGE_SOURCES)
     history = tour_stage_history(ownership_spans(tour_log, option_log, settings), reviews, settings)
     upsert(stages, current_tour_stages(history), ["tour_id"], batch)

@@ -30,8 +30,17 @@ EDGE_TIMES = [
     "2026-12-31T00:00:00",
 ]
 TEXTS = ["", " ", "NA", "Zoo", "zoo", " padded ", 'say "hi", twice', "back\\", "two\nlines", "cr\r\nlf", "#1", "Łódź 🎈"]
-PLACES = ["Paris, France", "Salem, Oregon, United States", "France", "rome, italy", "Oslo,  Norway", ", Peru", "Bern, ", ""]
-BROKEN_TIMES = ["", "n/a", "2024-02-30T09:15:00.000Z", "2024-05-04T24:00:00.000Z", "2024-05-04T09:27:43Z", "2024-05-04T09:27:43.000Z\n"]
+PLACES = [
+    "Paris, France", "Salem, Oregon, United States", "France", "rome, italy", "Oslo,  Norway", ", Peru", "Bern, ", ""
+]
+BROKEN_TIMES = [
+    "",
+    "n/a",
+    "2024-02-30T09:15:00.000Z",
+    "2024-05-04T24:00:00.000Z",
+    "2024-05-04T09:27:43Z",
+    "2024-05-04T09:27:43.000Z\n",
+]
 BOOKING_STATUSES = ["active", "active", "Active", "confirmed", "canceled", "cancelled", "deleted", "deleted_by_daemon"]
 EVENT_STATUSES = ["pending", "pending", "confirmed", "cancellation_requested", "cancelled", "canceled", "CONFIRMED", ""]
 
@@ -109,7 +118,13 @@ def awkward_marketplace(seed: int) -> dict[str, list[tuple]]:
         return (number, text(), link(SUPPLIERS), link(DESTINATIONS), *offer, flag(), maybe_time(), maybe_time())
 
     def review(number: int) -> tuple:
-        return (number, link(TOURS), maybe("active", "active", "active", "inactive", "Active"), maybe_time(), maybe(time().date()))
+        return (
+            number,
+            link(TOURS),
+            maybe("active", "active", "active", "inactive", "Active"),
+            maybe_time(),
+            maybe(time().date()),
+        )
 
     def tour_change() -> tuple:
         tour_id = dice.id(TOURS)

@@ -12,6 +12,9 @@ from martkit.session import CHECKPOINT_DIR, create_session
 from tests.awkward import awkward_marketplace
 from tests.support import write_sources
 
+# Tests run thousands of tiny jobs, for which compiling quickly pays more than compiling well.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = create_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")

@@ -28,7 +28,9 @@ def test_without_arguments_every_job_is_listed_with_its_purpose(run, capsys):
 
 
 def test_later_settings_change_earlier_ones_field_by_field():
-    documents = ["[settings]\nown_request_reasons = [1, 2]\ncalendar.last = 2025-01-31", "settings.calendar.first=2023-01-01"]
+    documents = [
+        "[settings]\nown_request_reasons = [1, 2]\ncalendar.last = 2025-01-31", "settings.calendar.first=2023-01-01"
+    ]
     calendar = Calendar(date(2023, 1, 1), date(2025, 1, 31))
     assert cli.job_arguments(JOBS["build_warehouse"], documents) == {
         "settings": replace(DEFAULTS, own_request_reasons=(1, 2), calendar=calendar)
@@ -40,7 +42,9 @@ def test_sampling_chains_and_metric_requests_can_be_configured():
     assert cli.job_arguments(JOBS["sample_seed_extract"], [chain]) == {
         "profiles": {"tiny": (Draw("tours", divisor=9), Draw("bookings", "tours"))}
     }
-    lines = ['request.metrics = "net_bookings"', 'request.filters = [{dimension = "tour_id", comparison = "=", values = 2}]']
+    lines = [
+        'request.metrics = "net_bookings"', 'request.filters = [{dimension = "tour_id", comparison = "=", values = 2}]'
+    ]
     request = cli.job_arguments(JOBS["answer_metric_request"], lines)["request"]
     assert (request.metrics, request.filters) == (("net_bookings",), (Filter("tour_id", "=", (2,)),))
 

@@ -38,7 +38,9 @@ def test_seeds_are_sorted_anonymised_and_the_same_on_a_rerun(spark, awkward, tar
 
     for record in seeds["suppliers"] + seeds["supplier_history"]:
         assert record["supplier_email"] == f"supplier_{record['supplier_id']}@redacted.example"
-    hashes = {hashed for (hashed,) in tuples(run_sql(with_uses("-- uses: id_hashes\nSELECT h FROM id_hashes"), awkward))}
+    hashes = {
+        hashed for (hashed,) in tuples(run_sql(with_uses("-- uses: id_hashes\nSELECT h FROM id_hashes"), awkward))
+    }
     assert {int(record["customer_id"]) for record in seeds["bookings"] + seeds["care_tickets"]} <= hashes | {42}
 
     for _, group in groupby(seeds["supplier_history"], lambda record: record["supplier_id"]):

@@ -87,7 +87,9 @@ def test_every_awkward_row_is_predicted_from_the_past_alone(spark, tmp_path, job
     source = write_sources(tmp_path / "real", **tables)
     found = job(spark, source).toArrow()
     *keys, outcome, prediction = found.column_names
-    assert_same(found.drop_columns(prediction), run_sql(with_uses(f"-- uses: fct_bookings\n{KNOWN_COLUMNS[job]}"), source))
+    assert_same(
+        found.drop_columns(prediction), run_sql(with_uses(f"-- uses: fct_bookings\n{KNOWN_COLUMNS[job]}"), source)
+    )
     assert all(0 <= value < float("inf") for value in found[prediction].to_pylist())
 
     blind = job(spark, write_sources(tmp_path / "changed", **change_the_future(tables))).toArrow()

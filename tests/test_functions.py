@@ -21,8 +21,16 @@ def evaluate(spark):
 
 def test_shares_are_exact_and_cut_toward_zero(evaluate):
     price, rate = F.col("price"), F.col("rate")
-    rows = [(101, Decimal("0.1550")), (-101, Decimal("0.1550")), (100, Decimal("0.2900")), (2**62 + 1, Decimal(1)), (5, None)]
-    found = evaluate("price bigint, rate decimal(5,4)", rows, share_in_cents(price, rate), share_in_cents(price, 1 - rate))
+    rows = [
+        (101, Decimal("0.1550")),
+        (-101, Decimal("0.1550")),
+        (100, Decimal("0.2900")),
+        (2**62 + 1, Decimal(1)),
+        (5, None),
+    ]
+    found = evaluate(
+        "price bigint, rate decimal(5,4)", rows, share_in_cents(price, rate), share_in_cents(price, 1 - rate)
+    )
     assert found == [(15, 85), (-15, -85), (29, 71), (2**62 + 1, 0), (None, None)]
 
 

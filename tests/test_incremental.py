@@ -67,7 +67,9 @@ def test_redoing_a_snapshot_date_replaces_it_and_no_other(spark, tmp_path, targe
 
     def backfill(name: str, *numbers: int, **options):
         rows = [booking(number, "2024-01-01", travel_at=at("2024-06-01")) for number in numbers]
-        snapshots = jobs.backfill_booking_snapshots(spark, write_sources(tmp_path / name, bookings=rows), target, settings, **options)
+        snapshots = jobs.backfill_booking_snapshots(
+            spark, write_sources(tmp_path / name, bookings=rows), target, settings, **options
+        )
         return bag(snapshots, "snapshot_date", "booking_id")
 
     assert backfill("first", 1) == bag([(january, 1), (february, 1), (march, 1)])

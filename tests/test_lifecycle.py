@@ -81,7 +81,9 @@ def test_tour_timelines(spark, story):
     ]
     dormant_after_90_days = [("01-01..04-13", 20, PRE_ACTIVATED, False), ("04-14..12-31", 20, DORMANT, True)]
     days_before_the_calendar_are_unseen = [("01-01..12-31", 30, CREATED, True)]
-    handover_day_has_both_owners = [("01-01..06-01", 40, PRE_ACTIVATED, False), ("06-01..12-31", 50, PRE_ACTIVATED, True)]
+    handover_day_has_both_owners = [
+        ("01-01..06-01", 40, PRE_ACTIVATED, False), ("06-01..12-31", 50, PRE_ACTIVATED, True)
+    ]
     unbookable_event_ends_nothing = [("02-01..12-31", 60, PRE_ACTIVATED, True)]
     lower_owner_comes_first = [("12-01..12-31", 91, CREATED, True), ("12-31..12-31", 92, PRE_ACTIVATED, True)]
     assert runs == {
@@ -147,7 +149,9 @@ def runs_day_by_day(tables: dict, settings: Settings) -> list[tuple]:
         online[tour, day, owner] |= flag or (tour, day) in bookable
 
     reviews = defaultdict(list)
-    for _, tour, status, _, written_on in sorted(tables["reviews"], key=lambda row: (row[3] or at("0001-01-01"), row[0])):
+    for _, tour, status, _, written_on in sorted(
+        tables["reviews"], key=lambda row: (row[3] or at("0001-01-01"), row[0])
+    ):
         if status == "active":
             reviews[tour].append(written_on)
 
@@ -178,7 +182,9 @@ def runs_day_by_day(tables: dict, settings: Settings) -> list[tuple]:
         (5, Calendar(date(2023, 1, 1), date(2025, 3, 1)), 60, 20, 5, True),
     ],
 )
-def test_spans_agree_with_judging_every_day(spark, tmp_path, seed, calendar, dormant, churned, reviews, unbookable_ends_period):
+def test_spans_agree_with_judging_every_day(
+    spark, tmp_path, seed, calendar, dormant, churned, reviews, unbookable_ends_period
+):
     tables = awkward_marketplace(seed)
     settings = Settings(
         calendar=calendar,

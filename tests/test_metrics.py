@@ -85,14 +85,20 @@ def test_the_time_spine_gives_each_series_every_period(spark, tmp_path):
     rows = [{"booking_id": number, "currency_code": code, "checkout_at": at(day)} for number, code, day in sales]
     settings = replace(DEFAULTS, time_spine=Calendar(date(2024, 1, 15), date(2024, 3, 10)))
     request = MetricRequest(("booking_count",), ("currency_code", "checkout_at"), "month", on_time_spine=True)
-    found = jobs.answer_metric_request(spark, write_sources(tmp_path, bookings=rows), settings=settings, request=request)
+    found = jobs.answer_metric_request(
+        spark, write_sources(tmp_path, bookings=rows), settings=settings, request=request
+    )
     counts = {"EUR": [1, 0, 0], None: [0, 0, 1]}
-    assert bag(found) == bag([(code, date(2024, month, 1), n) for code in counts for month, n in enumerate(counts[code], 1)])
+    assert bag(found) == bag(
+        [(code, date(2024, month, 1), n) for code in counts for month, n in enumerate(counts[code], 1)]
+    )
 
 
 def test_a_stored_mart_answers_without_the_sources(spark, awkward, target):
     agg_bookings_checkout_daily(spark, awkward, target)
-    found = jobs.answer_metric_request(spark, f"{target}/nowhere", target, request=MetricRequest(("daily_total_bookings",)))
+    found = jobs.answer_metric_request(
+        spark, f"{target}/nowhere", target, request=MetricRequest(("daily_total_bookings",))
+    )
     assert bag(found) == bag(tuples(run_sql("SELECT count(*) FROM bookings", awkward)))
 
 

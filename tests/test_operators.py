@@ -82,7 +82,9 @@ def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark, configure):
 def test_closed_windows_leave_no_gap(spark, either_way):
     starts = [None, None, *sorted(hour(number // 3) for number in range(60))]
     changes = frame(spark, "key int, valid_from timestamp", [(1, start) for start in reversed(starts)])
-    expected = [(1, start, number, end) for number, (start, end) in enumerate(zip(starts, [*starts[1:], END_OF_TIME]), 1)]
+    expected = [
+        (1, start, number, end) for number, (start, end) in enumerate(zip(starts, [*starts[1:], END_OF_TIME]), 1)
+    ]
     assert bag(versions.close_windows(changes, "key", [])) == bag(expected)
 
 
@@ -109,7 +111,9 @@ def test_join_valid_version(spark, either_way, seed):
     questions = [(key, hour(number)) for key in (1, 2, 3, 4, None) for number in (None, *range(-2, 360))]
 
     def answer(key, time):
-        valid = [row[1] for row in rows if time and row[0] == key and (row[2] or time) <= time < (row[3] or END_OF_TIME)]
+        valid = [
+            row[1] for row in rows if time and row[0] == key and (row[2] or time) <= time < (row[3] or END_OF_TIME)
+        ]
         return len(valid), max(valid, default=None)
 
     asked = frame(spark, "key int, time timestamp", questions)
@@ -119,7 +123,11 @@ def test_join_valid_version(spark, either_way, seed):
 
 def test_exact_percentiles(spark, either_way):
     dice = random.Random(7)
-    groups = {"large": [dice.choice([None, 0, dice.randint(-50, 200)]) for _ in range(500)], None: [1, 2, 4, 9], "none": [None]}
+    groups = {
+        "large": [dice.choice([None, 0, dice.randint(-50, 200)]) for _ in range(500)],
+        None: [1, 2, 4, 9],
+        "none": [None],
+    }
     groups["ten"] = list(range(10))
 
     def summary(values):
@@ -129,7 +137,9 @@ def test_exact_percentiles(spark, either_way):
         ranks = [math.ceil(len(known) * percent / 100) for percent in (50, 90)]
         return len(values), *(known[rank - 1] for rank in ranks), statistics.median(known)
 
-    rows = frame(spark, "name string, value int", [(name, value) for name, values in groups.items() for value in values])
+    rows = frame(
+        spark, "name string, value int", [(name, value) for name, values in groups.items() for value in values]
+    )
     wanted = {"p50": percentiles.percentile(50), "p90": percentiles.percentile(90), "median": percentiles.median()}
     found = percentiles.summarise(rows, ["name"], "value", {"rows": F.count("*")}, wanted)
     assert bag(found) == bag([(name, *summary(values)) for name, values in groups.items()])
@@ -137,7 +147,14 @@ def test_exact_percentiles(spark, either_way):
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(9).sample(range(200), 200)
-    links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(300, 400)), (601, 602), (602, 603), (603, 601), (700, 700)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((500, spoke) for spoke in range(300, 400)),
+        (601, 602),
+        (602, 603),
+        (603, 601),
+        (700, 700),
+    ]
     expected = [(node, 0) for node in range(1, 200)] + [(node, 300) for node in (*range(301, 400), 500)]
     found = component_roots(frame(spark, "a bigint, b bigint", links * 2), "a", "b")
     assert bag(found) == bag([*expected, (602, 601), (603, 601)])

@@ -17,7 +17,11 @@ def nulls_first(row: tuple) -> list:
 def test_every_step_agrees_with_a_loop(spark, either_way):
     dice = random.Random(3)
     rows = [
-        (dice.choice([1, 1, None, dice.randrange(30)]), dice.choice([None, *range(15)]), dice.choice([None, None, -3, 4]))
+        (
+            dice.choice([1, 1, None, dice.randrange(30)]),
+            dice.choice([None, *range(15)]),
+            dice.choice([None, None, -3, 4]),
+        )
         for _ in range(400)
     ] + [(1, 5, 4)] * 100
 
@@ -53,9 +57,13 @@ def test_subgroups_are_scanned_apart_across_slices(spark, either_way):
 @pytest.mark.parametrize("hot_time", ["id", "0"], ids=["spread over time", "all copies"])
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, configure, hot_time):
     configure({ROWS_PER_SLICE: 1000})
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", f"if(id % 3 = 0, {hot_time}, id) AS time")
+    rows = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, -1, id div 10) AS key", f"if(id % 3 = 0, {hot_time}, id) AS time"
+    )
     sizes = OrderedGroups(rows, ["key"], ["time"]).sliced(rows).groupBy("key", "_slice").count()
-    largest, cut_keys = sizes.agg(F.max("count"), F.collect_set(F.when(F.col("_slice").isNotNull(), F.col("key")))).first()
+    largest, cut_keys = sizes.agg(
+        F.max("count"), F.collect_set(F.when(F.col("_slice").isNotNull(), F.col("key")))
+    ).first()
     assert largest < 2500
     assert cut_keys == [-1]
 

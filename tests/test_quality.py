@@ -65,7 +65,10 @@ def test_listed_failures_are_those_that_the_tests_count(spark, awkward):
 
 def test_reconciling_finds_an_aggregate_that_is_off_by_one_or_empty(spark):
     fact = frame(spark, "cents bigint", [(5,), (7,), (None,)])
-    aggregates = {name: frame(spark, "gross bigint", rows) for name, rows in {"right": [(12,)], "off": [(5,), (6,)], "empty": []}.items()}
+    aggregates = {
+        name: frame(spark, "gross bigint", rows)
+        for name, rows in {"right": [(12,)], "off": [(5,), (6,)], "empty": []}.items()
+    }
     assert bag(integrity.reconcile(fact, aggregates, {"gross": F.sum("cents")})) == bag(
         [("right", "gross", 1, 12, 12, True), ("off", "gross", 2, 11, 12, False), ("empty", "gross", 0, 0, 12, False)]
     )
@@ -93,7 +96,9 @@ def test_drift_shows_late_changed_and_deleted_bookings(spark, tmp_path, target):
 def test_every_booking_is_either_clean_or_quarantined(spark, awkward, target):
     failures = jobs.dq_failing_bookings(spark, awkward, target)
     warehouse = Warehouse(spark, awkward, target)
-    clean, quarantined = (bag(warehouse.table(name).read(), "booking_id") for name in ("clean_bookings", "quarantine/bookings"))
+    clean, quarantined = (
+        bag(warehouse.table(name).read(), "booking_id") for name in ("clean_bookings", "quarantine/bookings")
+    )
     assert clean + quarantined == bag(warehouse.sources["bookings"], "booking_id")
     assert set(quarantined) == set(bag(failures, "booking_id"))
 
@@ -101,7 +106,9 @@ def test_every_booking_is_either_clean_or_quarantined(spark, awkward, target):
 def test_an_empty_table_is_still_profiled(spark):
     tables = {"empty": frame(spark, "tour_id bigint, name string", [])}
     assert bag(profiles.key_profile(tables)) == bag([("empty", "tour_id", 0, 0, 0, 0, 0, True)])
-    assert bag(profiles.column_profile(tables)) == bag([("empty", "tour_id", 0, 0, 0, None), ("empty", "name", 0, 0, 0, 0)])
+    assert bag(profiles.column_profile(tables)) == bag(
+        [("empty", "tour_id", 0, 0, 0, None), ("empty", "name", 0, 0, 0, 0)]
+    )
 
 
 def test_a_suppression_needs_a_known_rule_and_a_reason():

@@ -82,6 +82,15 @@ def test_a_load_is_appended_only_once(monthly, days):
     assert bag(monthly.read()) == bag([(JANUARY, 0), (JANUARY, 1)])
 
 
+def test_compacting_keeps_rows_and_applied_loads(monthly, days):
+    monthly.append(days((JANUARY, 1), (FEBRUARY, 2)), 0)
+    monthly.append(days((JANUARY, 1)), 1)
+    monthly.compact()
+    assert bag(monthly.read()) == bag([(JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2)])
+    assert len(monthly.folders()) == 2
+    assert monthly.has_load(1)
+
+
 def test_an_empty_table_keeps_its_columns_and_refuses_others(monthly, days):
     stored = monthly.overwrite(days())
     assert (stored.dtypes, stored.count()) == ([("day", "date"), ("value", "int")], 0)
@@ -91,16 +100,36 @@ def test_an_empty_table_keeps_its_columns_and_refuses_others(monthly, days):
 
 def test_any_text_and_instant_survives_csv(spark, target):
     # The awkward text is made up for the test.
-    texts = [*TEXTS, None, '"', '""', '\\"', ",", "\r", "\n", "a\rb", "end\r", "\t", "null", "\\N", "﻿mark", "x" * 50_000]
+    texts = [
+        *TEXTS,
+        None,
+        '"',
+        '""',
+        '\\"',
+        ",",
+        "\r",
+        "\n",
+        "a\rb",
+        "end\r",
+        "\t",
+        "null",
+        "\\N",
+        "\ufeffmark",
+        "x" * 50_000,
+    ]
     times = [at("2024-11-03T04:00:00.000001"), END_OF_TIME, at("1500-01-01"), None]
     rows = [(text, times[number % len(times)], text) for number, text in enumerate(texts)]
-    stored = CsvExport(spark, target).overwrite(frame(spark, "first string, time timestamp, last string", rows).coalesce(1))
+    stored = CsvExport(spark, target).overwrite(
+        frame(spark, "first string, time timestamp, last string", rows).coalesce(1)
+    )
     assert bag(stored) == bag([(text or None, time, text or None) for text, time, _ in rows])
 
 
 def test_sorted_files_are_in_order_and_share_a_run_of_copies(spark, target, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = spark.range(0, 3000, 1, 8).selectExpr("if(id % 2 = 0, 7, id * 37 % 1000) AS id", "if(id % 2 = 0, '', 'a,b') AS note")
+    rows = spark.range(0, 3000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 7, id * 37 % 1000) AS id", "if(id % 2 = 0, '', 'a,b') AS note"
+    )
     export = CsvExport(spark, target)
     export.overwrite_sorted(rows.limit(5), ["id", "note"])
     export.overwrite_sorted(rows, ["id", "note"])
@@ -118,7 +147,9 @@ def test_sorted_files_are_in_order_and_share_a_run_of_copies(spark, target, conf
 
 
 def test_loaded_seeds_serve_as_a_source(spark, tmp_path, target):
-    (tmp_path / "reviews.csv").write_bytes(f"{REVIEW_HEADER}\r\n1,,NA,2024-02-01T00:30:00.000+01:00,2024-02-01\r\n".encode())
+    (tmp_path / "reviews.csv").write_bytes(
+        f"{REVIEW_HEADER}\r\n1,,NA,2024-02-01T00:30:00.000+01:00,2024-02-01\r\n".encode()
+    )
     load_seeds(spark, str(tmp_path), target)
     assert bag(Sources(spark, target)["reviews"]) == bag([(1, None, "NA", at("2024-01-31T23:30"), FEBRUARY)])
 

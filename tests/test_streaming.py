@@ -98,7 +98,9 @@ def test_early_reviews_count_and_a_handover_replaces_the_old_owner(spark, tmp_pa
         return bag(stages, "tour_id", "supplier_id", "lifecycle_stage")
 
     reviews = [review(number, number) for number in (1, 2, 3)]
-    first = stages_after(reviews=reviews, tour_history=[(2, 20, True, at("2024-01-01"))], tour_option_bookable_history=[])
+    first = stages_after(
+        reviews=reviews, tour_history=[(2, 20, True, at("2024-01-01"))], tour_option_bookable_history=[]
+    )
     assert first == bag([(2, 20, PRE_ACTIVATED)])
     second = stages_after(tour_history=[(1, 10, True, at("2024-02-01")), (2, 30, True, at("2024-03-01"))])
     assert second == bag([(1, 10, ACTIVATED), (2, 30, PRE_ACTIVATED)])

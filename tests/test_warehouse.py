@@ -115,7 +115,9 @@ def test_as_of_and_statuses_are_settings(spark, tmp_path):
         customers=[{"customer_id": 1, "created_at": at("2020-01-03T23:00")}],
         care_tickets=[{"ticket_id": 1, "ticket_status": "solved"}, {"ticket_id": 2, "ticket_status": "resolved"}],
     )
-    settings = replace(DEFAULTS, as_of=at("2020-01-01T01:00"), snapshot_status="active", resolved_ticket_statuses=("solved",))
+    settings = replace(
+        DEFAULTS, as_of=at("2020-01-01T01:00"), snapshot_status="active", resolved_ticket_statuses=("solved",)
+    )
     warehouse = Warehouse(spark, source, settings=settings)
     snapshot = bag(warehouse["fct_bookings_snapshot"], "snapshot_at", "snapshot_date", "booking_id")
     assert snapshot == bag([(settings.as_of, date(2020, 1, 1), 1)])
@@ -128,5 +130,7 @@ def test_unreadable_ticket_times_are_quarantined_as_they_came(spark, tmp_path, t
     tickets = [{"ticket_id": 1, "created_at": "n/a", "resolved_at": "soon"}, {"ticket_id": 2, "created_at": ""}]
     marts.stage_care_tickets(spark, write_sources(tmp_path, care_tickets=tickets), target)
     quarantined = Table(spark, f"{target}/quarantine/care_tickets").read()
-    assert bag(quarantined, "ticket_id", "created_at", "unreadable_columns") == bag([(1, "n/a", "created_at,resolved_at")])
+    assert bag(quarantined, "ticket_id", "created_at", "unreadable_columns") == bag(
+        [(1, "n/a", "created_at,resolved_at")]
+    )
     assert spark.table("stg_care_tickets").count() == 2
