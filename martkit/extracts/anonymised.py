@@ -14,7 +14,7 @@ from martkit.marts.vocabulary import (
     FINISHED_TICKET_STATUSES,
     SUPPLIER_ACCOUNT_TYPE,
 )
-from martkit.operators.joins import lookup
+from martkit.operators.joins import lookup, salted_lookup
 
 TOUR_DEFAULTS = {"tour_name": "Untitled", "tour_category": "unknown", "price_in_cents": 0, "duration_minutes": 0}
 TICKET_DEFAULTS = {"ticket_category": DEFAULT_TICKET_CATEGORY, "ticket_priority": DEFAULT_TICKET_PRIORITY}
@@ -39,7 +39,8 @@ def anonymise(source: str, rows: DataFrame, salt: str = "") -> DataFrame:
 
 def bookings_of_known_tours(bookings: DataFrame, tours: DataFrame, salt: str = "") -> DataFrame:
     """Bookings whose tour is known, with the tour's destination and a pseudonymous customer."""
-    located = lookup(bookings.drop("destination_id"), tours.select("tour_id", "destination_id"), "tour_id", "inner")
+    places = tours.select("tour_id", "destination_id")
+    located = salted_lookup(bookings.drop("destination_id"), places, "tour_id", "inner")
     return anonymise("bookings", located, salt).select(
         "booking_id",
         "tour_id",
@@ -75,7 +76,8 @@ def tours_with_defaults(tours: DataFrame, accounts: DataFrame, option_log: DataF
         F.col("user_id").alias("supplier_id"), F.col("company_name").alias("supplier_name"), "account_status"
     )
     options = option_log.groupBy("tour_id").agg(F.min("binlog_timestamp").alias("first_option_at"))
-    return lookup(tours.fillna(TOUR_DEFAULTS).join(options, "tour_id", "left"), suppliers, "supplier_id").select(
+    owned = salted_lookup(tours.fillna(TOUR_DEFAULTS), suppliers, "supplier_id")
+    return owned.join(options, "tour_id", "left").select(
         "tour_id",
         "tour_name",
         "supplier_id",
@@ -91,7 +93,7 @@ def tours_with_defaults(tours: DataFrame, accounts: DataFrame, option_log: DataF
 
 def tickets_of_known_bookings(tickets: DataFrame, bookings: DataFrame, salt: str = "") -> DataFrame:
     """Raw tickets about known bookings, with default labels and a resolution time only if they are finished."""
-    known = lookup(tickets, bookings.select("booking_id"), "booking_id", "left_semi")
+    known = salted_lookup(tickets, bookings.select("booking_id"), "booking_id", "left_semi")
     resolved_at = F.when(F.col("ticket_status").isin(*FINISHED_TICKET_STATUSES), F.col("resolved_at"))
     shared = anonymise("care_tickets", known, salt).fillna(TICKET_DEFAULTS)
     return shared.withColumn("resolved_at", resolved_at).drop("first_response_at")

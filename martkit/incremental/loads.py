@@ -35,9 +35,13 @@ def merge_bookings(warehouse: Warehouse, bookings: DataFrame, load: int) -> Data
     table, staged = warehouse.table("fct_bookings"), stage("bookings", bookings)
     star = booking_star(staged, lambda: warehouse["stg_tours"], lambda: warehouse["stg_destinations"])
     facts = star.select(*BOOKING_FACT_COLUMNS)
-    before = table.read() if table.exists() else facts.limit(0)
+    stored_ids = (table.read() if table.exists() else staged.limit(0)).select("booking_id")
+    loaded_ids = (staged.limit(0) if table.has_load(load) else staged).select("booking_id")
     upsert(table, facts, ["booking_id"], load)
-    return merge_actions(before, table.read(), ["booking_id"])
+
+    matched = stored_ids.withColumn("merge_action", F.lit("updated"))
+    actions = loaded_ids.join(matched, "booking_id", "left").fillna({"merge_action": "inserted"})
+    return table.read().join(actions, "booking_id", "left").fillna({"merge_action": "kept"})
 
 
 def add_to_daily_aggregate(table: Table, bookings: DataFrame, load: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.keys import surrogate_key
 from martkit.functions.times import is_end_of_time, seconds_between, utc_date
-from martkit.operators.joins import lookup
+from martkit.operators.joins import salted_lookup
 from martkit.operators.ordered import row_number, scan
 
 SUPPLIER_ATTRIBUTES = ("supplier_name", "supplier_email", "destination_id", "is_verified", "is_active")
@@ -49,7 +49,7 @@ def tours_with_context(tours: DataFrame, suppliers: DataFrame, destinations: Dat
         "destination_continent",
         F.col("is_active").alias("is_destination_active"),
     )
-    return lookup(lookup(own, owners, "supplier_id"), places, "destination_id")
+    return salted_lookup(salted_lookup(own, owners, "supplier_id"), places, "destination_id", origin=tours)
 
 
 def supplier_versions(history: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from martkit.marts.aggregates import by_month, cancellation_rate, measures
 from martkit.operators.frames import top_per_key
 from martkit.operators.joins import lookup
 from martkit.operators.star import Star
+from martkit.session import checkpoint
 from martkit.settings import Calendar
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -71,14 +72,15 @@ def performance_dashboard(bookings: Star) -> DataFrame:
 
 def top_tours(bookings: DataFrame, tours: DataFrame, count: int) -> DataFrame:
     """Each destination's `count` tours with the most net revenue, and their share of the destination's."""
-    sales = (
+    sales = checkpoint(
         bookings.where("NOT is_cancelled AND tour_id IS NOT NULL AND destination_id IS NOT NULL")
         .groupBy("destination_id", "tour_id")
         .agg(F.count("*").alias("confirmed_bookings"), total("total_price_in_cents").alias("net_in_cents"))
     )
     leaders = top_per_key(sales, "destination_id", [F.desc("net_in_cents"), "tour_id"], count, "tour_rank")
     destinations = sales.groupBy("destination_id").agg(F.sum("net_in_cents").alias("destination_net"))
-    return lookup(leaders.join(destinations, "destination_id"), tours.select("tour_id", "tour_name"), "tour_id").select(
+    names = tours.select("tour_id", "tour_name")
+    return lookup(leaders.join(destinations, "destination_id"), names, "tour_id").select(
         "destination_id",
         "tour_rank",
         "tour_id",

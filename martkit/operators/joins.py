@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Nothing here forces a broadcast: dimensions grow with the business, so Spark decides from their size.
+No dimension is forced into a broadcast: they grow with the business, so Spark decides from their size.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from martkit.operators.frames import as_column, union_all
 from martkit.operators.ordered import running_max, scan
+from martkit.operators.skew import sample_slices
+from martkit.session import checkpoint, fits_broadcast
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return join_null_safe(rows, table.dropna(subset=keys), keys, how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup` that spreads hot keys itself, for rows straight from a table, which are cheap to sample.
+
+    Unless `table` is small enough to broadcast, each hot key's row of it is copied once per slice of the
+    key, and the key's rows are dealt out over the copies. If `rows` have been through a join already,
+    `origin` is the table that they came from.
+    """
+    hot = None if fits_broadcast(table) else _hot_keys(rows if origin is None else origin, key)
+    if hot is None:
+        return lookup(rows, table, key, how)
+    copies = F.coalesce("_copies", F.lit(1))
+    # The input partition is a salt that tells identical rows apart and is the same when a task is rerun.
+    dealt = join_null_safe(rows, hot, [key], "left").withColumn("_copy", F.spark_partition_id() % copies)
+    copied = join_null_safe(table, hot, [key], "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return lookup(dealt.drop("_copies"), copied.drop("_copies"), [key, "_copy"], how).drop("_copy")
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A left, inner, semi or anti join in which null is a key like any other."""
     aliases = {key: f"_other_{key}" for key in keys}
@@ -34,7 +55,7 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 def with_parent(rows: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
     """The rows whose `column` occurs in `parent`. Repeated parent ids don't multiply them."""
-    return lookup(rows, _ids(parent, parent_column or column, column), column, "left_semi")
+    return salted_lookup(rows, _ids(parent, parent_column or column, column), column, "left_semi")
 
 
 def without_parent(
@@ -68,5 +89,15 @@ def as_of_join(
     return timeline.where("_side != 0").select(*rows.columns, "_state.*")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys that fill more than a slice, so at most one per slice, with the `_copies` that each needs."""
+    sample = sample_slices(rows.select(key))
+    if sample is None:
+        return None
+    sizes = sample.rows.groupBy(key).agg(F.ceil(F.count("*") / sample.per_slice).cast("int").alias("_copies"))
+    hot = checkpoint(sizes.where("_copies > 1"))
+    return None if hot.isEmpty() else F.broadcast(hot)
+
+
 def _ids(parent: DataFrame, column: str, name: str) -> DataFrame:
     return parent.select(F.col(column).alias(name)).distinct()

@@ -17,16 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import as_column, named, union_all
+from martkit.operators.skew import sample_slices
 from martkit.session import checkpoint
 
-ROWS_PER_SLICE = "spark.martkit.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 250_000
-
-# Slices grow with the input once there would be more than this many. That bounds the sample, the cuts
-# that are broadcast and the summaries of a key, whatever the size of the input.
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 32
-
 WindowFunction = Callable[[Column, WindowSpec], Column]
 
 
@@ -127,17 +120,14 @@ class OrderedGroups:
         return checkpoint(located.select(*rows.columns, "_salt", "_slice"))
 
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        size = rows.count()
-        wanted = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
-        slice_rows = max(wanted, size // MAX_SLICES + 1)
-        if size <= slice_rows:
+        sample = sample_slices(rows)
+        if sample is None:
             return None, 0
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = self._salted(rows.sample(stride / slice_rows, seed=0))
         cuts = checkpoint(
-            sample.select("_group", self._position().alias("_cut"))
+            self._salted(sample.rows)
+            .select("_group", self._position().alias("_cut"))
             .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_cut")))
-            .where(F.col("_rank") % stride == 0)
+            .where(F.col("_rank") % sample.per_slice == 0)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import named
-from martkit.operators.joins import lookup
+from martkit.operators.joins import lookup, salted_lookup
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,9 @@ class Dimension:
     key: str
     attributes: Mapping[str, str]
 
+    def rows(self) -> DataFrame:
+        return self.table().select(self.key, *named(self.attributes))
+
 
 @dataclass(frozen=True)
 class Star:
@@ -41,7 +44,10 @@ class Star:
 
     def select(self, *columns: str) -> DataFrame:
         """One row per fact. A null or unknown key keeps the fact, with null attributes."""
-        return self._with_attributes(self.facts, columns).select(*columns)
+        rows = self.facts
+        for dimension in self._needed(columns):
+            rows = salted_lookup(rows, dimension.rows(), dimension.key, origin=self.facts)
+        return rows.select(*columns)
 
     def aggregate(self, by: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
         """Counts and sums of the facts' own columns, by any columns and attributes.
@@ -53,16 +59,12 @@ class Star:
         attributes = {name for dimension in needed for name in dimension.attributes}
         extra_keys = [dimension.key for dimension in needed if dimension.key not in by]
         own = [name for name in by if name not in attributes]
-        totals = self._with_attributes(self.facts.groupBy(*own, *extra_keys).agg(*named(measures)), by)
+        totals = self.facts.groupBy(*own, *extra_keys).agg(*named(measures))
+        for dimension in needed:
+            totals = lookup(totals, dimension.rows(), dimension.key)
         if extra_keys:
             return totals.groupBy(*by).agg(*named({name: F.sum(name) for name in measures}))
         return totals.select(*by, *measures)
 
     def _needed(self, columns: Iterable[str]) -> list[Dimension]:
         return [dimension for dimension in self.dimensions if dimension.attributes.keys() & set(columns)]
-
-    def _with_attributes(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-        for dimension in self._needed(columns):
-            table = dimension.table().select(dimension.key, *named(dimension.attributes))
-            rows = lookup(rows, table, dimension.key)
-        return rows

@@ -11,10 +11,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ROWS_PER_SLICE = "spark.martkit.rowsPerSlice"
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -22,9 +25,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise reports average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, these timestamps have statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full build compiles far more than the 100 code units that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation takes most of the time to put a plan together.
@@ -56,18 +60,33 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they survive the loss of any executor.
+
+    They are written as Parquet, so later plans know their real size. `DataFrame.checkpoint` would pass on
+    the old estimate, which every join multiplies. The new folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/martkit-scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its estimate and the session's limit, would broadcast `rows` in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """A key with no more rows than this is never worth splitting over several tasks."""
+    return int(spark.conf.get(ROWS_PER_SLICE, "250000"))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
 ) -> list[Result]:

@@ -53,6 +53,10 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
 
+    def remove_at_exit(self) -> None:
+        """Only for a scratch folder that this run has made."""
+        self._fs.deleteOnExit(self._root)
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 

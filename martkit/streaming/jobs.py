@@ -17,7 +17,7 @@ from martkit.incremental.upserts import upsert
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.tables import Partitioning
 from martkit.streaming import bookings, supply
-from martkit.streaming.feeds import StreamJob
+from martkit.streaming.feeds import StreamJob, with_small_state
 
 STATUS_TOPIC = "booking_status_history"
 
@@ -49,7 +49,7 @@ def stream_status_counts_hourly(
 
     The counts are held in Spark's state store, where they grow with the hours, not with the messages.
     """
-    job = StreamJob(spark, source, target, "status_counts_hourly", batches)
+    job = StreamJob(with_small_state(spark), source, target, "status_counts_hourly", batches)
     hours, keys = job.result(), ["hour_start", "booking_status"]
     counts = bookings.hourly_counts(job.read(STATUS_TOPIC), timedelta(hours=late_after_hours))
     job.catch_up(counts, lambda changed, batch: upsert(hours, changed, keys, batch), "update")

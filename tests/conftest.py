@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from martkit.operators.ordered import ROWS_PER_SLICE
-from martkit.session import CHECKPOINT_DIR, create_session
+from martkit.session import CHECKPOINT_DIR, ROWS_PER_SLICE, create_session
 from tests.awkward import awkward_marketplace
 from tests.support import write_sources
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martkit.functions.times import END_OF_TIME
 from martkit.operators import frames, joins, percentiles, spans, versions
 from martkit.operators.components import component_roots
+from martkit.session import ROWS_PER_SLICE, checkpoint, fits_broadcast
 from tests.support import at, bag, frame
 
 WINDOWS = "key int, version_number int, valid_from timestamp, valid_to timestamp"
@@ -79,6 +80,24 @@ def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("hot_key", "matches"), [("0", 30_333), ("NULL", 333)])
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, configure, hot_key, matches):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False, ROWS_PER_SLICE: 1000})
+    facts = spark.range(0, 90_000, 1, 40).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    joined = joins.salted_lookup(facts, spark.range(500).selectExpr("id AS key", "id AS value"), "key")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("key = value"))).collect()
+    _, rows, matched = zip(*tasks)
+    assert (sum(rows), sum(matched)) == (90_000, matches)
+    assert max(rows) < 20_000
+
+
+def test_a_checkpoint_is_planned_by_its_real_size(spark):
+    numbers = spark.range(100_000)
+    few = numbers.join(numbers, "id").where("id < 10")
+    assert not fits_broadcast(few)
+    assert fits_broadcast(checkpoint(few))
+
+
 def test_closed_windows_leave_no_gap(spark, either_way):
     starts = [None, None, *sorted(hour(number // 3) for number in range(60))]
     changes = frame(spark, "key int, valid_from timestamp", [(1, start) for start in reversed(starts)])

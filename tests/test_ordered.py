@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators import ordered
-from martkit.operators.ordered import ROWS_PER_SLICE, OrderedGroups, scan
+from martkit.operators import ordered, skew
+from martkit.operators.ordered import OrderedGroups, scan
+from martkit.session import ROWS_PER_SLICE
 from tests.support import bag, frame
 
 
@@ -56,7 +57,7 @@ def test_subgroups_are_scanned_apart_across_slices(spark, either_way):
 
 @pytest.mark.parametrize("hot_time", ["id", "0"], ids=["spread over time", "all copies"])
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, configure, hot_time):
-    configure({ROWS_PER_SLICE: 1000})
+    configure({ROWS_PER_SLICE: 1000, "spark.sql.shuffle.partitions": 16})
     rows = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, -1, id div 10) AS key", f"if(id % 3 = 0, {hot_time}, id) AS time"
     )
@@ -70,6 +71,6 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, configure
 
 def test_slices_grow_instead_of_multiplying(spark, configure, monkeypatch):
     configure({ROWS_PER_SLICE: 10})
-    monkeypatch.setattr(ordered, "MAX_SLICES", 20)
+    monkeypatch.setattr(skew, "MAX_SLICES", 20)
     rows = spark.range(50_000).selectExpr("1 AS key", "id")
     assert 10 < OrderedGroups(rows, ["key"], ["id"]).sliced(rows).select("_slice").distinct().count() < 30

@@ -12,6 +12,7 @@ from martkit.marts.jobs import agg_bookings_checkout_daily
 from martkit.plans.expectations import STAGING_TESTS, checks_of
 from martkit.plans.warehouse import Warehouse
 from martkit.quality import audit, checks, integrity, jobs, profiles
+from martkit.session import checkpoint
 from tests.support import at, bag, frame, write_sources
 
 SCHEMA = "id int, kind string, rate double, parent_id int, valid_from timestamp, valid_to timestamp"
@@ -55,7 +56,7 @@ def test_every_kind_of_test_finds_its_fault(spark):
 
 
 def test_listed_failures_are_those_that_the_tests_count(spark, awkward):
-    listed = jobs.dq_test_failures(spark, awkward).checkpoint()
+    listed = checkpoint(jobs.dq_test_failures(spark, awkward))
     results = checks.run_checks({model: checks_of(model) for model in STAGING_TESTS}, Warehouse(spark, awkward).read)
     tests = ["model", "column_name", "test"]
     assert bag(listed.groupBy(*tests).count()) == bag(results.where("failures > 0"), *tests, "failures")

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from martkit.cli import all_jobs
-from martkit.operators.ordered import ROWS_PER_SLICE
+from martkit.session import ROWS_PER_SLICE
 from martkit.specs import spec, spec_files
 from tests.support import assert_same, run_sql
 
