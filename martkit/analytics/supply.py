@@ -9,7 +9,7 @@ from martkit.functions.numbers import total
 from martkit.functions.times import utc_date
 from martkit.operators.components import component_roots
 from martkit.operators.frames import stacked
-from martkit.operators.joins import lookup
+from martkit.operators.joins import salted_lookup
 from martkit.operators.percentiles import median, summarise
 from martkit.session import checkpoint
 
@@ -55,16 +55,17 @@ def transfer_groups(tour_log: DataFrame) -> DataFrame:
     """
     owners = tour_log.select("tour_id", F.col("user_id").alias("supplier_id")).distinct()
     lowest = tour_log.groupBy("tour_id").agg(F.min("user_id").alias("lowest_owner"))
-    links = checkpoint(lookup(owners, lowest, "tour_id").groupBy("supplier_id", "lowest_owner").count())
+    linked = salted_lookup(owners, lowest, "tour_id", origin=tour_log)
+    links = checkpoint(linked.groupBy("supplier_id", "lowest_owner").count())
     roots = component_roots(links, "supplier_id", "lowest_owner").withColumnRenamed("node", "supplier_id")
 
     # Counting each tour at its lowest owner alone counts it once per group.
     own_tours = total(F.when(F.col("supplier_id") == F.col("lowest_owner"), F.col("count")))
-    members = (
+    members = checkpoint(
         links.groupBy("supplier_id")
         .agg(own_tours.alias("tours"))
         .join(roots, "supplier_id", "left")
         .select("supplier_id", F.coalesce("root", "supplier_id").alias("group_id"), "tours")
     )
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_suppliers"), F.sum("tours").alias("group_tours"))
-    return lookup(members.drop("tours"), groups, "group_id")
+    return salted_lookup(members.drop("tours"), groups, "group_id")

@@ -16,7 +16,7 @@ from martkit.marts.facts import BOOKING_FACT_COLUMNS, booking_star
 from martkit.marts.snapshots import open_bookings
 from martkit.marts.staging import stage
 from martkit.operators.frames import named, union_all
-from martkit.operators.joins import join_null_safe, lookup, with_parent
+from martkit.operators.joins import join_null_safe, salted_lookup, with_parent
 from martkit.operators.ordered import OrderedGroups, following, previous, running_sum
 from martkit.plans.warehouse import Warehouse
 from martkit.session import checkpoint
@@ -49,12 +49,14 @@ def add_to_daily_aggregate(table: Table, bookings: DataFrame, load: int) -> None
 
     The figures are additive, so earlier bookings aren't read again.
     """
+    if table.has_load(load):
+        return
     days = bookings.groupBy(utc_date("checkout_at").alias("checkout_date")).agg(
         *named(measures(*DAILY_FIGURES)), F.lit(load).alias("first_load"), F.lit(load).alias("last_load")
     )
     merged = {name: F.sum(name) for name in DAILY_FIGURES}
     merged |= {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
-    fold(table, days, lambda parts: parts.groupBy("checkout_date").agg(*named(merged)), load)
+    fold(table, checkpoint(days), lambda parts: parts.groupBy("checkout_date").agg(*named(merged)), load)
 
 
 def store_open_bookings(table: Table, bookings: DataFrame, days: Sequence[date]) -> None:
@@ -77,7 +79,7 @@ def apply_supplier_changes(dimension: Table, quarantine: Table, changes: DataFra
 
     starts = current.select("supplier_id", F.col("valid_from").alias("current_since"))
     faults = {"no_time": F.col("valid_from").isNull(), "too_late": F.col("valid_from") <= F.col("current_since")}
-    judged = lookup(changes, starts, "supplier_id").select(*changes.columns, first_match(faults).alias("reason"))
+    judged = salted_lookup(changes, starts, "supplier_id").select(*changes.columns, first_match(faults).alias("reason"))
     quarantine.append(judged.where("reason IS NOT NULL"), load)
     versions = _continue_versions(with_parent(current, "supplier_id", changes), judged.where("reason IS NULL"))
     upsert(dimension, versions, ["supplier_id", "version_number"], load)

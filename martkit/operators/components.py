@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import stacked
-from martkit.operators.joins import lookup
+from martkit.operators.joins import salted_lookup
 from martkit.session import checkpoint
 
 
@@ -20,7 +20,7 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     directed = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = checkpoint(directed.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(_large_star(edges), origin=edges))
     return edges
 
 
@@ -30,14 +30,14 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge one step further, at the least neighbour of its lower end."""
-    stepped = lookup(edges, _least_neighbours(edges, "root"), "root")
+    stepped = salted_lookup(edges, _least_neighbours(edges, "root"), "root")
     return stepped.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, origin: DataFrame) -> DataFrame:
     """Keep each node's lowest edge, and point its other lower neighbours at that same node."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    stepped = lookup(edges, _least_neighbours(edges, "node"), "node")
+    stepped = salted_lookup(edges, _least_neighbours(edges, "node"), "node", origin=origin)
     return stepped.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

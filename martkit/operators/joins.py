@@ -33,8 +33,8 @@ def salted_lookup(
     """A `lookup` that spreads hot keys itself, for rows straight from a table, which are cheap to sample.
 
     Unless `table` is small enough to broadcast, each hot key's row of it is copied once per slice of the
-    key, and the key's rows are dealt out over the copies. If `rows` have been through a join already,
-    `origin` is the table that they came from.
+    key, and the key's rows are dealt out over the copies. If `rows` are costly to compute, `origin` is a
+    table with the same hot keys to sample instead.
     """
     hot = None if fits_broadcast(table) else _hot_keys(rows if origin is None else origin, key)
     if hot is None:

@@ -120,11 +120,17 @@ def dq_orphan_keys(spark: SparkSession, source: str, target: str | None = None)
 def dq_reconcile_aggregates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Set the totals of each stored booking aggregate beside those of the stored fact.
 
-    Whichever of them `target` lacks is built first.
+    Whichever of them `target` lacks is built first. An aggregate that is a view is stored as it now stands, in
+    `<target>/reconciled`, so that the figures which were compared can be looked at later.
     """
     warehouse = Warehouse(spark, source, target)
     materialize_missing(warehouse, ("fct_bookings", *BOOKING_AGGREGATES))
-    aggregates = {name: warehouse[name] for name in BOOKING_AGGREGATES}
+
+    def stored(name: str) -> DataFrame:
+        rows = warehouse[name]
+        return rows if warehouse.is_stored(name) else warehouse.table(f"reconciled/{name}").overwrite(rows)
+
+    aggregates = {name: stored(name) for name in BOOKING_AGGREGATES}
     return integrity.reconcile(warehouse["fct_bookings"], aggregates, measures())
 
 

@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_SLICE = "spark.martkit.rowsPerSlice"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -79,7 +80,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session that differs only in its number of shuffle partitions."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(SHUFFLE_PARTITIONS, partitions)
+    return copy
 
 
 def rows_per_slice(spark: SparkSession) -> int:

@@ -14,15 +14,6 @@ from martkit.sources.schemas import ddl
 from martkit.sources.tables import Partitioning, Table
 
 
-def with_small_state(spark: SparkSession, partitions: int = 8) -> SparkSession:
-    """A copy of the session for a stream with little state, as each shuffle partition keeps a state store."""
-    copy = spark.newSession()
-    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
-    copy.conf.set("spark.sql.shuffle.partitions", partitions)
-    return copy
-
-
 class StreamJob:
     """A stream that maintains the table `<target>/<name>` and keeps its own state in `<target>/streams/<name>`."""
 
