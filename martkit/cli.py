@@ -14,6 +14,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -80,11 +81,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = jobs[options.job]
     signature = inspect.signature(job)
     try:
-        arguments = job_arguments(job, [*(file.read() for file in options.config), *options.set])
+        arguments = job_arguments(job, [*(file.read_text() for file in options.config), *options.set])
         if options.target:
             arguments["target"] = options.target
         signature.bind(None, options.source, **arguments)
-    except (TypeError, ValueError) as error:
+    except (OSError, TypeError, ValueError) as error:
         parser.error(f"{options.job}: {error}")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -106,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", nargs="?", help="the job to run; leave it out to list them all")
     add("--source", help="the folder that holds the raw tables")
     add("--target", help="the folder for the job's tables (default: a new one under spark.checkpoint.dir)")
-    add("--config", action="append", default=[], type=argparse.FileType(), help="a TOML file of parameters")
+    add("--config", action="append", default=[], type=Path, help="a TOML file of parameters")
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="one parameter, as a line of TOML")
     add("--save", metavar="TABLE", help="also store the job's result as a table at this path")
     add("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")

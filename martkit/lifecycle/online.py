@@ -145,8 +145,9 @@ def _handover_days(changes: DataFrame, turns: DataFrame) -> DataFrame:
         {"supplier_id": "user_id", "was_online": "is_online"},
         {"supplier_id": "opening.user_id", "was_online": "opening.is_online"},
     )
+    logged = changes.groupBy("tour_id", "day", "user_id").agg(F.bool_or("is_online").alias("is_online"))
     return (
-        join_null_safe(changes, turns.where("is_handover"), ["tour_id", "day"], "inner")
+        join_null_safe(logged, turns.where("is_handover"), ["tour_id", "day"], "inner")
         .select("*", owners)
         .where("supplier_id IS NOT NULL")
         .groupBy("tour_id", "supplier_id", F.col("day").alias("first_day"), F.col("day").alias("last_day"))

@@ -2,7 +2,8 @@
 
 Each works off what has arrived, in about `batches` micro-batches, and returns the table. Run again with the
 same `target`, it resumes where it stopped. No row is dropped for being late, and results don't depend on
-arrival order, batch boundaries or restarts.
+arrival order, batch boundaries or restarts. A table and its folder in `<target>/streams` belong together; to
+start afresh, use a new target.
 """
 
 from __future__ import annotations

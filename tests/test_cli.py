@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +29,11 @@ def test_without_arguments_every_job_is_listed_with_its_purpose(run, capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(JOBS)
+
+
 def test_later_settings_change_earlier_ones_field_by_field():
     documents = [
         "[settings]\nown_request_reasons = [1, 2]\ncalendar.last = 2025-01-31", "settings.calendar.first=2023-01-01"

@@ -115,6 +115,7 @@ def test_any_text_and_instant_survives_csv(spark, target):
         "null",
         "\\N",
         "\ufeffmark",
+        "\x00nul\x00",
         "x" * 50_000,
     ]
     times = [at("2024-11-03T04:00:00.000001"), END_OF_TIME, at("1500-01-01"), None]
