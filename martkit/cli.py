@@ -21,7 +21,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from martkit.plans.builds import FAILED
-from martkit.plans.warehouse import TEST_RESULTS
+from martkit.plans.warehouse import Warehouse
 from martkit.quality.audit import DEVIATES
 from martkit.quality.checks import FAIL
 from martkit.session import create_session, output_folder
@@ -98,7 +98,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options.save:
         result = Table(spark, options.save).overwrite(result)
     result.show(options.show, truncate=60)
-    return int(options.strict and _has_failures(result, arguments.get("target")))
+    if not options.strict:
+        return 0
+    stored = Warehouse(spark, options.source, arguments.get("target")).test_results()
+    return int(_has_failures(result) or _has_failures(stored))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,8 +137,5 @@ def _typed(value: Any, kind: Any, base: Any = None) -> Any:
     return value
 
 
-def _has_failures(result: DataFrame, target: str | None) -> bool:
-    reports = [result] if "status" in result.columns else []
-    if target and (tests := Table(result.sparkSession, f"{target}/{TEST_RESULTS}")).exists():
-        reports.append(tests.read())
-    return any(not report.where(report["status"].isin(FAIL, FAILED, DEVIATES)).isEmpty() for report in reports)
+def _has_failures(report: DataFrame) -> bool:
+    return "status" in report.columns and not report.where(report["status"].isin(FAIL, FAILED, DEVIATES)).isEmpty()

@@ -33,6 +33,8 @@ def merge_bookings(warehouse: Warehouse, bookings: DataFrame, load: int) -> Data
     Returns the whole stored fact with the `merge_action` that this load took on each row.
     """
     table, staged = warehouse.table("fct_bookings"), stage("bookings", bookings)
+    if repeated := staged.groupBy("booking_id").count().where("count > 1").first():
+        raise ValueError(f"load {load} holds booking {repeated.booking_id} more than once")
     star = booking_star(staged, lambda: warehouse["stg_tours"], lambda: warehouse["stg_destinations"])
     facts = star.select(*BOOKING_FACT_COLUMNS)
     stored_ids = (table.read() if table.exists() else staged.limit(0)).select("booking_id")

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.session import shuffle_partitions
+from martkit.operators.skew import spread
 from martkit.settings import Calendar
 
 RANGE_BLOCK = 4096
@@ -74,5 +74,5 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     many tasks.
     """
     blocks = rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last, F.lit(RANGE_BLOCK))))
-    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-    return spread.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + RANGE_BLOCK - 1, last))))
+    within_block = F.sequence(name, F.least(F.col(name) + RANGE_BLOCK - 1, last))
+    return spread(blocks, *blocks.columns).withColumn(name, F.explode(within_block))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.frames import as_column, union_all
 from martkit.operators.ordered import running_max, scan
-from martkit.operators.skew import sample_slices
+from martkit.operators.skew import sample_slices, spread
 from martkit.session import checkpoint, fits_broadcast
 
 
@@ -43,7 +43,8 @@ def salted_lookup(
     # The input partition is a salt that tells identical rows apart and is the same when a task is rerun.
     dealt = join_null_safe(rows, hot, [key], "left").withColumn("_copy", F.spark_partition_id() % copies)
     copied = join_null_safe(table, hot, [key], "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return lookup(dealt.drop("_copies"), copied.drop("_copies"), [key, "_copy"], how).drop("_copy")
+    joined = spread(dealt, key, "_copy").join(copied, [key, "_copy"], how).drop("_copy", "_copies")
+    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
 
 
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -58,9 +59,7 @@ def with_parent(rows: DataFrame, column: str, parent: DataFrame, parent_column:
     return salted_lookup(rows, _ids(parent, parent_column or column, column), column, "left_semi")
 
 
-def without_parent(
-    rows: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None
-) -> DataFrame:
+def without_parent(rows: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
     """The rows whose `column` is filled but doesn't occur in `parent`."""
     filled = rows.where(F.col(column).isNotNull())
     return lookup(filled, _ids(parent, parent_column or column, column), column, "left_anti")
@@ -90,7 +89,10 @@ def as_of_join(
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that fill more than a slice, so at most one per slice, with the `_copies` that each needs."""
+    """The keys that fill more than a slice, with the `_copies` that each needs.
+
+    There can't be more of them than slices, and those are limited, so they are safe to broadcast.
+    """
     sample = sample_slices(rows.select(key))
     if sample is None:
         return None

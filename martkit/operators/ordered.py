@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import as_column, named, union_all
-from martkit.operators.skew import sample_slices
+from martkit.operators.skew import sample_slices, spread
 from martkit.session import checkpoint
 
 WindowFunction = Callable[[Column, WindowSpec], Column]
@@ -99,10 +99,11 @@ class OrderedGroups:
         together = union_all([sliced.withColumn("_edge", F.lit(0)), self._stand_ins(sliced, keys, inputs)])
         window = Window.partitionBy(*keys, "_slice").orderBy("_edge", *self._order, "_salt")
         results = {name: step.over_rows(F.col(f"_input_{name}"), window) for name, step in steps.items()}
-        return together.withColumns(results).where("_edge = 0").drop("_edge", "_slice", "_salt", *inputs)
+        scanned = spread(together, *keys, "_slice").withColumns(results)
+        return scanned.where("_edge = 0").drop("_edge", "_slice", "_salt", *inputs)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their `_slice`, null for a key that isn't cut, and the `_salt` that orders copies.
+        """`rows` with their `_slice` and the `_salt` that orders copies, both null for a key that isn't cut.
 
         A random salt lets cuts fall among identical rows. The checkpoint fixes it, so that summaries and
         rows agree even if tasks are run again.
@@ -117,7 +118,8 @@ class OrderedGroups:
             further = F.col("_slice") + (1 << bit)
             is_past_cut = F.get("_cuts", further - 1) <= self._position()
             located = located.withColumn("_slice", F.when(is_past_cut, further).otherwise(F.col("_slice")))
-        return checkpoint(located.select(*rows.columns, "_salt", "_slice"))
+        salt = F.when(F.col("_slice").isNotNull(), F.col("_salt")).alias("_salt")
+        return checkpoint(located.select(*rows.columns, salt, "_slice"))
 
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         sample = sample_slices(rows)

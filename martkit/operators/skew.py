@@ -23,6 +23,14 @@ class SliceSample:
     per_slice: int
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle by a key and its slice, into a fixed number of partitions.
+
+    Identical rows compress so well that adaptive execution, going by bytes, would merge their slices again.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
 def sample_slices(rows: DataFrame) -> SliceSample | None:
     """Count `rows`, and sample them unless they all fit in one slice."""
     spark, size = rows.sparkSession, rows.count()

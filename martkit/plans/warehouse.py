@@ -7,29 +7,20 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from martkit.operators.frames import literal_rows
 from martkit.operators.star import Star
 from martkit.plans.expectations import checks_of
 from martkit.plans.models import MODELS, TABLE, Model
-from martkit.quality.checks import WARN, Check, Relationship, run_checks
+from martkit.quality.checks import RESULT_SCHEMA, WARN, Check, Relationship, run_checks
 from martkit.session import Result, in_parallel, output_folder
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.catalog import Sources
+from martkit.sources.files import Folder
 from martkit.sources.tables import Partitioning, Table
 
 log = logging.getLogger(__name__)
 
 TEST_RESULTS = "test_results"
-TEST_RESULT_COLUMNS = {
-    "model": "string",
-    "column_name": "string",
-    "test": "string",
-    "failures": "bigint",
-    "failing_rows": "bigint",
-    "status": "string",
-}
 
 
 class BrokenBuild(RuntimeError):
@@ -105,25 +96,28 @@ class Warehouse:
         return built[-1]
 
     def test(self, names: Iterable[str]) -> list[Row]:
-        """Run the models' declared tests, log what they find, and update the table `test_results`."""
-        tested = [name for name in names if checks_of(name)]
-        if not tested:
-            return []
+        """Run the models' declared tests, log what they find, and store it in `test_results/<model>`.
+
+        Each model has a table of its own, so that jobs for different models can share a target.
+        """
 
         def run(name: str) -> list[Row]:
-            return run_checks({name: list(filter(self._can_run, checks_of(name)))}, self.read).collect()
+            checks = [check for check in checks_of(name) if self._can_run(check)]
+            return self.table(f"{TEST_RESULTS}/{name}").overwrite(run_checks({name: checks}, self.read)).collect()
 
-        results = list(chain.from_iterable(self.in_parallel(run, tested)))
+        results = list(chain.from_iterable(self.in_parallel(run, filter(checks_of, names))))
         for result in results:
             if result.failures:
                 log.warning("%s", _describe(result))
-
-        table, report = self.table(TEST_RESULTS), literal_rows(self.spark, TEST_RESULT_COLUMNS, results)
-        if table.exists():
-            report = table.read().where(~F.col("model").isin(tested)).unionByName(report)
-        table.overwrite(report.coalesce(1))
         return results
 
+    def test_results(self) -> DataFrame:
+        """The latest stored results of every model that has been tested in the target."""
+        tested = Folder(self.spark, self.target).names(f"{TEST_RESULTS}/*")
+        tables = [self.table(f"{TEST_RESULTS}/{name}") for name in tested]
+        folders = [folder for table in tables if table.exists() for folder in table.folders()]
+        return self.spark.read.schema(RESULT_SCHEMA).parquet(*folders)
+
     def in_parallel(self, work: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
         return in_parallel(self.spark, work, names, self.settings.threads)
 

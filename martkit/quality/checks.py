@@ -17,6 +17,7 @@ from martkit.operators.joins import without_parent
 from martkit.operators.versions import flag_overlaps
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
+RESULT_SCHEMA = "model string, column_name string, test string, failures bigint, failing_rows bigint, status string"
 
 # Gives some columns of a model. Asking for few lets a model that isn't stored skip its joins.
 Reader = Callable[[str, Sequence[str]], DataFrame]
@@ -165,7 +166,7 @@ class AddsUpTo(Check):
 
 
 def run_checks(declared: Mapping[str, Sequence[Check]], read: Reader) -> DataFrame:
-    """One row for each declared test: `model`, `column_name`, `test`, its failures and its `status`."""
+    """One row of `RESULT_SCHEMA` for each declared test, whatever the others find."""
     labels, findings = [], []
     for model, checks in declared.items():
         rows = read(model, list(dict.fromkeys(column for check in checks for column in check.columns)))

@@ -21,7 +21,7 @@ from martkit.plans.expectations import (
     checks_of,
 )
 from martkit.plans.models import MODELS
-from martkit.plans.warehouse import TEST_RESULTS, Warehouse
+from martkit.plans.warehouse import Warehouse
 from martkit.quality import audit, integrity, profiles
 from martkit.quality.checks import AcceptedValues, Between, NotNull, broken_rules, list_failures, run_checks
 from martkit.settings import DEFAULTS, Settings
@@ -70,7 +70,7 @@ def test_warehouse(spark: SparkSession, source: str, target: str, settings: Sett
     """Run every declared test on the warehouse in `target` without building anything, and store the results."""
     warehouse = Warehouse(spark, source, target, settings).use_stored()
     warehouse.test(MODELS)
-    return warehouse.table(TEST_RESULTS).read()
+    return warehouse.test_results()
 
 
 def dq_test_failures(

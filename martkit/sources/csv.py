@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.session import shuffle_partitions
+from martkit.session import checkpoint, rows_per_slice
 from martkit.sources.tables import Table
 
 DIALECT = {"header": "true", "escape": '"', "nullValue": "", "timeZone": "UTC"}
@@ -47,30 +47,26 @@ class CsvExport(Table):
     def overwrite_sorted(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Replace the export by files that, read in name order, are sorted by `order` with nulls first.
 
-        Empty text sorts as the null that it is read back as. The input partition breaks ties, so that a
-        huge run of equal rows is spread over several files and tasks.
+        Empty text sorts as the null that it is read back as. The input partition breaks ties, so that a huge
+        run of equal rows is spread over many tasks. Their number is fixed by the rows: equal rows compress so
+        well that adaptive execution, going by bytes, would merge those tasks again.
         """
-        text = [name for name, kind in rows.dtypes if kind == "string"]
-        rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in text})
-        rows, keys = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
-        limit = [MAX_SORTED_PARTITIONS] if shuffle_partitions(self.spark) > MAX_SORTED_PARTITIONS else []
-        return self.overwrite(rows.repartitionByRange(*limit, *keys).sortWithinPartitions(*order).drop("_origin"))
+        tasks = min(MAX_SORTED_PARTITIONS, rows.count() // rows_per_slice(self.spark) + 1)
+        emptied = {name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"}
+        tagged = rows.withColumns(emptied).withColumn("_origin", F.spark_partition_id())
+        ranges = tagged.repartitionByRange(tasks, *order, "_origin").drop("_origin")
+        return self.overwrite(ranges.sortWithinPartitions(*order))
 
     def read_numbered(self, name: str) -> DataFrame:
         """The records with their position over all files, from 1, as a first column called `name`."""
         records = self.read()
-        file = F.col("_metadata.file_name").alias("_file")
-        sizes = records.groupBy(file).count()
-        earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select("_file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-        # One task reads a file from start to end, so increasing ids give the order within it.
-        in_file = Window.partitionBy("_file").orderBy("_line")
-        return (
-            records.select("*", file, F.monotonically_increasing_id().alias("_line"))
-            .withColumn("_line", F.row_number().over(in_file))
-            .join(offsets, "_file")
-            .select((F.col("_offset") + F.col("_line")).alias(name), *records.columns)
-        )
+        # One task reads a file from start to end, so its records get consecutive ids.
+        file, line = F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_line")
+        lines = checkpoint(records.select("*", file, line))
+        files = lines.groupBy("_file").agg(F.count("*").alias("_records"), F.max("_line").alias("_last_line"))
+        offset = F.sum("_records").over(Window.orderBy("_file")) - F.col("_last_line")
+        offsets = checkpoint(files.select("_file", offset.alias("_offset")))
+        return lines.join(offsets, "_file").select((F.col("_line") + F.col("_offset")).alias(name), *records.columns)
 
     def _configure_reader(self, reader: DataFrameReader) -> DataFrameReader:
         return reader.format("csv").options(**READ_OPTIONS)

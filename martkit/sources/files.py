@@ -11,8 +11,7 @@ class Folder:
     """A folder on a local, HDFS or object-store file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 

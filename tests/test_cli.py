@@ -77,5 +77,6 @@ def test_a_job_runs_with_its_settings_and_strictness_sets_the_exit_code(spark, r
     customers = [{"customer_id": 1, "signup_source": "poster", "created_at": at("2025-01-01")}]
     job = ["dim_customers", "--source", write_sources(tmp_path, customers=customers), "--target", target]
     assert run(*job, "--strict") == 1
+    assert run("stage_suppliers", "--source", write_sources(tmp_path, suppliers=[]), "--strict") == 0
     assert run(*job, "--set", "settings.as_of=2025-01-11T00:00:00Z", "--save", f"{target}/copy") == 0
     assert bag(Table(spark, f"{target}/copy").read(), "days_since_signup") == bag([(10,)])

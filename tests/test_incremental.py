@@ -61,6 +61,12 @@ def test_a_booking_load_rewrites_only_its_months_and_follows_a_moved_booking(spa
     assert bag(jobs.merge_booking_load(spark, source, target, load, 1), "merge_action") == bag([("kept",)] * 4)
 
 
+def test_a_load_with_a_booking_twice_is_refused(spark, tmp_path, target):
+    source = write_sources(tmp_path, bookings=[booking(7, "2024-01-05"), booking(7, "2024-02-05")])
+    with pytest.raises(ValueError, match="booking 7 more than once"):
+        jobs.merge_booking_load(spark, source, target, f"{source}/bookings.parquet", 1)
+
+
 def test_redoing_a_snapshot_date_replaces_it_and_no_other(spark, tmp_path, target):
     settings = replace(DEFAULTS, calendar=Calendar(date(2024, 1, 1), date(2024, 3, 31)))
     january, february, march = settings.calendar.month_ends()

@@ -12,7 +12,7 @@ import pytest
 
 from martkit.extracts.jobs import load_seeds
 from martkit.functions.times import END_OF_TIME
-from martkit.session import CHECKPOINT_DIR, output_folder, shared_folder
+from martkit.session import CHECKPOINT_DIR, ROWS_PER_SLICE, output_folder, shared_folder
 from martkit.sources.catalog import SchemaMismatch, Sources
 from martkit.sources.csv import CsvExport
 from martkit.sources.tables import Partitioning, Table
@@ -127,7 +127,7 @@ def test_any_text_and_instant_survives_csv(spark, target):
 
 
 def test_sorted_files_are_in_order_and_share_a_run_of_copies(spark, target, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({ROWS_PER_SLICE: 400})
     rows = spark.range(0, 3000, 1, 8).selectExpr(
         "if(id % 2 = 0, 7, id * 37 % 1000) AS id", "if(id % 2 = 0, '', 'a,b') AS note"
     )

@@ -11,12 +11,13 @@ from martkit.plans import builds
 from martkit.plans.expectations import checks_of
 from martkit.plans.jobs import build_warehouse, rebuild_selected_models
 from martkit.plans.models import MARTS, MODELS
-from martkit.plans.warehouse import TEST_RESULTS, BrokenBuild, Warehouse
+from martkit.plans.warehouse import BrokenBuild, Warehouse
+from martkit.quality import jobs as quality
 from martkit.settings import DEFAULTS
-from martkit.sources.schemas import SCHEMAS
+from martkit.sources.schemas import SCHEMAS, ddl
 from martkit.sources.tables import Table
 from martkit.specs import spec
-from tests.support import Stopped, assert_same, at, bag, run_sql, stop_before_publishing, write_sources
+from tests.support import Stopped, assert_same, at, bag, frame, run_sql, stop_before_publishing, write_sources
 
 
 def booking(number: int, checkout: str | None = "2024-05-01", status: str = "active") -> dict:
@@ -34,7 +35,7 @@ def test_a_stopped_build_is_finished_by_running_it_again(spark, awkward, target,
     for name in builds.MART_NAMES:
         assert_same(without_sources[name].toArrow(), run_sql(spec(name), awkward))
     declared = [(name, check.column, check.test) for name in MODELS for check in checks_of(name)]
-    assert bag(without_sources.table(TEST_RESULTS).read(), "model", "column_name", "test") == bag(declared)
+    assert bag(without_sources.test_results(), "model", "column_name", "test") == bag(declared)
     assert {*SCHEMAS, *MODELS} <= {view.name for view in spark.catalog.listTables()}
 
 
@@ -86,7 +87,7 @@ def test_dirty_rows_are_reported_and_kept(spark, tmp_path, target, caplog):
     marts.dim_destinations(spark, source, target)
     assert marts.fct_reviews(spark, source, target).count() == 2
 
-    results = Table(spark, f"{target}/{TEST_RESULTS}").read()
+    results = Warehouse(spark, source, target).test_results()
     assert bag(results.where("failures > 0"), "column_name", "test", "failures", "failing_rows", "status") == bag(
         [
             ("review_id", "unique", 1, 2, "fail"),
@@ -99,6 +100,15 @@ def test_dirty_rows_are_reported_and_kept(spark, tmp_path, target, caplog):
     assert "warn: relationship on fct_reviews.tour_id" in caplog.text
 
 
+def test_a_stored_warehouse_is_tested_as_it_stands(spark, tmp_path, target):
+    source = write_sources(tmp_path, **{name: [] for name in SCHEMAS})
+    twice = frame(spark, ddl("destinations"), [{"destination_id": 1, "destination_name": "Twice"}] * 2)
+    Table(spark, f"{target}/dim_destinations").overwrite(twice)
+    results = quality.test_warehouse(spark, source, target)
+    assert bag(results.where("failures > 0"), "model", "test") == bag([("dim_destinations", "unique")])
+    assert not Table(spark, f"{target}/dim_tours").exists()
+
+
 def test_an_aggregate_that_doesnt_add_up_stops_its_job(spark, tmp_path, monkeypatch):
     model = MODELS["agg_bookings_checkout_daily"]
     miscounting = replace(model, query=lambda w: model.query(w).withColumn("confirmed_bookings", F.lit(5)))
