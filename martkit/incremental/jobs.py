@@ -7,7 +7,6 @@ has grown, add the time of the last run as a further cutoff, and the rows since
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from martkit.functions.logic import all_of
 from martkit.functions.times import instant
 from martkit.incremental import loads
 from martkit.plans.warehouse import Warehouse
-from martkit.settings import DEFAULTS, ONE_DAY, Calendar, Settings
+from martkit.settings import DEFAULTS, Settings
 from martkit.sources.schemas import ddl
 from martkit.sources.tables import Partitioning
 
@@ -92,19 +91,12 @@ def backfill_booking_snapshots(
     return table.read()
 
 
-def extend_tour_lifecycle(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Extend the stored tour stage history to the end of the calendar, lengthening and adding runs.
+def extend_tour_lifecycle(spark: SparkSession, source: str, target: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Extend the tour stage history stored in `target` to the end of the calendar, lengthening and adding runs.
 
-    If none is stored yet, it is first built up to the end of the month before.
+    The result is the stored history, with whether each run was inserted, updated or kept.
     """
-    warehouse = Warehouse(spark, source, target, settings)
-    if not warehouse.table("dim_tour_lifecycle_stage_history").exists():
-        first, last = settings.calendar.first, settings.calendar.last
-        earlier = replace(settings, calendar=Calendar(first, max(first, last.replace(day=1) - ONE_DAY)))
-        Warehouse(spark, source, warehouse.target, earlier).materialize("dim_tour_lifecycle_stage_history")
-    return loads.update_tour_history(warehouse)
+    return loads.update_tour_history(Warehouse(spark, source, target, settings))
 
 
 def _periods(rows: DataFrame, time: str, cutoffs: Sequence[date]) -> list[DataFrame]:

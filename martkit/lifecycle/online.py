@@ -10,6 +10,8 @@ window here sees more rows of a key than the calendar has days, however often a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ from martkit.operators.joins import join_null_safe
 from martkit.operators.spans import to_days
 from martkit.settings import ONE_DAY, Calendar, Settings
 
-OPTION_STATUSES = ("supplier_status", "tour_status", "tour_option_status")
+BOOKABLE_ROW = {"bookable_status": True, "supplier_status": ACTIVE, "tour_status": ACTIVE, "tour_option_status": ACTIVE}
 
 
 def is_bookable() -> Column:
-    """Whether a change capture row says bookable with supplier, tour and option all active."""
-    return is_true(F.col("bookable_status") & all_of(F.col(name) == ACTIVE for name in OPTION_STATUSES))
+    """Whether a change capture row says bookable with supplier, tour and option all active. Never null."""
+    return all_of(F.col(name).eqNullSafe(value) for name, value in BOOKABLE_ROW.items())
 
 
 def online_days(spans: DataFrame) -> DataFrame:
@@ -35,15 +37,25 @@ def online_days(spans: DataFrame) -> DataFrame:
     return to_days(spans, "calendar_date").select("calendar_date", "tour_id", "supplier_id", is_online)
 
 
-def ownership_spans(tour_log: DataFrame, option_log: DataFrame, settings: Settings) -> DataFrame:
+def ownership_spans(
+    tour_log: DataFrame, option_log: DataFrame, settings: Settings, details: DataFrame | None = None
+) -> DataFrame:
     """The calendar days on which a supplier owned a tour, as spans that don't overlap for one owner.
 
     Within a span the tour is online for this owner up to `online_until`. `last_online` is the day from
     which its idle time counts, whoever owned it then; it is null if the tour has never been online, and
     lies ahead while the tour still is.
+
+    The columns of `details`, which has at most one row per tour, are added. They travel with the tour's
+    timeline, which spares the spans a join.
     """
     changes = _on_calendar(tour_log, "update_timestamp_org", settings.calendar)
-    turns = _turning_days(changes, _bookable_periods(option_log, settings), settings.calendar)
+    marks, carried = [changes, _bookable_periods(option_log, settings)], []
+    if details is not None:
+        marks.append(details.withColumn("day", F.lit(settings.calendar.first - ONE_DAY)))
+        carried = [name for name in details.columns if name != "tour_id"]
+    turns = _turning_days(union_all(marks), carried, settings.calendar)
+
     sole_owner_from = F.date_add("day", F.col("is_handover").cast("int"))
     owned_alone = turns.select(
         "tour_id",
@@ -52,8 +64,9 @@ def ownership_spans(tour_log: DataFrame, option_log: DataFrame, settings: Settin
         F.col("quiet_until").alias("last_day"),
         "online_until",
         "last_online",
+        *carried,
     )
-    handovers = _handover_days(changes.where(F.col("day") >= settings.calendar.first), turns)
+    handovers = _handover_days(changes.where(F.col("day") >= settings.calendar.first), turns, carried)
     return union_all([owned_alone.where("first_day <= last_day"), handovers])
 
 
@@ -80,7 +93,7 @@ def _bookable_periods(option_log: DataFrame, settings: Settings) -> DataFrame:
     return union_all([overnight, within_a_day])
 
 
-def _turning_days(changes: DataFrame, bookable: DataFrame, calendar: Calendar) -> DataFrame:
+def _turning_days(marks: DataFrame, carried: Sequence[str], calendar: Calendar) -> DataFrame:
     """A row for each tour and `day` on which its log has a row or a bookable period starts.
 
     Columns:
@@ -91,17 +104,14 @@ def _turning_days(changes: DataFrame, bookable: DataFrame, calendar: Calendar) -
         bookable_until, online_until: How long this turn leaves the tour bookable, and online.
         last_online, last_online_before: The greatest `online_until` so far, with and without this turn.
     """
-    logged = changes.withColumn("state", F.struct("update_timestamp_org", "user_id", "is_online"))
-    days = (
-        union_all([logged, bookable])
-        .groupBy("tour_id", "day")
-        .agg(
-            F.max("state").alias("state"),
-            F.min("user_id").alias("lowest_owner"),
-            F.max("user_id").alias("highest_owner"),
-            F.min(F.when(F.col("is_online"), F.col("user_id"))).alias("online_owner"),
-            F.max("bookable_until").alias("bookable_until"),
-        )
+    state = F.when(F.col("user_id").isNotNull(), F.struct("update_timestamp_org", "user_id", "is_online"))
+    lasting = ["bookable_until", *carried]
+    days = marks.groupBy("tour_id", "day").agg(
+        F.max(state).alias("state"),
+        F.min("user_id").alias("lowest_owner"),
+        F.max("user_id").alias("highest_owner"),
+        F.min(F.when(F.col("is_online"), F.col("user_id"))).alias("online_owner"),
+        *[F.max(name).alias(name) for name in lasting],
     )
 
     by_day = Window.partitionBy("tour_id").orderBy("day")
@@ -111,8 +121,8 @@ def _turning_days(changes: DataFrame, bookable: DataFrame, calendar: Calendar) -
         {
             "opening": F.max("state").over(before),
             "closing": F.max("state").over(so_far),
-            "bookable_until": F.max("bookable_until").over(so_far),
             "quiet_until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(calendar.last)),
+            **{name: F.max(name).over(so_far) for name in lasting},
         }
     ).where("closing IS NOT NULL")
 
@@ -133,7 +143,7 @@ def _turning_days(changes: DataFrame, bookable: DataFrame, calendar: Calendar) -
     return turns.withColumns({"last_online": latest.over(so_far), "last_online_before": latest.over(before)})
 
 
-def _handover_days(changes: DataFrame, turns: DataFrame) -> DataFrame:
+def _handover_days(changes: DataFrame, turns: DataFrame, carried: Sequence[str]) -> DataFrame:
     """A one-day span for each owner on a day that saw several.
 
     They take turns in order of their ids, so one doesn't yet see that a higher one had the tour online.
@@ -150,6 +160,6 @@ def _handover_days(changes: DataFrame, turns: DataFrame) -> DataFrame:
         join_null_safe(logged, turns.where("is_handover"), ["tour_id", "day"], "inner")
         .select("*", owners)
         .where("supplier_id IS NOT NULL")
-        .groupBy("tour_id", "supplier_id", F.col("day").alias("first_day"), F.col("day").alias("last_day"))
+        .groupBy("tour_id", "supplier_id", F.col("day").alias("first_day"), F.col("day").alias("last_day"), *carried)
         .agg(F.max(online_until).alias("online_until"), F.max(last_online).alias("last_online"))
     )

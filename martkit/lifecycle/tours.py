@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.logic import first_match, is_true
+from martkit.lifecycle.online import ownership_spans
 from martkit.lifecycle.stages import (
     ACTIVATED,
     CHURNED,
@@ -17,7 +18,6 @@ from martkit.lifecycle.stages import (
 )
 from martkit.marts.vocabulary import ACTIVE
 from martkit.operators.frames import top_per_key
-from martkit.operators.joins import lookup
 from martkit.operators.spans import split_spans
 from martkit.settings import Settings
 
@@ -38,12 +38,13 @@ def activation_dates(reviews: DataFrame, needed: int) -> DataFrame:
     return activating.select("tour_id", F.col("review_date").alias("activation_date"))
 
 
-def tour_stage_history(spans: DataFrame, reviews: DataFrame, settings: Settings) -> DataFrame:
-    """The stage runs of each tour and owner, from `ownership_spans` and reviews.
+def tour_stage_history(tour_log: DataFrame, option_log: DataFrame, reviews: DataFrame, settings: Settings) -> DataFrame:
+    """The stage runs of each tour and owner, from its two change logs and its reviews.
 
-    Within a span the stage can only change on three days, so it is judged there instead of on every day.
+    Within one of the `ownership_spans` the stage can only change on three days, so it is worked out there
+    instead of on every day.
     """
-    spans = lookup(spans, activation_dates(reviews, settings.reviews_to_activate), "tour_id")
+    spans = ownership_spans(tour_log, option_log, settings, activation_dates(reviews, settings.reviews_to_activate))
     activated_on = F.col("activation_date")
     dormant_on = F.date_add("last_online", settings.dormant_after_days)
     churned_on = F.date_add("last_online", settings.churned_after_days)

@@ -87,6 +87,9 @@ class Filter:
     comparison: str
     values: tuple = ()
 
+    def condition(self) -> Column:
+        return COMPARISONS[self.comparison](F.col(self.dimension), *self.values)
+
 
 @dataclass(frozen=True)
 class MetricRequest:
@@ -167,18 +170,14 @@ class SemanticLayer:
             for name, column in model.times.items()
             if name in asked
         }
-        # Filters get the days under names of their own, as a time dimension itself is cut to the grain.
-        star = star.with_columns(**{f"_{name}": day for name, day in days.items()})
-        star = star.with_columns(**{name: _period(F.col(f"_{name}"), request.grain) for name in days})
-        filtered = [f"_{each.dimension}" if each.dimension in days else each.dimension for each in filters]
-        conditions = [
-            COMPARISONS[each.comparison](F.col(column), *each.values)
-            for each, column in zip(filters, filtered, strict=True)
-        ]
+        on_facts = [each for each in filters if each.dimension in days or each.dimension in types]
+        on_attributes = [each for each in filters if each not in on_facts]
+        star = star.with_columns(**days).where(all_of(each.condition() for each in on_facts))
+        star = star.with_columns(**{name: _period(F.col(name), request.grain) for name in days})
 
         own = {name: F.expr(model.measures[name]) for name in measures if name in model.measures}
-        # Spark moves conditions on grouping columns down to the scan of the fact or the dimension.
-        totals = star.aggregate(list(dict.fromkeys([*request.group_by, *filtered])), own).where(all_of(conditions))
+        keys = dict.fromkeys([*request.group_by, *[each.dimension for each in on_attributes]])
+        totals = star.aggregate(list(keys), own).where(all_of(each.condition() for each in on_attributes))
         return totals.select(*request.group_by, *own)
 
     def _every_period(self, totals: DataFrame, time: str, request: MetricRequest) -> DataFrame:

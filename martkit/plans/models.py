@@ -48,8 +48,8 @@ def review_star(w: Warehouse) -> Star:
     return facts.review_star(w["stg_reviews"], lambda: w["stg_tours"])
 
 
-def ownership_spans(w: Warehouse) -> DataFrame:
-    return online.ownership_spans(w["stg_tour_history"], w["stg_tour_option_bookable_history"], w.settings)
+def tour_logs(w: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return w["stg_tour_history"], w["stg_tour_option_bookable_history"]
 
 
 def supplier_stage_spans(w: Warehouse) -> DataFrame:
@@ -80,7 +80,7 @@ INTERMEDIATE = [
         VIEW,
         lambda w: dimensions.tours_with_context(w["stg_tours"], w["stg_suppliers"], w["stg_destinations"]),
     ),
-    Model("tour_online_daily", VIEW, lambda w: online.online_days(ownership_spans(w))),
+    Model("tour_online_daily", VIEW, lambda w: online.online_days(online.ownership_spans(*tour_logs(w), w.settings))),
     Model(
         "supplier_deactivation_windows",
         VIEW,
@@ -92,7 +92,7 @@ MARTS = [
     Model(
         "dim_tour_lifecycle_stage_history",
         TABLE,
-        lambda w: tours.tour_stage_history(ownership_spans(w), w["stg_reviews"], w.settings),
+        lambda w: tours.tour_stage_history(*tour_logs(w), w["stg_reviews"], w.settings),
     ),
     Model(
         "dim_tour_lifecycle_stage",

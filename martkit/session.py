@@ -83,8 +83,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session that differs only in its number of shuffle partitions."""
+def with_at_most_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """The session itself, or a copy of it if it shuffles into more than `partitions`."""
+    if shuffle_partitions(spark) <= partitions:
+        return spark
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     copy.conf.set(SHUFFLE_PARTITIONS, partitions)
     return copy

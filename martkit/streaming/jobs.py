@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.incremental.upserts import upsert
-from martkit.session import with_shuffle_partitions
+from martkit.session import with_at_most_partitions
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.tables import Partitioning
 from martkit.streaming import bookings, supply
@@ -24,7 +24,7 @@ from martkit.streaming.feeds import StreamJob
 STATUS_TOPIC = "booking_status_history"
 
 # Each shuffle partition keeps a state store of its own, and a row per hour and status needs only a few.
-HOURLY_STATE_PARTITIONS = 4
+HOURLY_STATE_PARTITIONS = 32
 
 
 def stream_land_status_events(
@@ -54,9 +54,8 @@ def stream_status_counts_hourly(
 
     The counts are held in Spark's state store, where they grow with the hours, not with the messages.
     """
-    job = StreamJob(
-        with_shuffle_partitions(spark, HOURLY_STATE_PARTITIONS), source, target, "status_counts_hourly", batches
-    )
+    session = with_at_most_partitions(spark, HOURLY_STATE_PARTITIONS)
+    job = StreamJob(session, source, target, "status_counts_hourly", batches)
     hours, keys = job.result(), ["hour_start", "booking_status"]
     counts = bookings.hourly_counts(job.read(STATUS_TOPIC), timedelta(hours=late_after_hours))
     job.catch_up(counts, lambda changed, batch: upsert(hours, changed, keys, batch), "update")

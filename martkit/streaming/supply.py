@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.incremental.upserts import fold, upsert
-from martkit.lifecycle.online import is_bookable, ownership_spans
+from martkit.lifecycle.online import is_bookable
 from martkit.lifecycle.tours import REVIEW_ORDER, active_reviews, current_tour_stages, tour_stage_history
 from martkit.operators.frames import named, top_per_key, union_all
 from martkit.operators.joins import with_parent
@@ -81,6 +81,5 @@ def restate_tour_stages(stages: Table, journal: Table, events: DataFrame, batch:
     """
     journal.append(events, batch)
     known = checkpoint(with_parent(journal.read(journal.partitions_of(events)), "tour_id", events))
-    tour_log, option_log, reviews = (known.where(F.col(name).isNotNull()).select(f"{name}.*") for name in STAGE_SOURCES)
-    history = tour_stage_history(ownership_spans(tour_log, option_log, settings), reviews, settings)
-    upsert(stages, current_tour_stages(history), ["tour_id"], batch)
+    logs = [known.where(F.col(name).isNotNull()).select(f"{name}.*") for name in STAGE_SOURCES]
+    upsert(stages, current_tour_stages(tour_stage_history(*logs, settings)), ["tour_id"], batch)

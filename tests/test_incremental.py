@@ -10,12 +10,16 @@ import pytest
 from martkit.functions.times import END_OF_TIME
 from martkit.incremental import jobs, loads
 from martkit.marts.jobs import fct_bookings
+from martkit.plans.warehouse import Warehouse
 from martkit.settings import DEFAULTS, Calendar
 from martkit.sources.schemas import ddl
 from martkit.sources.tables import Table
 from martkit.specs import spec
 from tests.support import Stopped, assert_same, at, bag, frame, run_sql, stop_before_publishing, write_sources
 
+TOUR_HISTORY = "dim_tour_lifecycle_stage_history"
+FIRST_HALF_YEAR = replace(DEFAULTS, calendar=Calendar(date(2024, 1, 1), date(2024, 6, 30)))
+
 
 def booking(number: int, checkout: str, **columns) -> dict:
     return {"booking_id": number, "booking_status": "active", "checkout_at": at(checkout), **columns}
@@ -27,7 +31,6 @@ def booking(number: int, checkout: str, **columns) -> dict:
         (jobs.refresh_daily_aggregate, "daily_bookings"),
         (jobs.merge_supplier_versions, "supplier_versions"),
         (jobs.backfill_booking_snapshots, "open_booking_snapshots"),
-        (jobs.extend_tour_lifecycle, "dim_tour_lifecycle_stage_history"),
     ],
 )
 def test_a_job_stopped_in_its_second_load_resumes_and_can_be_repeated(spark, awkward, target, monkeypatch, job, table):
@@ -42,6 +45,16 @@ def test_a_job_stopped_in_its_second_load_resumes_and_can_be_repeated(spark, awk
     assert stored.folders() == folders
 
 
+def test_a_further_cutoff_makes_later_records_the_next_load(spark, tmp_path, target):
+    early = [booking(number, day, created_at=at(day)) for number, day in {1: "2024-01-05", 2: "2024-02-05"}.items()]
+    late = booking(3, "2024-01-05", created_at=at("2024-03-02"))
+    jobs.refresh_daily_aggregate(spark, write_sources(tmp_path / "then", bookings=early), target, cutoffs=())
+    source = write_sources(tmp_path / "now", bookings=[*early, late])
+    days = jobs.refresh_daily_aggregate(spark, source, target, cutoffs=(date(2024, 3, 1),))
+    found = bag(days, "checkout_date", "total_bookings", "first_load", "last_load")
+    assert found == bag([(date(2024, 1, 5), 2, 0, 1), (date(2024, 2, 5), 1, 0, 0)])
+
+
 def test_a_booking_load_rewrites_only_its_months_and_follows_a_moved_booking(spark, tmp_path, target, monkeypatch):
     stored = [booking(1, "2024-01-05"), booking(2, "2024-02-05"), booking(3, "2024-02-06")]
     changes = [booking(2, "2024-03-05"), booking(4, "2024-03-06")]
@@ -99,11 +112,30 @@ def test_supplier_changes_that_cant_be_placed_are_quarantined_once(spark, target
     )
 
 
-def test_extending_the_tour_history_drops_a_run_that_a_late_row_disproves(spark, tmp_path, target):
-    def extend(name: str, *log: tuple):
-        source = write_sources(tmp_path / name, tour_history=list(log), tour_option_bookable_history=[], reviews=[])
-        return bag(jobs.extend_tour_lifecycle(spark, source, target), "valid_from", "merge_action")
+def test_a_stopped_extension_of_the_tour_history_resumes_and_can_be_repeated(spark, awkward, target, monkeypatch):
+    before = bag(Warehouse(spark, awkward, target, FIRST_HALF_YEAR).materialize(TOUR_HISTORY))
+    stored = Table(spark, f"{target}/{TOUR_HISTORY}")
+    stop_before_publishing(monkeypatch, TOUR_HISTORY)
+    with pytest.raises(Stopped):
+        jobs.extend_tour_lifecycle(spark, awkward, target)
+    assert bag(stored.read()) == before
+
+    extended = jobs.extend_tour_lifecycle(spark, awkward, target)
+    assert_same(stored.read().toArrow(), run_sql(spec(TOUR_HISTORY), awkward))
+    assert bag(extended.where("merge_action = 'kept'").drop("merge_action")) == before & bag(stored.read())
+    assert extended.where("merge_action != 'inserted'").count() == before.total()
 
-    online, offline = (1, 1, True, at("2024-01-01")), (1, 1, False, at("2024-01-02"))
-    assert extend("first", online, offline) == bag([(date(2024, 1, 1), "kept"), (date(2024, 4, 1), "updated")])
-    assert extend("second", online, offline, (1, 1, True, at("2024-02-01"))) == bag([(date(2024, 1, 1), "updated")])
+    folders = stored.folders()
+    jobs.extend_tour_lifecycle(spark, awkward, target)
+    assert stored.folders() == folders
+
+
+def test_extending_the_tour_history_drops_a_run_that_a_late_row_disproves(spark, tmp_path, target):
+    def source(name: str, *log: tuple) -> str:
+        return write_sources(tmp_path / name, tour_history=list(log), tour_option_bookable_history=[], reviews=[])
+
+    log, back_online = [(1, 1, True, at("2024-01-01")), (1, 1, False, at("2024-01-02"))], (1, 1, True, at("2024-02-01"))
+    stored = Warehouse(spark, source("then", *log), target, FIRST_HALF_YEAR).materialize(TOUR_HISTORY)
+    assert bag(stored, "valid_from") == bag([(date(2024, 1, 1),), (date(2024, 4, 1),)])
+    extended = jobs.extend_tour_lifecycle(spark, source("now", *log, back_online), target)
+    assert bag(extended, "valid_from", "merge_action") == bag([(date(2024, 1, 1), "updated")])

@@ -60,3 +60,7 @@ def test_the_snapshot_status_reaches_the_scan(spark, awkward, plan_of):
 @pytest.mark.parametrize("model", ["stg_suppliers", "dim_tour_lifecycle_stage_history"])
 def test_first_rows_per_key_are_picked_before_the_shuffle(spark, awkward, plan_of, model):
     assert re.search("WindowGroupLimit.*Partial", plan_of(Warehouse(spark, awkward)[model]))
+
+
+def test_only_bookable_option_rows_are_read(spark, awkward, plan_of):
+    assert "EqualNullSafe(tour_status,active)" in plan_of(Warehouse(spark, awkward)["tour_online_daily"])

@@ -60,6 +60,15 @@ def test_a_single_file_is_streamed_in_the_batches_asked_for(spark, awkward, targ
     assert len(list(Path(target, "option_states", "versions").glob("*.json"))) == 5
 
 
+def test_hourly_counts_keep_few_state_stores_on_a_wide_cluster(spark, tmp_path, target, configure):
+    configure({"spark.sql.shuffle.partitions": 4000})
+    source = deliver(tmp_path, booking_status_history=[event(1, "pending", "2024-12-31T22:59:59.5")])
+    hours = jobs.stream_status_counts_hourly(spark, source, target)
+    assert bag(hours) == bag([(at("2024-12-31T22:00"), "pending", 1, 1, 3600)])
+    assert len(list(Path(target).glob("streams/*/progress/state/0/[0-9]*"))) == jobs.HOURLY_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+
+
 def test_an_event_delivered_again_much_later_is_landed_once(spark, tmp_path, target):
     first = [event(1, "pending", "2024-01-01"), event(1, "CONFIRMED", None)]
     jobs.stream_land_status_events(spark, deliver(tmp_path, booking_status_history=first), target)
