@@ -74,12 +74,45 @@ def tour_events(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def restate_tour_stages(stages: Table, journal: Table, events: DataFrame, batch: int, settings: Settings) -> None:
-    """Add `tour_events` to the journal, and work out the present stage of the tours they mention anew.
+    """Add `tour_events` to the journal, and work out the present stage of the tours they affect anew.
 
-    One late row can change a tour's whole history, so all of a tour's rows are kept. Only the partitions
-    of the mentioned tours are read back.
+    One late row can change a tour's whole history, so all of a tour's rows are kept, equal ones as one row with
+    their number. An option that moves to another tour ends a period of the tour it leaves, so a tour is also
+    affected by, and needs the option rows of, the tours that it has shared an option with.
     """
-    journal.append(events, batch)
-    known = checkpoint(with_parent(journal.read(journal.partitions_of(events)), "tour_id", events))
-    logs = [known.where(F.col(name).isNotNull()).select(f"{name}.*") for name in STAGE_SOURCES]
-    upsert(stages, current_tour_stages(tour_stage_history(*logs, settings)), ["tour_id"], batch)
+    if stages.has_load(batch):
+        return
+    arrived = checkpoint(events.groupBy(*events.columns).agg(F.count("*").alias("copies")))
+    journal.append(arrived, batch)
+
+    shared = _shared_options(journal.read())
+    affected = _with_sharing_tours(arrived, shared)
+    needed = _with_sharing_tours(affected, shared)
+    known = checkpoint(with_parent(journal.read(journal.partitions_of(needed)), "tour_id", needed))
+    tour_log, option_log, reviews = (_rows_of(known, source) for source in STAGE_SOURCES)
+
+    # Each copy of a review counts, but one beyond the number that activates a tour can't be the one that does.
+    counted = F.least("copies", F.lit(settings.reviews_to_activate))
+    reviews = reviews.withColumn("copy", F.explode(F.sequence(F.lit(1), counted)))
+    current = current_tour_stages(tour_stage_history(tour_log, option_log, reviews, settings))
+    upsert(stages, current.join(affected, "tour_id", "left_semi"), ["tour_id"], batch)
+
+
+def _rows_of(journal: DataFrame, source: str) -> DataFrame:
+    return journal.where(F.col(source).isNotNull()).select(f"{source}.*", "copies")
+
+
+def _shared_options(journal: DataFrame) -> DataFrame | None:
+    """Each option that has had more than one tour, with each of them. None if there is no such option."""
+    pairs = journal.select("tour_option_bookable_history.tour_option_id", "tour_id").dropna()
+    moved = pairs.groupBy("tour_option_id").agg((F.min("tour_id") < F.max("tour_id")).alias("moved")).where("moved")
+    return None if moved.isEmpty() else checkpoint(with_parent(pairs, "tour_option_id", moved).distinct())
+
+
+def _with_sharing_tours(tours: DataFrame, shared: DataFrame | None) -> DataFrame:
+    """The distinct ids of `tours` and of the tours that have had one of their options."""
+    ids = tours.select("tour_id")
+    if shared is None:
+        return ids.distinct()
+    others = with_parent(shared, "tour_option_id", with_parent(shared, "tour_id", ids))
+    return checkpoint(ids.union(others.select("tour_id")).distinct())

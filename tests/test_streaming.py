@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martkit.lifecycle.stages import ACTIVATED, PRE_ACTIVATED
+from martkit.lifecycle.stages import ACTIVATED, CREATED, DORMANT, PRE_ACTIVATED
 from martkit.sources.tables import Table
 from martkit.specs import spec
 from martkit.streaming import jobs
@@ -101,15 +101,30 @@ def test_an_older_review_moves_the_activation(spark, tmp_path, target):
     assert activation_after(review(4, 5)) == bag([(1, 2, date(2024, 1, 20), 4)])
 
 
-def test_early_reviews_count_and_a_handover_replaces_the_old_owner(spark, tmp_path, target):
+def test_early_and_repeated_reviews_count_and_a_handover_replaces_the_old_owner(spark, tmp_path, target):
     def stages_after(**tables: list):
         stages = jobs.stream_tour_stages(spark, deliver(tmp_path, **tables), target)
         return bag(stages, "tour_id", "supplier_id", "lifecycle_stage")
 
-    reviews = [review(number, number) for number in (1, 2, 3)]
+    reviews = [review(1, 1)] * 5
     first = stages_after(
         reviews=reviews, tour_history=[(2, 20, True, at("2024-01-01"))], tour_option_bookable_history=[]
     )
     assert first == bag([(2, 20, PRE_ACTIVATED)])
     second = stages_after(tour_history=[(1, 10, True, at("2024-02-01")), (2, 30, True, at("2024-03-01"))])
     assert second == bag([(1, 10, ACTIVATED), (2, 30, PRE_ACTIVATED)])
+
+
+def test_an_option_that_moves_to_another_tour_restates_the_one_it_left(spark, tmp_path, target):
+    def stages_after(**tables: list):
+        return bag(jobs.stream_tour_stages(spark, deliver(tmp_path, **tables), target), "tour_id", "lifecycle_stage")
+
+    def bookable(tour: int, option: int, time: str) -> tuple:
+        return (tour, option, at(time), True, "active", "active", "active")
+
+    offline = [(tour, 10, False, at("2024-01-01")) for tour in (1, 2, 3)]
+    options = [bookable(1, 7, "2024-01-01"), bookable(1, 8, "2024-01-01"), bookable(3, 8, "2024-02-01")]
+    first = stages_after(tour_history=offline, tour_option_bookable_history=options, reviews=[])
+    assert first == bag([(1, PRE_ACTIVATED), (2, CREATED), (3, PRE_ACTIVATED)])
+    second = stages_after(tour_option_bookable_history=[bookable(2, 7, "2024-03-01")])
+    assert second == bag([(1, DORMANT), (2, PRE_ACTIVATED), (3, PRE_ACTIVATED)])
