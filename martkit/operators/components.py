@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.frames import stacked
 from martkit.operators.joins import salted_lookup
-from martkit.session import checkpoint
+from martkit.session import checkpoint, release, scratch_scope
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -20,7 +20,10 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     directed = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = checkpoint(directed.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges), origin=edges))
+        with scratch_scope() as scratch:
+            shorter = scratch.keep(checkpoint(_small_star(_large_star(edges), origin=edges)))
+        release(edges)
+        edges = shorter
     return edges
 
 

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.sources.files import Folder
+from martkit.sources.files import NewFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_SLICE = "spark.martkit.rowsPerSlice"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -36,6 +40,9 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_checkpoints: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
+_scope: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended configuration. Results are the same in any other session."""
@@ -64,13 +71,63 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor.
 
     They are written as Parquet, so later plans know their real size. `DataFrame.checkpoint` would pass on
-    the old estimate, which every join multiplies. The new folder is removed when the application ends.
+    the old estimate, which every join multiplies. The new folder is removed by `release`, at the end of the
+    enclosing `scratch_scope`, or else when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/martkit-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = NewFolder(spark, shared_folder(spark), "martkit-scratch-")
+    if scope := _scope.get():
+        scope.folders.append(folder)
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _checkpoints[stored] = folder
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Remove the files of a frame that `checkpoint` returned. Any other frame is left alone."""
+    if folder := _checkpoints.pop(rows, None):
+        folder.remove()
+
+
+class Scratch:
+    """The checkpoints that one thread has made inside a `scratch_scope`."""
+
+    def __init__(self, outer: Scratch | None) -> None:
+        self.folders: list[NewFolder] = []
+        self._outer = outer
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a checkpoint outlive this scope, as if it had been made outside."""
+        self.folders.remove(_checkpoints[stored])
+        if self._outer:
+            self._outer.folders.append(_checkpoints[stored])
+        return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scratch]:
+    """Remove the checkpoints made in this block when it ends, so that batches and passes don't pile them up."""
+    scratch = Scratch(_scope.get())
+    entered = _scope.set(scratch)
+    try:
+        yield scratch
+    finally:
+        _scope.reset(entered)
+        for folder in scratch.folders:
+            folder.remove()
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -11,8 +11,9 @@ class Folder:
     """A folder on a local, HDFS or object-store file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path)
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(str(path))
+        self._root = self._path_class(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -52,12 +53,22 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def remove_at_exit(self) -> None:
-        """Only for a scratch folder that this run has made."""
-        self._fs.deleteOnExit(self._root)
-
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
+
+
+class NewFolder(Folder):
+    """A folder under a name that this run has made up. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._root)
+        self._fs.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._root)
