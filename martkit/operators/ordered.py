@@ -1,9 +1,9 @@
 """Window functions over each key's rows in order, without giving a huge key to one task.
 
-A plain window sends all rows of a key to the same task. `scan` first looks at a sample. If no key is
-large, it is that plain window. Otherwise it cuts each large key into slices of consecutive rows, sums up
-every slice in one row, and lets each slice see the others through two stand-in rows: one before its own
-rows and one after. The sample only decides where the cuts fall; results are exact either way.
+A plain window sends all rows of a key to the same task. `scan` first looks at a sample. Ordinary keys go
+through that plain window. It cuts each large key into slices of consecutive rows, sums up every slice in one
+row, and lets each slice see the others through two stand-in rows: one before its own rows and one after. The
+sample only decides where the cuts fall; results are exact either way.
 
     scan(log, ["tour_id"], ["changed_at"], number=row_number(), until=following("changed_at"))
 """
@@ -85,14 +85,15 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
-        self._cuts, self._most_cuts = self._find_cuts(rows)
+        self._cuts, self._cut_counts = self._find_cuts(rows)
 
     def scan(self, rows: DataFrame, within: Sequence[str] = (), **steps: Step) -> DataFrame:
         """`rows` with a column for each step, computed apart for each key and value of `within`."""
         keys = [*self._keys, *within]
+        whole_key = Window.partitionBy(*keys).orderBy(*self._order)
+        plain = {name: step.over_rows(step.value, whole_key) for name, step in steps.items()}
         if self._cuts is None:
-            window = Window.partitionBy(*keys).orderBy(*self._order)
-            return rows.withColumns({name: step.over_rows(step.value, window) for name, step in steps.items()})
+            return rows.withColumns(plain)
 
         inputs = {f"_input_{name}": step for name, step in steps.items()}
         sliced = self.sliced(rows).withColumns({name: step.value for name, step in inputs.items()})
@@ -100,31 +101,33 @@ class OrderedGroups:
         window = Window.partitionBy(*keys, "_slice").orderBy("_edge", *self._order, "_salt")
         results = {name: step.over_rows(F.col(f"_input_{name}"), window) for name, step in steps.items()}
         scanned = spread(together, *keys, "_slice").withColumns(results)
-        return scanned.where("_edge = 0").drop("_edge", "_slice", "_salt", *inputs)
+        large = scanned.where("_edge = 0").drop("_edge", "_slice", "_salt", *inputs)
+        return rows.where(~self._is_cut()).withColumns(plain).unionByName(large)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their `_slice` and the `_salt` that orders copies, both null for a key that isn't cut.
+        """The rows of the keys that are cut, with their `_slice` and the `_salt` that orders copies.
 
         A random salt lets cuts fall among identical rows. The checkpoint fixes it, so that summaries and
         rows agree even if tasks are run again.
         """
-        located = (
-            self._salted(rows)
-            .join(F.broadcast(self._cuts), "_group", "left")
-            .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-        )
+        salted = self._salted(rows.where(self._is_cut()))
+        located = salted.join(F.broadcast(self._cuts), "_group").withColumn("_slice", F.lit(0))
         # Binary search for the number of cuts at or before the row, one projection per bit.
-        for bit in reversed(range(self._most_cuts.bit_length())):
+        for bit in reversed(range(max(self._cut_counts.values()).bit_length())):
             further = F.col("_slice") + (1 << bit)
             is_past_cut = F.get("_cuts", further - 1) <= self._position()
             located = located.withColumn("_slice", F.when(is_past_cut, further).otherwise(F.col("_slice")))
-        salt = F.when(F.col("_slice").isNotNull(), F.col("_salt")).alias("_salt")
-        return checkpoint(located.select(*rows.columns, salt, "_slice"))
+        return checkpoint(located.select(*rows.columns, "_salt", "_slice"))
+
+    def _is_cut(self) -> Column:
+        """A condition on the keys alone, which Spark moves down through earlier windows and aggregates."""
+        return F.xxhash64(*self._keys).isin(list(self._cut_counts))
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, dict[int, int]]:
+        """The cuts of each large key, and their number. There are no more such keys than slices."""
         sample = sample_slices(rows)
         if sample is None:
-            return None, 0
+            return None, {}
         cuts = checkpoint(
             self._salted(sample.rows)
             .select("_group", self._position().alias("_cut"))
@@ -133,15 +136,14 @@ class OrderedGroups:
             .groupBy("_group")
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
-        most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        return (cuts, most) if most else (None, 0)
+        counts = dict(cuts.select("_group", F.size("_cuts")).collect())
+        return (cuts if counts else None), counts
 
     def _stand_ins(self, sliced: DataFrame, keys: list[str], inputs: dict[str, Step]) -> DataFrame:
         summaries = {name: step.of_slice(F.col(name), self._position()) for name, step in inputs.items()}
         across = Window.partitionBy(*keys).orderBy("_slice")
         return (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*keys, "_slice")
+            sliced.groupBy(*keys, "_slice")
             .agg(*named(summaries))
             .withColumns({name: step.over_slices(F.col(name), across) for name, step in inputs.items()})
             .withColumn("_edge", F.explode(F.lit([-1, 1])))

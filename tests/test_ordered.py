@@ -74,3 +74,9 @@ def test_slices_grow_instead_of_multiplying(spark, configure, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 20)
     rows = spark.range(50_000).selectExpr("1 AS key", "id")
     assert 10 < OrderedGroups(rows, ["key"], ["id"]).sliced(rows).select("_slice").distinct().count() < 30
+
+
+def test_only_the_rows_of_large_keys_are_copied(spark, configure):
+    configure({ROWS_PER_SLICE: 1000})
+    rows = spark.range(60_000).selectExpr("if(id % 10 = 0, -1, id div 10) AS key", "id")
+    assert OrderedGroups(rows, ["key"], ["id"]).sliced(rows).count() == 6000
