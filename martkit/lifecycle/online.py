@@ -4,8 +4,8 @@ A log row opens a period that lasts until the next row, the days of both include
 belongs to every state that it saw: to the old and the new owner, and to "online" if any of them was. A
 tour is also online on days when one of its options is bookable, but only once its own log has begun.
 
-The logs are first reduced to a row per key and day, by aggregates that combine before the shuffle. No
-window here sees more rows of a key than the calendar has days, however often a tour flaps.
+Each log is read once and reduced to a row per key, day and owner, by aggregates that combine before the
+shuffle. The windows see no more than that, however often a tour flaps.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from martkit.functions.logic import all_of, is_true
 from martkit.functions.times import instant, utc_date
 from martkit.marts.vocabulary import ACTIVE
 from martkit.operators.frames import stacked, union_all
-from martkit.operators.joins import join_null_safe
 from martkit.operators.spans import to_days
 from martkit.settings import ONE_DAY, Calendar, Settings
 
@@ -54,20 +53,7 @@ def ownership_spans(
     if details is not None:
         marks.append(details.withColumn("day", F.lit(settings.calendar.first - ONE_DAY)))
         carried = [name for name in details.columns if name != "tour_id"]
-    turns = _turning_days(union_all(marks), carried, settings.calendar)
-
-    sole_owner_from = F.date_add("day", F.col("is_handover").cast("int"))
-    owned_alone = turns.select(
-        "tour_id",
-        F.col("closing.user_id").alias("supplier_id"),
-        F.greatest(sole_owner_from, F.lit(settings.calendar.first)).alias("first_day"),
-        F.col("quiet_until").alias("last_day"),
-        "online_until",
-        "last_online",
-        *carried,
-    )
-    handovers = _handover_days(changes.where(F.col("day") >= settings.calendar.first), turns, carried)
-    return union_all([owned_alone.where("first_day <= last_day"), handovers])
+    return _spans(_turning_days(union_all(marks), carried, settings.calendar), carried, settings.calendar)
 
 
 def _on_calendar(log: DataFrame, time: str, calendar: Calendar) -> DataFrame:
@@ -81,52 +67,54 @@ def _bookable_periods(option_log: DataFrame, settings: Settings) -> DataFrame:
     changes = _on_calendar(option_log, "binlog_timestamp", settings.calendar).withColumn("bookable", is_bookable())
     if not settings.unbookable_ends_period:
         changes = changes.where("bookable")
-    next_day = F.lead("day").over(Window.partitionBy("tour_option_id").orderBy("day"))
-    overnight = (
-        changes.groupBy("tour_option_id", "day")
-        .agg(F.max(F.struct("binlog_timestamp", "bookable", "tour_id")).alias("closing"))
-        .withColumn("bookable_until", F.coalesce(next_day, F.lit(settings.calendar.last)))
-        .where("closing.bookable")
-        .select("closing.tour_id", "day", "bookable_until")
+    next_day = F.lead("day").over(Window.partitionBy("tour_option_id").orderBy("day", "closing", "tour_id"))
+    until = F.when(F.col("closing.bookable"), F.coalesce(next_day, F.lit(settings.calendar.last)))
+    return (
+        changes.groupBy("tour_option_id", "day", "tour_id")
+        .agg(F.max(F.struct("binlog_timestamp", "bookable")).alias("closing"), F.bool_or("bookable").alias("bookable"))
+        .withColumn("bookable_until", until.otherwise(F.col("day")))
+        .where("bookable")
+        .select("tour_id", "day", "bookable_until")
     )
-    within_a_day = changes.where("bookable").select("tour_id", "day", F.col("day").alias("bookable_until"))
-    return union_all([overnight, within_a_day])
 
 
 def _turning_days(marks: DataFrame, carried: Sequence[str], calendar: Calendar) -> DataFrame:
-    """A row for each tour and `day` on which its log has a row or a bookable period starts.
+    """Rows for each tour and `day` on which its log has a row or a bookable period starts, one per logged `owner`.
 
     Columns:
         opening, closing: The logged states in which the day begins and ends.
-        quiet_until: The last day before the next turn.
         is_handover: Whether the day saw more than one owner.
-        first_online_owner: The lowest owner that had the tour online that day.
-        bookable_until, online_until: How long this turn leaves the tour bookable, and online.
-        last_online, last_online_before: The greatest `online_until` so far, with and without this turn.
+        online_owner, first_online_owner: This owner and the lowest of all, if they had the tour online that day.
+        is_opener_logged: Whether the owner with which the day begins has a row of its own.
+        quiet_until: In one of the day's rows the last day before the next turn; in the others the day before.
+        bookable_until, online_until: How long that row leaves the tour bookable, and online.
+        last_online, last_online_before: The greatest `online_until` so far, with and without this day.
     """
     state = F.when(F.col("user_id").isNotNull(), F.struct("update_timestamp_org", "user_id", "is_online"))
-    lasting = ["bookable_until", *carried]
-    days = marks.groupBy("tour_id", "day").agg(
+    owner, lasting = F.when(F.col("day") >= calendar.first, F.col("user_id")), ["bookable_until", *carried]
+    days = marks.groupBy("tour_id", "day", owner.alias("owner")).agg(
         F.max(state).alias("state"),
-        F.min("user_id").alias("lowest_owner"),
-        F.max("user_id").alias("highest_owner"),
         F.min(F.when(F.col("is_online"), F.col("user_id"))).alias("online_owner"),
         *[F.max(name).alias(name) for name in lasting],
     )
 
-    by_day = Window.partitionBy("tour_id").orderBy("day")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    states = days.withColumns(
+    by_day = Window.partitionBy("tour_id").orderBy("day_number")
+    today = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    states = days.withColumn("day_number", F.unix_date("day")).withColumns(
         {
             "opening": F.max("state").over(before),
             "closing": F.max("state").over(so_far),
+            "lowest_owner": F.min("owner").over(today),
+            "highest_owner": F.max("owner").over(today),
+            "first_online_owner": F.min("online_owner").over(today),
             "quiet_until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(calendar.last)),
             **{name: F.max(name).over(so_far) for name in lasting},
         }
     ).where("closing IS NOT NULL")
 
-    first_online_owner = F.least("online_owner", F.when(F.col("opening.is_online"), F.col("opening.user_id")))
+    first_online_owner = F.least("first_online_owner", F.when(F.col("opening.is_online"), F.col("opening.user_id")))
     reach = F.greatest(
         F.when(first_online_owner.isNotNull(), F.col("day")),
         F.when(F.col("closing.is_online"), F.col("quiet_until")),
@@ -135,31 +123,45 @@ def _turning_days(marks: DataFrame, carried: Sequence[str], calendar: Calendar)
     turns = states.withColumns(
         {
             "is_handover": is_true(F.expr("lowest_owner != highest_owner OR lowest_owner != opening.user_id")),
+            "is_opener": is_true(F.expr("owner = opening.user_id")),
             "first_online_owner": first_online_owner,
             "online_until": F.when(reach >= calendar.first, reach),
         }
     )
-    latest = F.max("online_until")
-    return turns.withColumns({"last_online": latest.over(so_far), "last_online_before": latest.over(before)})
+    return turns.withColumns(
+        {
+            "last_online": F.max("online_until").over(so_far),
+            "last_online_before": F.max("online_until").over(before),
+            "is_opener_logged": F.max("is_opener").over(today),
+        }
+    )
 
 
-def _handover_days(changes: DataFrame, turns: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """A one-day span for each owner on a day that saw several.
+def _spans(turns: DataFrame, carried: Sequence[str], calendar: Calendar) -> DataFrame:
+    """The days up to the next turn, which have one owner, and a one-day span for each owner of a handover day.
 
-    They take turns in order of their ids, so one doesn't yet see that a higher one had the tour online.
+    Those take turns in order of their ids, so one doesn't yet see that a higher one had the tour online.
     """
-    sees_today = F.expr("bookable_until >= day OR supplier_id >= first_online_owner")
-    last_online = F.when(sees_today, F.col("last_online")).otherwise(F.col("last_online_before"))
-    online_until = F.when(F.col("was_online"), F.col("day")).otherwise(F.col("bookable_until"))
-    owners = stacked(
-        {"supplier_id": "user_id", "was_online": "is_online"},
-        {"supplier_id": "opening.user_id", "was_online": "opening.is_online"},
-    )
-    logged = changes.groupBy("tour_id", "day", "user_id").agg(F.bool_or("is_online").alias("is_online"))
-    return (
-        join_null_safe(logged, turns.where("is_handover"), ["tour_id", "day"], "inner")
-        .select("*", owners)
-        .where("supplier_id IS NOT NULL")
-        .groupBy("tour_id", "supplier_id", F.col("day").alias("first_day"), F.col("day").alias("last_day"), *carried)
-        .agg(F.max(online_until).alias("online_until"), F.max(last_online).alias("last_online"))
-    )
+    day, is_handover = F.col("day"), F.col("is_handover")
+
+    def on_handover(owner: Column, was_online: Column) -> dict[str, Column]:
+        sees_today = (F.col("bookable_until") >= day) | (owner >= F.col("first_online_owner"))
+        return {
+            "supplier_id": F.when(is_handover, owner),
+            "first_day": day,
+            "last_day": day,
+            "online_until": F.when(was_online, day).otherwise(F.col("bookable_until")),
+            "last_online": F.when(sees_today, F.col("last_online")).otherwise(F.col("last_online_before")),
+        }
+
+    owned_alone = {
+        "supplier_id": "closing.user_id",
+        "first_day": F.greatest(F.date_add(day, is_handover.cast("int")), F.lit(calendar.first)),
+        "last_day": "quiet_until",
+        "online_until": "online_until",
+        "last_online": "last_online",
+    }
+    logged = on_handover(F.col("owner"), F.expr("online_owner IS NOT NULL OR is_opener AND opening.is_online"))
+    opener = F.when(F.expr("quiet_until >= day AND NOT is_opener_logged"), F.col("opening.user_id"))
+    spans = stacked(owned_alone, logged, on_handover(opener, F.col("opening.is_online")))
+    return turns.select("tour_id", spans, *carried).where("supplier_id IS NOT NULL AND first_day <= last_day")
