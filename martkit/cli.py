@@ -43,9 +43,9 @@ JOB_PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
     """The public functions of each package's `jobs` module, by name."""
-    modules = [importlib.import_module(f"martkit.{package}.jobs") for package in JOB_PACKAGES]
+    modules = [importlib.import_module(f"martkit.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules
@@ -66,8 +66,8 @@ def job_arguments(job: Job, documents: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    jobs, parser = all_jobs(), _parser()
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> int:
+    jobs, parser = all_jobs(packages), _parser()
     options = parser.parse_args(argv)
     if options.job is None:
         for name, job in jobs.items():
@@ -100,8 +100,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     result.show(options.show, truncate=60)
     if not options.strict:
         return 0
+    if "is_published" in result.columns:
+        return int(not result.where("NOT is_published").isEmpty())
     stored = Warehouse(spark, options.source, arguments.get("target")).test_results()
-    return int(_has_failures(result) or _has_failures(stored))
+    return int(_has_failures(result if "status" in result.columns else stored))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="one parameter, as a line of TOML")
     add("--save", metavar="TABLE", help="also store the job's result as a table at this path")
     add("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
-    add("--strict", action="store_true", help="exit with 1 if the result or the target has a failing test")
+    add("--strict", action="store_true", help="exit with 1 if a test fails or a release is withheld")
     add("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
@@ -138,4 +140,4 @@ def _typed(value: Any, kind: Any, base: Any = None) -> Any:
 
 
 def _has_failures(report: DataFrame) -> bool:
-    return "status" in report.columns and not report.where(report["status"].isin(FAIL, FAILED, DEVIATES)).isEmpty()
+    return not report.where(report["status"].isin(FAIL, FAILED, DEVIATES)).isEmpty()

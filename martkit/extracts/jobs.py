@@ -44,7 +44,7 @@ def load_seed_files(
     sources, target = Sources(spark, source), output_folder(spark, target)
 
     def deliver(name: str) -> None:
-        CsvExport(spark, f"{target}/seeds/{name}").overwrite(sources[name])
+        CsvExport(spark, f"{target}/seeds/{name}", home=target).overwrite(sources[name])
 
     in_parallel(spark, deliver, sources, settings.threads)
     return load_seeds(spark, f"{target}/seeds", f"{target}/loaded", settings)
@@ -73,15 +73,16 @@ def sample_seed_extract(
 ) -> DataFrame:
     """Draw each profile's chain of related tables and write it, anonymised, as CSV seeds.
 
-    The seeds go to `<target>/<profile>/<table>`. The result counts the written rows of each sampled id.
+    The seeds go to `<target>/<profile>/<table>`. Share a profile's folder, which holds no earlier seeds. The result
+    counts the written rows of each sampled id.
     """
     sources, target = Sources(spark, source), output_folder(spark, target)
-    drawn = in_parallel(spark, lambda chain: sampling.draw_chain(sources, chain), profiles.values(), settings.threads)
-    samples = dict(zip(profiles, drawn, strict=True))
+    samples = sampling.draw_profiles(sources, profiles)
 
     def write(seed: tuple[str, str]) -> DataFrame:
         profile, table = seed
-        written = seeds.write_seed(table, samples[profile][table], f"{target}/{profile}", settings.hash_salt)
+        export = CsvExport(spark, f"{target}/{profile}/{table}", home=target)
+        written = seeds.write_seed(table, samples[profile][table], export, settings.hash_salt)
         columns = {"profile": F.lit(profile), "table_name": F.lit(table), "sampled_id": id_column(table)}
         return written.select(*named(columns))
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.keys import in_hash_sample
 from martkit.operators.frames import named, stacked, union_all
-from martkit.operators.joins import with_parent
+from martkit.operators.joins import salted_lookup, with_parent
 from martkit.session import checkpoint
 from martkit.sources.schemas import id_column
 
+KEPT = "_kept"
+
 
 @dataclass(frozen=True)
 class Draw:
@@ -63,19 +67,37 @@ SLICE_LINKS = {
 }
 
 
-def draw_chain(sources: Mapping[str, DataFrame], chain: Sequence[Draw]) -> dict[str, DataFrame]:
-    """The kept rows of each table. Each is scanned once: its sample is checkpointed for its children."""
-    kept: dict[str, DataFrame] = {}
-    for step in chain:
-        if step.parent and step.parent not in kept:
+def draw_profiles(
+    sources: Mapping[str, DataFrame], profiles: Mapping[str, Sequence[Draw]]
+) -> dict[str, dict[str, DataFrame]]:
+    """For each profile, the kept rows of each table. Chains that differ only in their divisors share their scans."""
+    alike = defaultdict(list)
+    for name, chain in profiles.items():
+        alike[tuple(replace(step, divisor=1) for step in chain)].append(name)
+    samples = {}
+    for names in alike.values():
+        drawn = _draw_together(sources, [profiles[name] for name in names])
+        for number, name in enumerate(names):
+            samples[name] = {table: rows.where(F.col(KEPT)[number]).drop(KEPT) for table, rows in drawn.items()}
+    return samples
+
+
+def _draw_together(sources: Mapping[str, DataFrame], chains: Sequence[Sequence[Draw]]) -> dict[str, DataFrame]:
+    """The rows that any chain keeps, with a flag for each chain. Each table is scanned once, into a checkpoint."""
+    drawn: dict[str, DataFrame] = {}
+    for steps in zip(*chains, strict=True):
+        step = steps[0]
+        if step.parent and step.parent not in drawn:
             raise ValueError(f"{step.table} is drawn before its parent {step.parent}")
-        rows = sources[step.table]
-        if step.divisor != 1:
-            rows = rows.where(in_hash_sample(id_column(step.table), step.divisor))
+        flags = [in_hash_sample(id_column(step.table), each.divisor) for each in steps]
+        rows = sources[step.table].withColumn(KEPT, F.array(*flags)).where(F.array_max(KEPT))
         if step.parent:
-            rows = with_parent(rows, id_column(step.parent), kept[step.parent])
-        kept[step.table] = checkpoint(rows.distinct() if step.distinct else rows)
-    return kept
+            key, by_parent = id_column(step.parent), [F.bool_or(F.col(KEPT)[number]) for number in range(len(steps))]
+            parents = drawn[step.parent].groupBy(key).agg(F.array(*by_parent).alias("_parent"))
+            both = salted_lookup(rows, parents, key, "inner").withColumn(KEPT, F.zip_with(KEPT, "_parent", and_))
+            rows = both.drop("_parent").where(F.array_max(KEPT))
+        drawn[step.table] = checkpoint(rows.distinct() if step.distinct else rows)
+    return drawn
 
 
 def supplier_slice(sources: Mapping[str, DataFrame], divisor: int) -> dict[str, DataFrame]:

@@ -15,8 +15,8 @@ from martkit.sources.schemas import SCHEMAS, ddl, id_column
 from martkit.sources.tables import Table
 
 
-def write_seed(source: str, rows: DataFrame, folder: str, salt: str = "") -> DataFrame:
-    """Export a source's rows to `<folder>/<source>`, anonymised and sorted by id, and return them as written.
+def write_seed(source: str, rows: DataFrame, export: CsvExport, salt: str = "") -> DataFrame:
+    """Export a source's rows, anonymised and sorted by id, and return them as written.
 
     A log's rows follow in order of time. Supplier versions are closed anew, each where the next starts.
     """
@@ -26,17 +26,14 @@ def write_seed(source: str, rows: DataFrame, folder: str, salt: str = "") -> Dat
     rows = anonymise(source, rows, salt)
     if source == "supplier_history":
         rows = close_windows(rows, key, others).select(*columns)
-    return CsvExport(rows.sparkSession, f"{folder}/{source}").overwrite_sorted(rows, [key, *times, *others])
+    return export.overwrite_sorted(rows, [key, *times, *others])
 
 
 def find_seeds(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The sources delivered to a folder: as `<name>.csv`, as a folder `<name>` of CSV files, or as an export."""
+    """The sources delivered to a folder: as `<name>.csv` or as a folder `<name>` of CSV files."""
     files, found = Folder(spark, folder), {}
     for name in SCHEMAS:
-        export = CsvExport(spark, f"{folder}/{name}")
-        if export.exists():
-            found[name] = export.folders()
-        elif entries := [entry for entry in (f"{name}.csv", name) if files.contains(entry)]:
+        if entries := [entry for entry in (f"{name}.csv", name) if files.contains(entry)]:
             found[name] = [f"{folder}/{entry}" for entry in entries]
     if not found:
         raise FileNotFoundError(f"{folder} holds no CSV seed of any source")

@@ -30,6 +30,10 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
+def start_of_utc_day(day: Column) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_date(timestamp), "month")

@@ -1,23 +1,20 @@
 """Entry points that catch a stored table up with its source, one period at a time.
 
-Each can be stopped and started again with the same `target`: finished periods are skipped. When the source
-has grown, add the time of the last run as a further cutoff, and the rows since then become the next load.
+Each can be stopped and started again with the same `target`, and run again when the source has grown: what has
+been loaded is skipped, and the rest is loaded once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martkit.functions.logic import all_of
-from martkit.functions.times import instant
 from martkit.incremental import loads
+from martkit.incremental.periods import catch_up
 from martkit.plans.warehouse import Warehouse
 from martkit.settings import DEFAULTS, Settings
-from martkit.sources.schemas import ddl
 from martkit.sources.tables import Partitioning
 
 
@@ -25,10 +22,11 @@ def merge_booking_load(spark: SparkSession, source: str, target: str, changes: s
     """Upsert the new and changed bookings at the Parquet path `changes` into `<target>/fct_bookings`.
 
     Tours and destinations come from `source`. Number the loads in ascending order: one that has been applied
-    already is skipped. The result is the stored fact, with what this run did to each booking.
+    already is skipped, and one that was passed over is refused. The result is the stored fact, with what this
+    run did to each booking.
     """
-    bookings = spark.read.schema(ddl("bookings")).parquet(changes)
-    return loads.merge_bookings(Warehouse(spark, source, target), bookings, load)
+    warehouse = Warehouse(spark, source, target, deliveries={"bookings": spark.read.parquet(changes)})
+    return loads.merge_bookings(warehouse, warehouse.sources["bookings"], load)
 
 
 def refresh_daily_aggregate(
@@ -43,8 +41,8 @@ def refresh_daily_aggregate(
     """
     warehouse = Warehouse(spark, source, target)
     table = warehouse.table("daily_bookings", Partitioning.by_month("checkout_date"))
-    for load, bookings in enumerate(_periods(warehouse["stg_bookings"], "created_at", cutoffs)):
-        loads.add_to_daily_aggregate(table, bookings, load)
+    bookings = warehouse["stg_bookings"].select("created_at", "checkout_at", "is_cancelled", "total_price_in_cents")
+    catch_up(table, bookings, "created_at", cutoffs, loads.add_to_daily_aggregate)
     return table.read()
 
 
@@ -52,7 +50,6 @@ def merge_supplier_versions(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
     cutoffs: tuple[date, ...] = (date(2024, 1, 1), date(2025, 1, 1)),
 ) -> DataFrame:
     """Maintain the clean type 2 dimension `<target>/supplier_versions` from the supplier change feed.
@@ -61,11 +58,9 @@ def merge_supplier_versions(
     placed in time go to `<target>/quarantine/supplier_history`.
     """
     warehouse = Warehouse(spark, source, target)
-    by_supplier = Partitioning.by_id_range("supplier_id", settings.ids_per_partition)
-    dimension = warehouse.table("supplier_versions", by_supplier)
-    quarantine = warehouse.table("quarantine/supplier_history")
-    for load, changes in enumerate(_periods(warehouse["stg_supplier_history"], "valid_from", cutoffs)):
-        loads.apply_supplier_changes(dimension, quarantine, changes, load)
+    dimension = warehouse.table("supplier_versions")
+    apply = partial(loads.apply_supplier_changes, quarantine=warehouse.table("quarantine/supplier_history"))
+    catch_up(dimension, warehouse["stg_supplier_history"], "valid_from", cutoffs, apply)
     return dimension.read()
 
 
@@ -84,8 +79,7 @@ def backfill_booking_snapshots(
     """
     warehouse = Warehouse(spark, source, target, settings)
     table = warehouse.table("open_booking_snapshots", Partitioning.by_day("snapshot_date"))
-    done = table.partitions()
-    due = sorted({day for day in settings.calendar.month_ends() if day.isoformat() not in done}.union(redo))
+    due = sorted((set(settings.calendar.month_ends()) - loads.snapshot_dates(table)).union(redo))
     for start in range(0, len(due), dates_per_scan):
         loads.store_open_bookings(table, warehouse["stg_bookings"], due[start : start + dates_per_scan])
     return table.read()
@@ -97,11 +91,3 @@ def extend_tour_lifecycle(spark: SparkSession, source: str, target: str, setting
     The result is the stored history, with whether each run was inserted, updated or kept.
     """
     return loads.update_tour_history(Warehouse(spark, source, target, settings))
-
-
-def _periods(rows: DataFrame, time: str, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """All rows, split at ascending `cutoffs`. Those without a time are in the first period."""
-    moment = F.col(time)
-    starts = [[], *[[moment >= instant(day)] for day in cutoffs]]
-    ends = [*[[moment.isNull() | (moment < instant(day))] for day in cutoffs], []]
-    return [rows.where(all_of(start + end)) for start, end in zip(starts, ends, strict=True)]

@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 
 from martkit.functions.logic import first_match
 from martkit.functions.times import END_OF_TIME, instant, utc_date
-from martkit.incremental.upserts import fold, merge_actions, upsert
+from martkit.incremental.periods import PERIOD
+from martkit.incremental.upserts import Matches, fold, upsert
 from martkit.marts.aggregates import measures
 from martkit.marts.facts import BOOKING_FACT_COLUMNS, booking_star
 from martkit.marts.snapshots import open_bookings
 from martkit.marts.staging import stage
+from martkit.operators.differences import differing_rows
 from martkit.operators.frames import named, union_all
-from martkit.operators.joins import join_null_safe, salted_lookup, with_parent
+from martkit.operators.joins import join_null_safe, salted_lookup
 from martkit.operators.ordered import OrderedGroups, following, previous, running_sum
 from martkit.plans.warehouse import Warehouse
 from martkit.session import checkpoint
-from martkit.sources.tables import Table
+from martkit.sources.tables import FILE, Table
+
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 DAILY_FIGURES = ("total_bookings", "cancelled_bookings", "gross_bookings_in_cents", "net_bookings_in_cents")
 TRACKED_SUPPLIER_COLUMNS = ("supplier_name", "supplier_email", "is_verified", "is_active")
+SUPPLIER_VERSION_KEY = ("supplier_id", "version_number")
 TOUR_RUN_KEY = ("tour_id", "supplier_id", "valid_from")
 
 
@@ -32,41 +37,51 @@ def merge_bookings(warehouse: Warehouse, bookings: DataFrame, load: int) -> Data
 
     Returns the whole stored fact with the `merge_action` that this load took on each row.
     """
-    table, staged = warehouse.table("fct_bookings"), stage("bookings", bookings)
-    if repeated := staged.groupBy("booking_id").count().where("count > 1").first():
-        raise ValueError(f"load {load} holds booking {repeated.booking_id} more than once")
+    table = warehouse.table("fct_bookings")
+    if table.has_load(load):
+        return table.read().withColumn("merge_action", F.lit(KEPT))
+    staged = stage("bookings", bookings)
     star = booking_star(staged, lambda: warehouse["stg_tours"], lambda: warehouse["stg_destinations"])
-    facts = star.select(*BOOKING_FACT_COLUMNS)
-    stored_ids = (table.read() if table.exists() else staged.limit(0)).select("booking_id")
-    loaded_ids = (staged.limit(0) if table.has_load(load) else staged).select("booking_id")
-    upsert(table, facts, ["booking_id"], load)
+    facts = checkpoint(star.select(*BOOKING_FACT_COLUMNS))
+    if repeated := facts.groupBy("booking_id").count().where("count > 1").first():
+        raise ValueError(f"load {load} holds booking {repeated.booking_id} more than once")
+    matches = Matches(table, facts, ["booking_id"])
+    matches.replace(facts, load)
 
-    matched = stored_ids.withColumn("merge_action", F.lit("updated"))
-    actions = loaded_ids.join(matched, "booking_id", "left").fillna({"merge_action": "inserted"})
-    return table.read().join(actions, "booking_id", "left").fillna({"merge_action": "kept"})
+    updated = matches.found.withColumn("merge_action", F.lit(UPDATED))
+    actions = facts.select("booking_id").join(updated, "booking_id", "left").fillna({"merge_action": INSERTED})
+    return table.read().join(actions, "booking_id", "left").fillna({"merge_action": KEPT})
 
 
 def add_to_daily_aggregate(table: Table, bookings: DataFrame, load: int) -> None:
-    """Add new staged bookings to the stored figures of their checkout days, however old these are.
+    """Add new bookings, with their `PERIOD`, to the stored figures of their checkout days, however old these are.
 
-    The figures are additive, so earlier bookings aren't read again.
+    The figures are additive, so earlier bookings aren't added up again.
     """
-    if table.has_load(load):
-        return
     days = bookings.groupBy(utc_date("checkout_at").alias("checkout_date")).agg(
-        *named(measures(*DAILY_FIGURES)), F.lit(load).alias("first_load"), F.lit(load).alias("last_load")
+        *named(measures(*DAILY_FIGURES)), F.min(PERIOD).alias("first_load"), F.max(PERIOD).alias("last_load")
     )
     merged = {name: F.sum(name) for name in DAILY_FIGURES}
     merged |= {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
-    fold(table, checkpoint(days), lambda parts: parts.groupBy("checkout_date").agg(*named(merged)), load)
+    fold(table, days, ["checkout_date"], lambda parts: parts.groupBy("checkout_date").agg(*named(merged)), load)
 
 
 def store_open_bookings(table: Table, bookings: DataFrame, days: Sequence[date]) -> None:
     """Replace the snapshots of `days`, and no others, in a table partitioned by `snapshot_date`."""
-    table.replace([day.isoformat() for day in days], open_bookings(bookings, days))
+    files = []
+    if table.resume().exists():
+        earlier = table.located().where(F.col("snapshot_date").isin(*days))
+        files = [name for (name,) in earlier.select(FILE).distinct().collect()]
+    taken = sorted(day.isoformat() for day in snapshot_dates(table).union(days))
+    table.with_notes(dates=taken).rewrite(files, None, open_bookings(bookings, days))
+
+
+def snapshot_dates(table: Table) -> set[date]:
+    """The days whose snapshots have been taken, including those that came out empty."""
+    return set(map(date.fromisoformat, table.resume().notes().get("dates", [])))
 
 
-def apply_supplier_changes(dimension: Table, quarantine: Table, changes: DataFrame, load: int) -> None:
+def apply_supplier_changes(dimension: Table, changes: DataFrame, load: int, quarantine: Table) -> None:
     """Open a version for each change to a tracked column, and close the one that it supersedes.
 
     Loads must come in order of time. A change without a time, or one that isn't later than the start of
@@ -75,16 +90,17 @@ def apply_supplier_changes(dimension: Table, quarantine: Table, changes: DataFra
     if dimension.has_load(load):
         return
     if dimension.exists():
-        current = dimension.read(dimension.partitions_of(changes)).where("is_current")
+        matches = Matches(dimension, checkpoint(changes.select("supplier_id").distinct()), ["supplier_id"])
+        current = checkpoint(matches.rows().where("is_current"))
     else:
         current = changes.limit(0).withColumn("version_number", F.lit(None).cast("int"))
+        quarantine = quarantine.afresh()
 
     starts = current.select("supplier_id", F.col("valid_from").alias("current_since"))
     faults = {"no_time": F.col("valid_from").isNull(), "too_late": F.col("valid_from") <= F.col("current_since")}
     judged = salted_lookup(changes, starts, "supplier_id").select(*changes.columns, first_match(faults).alias("reason"))
     quarantine.append(judged.where("reason IS NOT NULL"), load)
-    versions = _continue_versions(with_parent(current, "supplier_id", changes), judged.where("reason IS NULL"))
-    upsert(dimension, versions, ["supplier_id", "version_number"], load)
+    upsert(dimension, _continue_versions(current, judged.where("reason IS NULL")), SUPPLIER_VERSION_KEY, load)
 
 
 def _continue_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -110,11 +126,16 @@ def _continue_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
 def update_tour_history(warehouse: Warehouse) -> DataFrame:
     """Bring the stored tour stage history up to the warehouse's calendar, and say what became of each run.
 
-    Only new and changed runs are upserted. A stored run that late log rows have disproved is dropped.
+    A late log row can disprove any stored run, so the history is worked out afresh and compared once. Only new and
+    changed runs are written, the open ones to files of their own, so that later extensions leave closed runs alone.
     """
-    table = warehouse.table("dim_tour_lifecycle_stage_history")
-    before, fresh = table.read(), checkpoint(warehouse.compute("dim_tour_lifecycle_stage_history"))
-    changed = merge_actions(before, fresh, TOUR_RUN_KEY).where("merge_action != 'kept'").drop("merge_action")
-    disproved = join_null_safe(before, fresh.select(*TOUR_RUN_KEY), TOUR_RUN_KEY, "left_anti")
-    upsert(table, changed, TOUR_RUN_KEY, removed=disproved)
-    return merge_actions(before, table.read(), TOUR_RUN_KEY)
+    table = warehouse.table("dim_tour_lifecycle_stage_history").resume()
+    before, after = table.read(), warehouse.compute("dim_tour_lifecycle_stage_history")
+    changes = checkpoint(differing_rows(before, after, TOUR_RUN_KEY))
+    written = changes.where("new IS NOT NULL")
+    matches = Matches(table, changes.where("old IS NOT NULL"), TOUR_RUN_KEY)
+    matches.replace(written.select(*TOUR_RUN_KEY, "new.*").select(*before.columns), None, order=["is_current"])
+
+    action = F.when(F.col("old").isNull(), INSERTED).otherwise(UPDATED).alias("merge_action")
+    merged = join_null_safe(table.read(), written.select(*TOUR_RUN_KEY, action), TOUR_RUN_KEY, "left")
+    return merged.fillna({"merge_action": KEPT})

@@ -1,21 +1,25 @@
 """Applying a numbered load to a stored table.
 
-Only the partitions that the load touches are rewritten, readers see all of it or none, and a load that the
-table has already had is skipped. So a job may be stopped at any point and simply be run again.
+A load looks its keys up in the table's key columns and rewrites only the files that hold any of them. The other
+rows of those files are copied without being regrouped. Readers see all of a load or none, and one that the table
+has already had is skipped, so a job may be stopped at any point and simply be run again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from martkit.functions.logic import first_match
 from martkit.operators.frames import union_all
 from martkit.operators.joins import join_null_safe
-from martkit.session import checkpoint
-from martkit.sources.tables import Table
+from martkit.session import checkpoint, scratch_scope
+from martkit.sources.tables import FILE, Table
+
+LISTED_IDS = 256
 
 
 def upsert(
@@ -24,40 +28,72 @@ def upsert(
     """Put `rows` in place of the stored rows with their `keys`, and drop those with the keys in `removed`."""
     if table.has_load(load):
         return
-    if not table.exists():
-        table.overwrite(rows, load)
-        return
-    rows = checkpoint(rows)
-    stale = union_all(frame.select(*keys) for frame in (rows, removed) if frame is not None).distinct()
-    partitioning = table.partitioning()
-    if partitioning is None or partitioning.column in keys:
-        touched = table.partitions_of(stale)
-    else:
-        # A row may have moved to another partition, so look up where its key is stored now.
-        touched = table.partitions_of(union_all([rows, join_null_safe(table.read(), stale, keys, "left_semi")]))
-    if touched:
-        others = join_null_safe(table.read(touched), stale, keys, "left_anti")
-        table.replace(touched, others.unionByName(rows), load)
+    with scratch_scope():
+        rows = checkpoint(rows)
+        stale = union_all(frame.select(*keys) for frame in (rows, removed) if frame is not None)
+        Matches(table, stale, keys).replace(rows, load)
 
 
-def fold(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int) -> None:
-    """Merge `rows` into a table of aggregates that is partitioned by its grouping key.
+def fold(
+    table: Table, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], load: int
+) -> None:
+    """Merge `rows` into a table of aggregates by `keys`.
 
-    `combine` gets new and stored rows together, matched by column name, and reduces them to the table's
-    rows. It must therefore work on its own output, as sums of sums and minima of minima do.
+    `combine` reduces rows, matched by column name, to the table's rows. It must also work on its own output,
+    as sums of sums and minima of minima do.
     """
     if table.has_load(load):
         return
-    if not table.exists():
-        table.overwrite(combine(rows), load)
-        return
-    touched = table.partitions_of(rows)
-    table.replace(touched, combine(union_all([table.read(touched), rows])), load)
+    with scratch_scope():
+        new = checkpoint(combine(rows))
+        matches = Matches(table, new, keys)
+        matches.replace(checkpoint(combine(union_all([matches.rows(), new]))) if matches.files else new, load)
+
+
+class Matches:
+    """Where `table` holds the `keys` of `wanted`, which should be cheap to read. Null is a key like any other.
+
+    Attributes:
+        found: The wanted keys that are stored, if the table exists.
+        files: The table's files that hold them.
+    """
 
+    def __init__(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> None:
+        self._table, self._keys = table, list(keys)
+        self.found, self.files = wanted.select(*keys).limit(0), []
+        if table.exists():
+            nearby = table.located().where(among(wanted, keys[0])).select(*keys, FILE)
+            located = checkpoint(join_null_safe(nearby, wanted.select(*keys), keys, "left_semi").distinct())
+            self.found = located.drop(FILE)
+            self.files = [name for (name,) in located.select(FILE).distinct().collect()]
 
-def merge_actions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `after`, each with its `merge_action`: 'inserted', 'updated' or 'kept' since `before`."""
-    values = F.struct(*[name for name in after.columns if name not in keys])
-    actions = {"inserted": F.col("_before").isNull(), "kept": F.col("_before").eqNullSafe(values)}
-    compared = join_null_safe(after, before.select(*keys, values.alias("_before")), keys, "left")
-    return compared.select(*after.columns, first_match(actions, "updated").alias("merge_action"))
+    def rows(self) -> DataFrame:
+        """The stored rows with the wanted keys."""
+        return join_null_safe(self._table.read(self.files), self.found, self._keys, "left_semi")
+
+    def replace(self, rows: DataFrame, load: int | None, order: Sequence[str] = ()) -> None:
+        """Store `rows`, which should be cheap to read, instead of those. They are filed by `order` and the keys."""
+        kept = join_null_safe(self._table.read(self.files), self.found, self._keys, "left_anti") if self.files else None
+        self._table.rewrite(self.files, kept, filed_by(rows, *order, *self._keys), load)
+
+
+def filed_by(rows: DataFrame, *order: str) -> DataFrame:
+    """`rows` in sorted ranges, so that a later load of neighbouring keys opens few files.
+
+    The number of files and their size both grow with the square root of the rows: 20 files for 100,000 rows,
+    2,000 for a billion.
+    """
+    return rows.repartitionByRange(math.isqrt(rows.count()) // 16 + 1, *order).sortWithinPartitions(*order)
+
+
+def among(wanted: DataFrame, column: str) -> Column:
+    """A condition that all ids of `wanted` meet, in a form by which Parquet skips files and pages."""
+    if not isinstance(wanted.schema[column].dataType, IntegralType):
+        return F.lit(True)
+    ids = F.col(column)
+    low, high, count, has_null = wanted.agg(F.min(ids), F.max(ids), F.count(ids), F.bool_or(ids.isNull())).first()
+    if count > LISTED_IDS:
+        bounded = ids.between(low, high)
+    else:
+        bounded = ids.isin([value for (value,) in wanted.select(ids).dropna().collect()])
+    return bounded | ids.isNull() if has_null else bounded

@@ -1,6 +1,6 @@
 """Entry points for tour and supplier lifecycles. The calendar and all limits come from `settings`.
 
-Reports read a history that is stored in `target`, which must be for the same calendar, and otherwise work it
+Reports read a history that is stored in `target` if it was built with the same settings, and otherwise work it
 out from the logs.
 """
 

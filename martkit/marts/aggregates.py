@@ -19,6 +19,7 @@ MEASURES = {
     "net_bookings_in_cents": "sum(if(NOT is_cancelled, total_price_in_cents, 0))",
     "total_commission_in_cents": "sum(commission_in_cents)",
 }
+MEASURED_COLUMNS = ("is_cancelled", "number_of_participants", "total_price_in_cents", "commission_in_cents")
 
 
 def measures(*names: str) -> dict[str, Column]:

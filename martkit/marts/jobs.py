@@ -1,8 +1,8 @@
 """Entry points that build one model straight from the sources.
 
-A mart is written to `<target>/<its name>`, replacing any earlier table. Its declared tests then run, and
-what they find is logged and stored in `<target>/test_results`; no row is dropped for failing one. Every
-result is also offered to SQL as a view.
+A mart is written aside and tested, and then replaces any earlier table in `<target>/<its name>`. What its
+tests find is logged and stored in `<target>/test_results`; no row is dropped for failing one. Every result is
+also offered to SQL as a view.
 """
 
 from __future__ import annotations

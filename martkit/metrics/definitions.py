@@ -30,6 +30,7 @@ BOOKINGS = SemanticModel(
         "total_commission_in_cents": MEASURES["total_commission_in_cents"],
         "total_participants": MEASURES["total_participants"],
     },
+    pruned_by={"checkout_date": ("checkout_at", "checkout_month"), "travel_date": ("travel_at",)},
 )
 
 DAILY_BOOKINGS = SemanticModel(
@@ -49,6 +50,7 @@ REVIEWS = SemanticModel(
     dimensions=("review_status", "is_active", "tour_name"),
     entities=("review_id", "tour_id", "supplier_id"),
     counts={"reviews_count": "count(*)", "active_reviews_count": "count_if(is_active)"},
+    pruned_by={"created_at": ("created_at",)},
 )
 
 SEMANTIC_MODELS = (BOOKINGS, DAILY_BOOKINGS, REVIEWS)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.logic import all_of
 from martkit.functions.numbers import total
-from martkit.functions.times import utc_date
-from martkit.operators.frames import calendar_days, named, stacked, union_all
+from martkit.functions.times import start_of_utc_day, utc_date
+from martkit.operators.frames import named, stacked, union_all
 from martkit.operators.star import Star
 from martkit.settings import Calendar
 
@@ -49,6 +49,8 @@ class SemanticModel:
         entities: Id columns. They can be grouped and filtered by like dimensions.
         counts: SQL aggregates that are 0 where there are no rows.
         sums: SQL aggregates that are null where there are no values.
+        pruned_by: For a time column, the stored instants and months that go with it. A filter on its days
+            also bounds these, so that scans skip row groups and partitions.
     """
 
     mart: str
@@ -57,6 +59,7 @@ class SemanticModel:
     entities: tuple[str, ...] = ()
     counts: Mapping[str, str] = field(default_factory=dict)
     sums: Mapping[str, str] = field(default_factory=dict)
+    pruned_by: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def measures(self) -> dict[str, str]:
@@ -87,8 +90,21 @@ class Filter:
     comparison: str
     values: tuple = ()
 
-    def condition(self) -> Column:
-        return COMPARISONS[self.comparison](F.col(self.dimension), *self.values)
+    def condition(self, column: Column | None = None) -> Column:
+        return COMPARISONS[self.comparison](F.col(self.dimension) if column is None else column, *self.values)
+
+    def bounds(self, column: str, kind: str) -> Column:
+        """What this filter on a day implies for a `column` of its instants or, if it is a date, of its months."""
+        days = F.array(*[F.lit(value).cast("date") for value in self.values]).cast("array<date>")
+        first, beyond = F.array_min(days), F.date_add(F.array_max(days), 1)
+        if kind == "timestamp":
+            first, beyond = start_of_utc_day(first), start_of_utc_day(beyond)
+        else:
+            first = F.trunc(first, "month")
+        is_closed = self.comparison in ("=", "in", "between")
+        lower = [F.col(column) >= first] if is_closed or self.comparison in (">", ">=") else []
+        upper = [F.col(column) < beyond] if is_closed or self.comparison in ("<", "<=") else []
+        return all_of(lower + upper)
 
 
 @dataclass(frozen=True)
@@ -97,7 +113,8 @@ class MetricRequest:
 
     Attributes:
         grain: The periods into which the time dimensions in `group_by` are cut. Weeks start on Monday.
-        on_time_spine: Give every period of the time spine a row, and leave out facts beyond it.
+        on_time_spine: Give a row to every period of the time spine that the filters allow, and leave out
+            facts beyond the spine.
     """
 
     metrics: tuple[str, ...] = ()
@@ -156,7 +173,9 @@ class SemanticLayer:
             raise ValueError("the time spine needs exactly one time dimension in group_by")
         filters.append(Filter(times[0], "between", (self._time_spine.first, self._time_spine.last)))
         totals = union_all(self._model_totals(model, measures, request, filters) for model in models)
-        return union_all([totals, self._every_period(totals, times[0], request)])
+        synonyms = [{name for name, own in model.times.items() if own == model.times[times[0]]} for model in models]
+        on_days = [each for each in filters if each.dimension in set.intersection(*synonyms)]
+        return union_all([totals, self._every_period(totals, times[0], request, on_days)])
 
     def _model_totals(
         self, model: SemanticModel, measures: list[str], request: MetricRequest, filters: list[Filter]
@@ -172,7 +191,13 @@ class SemanticLayer:
         }
         on_facts = [each for each in filters if each.dimension in days or each.dimension in types]
         on_attributes = [each for each in filters if each not in on_facts]
-        star = star.with_columns(**days).where(all_of(each.condition() for each in on_facts))
+        bounds = [
+            each.bounds(column, types[column])
+            for each in on_facts
+            for column in model.pruned_by.get(model.times.get(each.dimension), ())
+            if column in types
+        ]
+        star = star.where(all_of(bounds)).with_columns(**days).where(all_of(each.condition() for each in on_facts))
         star = star.with_columns(**{name: _period(F.col(name), request.grain) for name in days})
 
         own = {name: F.expr(model.measures[name]) for name in measures if name in model.measures}
@@ -180,15 +205,14 @@ class SemanticLayer:
         totals = star.aggregate(list(keys), own).where(all_of(each.condition() for each in on_attributes))
         return totals.select(*request.group_by, *own)
 
-    def _every_period(self, totals: DataFrame, time: str, request: MetricRequest) -> DataFrame:
-        """A row without measures for each period of the spine and each series that has any facts."""
+    def _every_period(self, totals: DataFrame, time: str, request: MetricRequest, on_days: list[Filter]) -> DataFrame:
+        """A row without measures for each period with an allowed day of the spine, and each series with any facts."""
+        spine = F.sequence(F.lit(self._time_spine.first), F.lit(self._time_spine.last))
+        days = F.filter(spine, lambda day: all_of(each.condition(day) for each in on_days))
+        periods = F.explode(F.array_distinct(F.transform(days, lambda day: _period(day, request.grain))))
         series = [name for name in request.group_by if name != time]
-        if not series:
-            days = calendar_days(totals.sparkSession, self._time_spine, time)
-            return days.select(_period(F.col(time), request.grain).alias(time))
-        days = F.sequence(F.lit(self._time_spine.first), F.lit(self._time_spine.last))
-        periods = F.array_distinct(F.transform(days, lambda day: _period(day, request.grain)))
-        return totals.select(*series).distinct().withColumn(time, F.explode(periods))
+        each_series = totals.select(*series).distinct() if series else totals.sparkSession.range(0, 1, 1, 1)
+        return each_series.select(*series, periods.alias(time))
 
     def _evaluate(self, totals: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
         counts = {name for model in self._models for name in model.counts}

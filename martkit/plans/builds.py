@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from martkit.operators.frames import literal_rows
-from martkit.plans.models import INTERMEDIATE, MARTS, MODELS, STAGING
-from martkit.plans.warehouse import Warehouse, model_named
+from martkit.plans.expectations import INTERMEDIATE_TESTS, MART_TESTS, STAGING_TESTS
+from martkit.plans.models import INTERMEDIATE, MARTS, MODELS, STAGING, ancestors, model_named
+from martkit.plans.warehouse import Warehouse
 from martkit.quality.checks import FAIL
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+ANY_DEPTH = -1
 
 RUN_RESULTS = "run_results"
 RUN_RESULT_COLUMNS = {"model": "string", "status": "string", "row_count": "bigint", "failed_tests": "int"}
+REFRESH_COLUMNS = {"model": "string", "distance": "int", "row_count": "bigint", "failed_tests": "int"}
 INVENTORY_COLUMNS = {"model": "string", "materialized": "string", "row_count": "bigint", "column_count": "int"}
 
 MART_NAMES = tuple(model.name for model in MARTS)
@@ -29,7 +32,7 @@ def materialize_all(warehouse: Warehouse, names: Collection[str]) -> None:
 
 def materialize_missing(warehouse: Warehouse, names: Collection[str]) -> None:
     """Use the named models as they are stored, and materialize only those that aren't."""
-    warehouse.use_stored()
+    warehouse.use_stored(any_settings=True)
     materialize_all(warehouse, [name for name in names if not warehouse.is_stored(name)])
 
 
@@ -47,12 +50,36 @@ def build_everything(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("inventory").overwrite(literal_rows(warehouse.spark, INVENTORY_COLUMNS, inventory))
 
 
+def distances(selection: Mapping[str, int]) -> dict[str, int]:
+    """The selected models of any layer and their dependents, each with the fewest links from a selected one.
+
+    `selection` gives each model the depth to which its dependents count; a negative one has no limit.
+    """
+    found: dict[str, int] = {}
+    for name, depth in selection.items():
+        level = {model_named(name).name}
+        for distance in range(len(MODELS) if depth < 0 else depth + 1):
+            found |= {each: min(distance, found.get(each, distance)) for each in level}
+            level = {model.name for model in MODELS.values() if level.intersection(model.parents)}
+    return {name: found[name] for name in MODELS if name in found}
+
+
 def with_dependents(selection: Collection[str], depth: int) -> list[str]:
-    """The selected models and the marts up to `depth` steps downstream of them."""
-    chosen = {model_named(name).name for name in selection}
-    for _ in range(depth):
-        chosen |= {model.name for model in MARTS if chosen.intersection(model.parents)}
-    return [name for name in MODELS if name in chosen]
+    """The selected models and those up to `depth` steps downstream of them."""
+    return list(distances(dict.fromkeys(selection, depth)))
+
+
+def refresh(warehouse: Warehouse, selection: Mapping[str, int]) -> DataFrame:
+    """Rebuild the `distances` of a selection, parents first, then test them. A failing test skips nothing."""
+    chosen = distances(selection)
+    materialize_all(warehouse.use_stored(), chosen)
+    failing = [result.model for result in warehouse.test(chosen) if result.status == FAIL]
+
+    def describe(name: str) -> tuple:
+        return name, chosen[name], warehouse.star(name).facts.count(), failing.count(name)
+
+    outcomes = literal_rows(warehouse.spark, REFRESH_COLUMNS, warehouse.in_parallel(describe, chosen))
+    return warehouse.table("refresh_results").overwrite(outcomes)
 
 
 def rebuild(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
@@ -63,10 +90,10 @@ def rebuild(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
     warehouse.use_stored()
     outcomes, blocked = [], set()
     for wave in _waves(names):
-        skipped = [name for name in wave if blocked & _ancestors(name)]
+        skipped = [name for name in wave if blocked & ancestors(name)]
         due = [name for name in wave if name not in skipped]
         sizes = warehouse.in_parallel(lambda name: warehouse.materialize(name).count(), due)
-        failing = [result.model for result in warehouse.test(due) if result.status == FAIL]
+        failing = [result.model for result in warehouse.test(due) if _decides_status(result)]
         outcomes += [(name, SKIPPED, None, None) for name in skipped]
         outcomes += [
             (name, FAILED if name in failing else PASSED, size, failing.count(name))
@@ -76,12 +103,14 @@ def rebuild(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
     return warehouse.table(RUN_RESULTS).overwrite(literal_rows(warehouse.spark, RUN_RESULT_COLUMNS, outcomes))
 
 
-def _ancestors(name: str) -> set[str]:
-    return {ancestor for parent in MODELS[name].parents for ancestor in (parent, *_ancestors(parent))}
+def _decides_status(result: Row) -> bool:
+    """A model stands or falls by the tests of its own columns. Other findings are only reported."""
+    own = [check for layer in (STAGING_TESTS, INTERMEDIATE_TESTS, MART_TESTS) for check in layer.get(result.model, [])]
+    return result.status == FAIL and (result.column_name, result.test) in {(each.column, each.test) for each in own}
 
 
 def _waves(names: Collection[str]) -> Iterator[list[str]]:
-    sorter = TopologicalSorter({name: _ancestors(name).intersection(names) for name in names})
+    sorter = TopologicalSorter({name: ancestors(name).intersection(names) for name in names})
     sorter.prepare()
     while sorter.is_active():
         ready = sorter.get_ready()

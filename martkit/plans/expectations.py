@@ -21,6 +21,7 @@ from martkit.quality.checks import (
     Between,
     Check,
     NoOverlap,
+    NoOverlappingPairs,
     NotBefore,
     NotNull,
     Relationship,
@@ -36,11 +37,44 @@ PARENT_OF = {
 
 
 @dataclass(frozen=True)
-class Grain:
-    """The `keys` that identify a model's rows, and the `times` of which each row has at least one."""
+class Shape:
+    """What kind of table a mart is. Its `keys` identify its rows."""
 
     keys: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Fact(Shape):
+    """Each row has at least one of the `times`, which come in this order if they are milestones."""
+
     times: tuple[str, ...]
+    has_milestones: bool = False
+
+
+@dataclass(frozen=True)
+class Aggregate(Shape):
+    """Its first key is a period, and it adds up to `fact`."""
+
+    fact: str = "fct_bookings"
+
+    @property
+    def times(self) -> tuple[str, ...]:
+        return self.keys[:1]
+
+
+@dataclass(frozen=True)
+class Dimension(Shape):
+    """It has every id that `fact` names, if it is conformed to one."""
+
+    fact: str | None = None
+
+
+@dataclass(frozen=True)
+class History(Shape):
+    """The versions of each `entity`, of which the flag `current` marks one."""
+
+    entity: tuple[str, ...]
+    current: str = "is_current"
 
 
 def key(column: str) -> list[Check]:
@@ -83,7 +117,7 @@ INTERMEDIATE_TESTS: dict[str, list[Check]] = {
     "bookings_enriched": key("booking_id"),
     "booking_milestones": key("booking_id"),
     "booking_cancellation_timing": [*key("booking_id"), AcceptedValues("booking_status", BOOKING_STATUSES)],
-    "tours_with_context": key("tour_id"),
+    "tours_enriched": key("tour_id"),
     "tour_online_daily": filled("calendar_date", "tour_id", "supplier_id"),
 }
 
@@ -117,7 +151,7 @@ MART_TESTS: dict[str, list[Check]] = {
 }
 
 RELATIONSHIP_TESTS: dict[str, list[Check]] = {
-    "stg_bookings": known("tour_id", "customer_id", "supplier_id", "destination_id"),
+    "booking_cancellation_timing": known("tour_id", "customer_id", "supplier_id", "destination_id"),
     "agg_bookings_supplier_monthly": known("supplier_id"),
     "fct_reviews": known("tour_id", "supplier_id", "destination_id"),
 }
@@ -127,21 +161,43 @@ BUSINESS_RULE_TESTS: dict[str, list[Check]] = {
         AddsUpTo("confirmed_bookings", "fct_bookings", ("is_cancelled",), MEASURES["confirmed_bookings"])
     ),
     "fct_bookings_accumulating_snapshot": [NotBefore("confirmed_at", earlier="pending_at")],
+    "dim_suppliers_history": [NoOverlappingPairs("supplier_id")],
+}
+
+# A build leaves out the costly tests. These find the same faults quickly, and guard the keys of the histories.
+BUILD_TESTS: dict[str, list[Check]] = {
     "dim_suppliers_history": [NoOverlap("supplier_id")],
     "dim_tour_lifecycle_stage_history": [Unique("valid_from", within=("tour_id", "supplier_id"))],
     "dim_supplier_lifecycle_stage_history": [Unique("valid_from", within=("supplier_id",))],
 }
 
-GRAINS = {
-    "fct_bookings": Grain(("booking_id",), ("checkout_at", "created_at")),
-    "fct_reviews": Grain(("review_id",), ("created_at", "review_date")),
-    "fct_bookings_snapshot": Grain(("snapshot_date", "booking_id"), ("snapshot_at",)),
-    "fct_bookings_accumulating_snapshot": Grain(("booking_id",), tuple(MILESTONE_TIMES.values())),
-    "agg_bookings_destination_daily": Grain(("checkout_date", "destination_id"), ("checkout_date",)),
+SHAPES: dict[str, Shape] = {
+    "fct_bookings": Fact(("booking_id",), ("checkout_at", "created_at")),
+    "fct_reviews": Fact(("review_id",), ("created_at", "review_date")),
+    "fct_bookings_snapshot": Fact(("snapshot_date", "booking_id"), ("snapshot_at",)),
+    "fct_bookings_accumulating_snapshot": Fact(("booking_id",), tuple(MILESTONE_TIMES.values()), has_milestones=True),
+    "agg_bookings_checkout_daily": Aggregate(("checkout_date",)),
+    "agg_bookings_destination_daily": Aggregate(("checkout_date", "destination_id")),
+    "agg_bookings_supplier_monthly": Aggregate(("checkout_month", "supplier_id")),
+    "agg_bookings_tour_category_monthly": Aggregate(("checkout_month", "tour_category")),
+    "dim_care_tickets": Dimension(("ticket_id",)),
+    "dim_customers": Dimension(("customer_id",), "fct_bookings"),
+    "dim_destinations": Dimension(("destination_id",), "fct_bookings"),
+    "dim_tours": Dimension(("tour_id",), "fct_bookings"),
+    "dim_tour_lifecycle_stage": Dimension(("tour_id", "supplier_id")),
+    "dim_supplier_lifecycle_stage": Dimension(("supplier_id",)),
+    "dim_suppliers_history": History(("supplier_id", "version_number"), ("supplier_id",), "is_current_version"),
+    "dim_tour_lifecycle_stage_history": History(("tour_id", "supplier_id", "valid_from"), ("tour_id", "supplier_id")),
+    "dim_supplier_lifecycle_stage_history": History(("supplier_id", "valid_from"), ("supplier_id",)),
 }
 
 
-def checks_of(model: str) -> list[Check]:
-    """Every test declared for a model."""
+def declared_tests(model: str) -> list[Check]:
+    """What a full test run checks of a model."""
     groups = (STAGING_TESTS, INTERMEDIATE_TESTS, MART_TESTS, RELATIONSHIP_TESTS, BUSINESS_RULE_TESTS)
     return [check for group in groups for check in group.get(model, [])]
+
+
+def checks_of(model: str) -> list[Check]:
+    """What is checked of a model whenever it is built."""
+    return [check for check in declared_tests(model) if not check.is_costly] + BUILD_TESTS.get(model, [])

@@ -1,12 +1,24 @@
-"""Entry points that build the whole warehouse or a part of it."""
+"""Entry points that build the whole warehouse or a part of it, release marts and compare builds."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martkit.plans import builds
+from martkit.operators.differences import compare_tables
+from martkit.operators.frames import union_all
+from martkit.plans import builds, releases
+from martkit.plans.expectations import SHAPES
 from martkit.plans.warehouse import Warehouse
+from martkit.session import in_parallel, output_folder
 from martkit.settings import DEFAULTS, Settings
+from martkit.sources.tables import Table
+
+NEW_BOOKINGS_AND_TOUR_LOG = MappingProxyType({"stg_bookings": builds.ANY_DEPTH, "tour_online_daily": 1})
 
 
 def build_warehouse(
@@ -36,3 +48,65 @@ def rebuild_selected_models(
     """
     warehouse = Warehouse(spark, source, target, settings)
     return builds.rebuild(warehouse, builds.with_dependents(selection, depth))
+
+
+def refresh_downstream_models(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    settings: Settings = DEFAULTS,
+    selection: Mapping[str, int] = NEW_BOOKINGS_AND_TOUR_LOG,
+) -> DataFrame:
+    """Carry a new delivery from models of any layer to their dependents, and leave all other tables as they are.
+
+    `selection` gives each model a depth, -1 for no limit. The result, also stored in `<target>/refresh_results`, has
+    each rebuilt model's distance from the selection, its rows and its failing tests.
+    """
+    return builds.refresh(Warehouse(spark, source, target, settings), selection)
+
+
+def publish_dashboard_marts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    dashboard: str = "booking_performance",
+) -> DataFrame:
+    """Release a dashboard's marts together as plain Parquet folders, or keep the last release if a key repeats."""
+    return releases.release(Warehouse(spark, source, target, settings), releases.DASHBOARDS[dashboard])
+
+
+def compare_model_builds(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    new_settings: Settings = replace(DEFAULTS, unbookable_ends_period=True),
+    model: str = "dim_tour_lifecycle_stage_history",
+) -> DataFrame:
+    """Show what a change of settings would do: every row and value that differs in a mart and its dependents.
+
+    The two builds are stored in `<target>/old` and `<target>/new`.
+    """
+    target, names = output_folder(spark, target), builds.with_dependents([model], builds.ANY_DEPTH)
+    old = Warehouse(spark, source, f"{target}/old", settings)
+    new = Warehouse(spark, source, f"{target}/new", new_settings)
+    in_parallel(spark, lambda build: builds.materialize_all(build, names), (old, new), threads=2)
+    return union_all(
+        compare_tables(old[name], new[name], SHAPES[name].keys).select(F.lit(name).alias("model"), "*")
+        for name in names
+        if name in SHAPES
+    )
+
+
+def compare_stored_builds(
+    spark: SparkSession, source: str, target: str, model: str, key: tuple[str, ...] = ()
+) -> DataFrame:
+    """List every row and value in which the table `model` in `target` differs from the older one in `source`.
+
+    Rows are matched by `key`, by default the mart's declared one. Other columns or a repeated key are an error.
+    """
+    if not key and model not in SHAPES:
+        raise ValueError(f"{model} has no declared key, so one must be given")
+    old, new = (Table(spark, f"{folder}/{model}").read() for folder in (source, target))
+    return compare_tables(old, new, key or SHAPES[model].keys)

@@ -1,4 +1,4 @@
-"""Every model of the warehouse: its name, its query, and whether it is a view or a stored table."""
+"""Every model of the warehouse: its name, its query, its parents, and whether it is a view or a stored table."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ class Model:
 
     Attributes:
         source: For a staging model, the raw table that it reads.
-        parents: The marts that the query reads, which are built before it.
+        parents: The models that it is made from, which are built before it.
+        settings: The names of the settings that shape its rows, beside those of its parents.
         star: For a fact, its rows and dimensions apart, so that readers of a few columns can skip joins.
     """
 
@@ -36,6 +37,7 @@ class Model:
     query: Callable[[Warehouse], DataFrame]
     source: str | None = None
     parents: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     star: Callable[[Warehouse], Star] | None = None
 
@@ -68,23 +70,44 @@ def _booking_aggregate(name: str, materialized: str, query: Callable[[Star], Dat
 STAGING = [_staged(source) for source in SCHEMAS]
 
 INTERMEDIATE = [
-    Model("bookings_enriched", VIEW, lambda w: booking_star(w).select(*facts.BOOKING_FACT_COLUMNS)),
-    Model("booking_milestones", VIEW, lambda w: snapshots.milestones(w["stg_booking_status_history"])),
+    Model(
+        "bookings_enriched",
+        VIEW,
+        lambda w: booking_star(w).select(*facts.BOOKING_FACT_COLUMNS),
+        parents=("stg_bookings", "stg_tours", "stg_destinations"),
+        star=booking_star,
+    ),
+    Model(
+        "booking_milestones",
+        VIEW,
+        lambda w: snapshots.milestones(w["stg_booking_status_history"]),
+        parents=("stg_booking_status_history",),
+    ),
     Model(
         "booking_cancellation_timing",
         VIEW,
         lambda w: snapshots.cancellation_timing(w["stg_bookings"], w["stg_booking_status_history"]),
+        parents=("stg_bookings", "stg_booking_status_history"),
     ),
     Model(
-        "tours_with_context",
+        "tours_enriched",
         VIEW,
         lambda w: dimensions.tours_with_context(w["stg_tours"], w["stg_suppliers"], w["stg_destinations"]),
+        parents=("stg_tours", "stg_suppliers", "stg_destinations"),
+    ),
+    Model(
+        "tour_online_daily",
+        VIEW,
+        lambda w: online.online_days(online.ownership_spans(*tour_logs(w), w.settings)),
+        parents=("stg_tour_history", "stg_tour_option_bookable_history"),
+        settings=("calendar", "unbookable_ends_period"),
     ),
-    Model("tour_online_daily", VIEW, lambda w: online.online_days(online.ownership_spans(*tour_logs(w), w.settings))),
     Model(
         "supplier_deactivation_windows",
         VIEW,
         lambda w: suppliers.deactivation_windows(w["stg_supplier_history"], w.settings),
+        parents=("stg_supplier_history",),
+        settings=("as_of_date", "own_request_reasons"),
     ),
 ]
 
@@ -93,6 +116,9 @@ MARTS = [
         "dim_tour_lifecycle_stage_history",
         TABLE,
         lambda w: tours.tour_stage_history(*tour_logs(w), w["stg_reviews"], w.settings),
+        # It takes the online days as spans, before they are spelled out day by day.
+        parents=("tour_online_daily", "stg_reviews"),
+        settings=("dormant_after_days", "churned_after_days", "reviews_to_activate"),
     ),
     Model(
         "dim_tour_lifecycle_stage",
@@ -104,7 +130,8 @@ MARTS = [
         "dim_supplier_lifecycle_stage_history",
         TABLE,
         lambda w: suppliers.supplier_stage_history(supplier_stage_spans(w), w.settings),
-        parents=("dim_tour_lifecycle_stage_history",),
+        parents=("dim_tour_lifecycle_stage_history", "supplier_deactivation_windows", "stg_supplier_accounts"),
+        settings=("internal_name_pattern",),
     ),
     Model(
         "dim_supplier_lifecycle_stage",
@@ -116,6 +143,7 @@ MARTS = [
         "fct_bookings",
         TABLE,
         lambda w: w["bookings_enriched"],
+        parents=("bookings_enriched",),
         partitioning=Partitioning.by_month("checkout_date"),
         star=booking_star,
     ),
@@ -124,13 +152,21 @@ MARTS = [
         TABLE,
         lambda w: snapshots.periodic_snapshot(w.star("fct_bookings"), w.settings.as_of, w.settings.snapshot_status),
         parents=("fct_bookings",),
+        settings=("as_of", "snapshot_status"),
     ),
     Model(
         "fct_bookings_accumulating_snapshot",
         TABLE,
-        lambda w: snapshots.accumulating_snapshot(w["stg_bookings"], w["booking_milestones"]),
+        lambda w: snapshots.accumulating_snapshot(w.star("bookings_enriched").facts, w["booking_milestones"]),
+        parents=("bookings_enriched", "booking_milestones"),
+    ),
+    Model(
+        "fct_reviews",
+        TABLE,
+        lambda w: review_star(w).select(*facts.REVIEW_FACT_COLUMNS),
+        parents=("stg_reviews", "stg_tours"),
+        star=review_star,
     ),
-    Model("fct_reviews", TABLE, lambda w: review_star(w).select(*facts.REVIEW_FACT_COLUMNS), star=review_star),
     _booking_aggregate("agg_bookings_checkout_daily", TABLE, aggregates.checkout_daily),
     _booking_aggregate("agg_bookings_destination_daily", TABLE, aggregates.destination_daily),
     _booking_aggregate("agg_bookings_supplier_monthly", VIEW, aggregates.supplier_monthly),
@@ -139,16 +175,41 @@ MARTS = [
         "dim_care_tickets",
         TABLE,
         lambda w: dimensions.tickets_with_durations(w["stg_care_tickets"], w.settings.resolved_ticket_statuses),
+        parents=("stg_care_tickets",),
+        settings=("resolved_ticket_statuses",),
     ),
     Model(
         "dim_customers",
         TABLE,
         lambda w: dimensions.customers_with_tenure(w["stg_customers"], w.settings.as_of_date),
+        parents=("stg_customers",),
+        settings=("as_of_date",),
+    ),
+    Model("dim_destinations", TABLE, lambda w: w["stg_destinations"], parents=("stg_destinations",)),
+    Model("dim_tours", TABLE, lambda w: w["tours_enriched"].drop("is_destination_active"), parents=("tours_enriched",)),
+    Model(
+        "dim_suppliers_history",
+        TABLE,
+        lambda w: dimensions.supplier_versions(w["stg_supplier_history"]),
+        parents=("stg_supplier_history",),
+    ),
+    Model(
+        "time_spine",
+        TABLE,
+        lambda w: calendar_days(w.spark, w.settings.time_spine, "date_day"),
+        settings=("time_spine",),
     ),
-    Model("dim_destinations", TABLE, lambda w: w["stg_destinations"]),
-    Model("dim_tours", TABLE, lambda w: w["tours_with_context"].drop("is_destination_active")),
-    Model("dim_suppliers_history", TABLE, lambda w: dimensions.supplier_versions(w["stg_supplier_history"])),
-    Model("time_spine", TABLE, lambda w: calendar_days(w.spark, w.settings.time_spine, "date_day")),
 ]
 
 MODELS = {model.name: model for model in (*STAGING, *INTERMEDIATE, *MARTS)}
+
+
+def model_named(name: str) -> Model:
+    if name not in MODELS:
+        raise ValueError(f"there is no model called {name!r}; the models are {', '.join(sorted(MODELS))}")
+    return MODELS[name]
+
+
+def ancestors(name: str) -> set[str]:
+    """All models upstream of one."""
+    return {ancestor for parent in model_named(name).parents for ancestor in (parent, *ancestors(parent))}

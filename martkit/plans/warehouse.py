@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from martkit.operators.star import Star
 from martkit.plans.expectations import checks_of
-from martkit.plans.models import MODELS, TABLE, Model
+from martkit.plans.models import MODELS, TABLE, ancestors, model_named
 from martkit.quality.checks import RESULT_SCHEMA, WARN, Check, Relationship, run_checks
 from martkit.session import Result, in_parallel, output_folder
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.catalog import Sources
-from martkit.sources.files import Folder
-from martkit.sources.tables import Partitioning, Table
+from martkit.sources.tables import Partitioning, Table, publish
 
 log = logging.getLogger(__name__)
 
@@ -24,76 +24,124 @@ TEST_RESULTS = "test_results"
 
 
 class BrokenBuild(RuntimeError):
-    """A mart fails a test that no input should be able to break."""
+    """Newly built marts fail a test that they must pass, so they haven't replaced the published ones."""
 
 
 class Warehouse:
     """`warehouse["fct_bookings"]` is a model's rows: as stored once it is materialized, else computed.
 
-    Without a `target`, tables go to a new folder under `spark.checkpoint.dir`.
+    Without a `target`, tables go to a new folder under `spark.checkpoint.dir`. `deliveries` are raw tables that
+    take the place of those in `source`.
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+        self,
+        spark: SparkSession,
+        source: str,
+        target: str | None = None,
+        settings: Settings = DEFAULTS,
+        deliveries: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
-        self.sources = Sources(spark, source)
+        self.sources = Sources(spark, source, deliveries)
         self.target = output_folder(spark, target)
         self.settings = settings
-        self._stored: dict[str, DataFrame] = {}
-        self._uses_earlier_runs = False
+        self._stored: dict[str, Table] = {}
+        self._uses_earlier_runs = self._accepts_any_settings = False
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._stored[name] if self.is_stored(name) else self.compute(name)
+        return self._stored[name].read() if self.is_stored(name) else self.compute(name)
 
     def compute(self, name: str) -> DataFrame:
         """A model's rows as its inputs give them now, whether or not it is stored."""
         return model_named(name).query(self)
 
     def star(self, name: str) -> Star:
-        """A model in the form that joins only the dimensions that a question needs."""
+        """A model in the form that joins only the dimensions, or opens only the partitions, that a question needs."""
+        if self.is_stored(name):
+            return Star(self._stored[name].read(with_partition=True))
         star = model_named(name).star
-        return star(self) if star and not self.is_stored(name) else Star(self[name])
+        return star(self) if star else Star(self[name])
 
     def read(self, name: str, columns: Sequence[str]) -> DataFrame:
         return self.star(name).select(*columns)
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        """The table of a model, or any other table in the target folder."""
-        declared = MODELS[name].partitioning if name in MODELS else None
-        return Table(self.spark, f"{self.target}/{name}", partitioning or declared)
+        """The table of a model, which is stored with the settings that shape it, or any other in the target."""
+        if name not in MODELS:
+            return Table(self.spark, f"{self.target}/{name}", partitioning, self.target)
+        table = Table(self.spark, f"{self.target}/{name}", MODELS[name].partitioning, self.target)
+        return table.with_notes(settings=self._settings_of(name))
 
-    def use_stored(self) -> Warehouse:
-        """From now on, read the tables that earlier runs left in the target instead of computing them."""
-        self._uses_earlier_runs = True
+    def use_stored(self, any_settings: bool = False) -> Warehouse:
+        """From now on, read the tables that earlier runs left in the target instead of computing them.
+
+        One that was built with other settings, such as another calendar, is passed over unless `any_settings` is set.
+        """
+        self._uses_earlier_runs, self._accepts_any_settings = True, any_settings
+        return self
+
+    def require_stored(self, names: Iterable[str]) -> Warehouse:
+        """Read these models and all that they are made from as stored, and fail if a table is missing."""
+        self.use_stored(any_settings=True)
+        needed = {each for name in names for each in (name, *ancestors(name)) if MODELS[each].materialized == TABLE}
+        if missing := sorted(name for name in needed if not self.is_stored(name)):
+            raise FileNotFoundError(f"{self.target} lacks the marts {', '.join(missing)}")
         return self
 
     def is_stored(self, name: str) -> bool:
         """Whether the model is read from its table."""
         may_be_there = self._uses_earlier_runs and model_named(name).materialized == TABLE
-        if name not in self._stored and may_be_there and self.table(name).exists():
-            self._stored[name] = self.table(name).read()
+        if name not in self._stored and may_be_there and (table := self.table(name)).exists():
+            built_with = table.notes().get("settings", {})
+            if self._accepts_any_settings or built_with == self._settings_of(name):
+                self._stored[name] = table
+            else:
+                log.warning("%s was stored with the settings %s, so it is worked out afresh", name, built_with)
         return name in self._stored
 
     def materialize(self, name: str) -> DataFrame:
         """Store a table model, replacing any earlier table, and offer any model to SQL under its name."""
         rows = self.compute(name)
         if MODELS[name].materialized == TABLE:
-            rows = self._stored[name] = self.table(name).overwrite(rows)
+            rows, self._stored[name] = self.table(name).overwrite(rows), self.table(name)
         rows.createOrReplaceTempView(name)
         return rows
 
     def publish(self, *names: str) -> DataFrame:
-        """Materialize models in the given order, test them, and return the last one.
+        """Build table models in the given order, test them, swap them in together, and return the last one.
 
         Tests that find dirty data are only reported. A blocking one that fails raises `BrokenBuild`.
         """
-        built = [self.materialize(name) for name in names]
-        blocking = {(name, check.column, check.test) for name in names for check in checks_of(name) if check.blocking}
-        for result in self.test(names):
-            if result.failures and (result.model, result.column_name, result.test) in blocking:
-                raise BrokenBuild(_describe(result))
-        return built[-1]
+        blocking = {(name, check.label, check.test) for name in names for check in checks_of(name) if check.blocking}
+        with self.candidates(names):
+            for result in self.test(names):
+                if result.failures and (result.model, result.column_name, result.test) in blocking:
+                    raise BrokenBuild(_describe(result))
+        return self[names[-1]]
+
+    @contextmanager
+    def candidates(self, names: Sequence[str]) -> Iterator[None]:
+        """Build table models aside, in the given order, and read them from there within the block.
+
+        If the block ends well they all replace the published tables, and otherwise none does.
+        """
+        drafts, before = [], dict(self._stored)
+        try:
+            for name in names:
+                drafts.append(self.table(name).stage(self.compute(name)))
+                self._stored[name] = drafts[-1].as_table()
+            yield
+        except Exception:
+            for draft in drafts:
+                draft.discard()
+            raise
+        finally:
+            self._stored = before
+        publish(*drafts)
+        for name in names:
+            self._stored[name] = self.table(name)
+            self[name].createOrReplaceTempView(name)
 
     def test(self, names: Iterable[str]) -> list[Row]:
         """Run the models' declared tests, log what they find, and store it in `test_results/<model>`.
@@ -113,14 +161,16 @@ class Warehouse:
 
     def test_results(self) -> DataFrame:
         """The latest stored results of every model that has been tested in the target."""
-        tested = Folder(self.spark, self.target).names(f"{TEST_RESULTS}/*")
-        tables = [self.table(f"{TEST_RESULTS}/{name}") for name in tested]
-        folders = [folder for table in tables if table.exists() for folder in table.folders()]
-        return self.spark.read.schema(RESULT_SCHEMA).parquet(*folders)
+        tables = [self.table(f"{TEST_RESULTS}/{name}") for name in MODELS]
+        return self.spark.read.schema(RESULT_SCHEMA).parquet(*[table.path for table in tables if table.exists()])
 
     def in_parallel(self, work: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
         return in_parallel(self.spark, work, names, self.settings.threads)
 
+    def _settings_of(self, name: str) -> dict[str, str]:
+        fields = [field for each in (name, *ancestors(name)) for field in MODELS[each].settings]
+        return {field: str(getattr(self.settings, field)) for field in sorted(fields)}
+
     def _can_run(self, check: Check) -> bool:
         """A mere warning doesn't stop a job whose source folder holds only the tables that it is built from."""
         if isinstance(check, Relationship) and check.severity == WARN:
@@ -132,10 +182,5 @@ class Warehouse:
 
 
 def _describe(result: Row) -> str:
-    return f"{result.status}: {result.test} on {result.model}.{result.column_name} has {result.failures} failures"
-
-
-def model_named(name: str) -> Model:
-    if name not in MODELS:
-        raise ValueError(f"there is no model called {name!r}; the models are {', '.join(sorted(MODELS))}")
-    return MODELS[name]
+    subject = ".".join(filter(None, (result.model, result.column_name)))
+    return f"{result.status}: {result.test} on {subject} has {result.failures} failures"

@@ -1,17 +1,26 @@
-"""A scorecard of every source against every rule. A known deviation is suppressed with its reason."""
+"""A scorecard of every table against every rule. A known deviation is suppressed with its reason."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.logic import first_match
 from martkit.marts.vocabulary import BOOKING_STATUSES, REVIEW_STATUSES, SIGNUP_SOURCES
 from martkit.operators.frames import literal_rows
-from martkit.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, run_checks
+from martkit.quality.checks import (
+    RESULT_SCHEMA,
+    AcceptedValues,
+    Check,
+    NotNull,
+    Reader,
+    Relationship,
+    Unique,
+    run_checks,
+)
 from martkit.sources.schemas import SCHEMAS, id_column
 
 PASS, DEVIATES, SUPPRESSED, NOT_APPLICABLE = "PASS", "DEVIATES", "SUPPRESSED", "NA"
@@ -19,7 +28,7 @@ PASS, DEVIATES, SUPPRESSED, NOT_APPLICABLE = "PASS", "DEVIATES", "SUPPRESSED", "
 
 @dataclass(frozen=True)
 class Standard:
-    """What sources are held to.
+    """What tables are held to.
 
     Attributes:
         rules: For each rule, its test on each table that it applies to.
@@ -36,6 +45,13 @@ class Standard:
             if not justification.strip():
                 raise ValueError(f"{table} suppresses {rule} without a justification")
 
+    def only(self, rules: Collection[str]) -> Standard:
+        """The part of this standard that is about some of its rules."""
+        if unknown := set(rules) - set(self.rules):
+            raise ValueError(f"there is no rule {min(unknown)!r}; the rules are {', '.join(self.rules)}")
+        suppressions = {pair: reason for pair, reason in self.suppressions.items() if pair[1] in rules}
+        return Standard({rule: self.rules[rule] for rule in rules}, suppressions)
+
 
 SOURCE_STANDARD = Standard(
     rules={
@@ -60,8 +76,11 @@ SOURCE_STANDARD = Standard(
 )
 
 
-def scorecard(tables: Mapping[str, DataFrame], standard: Standard) -> DataFrame:
-    """PASS, DEVIATES, SUPPRESSED or NA for each table and rule, and the share of enforced ones that pass."""
+def scorecard(spark: SparkSession, tables: Iterable[str], standard: Standard, read: Reader) -> DataFrame:
+    """PASS, DEVIATES, SUPPRESSED or NA for each table and rule, with the `failures` and `failing_rows` found.
+
+    `pass_rate` and `model_pass_rate` are the shares of the enforced rules that pass, overall and for the table.
+    """
     grid, enforced = [], {}
     for table in tables:
         for rule, checks in standard.rules.items():
@@ -71,23 +90,23 @@ def scorecard(tables: Mapping[str, DataFrame], standard: Standard) -> DataFrame:
             if check:
                 enforced.setdefault(table, []).append(check)
 
-    results = run_checks(enforced, lambda table, columns: tables[table].select(*columns))
+    results = run_checks(enforced, read) if enforced else spark.createDataFrame([], RESULT_SCHEMA)
     columns = dict.fromkeys(("model", "rule", "justification", "column_name", "test"), "string")
-    failing_rows = F.col("failing_rows")
-    ladder = {
-        SUPPRESSED: F.col("justification").isNotNull(),
-        NOT_APPLICABLE: failing_rows.isNull(),
-        PASS: failing_rows == 0,
-    }
+    failures = F.col("failures")
+    ladder = {SUPPRESSED: F.col("justification").isNotNull(), NOT_APPLICABLE: failures.isNull(), PASS: failures == 0}
+    share_passed = F.avg((failures == 0).cast("int"))
     return (
-        literal_rows(results.sparkSession, columns, grid)
+        literal_rows(spark, columns, grid)
         .join(results, ["model", "column_name", "test"], "left")
+        .withColumn("pass_rate", share_passed.over(Window.partitionBy()))
         .select(
-            F.col("model").alias("table_name"),
+            "model",
             "rule",
             first_match(ladder, DEVIATES).alias("status"),
-            failing_rows,
-            F.avg((failing_rows == 0).cast("int")).over(Window.partitionBy()).alias("pass_rate"),
+            failures,
+            "failing_rows",
+            share_passed.over(Window.partitionBy("model")).alias("model_pass_rate"),
+            "pass_rate",
             "justification",
         )
     )

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain, starmap
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martkit.functions.logic import any_of
 from martkit.functions.numbers import total
 from martkit.operators.frames import literal_structs, union_all
 from martkit.operators.joins import without_parent
-from martkit.operators.versions import flag_overlaps
+from martkit.operators.versions import flag_overlaps, overlapping_pairs
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
 RESULT_SCHEMA = "model string, column_name string, test string, failures bigint, failing_rows bigint, status string"
@@ -28,33 +31,52 @@ class Check(ABC):
     """A test of `column`.
 
     Attributes:
+        counts_rows: Whether each row behind a finding is a failure, rather than the finding itself.
+        is_business_rule: Whether it is reported for the whole model rather than for the column.
+        is_costly: Whether it can take more than linear time.
         severity: The status that the test gets when it finds failures.
         blocking: Whether it holds for any input, so that a failure means a broken build, not dirty data.
     """
 
     test: ClassVar[str]
+    counts_rows: ClassVar[bool] = False
+    is_business_rule: ClassVar[bool] = False
+    is_costly: ClassVar[bool] = False
     column: str
     severity: str = field(default=FAIL, kw_only=True)
     blocking: bool = field(default=False, kw_only=True)
 
+    @property
+    def label(self) -> str | None:
+        return None if self.is_business_rule else self.column
+
     @property
     def columns(self) -> tuple[str, ...]:
         """All columns that the test reads."""
         return (self.column,)
 
+    def tallied(self) -> Column | None:
+        """If the test only counts rows by a value, which rows those are."""
+        return None
+
     @abstractmethod
     def failures(self, rows: DataFrame, read: Reader) -> DataFrame:
-        """One row for each failure, with the number of `failing_rows` behind it."""
+        """One row for each finding, with the number of `failing_rows` behind it."""
 
 
 class RowCheck(Check):
-    """A test that each row passes or fails on its own. All of a model's are counted in one scan."""
+    """A test that each row passes or fails on its own."""
+
+    counts_rows = True
 
     @abstractmethod
     def is_broken(self) -> Column: ...
 
+    def tallied(self) -> Column:
+        return self.is_broken()
+
     def failures(self, rows: DataFrame, read: Reader) -> DataFrame:
-        return rows.where(self.is_broken()).withColumn("failing_rows", F.lit(1).cast("bigint"))
+        return one_each(rows.where(self.is_broken()))
 
 
 @dataclass(frozen=True)
@@ -81,7 +103,7 @@ class Between(RowCheck):
 class NotBefore(RowCheck):
     """The time isn't before that in the column `earlier`. Equal and missing times pass."""
 
-    test = "not_before"
+    test, is_business_rule = "milestone_order", True
     earlier: str
 
     @property
@@ -102,8 +124,11 @@ class AcceptedValues(Check):
     def is_broken(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
+    def tallied(self) -> Column:
+        return self.is_broken()
+
     def failures(self, rows: DataFrame, read: Reader) -> DataFrame:
-        return _rows_per_value(rows.where(self.is_broken()), self.columns)
+        return rows_per_value(rows.where(self.is_broken()), self.columns)
 
 
 @dataclass(frozen=True)
@@ -117,43 +142,57 @@ class Unique(Check):
     def columns(self) -> tuple[str, ...]:
         return (*self.within, self.column)
 
+    def tallied(self) -> Column | None:
+        return None if self.within else F.col(self.column).isNotNull()
+
     def failures(self, rows: DataFrame, read: Reader) -> DataFrame:
-        return _rows_per_value(rows.dropna(subset=self.columns), self.columns).where("failing_rows > 1")
+        return rows_per_value(rows.dropna(subset=self.columns), self.columns).where("failing_rows > 1")
 
 
 @dataclass(frozen=True)
 class Relationship(Check):
     """Each non-null id occurs in `parent`, in `parent_column` or else the column of the same name."""
 
-    test = "relationship"
+    test, counts_rows = "relationships", True
     parent: str
     parent_column: str | None = None
 
+    def tallied(self) -> Column:
+        return F.col(self.column).isNotNull()
+
     def failures(self, rows: DataFrame, read: Reader) -> DataFrame:
         key = self.parent_column or self.column
-        return without_parent(_rows_per_value(rows, self.columns), self.column, read(self.parent, [key]), key)
+        return without_parent(rows_per_value(rows, self.columns), self.column, read(self.parent, [key]), key)
 
 
 @dataclass(frozen=True)
 class NoOverlap(Check):
     """No two versions with the same value in `column` are valid at one instant."""
 
-    test = "no_overlap"
+    test = "overlapping_versions"
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (self.column, "valid_from", "valid_to")
 
     def failures(self, rows: DataFrame, read: Reader) -> DataFrame:
-        overlapping = flag_overlaps(rows, self.column, "overlaps").where("overlaps").drop("overlaps")
-        return overlapping.withColumn("failing_rows", F.lit(1).cast("bigint"))
+        return one_each(flag_overlaps(rows, self.column, "overlaps").where("overlaps").drop("overlaps"))
+
+
+class NoOverlappingPairs(NoOverlap):
+    """The same, with a failure for each order of each two versions that start before the other ends."""
+
+    test, is_business_rule, is_costly = "no_overlaps", True, True
+
+    def failures(self, rows: DataFrame, read: Reader) -> DataFrame:
+        return one_each(overlapping_pairs(rows, self.column))
 
 
 @dataclass(frozen=True)
 class AddsUpTo(Check):
     """The column's total equals `measure`, a SQL aggregate of the columns `fact_columns` of `fact`."""
 
-    test = "adds_up"
+    test, is_business_rule = "reconciles", True
     fact: str
     fact_columns: tuple[str, ...]
     measure: str
@@ -162,25 +201,38 @@ class AddsUpTo(Check):
         expected = read(self.fact, self.fact_columns).agg(F.expr(self.measure).alias("expected"))
         both = union_all([rows.select(F.col(self.column).alias("found")), expected])
         totals = both.agg(total("found").alias("found"), total("expected").alias("expected"))
-        return totals.where("found != expected").withColumn("failing_rows", F.lit(1).cast("bigint"))
+        return one_each(totals.where("found != expected"))
 
 
 def run_checks(declared: Mapping[str, Sequence[Check]], read: Reader) -> DataFrame:
-    """One row of `RESULT_SCHEMA` for each declared test, whatever the others find."""
-    labels, findings = [], []
+    """One row of `RESULT_SCHEMA` for each declared test, whatever the others find.
+
+    The tests that only count rows by a value share one scan of their model, and one shuffle among all models.
+    """
+    labels, tallies, findings = [], [], []
     for model, checks in declared.items():
         rows = read(model, list(dict.fromkeys(column for check in checks for column in check.columns)))
-        findings += _findings(rows, dict(enumerate(checks, start=len(labels))), read)
-        labels += [(model, check.column, check.test, check.severity) for check in checks]
+        numbered = dict(enumerate(checks, start=len(labels)))
+        counting = {number: check for number, check in numbered.items() if check.tallied() is not None}
+        tallies += [_tally(rows, counting)] if counting else []
+        findings += [
+            numbered[number].failures(rows, read).select(F.lit(number).alias("number"), "failing_rows")
+            for number in numbered.keys() - counting.keys()
+        ]
+        labels += [(model, check.label, check.test, check.severity, check.counts_rows) for check in checks]
+    if tallies:
+        findings.append(_tallied_findings(tallies, list(chain.from_iterable(declared.values())), read))
 
     every_test = findings[0].sparkSession.range(0, len(labels), 1, 1).selectExpr("int(id) AS number")
-    label = literal_structs(dict.fromkeys(("model", "column_name", "test", "severity"), "string"), labels)
+    texts = dict.fromkeys(("model", "column_name", "test", "severity"), "string")
+    label = literal_structs({**texts, "counts_rows": "boolean"}, labels)
     status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("label.severity")).alias("status")
     return (
         union_all([every_test, *findings])
         .groupBy("number")
-        .agg(F.count("failing_rows").alias("failures"), total("failing_rows").alias("failing_rows"))
+        .agg(F.count("failing_rows").alias("findings"), total("failing_rows").alias("failing_rows"))
         .withColumn("label", F.get(label, "number"))
+        .withColumn("failures", F.expr("if(label.counts_rows, failing_rows, findings)"))
         .select("label.model", "label.column_name", "label.test", "failures", "failing_rows", status)
     )
 
@@ -217,23 +269,52 @@ def broken_rules(checks: Sequence[RowCheck | AcceptedValues]) -> Column:
     return F.array_compact(F.array(*reasons))
 
 
-def _findings(rows: DataFrame, checks: Mapping[int, Check], read: Reader) -> list[DataFrame]:
-    """Frames with a row per failure: the `number` of its test and its `failing_rows`."""
-    findings = [
-        check.failures(rows, read).select(F.lit(number).alias("number"), "failing_rows")
-        for number, check in checks.items()
-        if not isinstance(check, RowCheck)
-    ]
-    broken = {number: check.is_broken() for number, check in checks.items() if isinstance(check, RowCheck)}
-    if broken:
-        numbers = F.array(*[F.when(is_broken, number) for number, is_broken in broken.items()])
-        findings.append(
-            rows.where(any_of(broken.values()))
-            .select(F.explode(numbers).alias("number"), F.lit(1).cast("bigint").alias("failing_rows"))
-            .dropna()
-        )
-    return findings
+def one_each(rows: DataFrame) -> DataFrame:
+    """Each of `rows` as a finding of its own."""
+    return rows.withColumn("failing_rows", F.lit(1).cast("bigint"))
 
 
-def _rows_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def rows_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A finding for each value of the `columns`."""
     return rows.groupBy(*columns).agg(F.count("*").alias("failing_rows"))
+
+
+def _tally(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """From one scan, an entry for each row that each of the tests has to count."""
+
+    def entry(number: int, check: Check) -> Column:
+        key = _tally_key(rows, None if isinstance(check, RowCheck) else check.column)
+        allowed = F.lit(int(isinstance(check, Unique))).alias("allowed")
+        return F.when(check.tallied(), F.struct(F.lit(number).alias("number"), *key, allowed))
+
+    counted = rows.where(any_of(check.tallied() for check in checks.values()))
+    return counted.select(F.inline(F.array(*starmap(entry, checks.items())))).where("number IS NOT NULL")
+
+
+def _tally_key(rows: DataFrame, column: str | None) -> list[Column]:
+    """Ids stay integers, so that the largest groupings stay narrow."""
+    is_id = column and isinstance(rows.schema[column].dataType, IntegralType)
+    as_id, as_text = (F.col(column) if chosen else F.lit(None) for chosen in (is_id, column and not is_id))
+    return [as_id.cast("bigint").alias("id"), as_text.cast("string").alias("text")]
+
+
+def _tallied_findings(tallies: list[DataFrame], checks: Sequence[Check], read: Reader) -> DataFrame:
+    """The values that are counted more often than allowed and that no parent has.
+
+    The parents' ids go into the same grouping, as entries that aren't counted, which spares a join.
+    """
+    askers = defaultdict(list)
+    for number, check in enumerate(checks):
+        if isinstance(check, Relationship):
+            askers[check.parent, check.parent_column or check.column].append(number)
+    parents = []
+    for (parent, column), numbers in askers.items():
+        ids = read(parent, [column])
+        parents.append(ids.select(F.explode(F.lit(numbers)).alias("number"), *_tally_key(ids, column)))
+    return (
+        union_all([*tallies, *parents])
+        .groupBy("number", "id", "text")
+        .agg(F.count("allowed").alias("failing_rows"), F.max("allowed").alias("allowed"), F.count("*").alias("entries"))
+        .where("failing_rows > allowed AND failing_rows = entries")
+        .select("number", "failing_rows")
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +16,25 @@ from martkit.operators.frames import union_all
 from martkit.operators.versions import overlapping_pairs
 from martkit.plans.builds import materialize_missing
 from martkit.plans.expectations import (
-    GRAINS,
     INTERMEDIATE_TESTS,
     MART_TESTS,
     RELATIONSHIP_TESTS,
+    SHAPES,
     STAGING_TESTS,
     checks_of,
+    declared_tests,
 )
 from martkit.plans.models import MODELS
 from martkit.plans.warehouse import Warehouse
 from martkit.quality import audit, integrity, profiles
-from martkit.quality.checks import AcceptedValues, Between, NotNull, broken_rules, list_failures, run_checks
+from martkit.quality.checks import FAIL, AcceptedValues, Between, NotNull, broken_rules, list_failures, run_checks
+from martkit.quality.mart_rules import MART_STANDARD
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.catalog import Sources
 from martkit.sources.schemas import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 CLEAN_BOOKING_RULES = (
     NotNull("tour_id"),
     NotNull("customer_id"),
@@ -42,6 +49,13 @@ BOOKING_AGGREGATES = (
     "agg_bookings_supplier_monthly",
     "agg_bookings_tour_category_monthly",
 )
+TIMED_MODELS = (
+    "fct_bookings",
+    "fct_reviews",
+    "fct_bookings_snapshot",
+    "fct_bookings_accumulating_snapshot",
+    "agg_bookings_destination_daily",
+)
 BOOKING_DIMENSIONS = ("tours", "customers", "suppliers", "destinations")
 
 
@@ -67,10 +81,38 @@ def test_mart_layer(
 
 
 def test_warehouse(spark: SparkSession, source: str, target: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run every declared test on the warehouse in `target` without building anything, and store the results."""
-    warehouse = Warehouse(spark, source, target, settings).use_stored()
-    warehouse.test(MODELS)
-    return warehouse.test_results()
+    """Run every declared test on the warehouse stored in `target`, without building or changing any mart.
+
+    A missing mart is an error. The results go to `<target>/test_run`. The run has failed if any has the status
+    'fail', which is logged; an id without a parent is only a warning.
+    """
+    warehouse = Warehouse(spark, source, target, settings).require_stored(MODELS)
+    declared = {name: checks for name in MODELS if (checks := declared_tests(name))}
+    results = warehouse.table("test_run").overwrite(run_checks(declared, warehouse.read).drop("failing_rows"))
+    _report("tests fail", results, FAIL)
+    return results
+
+
+def audit_marts(
+    spark: SparkSession, source: str, target: str, models: tuple[str, ...] = (), rules: tuple[str, ...] = ()
+) -> DataFrame:
+    """Audit the marts stored in `target` against the rules for their kind of table, and give each a score.
+
+    `models` and `rules` narrow the audit. No source is read. The report is stored in `<target>/mart_audit`, there
+    with the reason for each suppression, and any deviation is logged.
+    """
+    if unknown := set(models) - set(SHAPES):
+        raise ValueError(f"{min(unknown)!r} is not an audited mart; those are {', '.join(SHAPES)}")
+    names, standard = models or tuple(SHAPES), MART_STANDARD.only(rules or MART_STANDARD.rules)
+    warehouse = Warehouse(spark, source, target).require_stored(names)
+
+    def read_stored(name: str, columns: Sequence[str]) -> DataFrame:
+        return warehouse.require_stored([name]).read(name, columns)
+
+    scores = audit.scorecard(spark, names, standard, read_stored).drop("failing_rows")
+    report = warehouse.table("mart_audit").overwrite(scores)
+    _report("rules deviate", report, audit.DEVIATES)
+    return report.drop("justification")
 
 
 def dq_test_failures(
@@ -78,10 +120,10 @@ def dq_test_failures(
     source: str,
     target: str | None = None,
     settings: Settings = DEFAULTS,
-    models: tuple[str, ...] = tuple(STAGING_TESTS),
+    models: tuple[str, ...] = (*STAGING_TESTS, "booking_cancellation_timing"),
 ) -> DataFrame:
     """List the rows and values behind the failures of the models' declared tests, for whoever has to fix them."""
-    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    warehouse = Warehouse(spark, source, target, settings).use_stored(any_settings=True)
     return union_all(
         list_failures(warehouse[model], checks_of(model), warehouse.read).select(F.lit(model).alias("model"), "*")
         for model in models
@@ -105,6 +147,9 @@ def dq_failing_bookings(spark: SparkSession, source: str, target: str | None = N
 def dq_orphan_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the ids that the declared relationship tests find no parent for. These are warnings only."""
     warehouse = Warehouse(spark, source, target).use_stored()
+    children = dict(RELATIONSHIP_TESTS)
+    # That view has the ids of the staged bookings, which can be read without the status topic.
+    children["stg_bookings"] = children.pop("booking_cancellation_timing")
     return union_all(
         check.failures(warehouse.read(child, check.columns), warehouse.read).select(
             F.lit(child.removeprefix("stg_")).alias("child"),
@@ -112,7 +157,7 @@ def dq_orphan_keys(spark: SparkSession, source: str, target: str | None = None)
             F.col(check.column).alias("missing_id"),
             F.col("failing_rows").alias("child_rows"),
         )
-        for child, checks in RELATIONSHIP_TESTS.items()
+        for child, checks in children.items()
         for check in checks
     )
 
@@ -162,10 +207,11 @@ def dq_fact_grain(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check that facts, snapshots and aggregates keep their declared grain and have an event time."""
-    warehouse = Warehouse(spark, source, target, settings).use_stored()
+    warehouse = Warehouse(spark, source, target, settings).use_stored(any_settings=True)
+    shapes = {model: SHAPES[model] for model in TIMED_MODELS}
     return union_all(
-        integrity.grain_report(warehouse[model], grain.keys, grain.times).select(F.lit(model).alias("model"), "*")
-        for model, grain in GRAINS.items()
+        integrity.grain_report(warehouse[model], shape.keys, shape.times).select(F.lit(model).alias("model"), "*")
+        for model, shape in shapes.items()
     )
 
 
@@ -183,7 +229,8 @@ def dq_audit_scorecard(
     The report is stored in `<target>/audit_scorecard`, there with the reason for each suppression.
     """
     warehouse = Warehouse(spark, source, target)
-    report = audit.scorecard(warehouse.sources, standard)
+    scores = audit.scorecard(spark, SCHEMAS, standard, lambda table, columns: warehouse.sources[table].select(*columns))
+    report = scores.drop("failures", "model_pass_rate").withColumnRenamed("model", "table_name")
     return warehouse.table("audit_scorecard").overwrite(report).drop("justification")
 
 
@@ -197,3 +244,8 @@ def profile_enum_columns(spark: SparkSession, source: str) -> DataFrame:
 def profile_key_columns(spark: SparkSession, source: str) -> DataFrame:
     """Profile every id column of every source, to see which can serve as keys and which are skewed."""
     return profiles.key_profile(Sources(spark, source))
+
+
+def _report(finding: str, results: DataFrame, status: str) -> None:
+    count = results.where(F.col("status") == status).count()
+    log.log(logging.ERROR if count else logging.INFO, "%d %s", count, finding)

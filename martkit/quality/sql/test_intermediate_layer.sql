@@ -7,7 +7,7 @@ WITH cells(model, column_name, value, tests) AS (
               FROM booking_cancellation_timing
     UNION ALL SELECT 'booking_cancellation_timing', 'booking_status', booking_status, ['accepted_values']
               FROM booking_cancellation_timing
-    UNION ALL SELECT 'tours_with_context', 'tour_id', tour_id, ['unique', 'not_null'] FROM dim_tours
+    UNION ALL SELECT 'tours_enriched', 'tour_id', tour_id, ['unique', 'not_null'] FROM dim_tours
     UNION ALL SELECT 'tour_online_daily', unnest(['calendar_date', 'tour_id', 'supplier_id']),
                      unnest([calendar_date::VARCHAR, tour_id::VARCHAR, supplier_id::VARCHAR]), ['not_null']
               FROM tour_online_daily

@@ -46,8 +46,6 @@ class Settings:
         own_request_reasons: The deactivation reason codes that mean the supplier asked for it.
         internal_name_pattern: Text that marks a company name as one of the marketplace's own accounts.
         hash_salt: A secret mixed into pseudonyms, so that they can't be undone by hashing every id.
-        ids_per_partition: How many consecutive ids share a partition of a table that is upserted by id.
-            About a thousandth of the range of ids in use keeps a load's rewrite small.
         threads: How many independent tables are written at the same time.
     """
 
@@ -63,7 +61,6 @@ class Settings:
     own_request_reasons: tuple[int, ...] = (1, 3, 5, 6, 16)
     internal_name_pattern: str = "ownbrand"
     hash_salt: str = ""
-    ids_per_partition: int = 250_000
     threads: int = 8
 
     def __post_init__(self) -> None:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.sources.files import Folder
 from martkit.sources.schemas import SCHEMAS, ddl
-from martkit.sources.tables import Table
 
 
 class SchemaMismatch(ValueError):
@@ -16,19 +16,23 @@ class SchemaMismatch(ValueError):
 
 
 class Sources(Mapping[str, DataFrame]):
-    """`Sources(spark, folder)["bookings"]` reads that raw table with its declared schema.
+    """`Sources(spark, folder)["bookings"]` verifies that raw table and reads it with its declared schema.
 
-    A source is the Parquet file or folder `<folder>/<name>.parquet`, or else the table `<folder>/<name>`
-    that loading CSV seeds leaves behind.
+    A source is the Parquet file or folder `<folder>/<name>.parquet` or `<folder>/<name>`, unless `deliveries`
+    holds its rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, deliveries: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self._deliveries = deliveries or {}
         self._files = Folder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(name)).parquet(*self.paths(name))
+        self.verify([name])
+        if name in self._deliveries:
+            return self._deliveries[name].select(*SCHEMAS[name])
+        return self.spark.read.schema(ddl(name)).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -40,20 +44,16 @@ class Sources(Mapping[str, DataFrame]):
         return name in SCHEMAS
 
     def is_delivered(self, name: str) -> bool:
-        return self._files.contains(f"{name}.parquet") or self._files.contains(name)
+        return name in self._deliveries or self._files.contains(f"{name}.parquet") or self._files.contains(name)
 
-    def paths(self, name: str) -> list[str]:
-        if self._files.contains(f"{name}.parquet"):
-            return [f"{self.folder}/{name}.parquet"]
-        if self._files.contains(name):
-            return Table(self.spark, f"{self.folder}/{name}").folders()
-        raise FileNotFoundError(f"{self.folder} holds no source called {name}")
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{self._entry(name)}"
 
     def verify(self, names: Iterable[str] = SCHEMAS) -> None:
-        """Compare the files with the declaration, as Spark would read a missing column as all null."""
+        """Compare the sources with their declaration, as Spark would read a missing column as all null."""
         problems = []
         for name in names:
-            found = dict(self.spark.read.parquet(*self.paths(name)).dtypes)
+            found = self._columns(name)
             problems += [
                 f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
                 for column, kind in SCHEMAS[name].items()
@@ -67,3 +67,22 @@ class Sources(Mapping[str, DataFrame]):
         self.verify()
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
+
+    def _entry(self, name: str) -> str:
+        for entry in (f"{name}.parquet", name):
+            if self._files.contains(entry):
+                return entry
+        raise FileNotFoundError(f"{self.folder} holds no source called {name}")
+
+    def _columns(self, name: str) -> Mapping[str, str]:
+        if name in self._deliveries:
+            return dict(self._deliveries[name].dtypes)
+        entry = self._entry(name)
+        return _stored_columns(self.spark, f"{self.folder}/{entry}", self._files.stamp(entry)) or SCHEMAS[name]
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, stamp: tuple[int, int]) -> dict[str, str] | None:
+    """None for a folder without files. Reading a footer takes a Spark job, so it is done once for each `stamp`."""
+    folder = Folder(spark, path)
+    return None if folder.exists() and not folder.count("[!._]*") else dict(spark.read.parquet(path).dtypes)

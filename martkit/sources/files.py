@@ -24,15 +24,17 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The last parts of the paths that match a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        """The paths below this folder that match a glob pattern, in order."""
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._glob(pattern)]
 
     def count(self, pattern: str) -> int:
         return len(self._glob(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+    def stamp(self, name: str) -> tuple[int, int]:
+        """When a file or folder was last changed, and its size."""
+        status = self._fs.getFileStatus(self._child(name))
+        return status.getModificationTime(), status.getLen()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -43,15 +45,21 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. Fails if it is there already."""
-        final = self._child(name)
-        draft = self._path_class(final.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(final.toString())
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, if it is there. Never replaces anything."""
+        old, new = self._child(name), self._child(new_name)
+        if self._fs.exists(old):
+            self._fs.mkdirs(new.getParent())
+            if self._fs.exists(new) or not self._fs.rename(old, new):
+                raise FileExistsError(new.toString())
 
     def _child(self, name: str):
         return self._path_class(self._root, name)
@@ -64,7 +72,8 @@ class NewFolder(Folder):
     """A folder under a name that this run has made up. No other kind of folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._root)

@@ -1,38 +1,39 @@
-"""Parquet tables whose changes become visible all at once.
+"""Tables as ordinary Parquet folders, which hold the present rows once and nothing else.
 
-Spark's own overwrite empties a folder before it fills it, so a stopped job leaves a broken table. Here
-every write goes to a new folder, and one small file then publishes the folders that make up the table:
-
-    <table>/data/<write>/[_partition=<label>/]part-*.parquet
-    <table>/versions/000000007.json
-
-A write that stops early is never published, and partitions that it doesn't touch aren't rewritten.
-Nothing is ever deleted; `Table.superseded_folders` lists what a retention job may remove. A table has
-one writer at a time and any number of readers.
+Spark's own overwrite empties a folder before it fills it, so a stopped job leaves a broken table. Here rows are
+written aside, can be tested there, and are then swapped in. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+import posixpath
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkit.sources.files import Folder
+from martkit.sources import swaps
+from martkit.sources.files import Folder, NewFolder
+
+FILE = "_file"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+REMEMBERED_LOADS = 1000
 
-PARTITION = "_partition"
-WHOLE_TABLE = "all"
+
+class LoadOutOfOrder(ValueError):
+    """A load isn't known to have been applied, but a later one has."""
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A SQL `expression` of one `column` with few enough values to give each its own folder."""
+    """Subfolders `<name>=<date>`, for the dates that a SQL `expression` gives."""
 
-    column: str
+    name: str
     expression: str
 
     @classmethod
@@ -41,166 +42,161 @@ class Partitioning:
 
     @classmethod
     def by_month(cls, column: str) -> Partitioning:
-        return cls(column, f"trunc({column}, 'month')")
-
-    @classmethod
-    def by_id_range(cls, column: str, width: int, partitions: int = 4096) -> Partitioning:
-        """Ranges of `width` ids, dealt out over a fixed number of partitions.
+        return cls(f"{column.removesuffix('_date')}_month", f"trunc({column}, 'month')")
 
-        Ids issued at about the same time change at about the same time, so a load touches few ranges.
-        """
-        return cls(column, f"pmod({column} div {width}, {partitions})")
-
-    def label(self) -> Column:
-        return F.coalesce(F.expr(self.expression).cast("string"), F.lit("null"))
+    def label(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.name, F.expr(self.expression))
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: dict
-    partitioning: dict | None
-    folders: dict[str, list[str]]
-    last_load: int | None
-
-
 class Table:
-    """The table stored at `path`.
+    """The table at `path`. Beside its rows it keeps a few notes, such as the numbers of the latest loads.
 
-    Each change may carry the number of the load that it applies. Loads are numbered in ascending order,
-    and the number is published together with the rows, so `has_load` tells a restarted job what to skip.
+    Attributes:
+        partitioning: The layout that `overwrite` gives it.
+        home: A folder above it for unfinished and superseded files; by default its parent.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitioning: Partitioning | None = None,
-        rows_per_file: int | None = None,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self._declared = partitioning
-        self._file_limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        self._folder = Folder(spark, path)
+    spark: SparkSession
+    path: str
+    partitioning: Partitioning | None = None
+    home: str | None = None
+    _new_notes: Mapping[str, Any] = field(default_factory=dict)
+    _is_afresh: bool = False
+
+    def with_notes(self, **notes: Any) -> Self:
+        """This table, storing `notes` together with the rows of its next change."""
+        return replace(self, _new_notes={**self._new_notes, **notes})
+
+    def afresh(self) -> Self:
+        """This table as if nothing were stored yet, so that a load replaces all of it."""
+        return replace(self, _is_afresh=True)
+
+    def resume(self) -> Self:
+        """Finish a change that was stopped. A writer calls this, or `has_load`, before it reads the table."""
+        swaps.resume(self._home, self._name)
+        return self
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return not self._is_afresh and self._home.contains(self._name)
+
+    def notes(self) -> dict[str, Any]:
+        name = f"{self._name}/{swaps.NOTES}"
+        return json.loads(self._home.read_text(name)) if not self._is_afresh and self._home.contains(name) else {}
 
     def has_load(self, load: int | None) -> bool:
-        version = self._latest()
-        if load is None or version is None or version.last_load is None:
-            return False
-        return load <= version.last_load
-
-    def partitioning(self) -> Partitioning | None:
-        """How the stored rows are laid out. Only `overwrite` changes the layout of an existing table."""
-        version = self._latest()
-        if version is None:
-            return self._declared
-        return Partitioning(**version.partitioning) if version.partitioning else None
-
-    def partitions(self) -> set[str]:
-        """The labels of the partitions written so far, including those that came out empty."""
-        version = self._latest()
-        return set(version.folders) if version else set()
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the partitions that `rows` belong in."""
-        partitioning = self.partitioning()
-        if partitioning is None:
-            return set() if rows.isEmpty() else {WHOLE_TABLE}
-        return {label for (label,) in rows.select(partitioning.label()).distinct().collect()}
-
-    def folders(self) -> list[str]:
-        """The folders that hold the table's present rows, for readers other than this library."""
-        return self._paths(self._required(), None)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold none of the present rows. Safe to remove while nobody reads or writes."""
-        used = {folder.split("/")[0] for folders in self._required().folders.values() for folder in folders}
-        return [f"{self.path}/data/{name}" for name in self._folder.names("data/*") if name not in used]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The present rows, or those of some partitions. Later writes don't change the returned frame."""
-        version = self._required()
-        schema = StructType.fromJson(version.schema)
-        return self._configure_reader(self.spark.read.schema(schema)).load(self._paths(version, partitions))
+        """Whether the load was applied before. Loads must come in ascending order."""
+        applied = self.resume().notes().get("loads", [])
+        if load is not None and load not in applied and load < max(applied, default=load):
+            raise LoadOutOfOrder(f"{self.path} has had load {applied[-1]}, so it can't take load {load} any more")
+        return load in applied
+
+    def read(self, files: Sequence[str] | None = None, with_partition: bool = False) -> DataFrame:
+        """The present rows, or those of some `files`. The frame is valid until the table next changes."""
+        rows, columns = self._scan(files)
+        return rows if with_partition else rows.select(*columns)
+
+    def located(self) -> DataFrame:
+        """The present rows with their partition column and, as `FILE`, the name by which their file goes."""
+        rows, _ = self._scan(None)
+        depth = 2 if self.notes().get("partitioning") else 1
+        return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/", -depth))
+
+    def stage(self, rows: DataFrame, load: int | None = None) -> Draft:
+        """Write `rows` aside, to take the place of the whole table once they are published."""
+        self.resume()
+        loads = [] if load is None else [*self.notes().get("loads", []), load]
+        notes = {"schema": rows.schema.jsonValue(), "partitioning": self.partitioning and asdict(self.partitioning)}
+        return self._write(rows, None, None, {**notes, "loads": loads})
 
     def overwrite(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Replace the whole table by `rows`, and return them as stored."""
-        base = self._latest()
-        self._publish(base, rows.schema, self._declared, self._write(rows, self._declared), load)
-        return self.read()
+        publish(self.stage(rows, load))
+        return replace(self, _is_afresh=False).read()
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add `rows`, unless this load was applied before."""
-        self.replace((), rows, load)
+        self.rewrite([], None, rows, load)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, load: int | None = None) -> None:
-        """Empty `partitions` and add `rows` in one step, unless this load was applied before."""
+    def rewrite(self, files: Sequence[str], kept: DataFrame | None, rows: DataFrame, load: int | None = None) -> None:
+        """Reduce `files` to their `kept` rows and add `rows` in one step, unless this load was applied before."""
         if self.has_load(load):
             return
-        base, partitioning = self._latest(), self.partitioning()
-        folders = {**(base.folders if base else {}), **{label: [] for label in partitions}}
-        if base:
-            _require_same_columns(self.path, StructType.fromJson(base.schema), rows.schema)
-            load = base.last_load if load is None else load
-        for label, written in self._write(rows, partitioning).items():
-            folders[label] = folders.get(label, []) + written
-        self._publish(base, rows.schema, partitioning, folders, load)
-
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders. No row or load is forgotten."""
-        scattered = [label for label, folders in self._required().folders.items() if len(folders) > 1]
-        if scattered:
-            self.replace(scattered, self.read(scattered))
+        if not self.exists():
+            publish(self.stage(rows, load))
+            return
+        notes = self.notes()
+        stored = StructType.fromJson(notes["schema"]).simpleString() if notes else "another tool's rows"
+        if stored != rows.schema.simpleString():
+            raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
+        notes["loads"] += [] if load is None else [load]
+        publish(self._write(rows, kept if files else None, files, notes))
 
     def _configure_reader(self, reader: DataFrameReader) -> DataFrameReader:
         return reader.format("parquet")
 
     def _configure_writer(self, writer: DataFrameWriter) -> DataFrameWriter:
-        return writer.format("parquet").options(**self._file_limit)
-
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> dict[str, list[str]]:
-        name = uuid.uuid4().hex
-        path = f"{self.path}/data/{name}"
-        if partitioning is None:
-            self._configure_writer(rows.write).save(path)
-            return {WHOLE_TABLE: [name]}
+        return writer.format("parquet")
+
+    @cached_property
+    def _home(self) -> Folder:
+        return Folder(self.spark, self.home or posixpath.dirname(self.path.rstrip("/")) or ".")
+
+    @property
+    def _name(self) -> str:
+        return posixpath.relpath(self.path, self._home.path)
+
+    def _scan(self, files: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        reader, notes = self._configure_reader(self.spark.read), self.notes()
+        if not notes:
+            return reader.load(self.path), ["*"]
+        schema = StructType.fromJson(notes["schema"])
+        columns, layout = schema.fieldNames(), notes["partitioning"]
+        if layout and layout["name"] not in columns:
+            schema.add(layout["name"], "date")
+        paths = [self.path] if files is None else [f"{self.path}/{name}" for name in files]
+        return reader.schema(schema).option("basePath", self.path).load(paths), columns
+
+    def _write(self, rows: DataFrame, kept: DataFrame | None, files: Sequence[str] | None, notes: dict) -> Draft:
+        folder = NewFolder(self.spark, f"{self._home.path}/{swaps.STAGING}", f"{posixpath.basename(self._name)}-")
+        if files != [] or not rows.isEmpty():
+            self._save(folder, rows, kept, notes["partitioning"] and Partitioning(**notes["partitioning"]))
+        notes = {**notes, "loads": notes["loads"][-REMEMBERED_LOADS:], **self._new_notes}
+        folder.create_text(swaps.NOTES, json.dumps(notes))
+        return Draft(self, folder, files)
+
+    def _save(self, folder: Folder, rows: DataFrame, kept: DataFrame | None, layout: Partitioning | None) -> None:
+        if layout is None:
+            self._configure_writer((rows if kept is None else rows.unionByName(kept)).write).save(folder.path)
+            return
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        labelled = rows.withColumn(PARTITION, partitioning.label()).hint("rebalance", PARTITION)
-        self._configure_writer(labelled.write).partitionBy(PARTITION).save(path)
-        written = self._folder.names(f"data/{name}/{PARTITION}=*")
-        return {folder.removeprefix(f"{PARTITION}="): [f"{name}/{folder}"] for folder in written}
-
-    def _publish(
-        self,
-        base: _Version | None,
-        schema: StructType,
-        partitioning: Partitioning | None,
-        folders: dict[str, list[str]],
-        load: int | None,
-    ) -> None:
-        number = base.number + 1 if base else 1
-        version = _Version(number, schema.jsonValue(), partitioning and asdict(partitioning), folders, load)
-        self._folder.create_text(f"versions/{number:09d}.json", json.dumps(asdict(version)))
-
-    def _latest(self) -> _Version | None:
-        name = self._folder.last_name("versions/*.json")
-        return _Version(**json.loads(self._folder.read_text(f"versions/{name}"))) if name else None
-
-    def _required(self) -> _Version:
-        version = self._latest()
-        if version is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return version
-
-    def _paths(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
-        labels = version.folders if partitions is None else sorted(partitions)
-        return [f"{self.path}/data/{name}" for label in labels for name in version.folders.get(label, [])]
-
-
-def _require_same_columns(path: str, stored: StructType, offered: StructType) -> None:
-    if stored.simpleString() != offered.simpleString():
-        raise ValueError(f"{path} holds {stored.simpleString()}, not {offered.simpleString()}")
+        labelled = layout.label(rows).hint("rebalance", layout.name)
+        labelled = labelled if kept is None else labelled.unionByName(layout.label(kept))
+        self._configure_writer(labelled.write).partitionBy(layout.name).save(folder.path)
+        if not folder.count("*=*"):
+            # Other readers learn the columns of an empty table from an empty file.
+            nothing = labelled.drop(layout.name).limit(0)
+            self._configure_writer(nothing.write).save(f"{folder.path}/{layout.name}={NULL_PARTITION}")
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet in their `table`, where they will replace `files` or else everything."""
+
+    table: Table
+    folder: NewFolder
+    files: Sequence[str] | None
+
+    def as_table(self) -> Table:
+        return type(self.table)(self.table.spark, self.folder.path)
+
+    def discard(self) -> None:
+        self.folder.remove()
+
+
+def publish(*drafts: Draft) -> None:
+    """Swap in all drafts or none. Their tables must have the same home."""
+    changes = [swaps.Swap(draft.table._name, draft.folder.name, draft.files) for draft in drafts]
+    swaps.swap(drafts[0].table._home, changes)

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from martkit.functions.logic import all_matches, is_true
 from martkit.functions.times import MICROSECOND, shifted, utc_date
-from martkit.incremental.upserts import fold, upsert
+from martkit.incremental.upserts import Matches, among, fold, upsert
 from martkit.marts.snapshots import combine_milestones, milestone_marks, time_if
 from martkit.marts.vocabulary import MILESTONES
 from martkit.operators.joins import join_null_safe
 from martkit.session import checkpoint
 from martkit.sources.tables import Table
 
+BOOKING = ["booking_id"]
 EVENT = ("booking_id", "booking_status", "changed_at", "changed_by")
 MICROS_PER_SECOND = 1_000_000
 
@@ -34,17 +35,19 @@ def land_events(landed: Table, quarantine: Table, messages: DataFrame, batch: in
     quarantine.append(judged.where("reason IS NOT NULL"), batch)
 
     valid = judged.where("reason IS NULL").select(*EVENT, utc_date("changed_at").alias("event_date"))
-    new = valid.distinct()
-    if landed.exists():
+    new = checkpoint(valid.distinct())
+    if not landed.has_load(batch) and landed.exists():
+        months = new.select(F.trunc("event_date", "month").cast("string")).distinct().collect()
+        is_near = F.col("event_month").cast("string").isin([month for (month,) in months]) & among(new, "booking_id")
         # An anti join alone would shuffle the stored months. With a small batch, this only scans them.
-        seen = join_null_safe(landed.read(landed.partitions_of(valid)), new.select(*EVENT), EVENT, "left_semi")
+        seen = join_null_safe(landed.read(with_partition=True).where(is_near), new.select(*EVENT), EVENT, "left_semi")
         new = join_null_safe(new, seen.select(*EVENT), EVENT, "left_anti")
     landed.append(new, batch)
 
 
 def update_milestones(milestones: Table, events: DataFrame, batch: int) -> None:
     """Move each booking's milestones to the earliest times known now."""
-    fold(milestones, milestone_marks(events), combine_milestones, batch)
+    fold(milestones, milestone_marks(events), ["booking_id"], combine_milestones, batch)
 
 
 def hourly_counts(messages: DataFrame, late_after: timedelta) -> DataFrame:
@@ -73,57 +76,44 @@ def hourly_counts(messages: DataFrame, late_after: timedelta) -> DataFrame:
 class UnconfirmedAlerts:
     """Alerts for bookings that weren't confirmed or cancelled within `grace` of becoming pending.
 
-    Time is the greatest event time seen. A batch re-examines only the bookings that it mentions and those
-    whose deadline it has passed, and withdraws an alert when a late event shows a timely decision.
+    Time is the greatest event time seen. A batch examines only the bookings that it mentions and those `waiting`
+    for their deadline, and withdraws an alert when a late event shows a timely decision.
     """
 
-    def __init__(self, alerts: Table, decisions: Table, clock: Table, bookings: DataFrame, grace: timedelta) -> None:
+    def __init__(self, alerts: Table, decisions: Table, waiting: Table, bookings: DataFrame, grace: timedelta) -> None:
         self._alerts = alerts
         self._decisions = decisions
-        self._clock = clock
+        self._waiting = waiting
         self._suppliers = bookings.select("booking_id", "supplier_id")
         self._grace = grace
 
     def update(self, events: DataFrame, batch: int) -> None:
-        if self._alerts.has_load(batch):
+        if self._waiting.has_load(batch):
             return
-        self._record_decisions(events.where("changed_at IS NOT NULL"), batch)
-        before, now = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in self._advance_clock(events, batch))
-
-        pending, deadline = F.col("pending_at"), F.col("deadline_at")
-        has_just_lapsed = (pending >= shifted(before, -self._grace)) & (pending < shifted(now, -self._grace))
-        examined = self._decisions.read().where((F.col("last_batch") == batch) | has_just_lapsed)
-        overdue = checkpoint(
-            examined.withColumn("deadline_at", shifted(pending, self._grace)).where(
-                (deadline < now) & ~is_true(F.col("decided_at") <= deadline)
-            )
-        )
-        # The semi join lets Spark filter the bookings by the few overdue ids instead of shuffling them all.
-        suppliers = self._suppliers.join(overdue, "booking_id", "left_semi")
-        raised = overdue.join(suppliers, "booking_id", "left")
-        columns = ["booking_id", "supplier_id", "pending_at", "deadline_at", "decided_at"]
-        upsert(self._alerts, raised.select(*columns), ["booking_id"], batch, removed=examined)
-
-    def _record_decisions(self, events: DataFrame, batch: int) -> None:
-        marks = events.select(
+        marks = events.where("changed_at IS NOT NULL").select(
             "booking_id",
             time_if("pending").alias("pending_at"),
             time_if("confirmed", "cancelled").alias("decided_at"),
-            F.lit(batch).cast("bigint").alias("last_batch"),
+            F.unix_micros("changed_at").alias("latest"),
         )
-
-        def combine(parts: DataFrame) -> DataFrame:
-            earliest = [F.min(name).alias(name) for name in ("pending_at", "decided_at")]
-            return parts.groupBy("booking_id").agg(*earliest, F.max("last_batch").alias("last_batch"))
-
-        fold(self._decisions, marks, combine, batch)
-
-    def _advance_clock(self, events: DataFrame, batch: int) -> tuple[int | None, int | None]:
-        """The greatest event time, in microseconds, before and after this batch."""
-
-        def combine(parts: DataFrame) -> DataFrame:
-            return parts.agg(F.max("now").alias("before"), F.max(F.greatest("now", "event")).alias("now"))
-
-        times = events.select(F.lit(None).cast("bigint").alias("now"), F.unix_micros("changed_at").alias("event"))
-        fold(self._clock, times, combine, batch)
-        return tuple(self._clock.read().first())
+        mentioned = checkpoint(_decisions(marks))
+        fold(self._decisions, mentioned, BOOKING, _decisions, batch)
+
+        examined = Matches(self._decisions, mentioned, BOOKING).rows()
+        if self._waiting.exists():
+            examined = examined.unionByName(self._waiting.read().join(mentioned, BOOKING, "left_anti"))
+        deadline = shifted("pending_at", self._grace)
+        undecided = checkpoint(examined.where(deadline.isNotNull() & ~is_true(F.col("decided_at") <= deadline)))
+        (now,) = mentioned.agg(F.greatest(F.max("latest"), F.lit(self._waiting.notes().get("now")))).first()
+        is_overdue = F.unix_micros(deadline) < F.lit(now)
+
+        overdue = undecided.where(is_overdue)
+        raised = overdue.join(self._suppliers.where(among(overdue, "booking_id")), BOOKING, "left")
+        columns = ["booking_id", "supplier_id", "pending_at", deadline.alias("deadline_at"), "decided_at"]
+        upsert(self._alerts, raised.select(*columns), BOOKING, batch, removed=mentioned)
+        self._waiting.with_notes(now=now).overwrite(undecided.where(~is_overdue), batch)
+
+
+def _decisions(parts: DataFrame) -> DataFrame:
+    earliest = [F.min(name).alias(name) for name in ("pending_at", "decided_at")]
+    return parts.groupBy("booking_id").agg(*earliest, F.max("latest").alias("latest"))

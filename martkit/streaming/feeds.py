@@ -7,12 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.session import output_folder
+from martkit.session import output_folder, scratch_scope
 from martkit.sources.catalog import Sources
 from martkit.sources.files import Folder
 from martkit.sources.schemas import ddl
 from martkit.sources.tables import Partitioning, Table
 
+# By default Spark passes over a new file that is dated a week before the newest.
+ANY_AGE = "36500d"
+
+
+class SourceRewritten(RuntimeError):
+    """A file that a stream has seen was changed or removed, so going on would lose or double rows."""
+
 
 class StreamJob:
     """A stream that maintains the table `<target>/<name>` and keeps its own state in `<target>/streams/<name>`."""
@@ -27,25 +34,23 @@ class StreamJob:
         self._batches = batches
 
     def result(self, partitioning: Partitioning | None = None) -> Table:
-        return Table(self._spark, f"{self._target}/{self._name}", partitioning)
+        return self._table(self._name, partitioning)
 
     def quarantine(self) -> Table:
-        return Table(self._spark, f"{self._target}/quarantine/{self._name}")
+        return self._table(f"quarantine/{self._name}")
 
-    def state(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        return Table(self._spark, self._own(name), partitioning)
+    def state(self, name: str) -> Table:
+        return self._table(f"streams/{self._name}/{name}")
 
     def read(self, source: str) -> DataFrame:
-        """A source as a stream with its declared schema.
-
-        A source that is a folder is followed in place, so a later run picks up the files added since. Any
-        other is taken as complete: it is cut into pieces once, in its own order, and these are streamed.
-        """
-        path = f"{self.sources.folder}/{source}.parquet"
-        if not Folder(self._spark, path).exists():
-            path = self._cut_into_pieces(source)
-        files = self._per_batch(Folder(self._spark, path).count("*.parquet"))
-        return self._spark.readStream.schema(ddl(source)).option("maxFilesPerTrigger", files).parquet(path)
+        """A source as a stream of its files, with its declared schema. A later run picks up the files added since."""
+        self.sources.verify([source])
+        path = self.sources.path(source)
+        per_batch = max(1, math.ceil(self._list_files(source, path) / self._batches))
+        # Spark streams a single file only if a pattern names it.
+        pattern = path if Folder(self._spark, path).exists() else f"{path[:-1]}[{path[-1]}]"
+        reader = self._spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)
+        return reader.schema(ddl(source)).parquet(pattern)
 
     def catch_up(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Call `apply` with each micro-batch that is still due, and its number, and then stop.
@@ -53,18 +58,23 @@ class StreamJob:
         After a failure Spark offers the last batch again, with the same rows and number. Tables publish
         that number together with their rows, so each batch takes effect exactly once.
         """
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._own("progress"))
-        writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
-
-    def _cut_into_pieces(self, source: str) -> str:
-        rows = self.sources[source]
-        pieces = Table(self._spark, self._own(source), rows_per_file=self._per_batch(rows.count()))
-        if not pieces.exists():
-            pieces.overwrite(rows)
-        return pieces.folders()[0]
-
-    def _per_batch(self, count: int) -> int:
-        return max(1, math.ceil(count / self._batches))
 
-    def _own(self, name: str) -> str:
-        return f"{self._target}/streams/{self._name}/{name}"
+        def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                apply(rows, batch)
+
+        progress = f"{self._target}/streams/{self._name}/progress"
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
+        writer.foreachBatch(apply_and_tidy).trigger(availableNow=True).start().awaitTermination()
+
+    def _list_files(self, source: str, path: str) -> int:
+        """Count the source's files, having made sure that those of the last run are still there as they were."""
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        files = listing.select("path", "length", "modificationTime")
+        seen = self.state(f"files/{source}").resume()
+        if seen.exists() and (lost := seen.read().exceptAll(files).first()):
+            raise SourceRewritten(f"{lost.path} was changed or removed; add new files, or use a new target")
+        return seen.overwrite(files).count()
+
+    def _table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        return Table(self._spark, f"{self._target}/{name}", partitioning, self._target)

@@ -1,9 +1,9 @@
 """Entry points that read sources as streams and keep a table in `target` up to date after every batch.
 
-Each works off what has arrived, in about `batches` micro-batches, and returns the table. Run again with the
-same `target`, it resumes where it stopped. No row is dropped for being late, and results don't depend on
-arrival order, batch boundaries or restarts. A table and its folder in `<target>/streams` belong together; to
-start afresh, use a new target.
+Each works off the files that have arrived, in up to `batches` micro-batches, and returns the table. Run again
+with the same `target`, it resumes where it stopped, and refuses a source whose earlier files have changed. No
+row is dropped for being late, and results don't depend on arrival order, batch boundaries or restarts. A table
+and its folder in `<target>/streams` belong together; to start afresh, use a new target.
 """
 
 from __future__ import annotations
@@ -38,11 +38,11 @@ def stream_land_status_events(
 
 
 def stream_booking_milestones(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS, batches: int = 3
+    spark: SparkSession, source: str, target: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep every booking's milestones, and the waits between them, up to date as status events arrive."""
     job = StreamJob(spark, source, target, "live_booking_milestones", batches)
-    milestones = job.result(Partitioning.by_id_range("booking_id", settings.ids_per_partition))
+    milestones = job.result()
     job.catch_up(job.read(STATUS_TOPIC), partial(bookings.update_milestones, milestones))
     return milestones.read()
 
@@ -63,21 +63,15 @@ def stream_status_counts_hourly(
 
 
 def stream_unconfirmed_bookings(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    settings: Settings = DEFAULTS,
-    batches: int = 3,
-    grace_hours: int = 24,
+    spark: SparkSession, source: str, target: str | None = None, batches: int = 3, grace_hours: int = 24
 ) -> DataFrame:
     """Keep an alert for each booking that was neither confirmed nor cancelled within a day of becoming pending."""
     job = StreamJob(spark, source, target, "unconfirmed_bookings", batches)
-    by_booking = Partitioning.by_id_range("booking_id", settings.ids_per_partition)
-    alerts = job.result(by_booking)
+    alerts = job.result()
     watcher = bookings.UnconfirmedAlerts(
         alerts,
-        decisions=job.state("decisions", by_booking),
-        clock=job.state("clock"),
+        decisions=job.state("decisions"),
+        waiting=job.state("waiting"),
         bookings=job.sources["bookings"],
         grace=timedelta(hours=grace_hours),
     )
@@ -85,12 +79,10 @@ def stream_unconfirmed_bookings(
     return alerts.read()
 
 
-def stream_option_state(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS, batches: int = 3
-) -> DataFrame:
+def stream_option_state(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Apply the change capture of tour options to a table of their present state."""
     job = StreamJob(spark, source, target, "option_states", batches)
-    states = job.result(Partitioning.by_id_range("tour_option_id", settings.ids_per_partition))
+    states = job.result()
     job.catch_up(job.read("tour_option_bookable_history"), partial(supply.update_option_states, states))
     return states.read()
 
@@ -100,7 +92,7 @@ def stream_tour_activation(
 ) -> DataFrame:
     """Detect, as reviews arrive, which review activates each tour. An older one that is late moves it."""
     job = StreamJob(spark, source, target, "tour_activations", batches)
-    activations = job.result(Partitioning.by_id_range("tour_id", settings.ids_per_partition))
+    activations = job.result()
     needed = settings.reviews_to_activate
     job.catch_up(job.read("reviews"), partial(supply.update_activations, activations, needed=needed))
     activated = activations.read().where(F.col("active_reviews") >= needed)
@@ -112,8 +104,7 @@ def stream_tour_stages(
 ) -> DataFrame:
     """Keep each tour's present lifecycle stage up to date from its two change logs and its reviews."""
     job = StreamJob(spark, source, target, "live_tour_stages", batches)
-    by_tour = Partitioning.by_id_range("tour_id", settings.ids_per_partition)
-    stages, journal = job.result(by_tour), job.state("journal", by_tour)
+    stages, state = job.result(), map(job.state, ("journal", "option_tours", "shared_options"))
     events = supply.tour_events({name: job.read(name) for name in supply.STAGE_SOURCES})
-    job.catch_up(events, partial(supply.restate_tour_stages, stages, journal, settings=settings))
+    job.catch_up(events, supply.LiveTourStages(stages, *state, settings).update)
     return stages.read()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.incremental.upserts import fold, upsert
+from martkit.incremental.upserts import Matches, filed_by, fold, upsert
 from martkit.lifecycle.online import is_bookable
 from martkit.lifecycle.tours import REVIEW_ORDER, active_reviews, current_tour_stages, tour_stage_history
 from martkit.operators.frames import named, top_per_key, union_all
@@ -38,7 +39,7 @@ def update_option_states(states: Table, changes: DataFrame, batch: int) -> None:
             .select("tour_option_id", "latest.tour_id", "latest.state_since", "latest.is_bookable", "last_bookable_at")
         )
 
-    fold(states, offered, combine, batch)
+    fold(states, offered, ["tour_option_id"], combine, batch)
 
 
 def update_activations(activations: Table, reviews: DataFrame, batch: int, needed: int) -> None:
@@ -64,7 +65,7 @@ def update_activations(activations: Table, reviews: DataFrame, batch: int, neede
             .withColumns({"review_id": activating["review_id"], "activation_date": activating["review_date"]})
         )
 
-    fold(activations, offered, combine, batch)
+    fold(activations, offered, ["tour_id"], combine, batch)
 
 
 def tour_events(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,42 +74,58 @@ def tour_events(logs: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(tagged).where("tour_id IS NOT NULL")
 
 
-def restate_tour_stages(stages: Table, journal: Table, events: DataFrame, batch: int, settings: Settings) -> None:
-    """Add `tour_events` to the journal, and work out the present stage of the tours they affect anew.
+@dataclass(frozen=True)
+class LiveTourStages:
+    """Works out the present stage anew for the tours that a batch of `tour_events` affects.
 
-    One late row can change a tour's whole history, so all of a tour's rows are kept, equal ones as one row with
-    their number. An option that moves to another tour ends a period of the tour it leaves, so a tour is also
-    affected by, and needs the option rows of, the tours that it has shared an option with.
-    """
-    if stages.has_load(batch):
-        return
-    arrived = checkpoint(events.groupBy(*events.columns).agg(F.count("*").alias("copies")))
-    journal.append(arrived, batch)
+    An option that moves to another tour ends a period of the tour it leaves, so a tour is also affected by, and
+    needs the option rows of, the tours that it has shared an option with.
 
-    shared = _shared_options(journal.read())
-    affected = _with_sharing_tours(arrived, shared)
-    needed = _with_sharing_tours(affected, shared)
-    known = checkpoint(with_parent(journal.read(journal.partitions_of(needed)), "tour_id", needed))
-    tour_log, option_log, reviews = (_rows_of(known, source) for source in STAGE_SOURCES)
+    Attributes:
+        journal: All events, equal ones as one row with their number, as one late row can change a whole history.
+        option_tours: Each option with each tour that it has had.
+        shared_options: The few of those pairs whose option has had more than one tour.
+    """
 
-    # Each copy of a review counts, but one beyond the number that activates a tour can't be the one that does.
-    counted = F.least("copies", F.lit(settings.reviews_to_activate))
-    reviews = reviews.withColumn("copy", F.explode(F.sequence(F.lit(1), counted)))
-    current = current_tour_stages(tour_stage_history(tour_log, option_log, reviews, settings))
-    upsert(stages, current.join(affected, "tour_id", "left_semi"), ["tour_id"], batch)
+    stages: Table
+    journal: Table
+    option_tours: Table
+    shared_options: Table
+    settings: Settings
+
+    def update(self, events: DataFrame, batch: int) -> None:
+        if self.stages.has_load(batch):
+            return
+        arrived = checkpoint(events.groupBy(*events.columns).agg(F.count("*").alias("copies")))
+        self.journal.append(filed_by(arrived, *events.columns), batch)
+
+        shared = self._record_options(arrived, batch)
+        affected = _with_sharing_tours(arrived, shared)
+        known = checkpoint(Matches(self.journal, _with_sharing_tours(affected, shared), ["tour_id"]).rows())
+        tour_log, option_log, reviews = (_rows_of(known, source) for source in STAGE_SOURCES)
+
+        # Each copy of a review counts, but one beyond the number that activates a tour can't be the one that does.
+        counted = F.least("copies", F.lit(self.settings.reviews_to_activate))
+        reviews = reviews.withColumn("copy", F.explode(F.sequence(F.lit(1), counted)))
+        current = current_tour_stages(tour_stage_history(tour_log, option_log, reviews, self.settings))
+        upsert(self.stages, current.join(affected, "tour_id", "left_semi"), ["tour_id"], batch)
+
+    def _record_options(self, arrived: DataFrame, batch: int) -> DataFrame | None:
+        """Look up only the batch's options, and return all shared ones, or None if there are none."""
+        option = ["tour_option_id"]
+        pairs = checkpoint(arrived.select("tour_option_bookable_history.tour_option_id", "tour_id").dropna().distinct())
+        fold(self.option_tours, pairs, option, lambda parts: parts.distinct(), batch)
+        known = Matches(self.option_tours, pairs, option).rows()
+        moved = checkpoint(known.groupBy(*option).count().where("count > 1"))
+        if not moved.isEmpty():
+            upsert(self.shared_options, with_parent(known, "tour_option_id", moved), option, batch)
+        return self.shared_options.read() if self.shared_options.resume().exists() else None
 
 
 def _rows_of(journal: DataFrame, source: str) -> DataFrame:
     return journal.where(F.col(source).isNotNull()).select(f"{source}.*", "copies")
 
 
-def _shared_options(journal: DataFrame) -> DataFrame | None:
-    """Each option that has had more than one tour, with each of them. None if there is no such option."""
-    pairs = journal.select("tour_option_bookable_history.tour_option_id", "tour_id").dropna()
-    moved = pairs.groupBy("tour_option_id").agg((F.min("tour_id") < F.max("tour_id")).alias("moved")).where("moved")
-    return None if moved.isEmpty() else checkpoint(with_parent(pairs, "tour_option_id", moved).distinct())
-
-
 def _with_sharing_tours(tours: DataFrame, shared: DataFrame | None) -> DataFrame:
     """The distinct ids of `tours` and of the tours that have had one of their options."""
     ids = tours.select("tour_id")

@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.sources import swaps
+from martkit.sources.files import Folder
 from martkit.sources.schemas import SCHEMAS
-from martkit.sources.tables import Table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -101,13 +102,22 @@ def assert_same(found: pa.Table, expected: pa.Table) -> None:
 
 def stop_before_publishing(monkeypatch: pytest.MonkeyPatch, table: str, attempt: int = 1) -> None:
     """Stop a job once: on that attempt to change `table`, after its files are written."""
-    publish, attempts = Table._publish, []
+    swap, attempts = swaps.swap, []
 
-    def publish_or_stop(self: Table, *arguments) -> None:
-        if self.path.endswith(table):
-            attempts.append(self.path)
+    def swap_or_stop(home: Folder, changes: list[swaps.Swap]) -> None:
+        if any(f"{home.path}/{change.table}".endswith(table) for change in changes):
+            attempts.append(table)
             if len(attempts) == attempt:
-                raise Stopped(self.path)
-        publish(self, *arguments)
+                raise Stopped(table)
+        swap(home, changes)
 
-    monkeypatch.setattr(Table, "_publish", publish_or_stop)
+    monkeypatch.setattr(swaps, "swap", swap_or_stop)
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).glob("**/*.parquet"))
+
+
+def plain_rows(folder: str | Path, columns: str = "*") -> Counter:
+    """What another tool finds in a table's folder."""
+    return Counter(duckdb.sql(f"SELECT {columns} FROM '{folder}/**/*.parquet'").fetchall())

@@ -1,22 +1,26 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from martkit.extracts import jobs, sampling
+from martkit.settings import DEFAULTS
 from martkit.sources.catalog import Sources
-from martkit.sources.csv import CsvExport
 from martkit.sources.schemas import SCHEMAS, id_column
 from martkit.specs import with_uses
 from tests.support import bag, run_sql, tuples
 
+# A null id hashes to the seed.
+NO_CUSTOMER = 42
 
-def read_seed(spark, path: str) -> list[dict]:
-    (folder,), records = CsvExport(spark, path).folders(), []
-    for file in sorted(Path(folder).glob("*.csv")):
+
+def read_seed(folder: str) -> list[dict]:
+    records = []
+    for file in sorted(Path(folder).glob("**/*.csv")):
         with file.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records
@@ -27,7 +31,7 @@ def test_seeds_are_sorted_anonymised_and_the_same_on_a_rerun(spark, awkward, tar
 
     def extract() -> dict[str, list[dict]]:
         jobs.sample_seed_extract(spark, awkward, target, profiles={"half": chain})
-        return {step.table: read_seed(spark, f"{target}/half/{step.table}") for step in chain}
+        return {step.table: read_seed(f"{target}/half/{step.table}") for step in chain}
 
     seeds = extract()
     assert extract() == seeds
@@ -41,16 +45,27 @@ def test_seeds_are_sorted_anonymised_and_the_same_on_a_rerun(spark, awkward, tar
     hashes = {
         hashed for (hashed,) in tuples(run_sql(with_uses("-- uses: id_hashes\nSELECT h FROM id_hashes"), awkward))
     }
-    assert {int(record["customer_id"]) for record in seeds["bookings"] + seeds["care_tickets"]} <= hashes | {42}
+    assert {int(record["customer_id"]) for record in seeds["bookings"] + seeds["care_tickets"]} <= hashes | {NO_CUSTOMER}
 
     for _, group in groupby(seeds["supplier_history"], lambda record: record["supplier_id"]):
         starts, ends = zip(*[(record["valid_from"], record["valid_to"]) for record in group])
         assert ends == (*starts[1:], "9999-12-31T23:59:59.000000Z")
 
 
+def test_a_salted_rerun_leaves_no_unsalted_pseudonym_in_the_profile(spark, awkward, target):
+    def pseudonyms(salt: str) -> set[str]:
+        profiles = {"shared": (sampling.Draw("bookings"),)}
+        jobs.sample_seed_extract(spark, awkward, target, replace(DEFAULTS, hash_salt=salt), profiles)
+        return {record["customer_id"] for record in read_seed(f"{target}/shared")} - {str(NO_CUSTOMER)}
+
+    # The salt is made up for the test.
+    unsalted, salted = pseudonyms(""), pseudonyms("pepper")
+    assert salted and not salted & unsalted
+
+
 def test_a_child_cant_be_drawn_before_its_parent(spark, awkward):
     with pytest.raises(ValueError, match="before its parent"):
-        sampling.draw_chain(Sources(spark, awkward), [sampling.Draw("bookings", "tours")])
+        sampling.draw_profiles(Sources(spark, awkward), {"orphans": [sampling.Draw("bookings", "tours")]})
 
 
 def test_a_smaller_hash_sample_lies_within_a_larger_one(spark, awkward):

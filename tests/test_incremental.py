@@ -5,17 +5,32 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.functions.times import END_OF_TIME
 from martkit.incremental import jobs, loads
+from martkit.incremental.upserts import Matches, among, fold
 from martkit.marts.jobs import fct_bookings
 from martkit.plans.warehouse import Warehouse
 from martkit.settings import DEFAULTS, Calendar
+from martkit.sources.catalog import Sources
 from martkit.sources.schemas import ddl
-from martkit.sources.tables import Table
+from martkit.sources.tables import LoadOutOfOrder, Table
 from martkit.specs import spec
-from tests.support import Stopped, assert_same, at, bag, frame, run_sql, stop_before_publishing, write_sources
+from tests.support import (
+    Stopped,
+    assert_same,
+    at,
+    bag,
+    data_files,
+    frame,
+    plain_rows,
+    run_sql,
+    stop_before_publishing,
+    write_sources,
+)
 
 TOUR_HISTORY = "dim_tour_lifecycle_stage_history"
 FIRST_HALF_YEAR = replace(DEFAULTS, calendar=Calendar(date(2024, 1, 1), date(2024, 6, 30)))
@@ -39,10 +54,51 @@ def test_a_job_stopped_in_its_second_load_resumes_and_can_be_repeated(spark, awk
         job(spark, awkward, target)
     assert_same(job(spark, awkward, target).toArrow(), run_sql(spec(job.__name__), awkward))
 
-    stored = Table(spark, f"{target}/{table}")
-    folders = stored.folders()
+    files = data_files(f"{target}/{table}")
     job(spark, awkward, target)
-    assert stored.folders() == folders
+    assert data_files(f"{target}/{table}") == files
+
+
+@pytest.mark.parametrize(
+    "earlier", ["{time} < '2024-07-01' OR {time} IS NULL", "hash({time}) % 3 > 0"], ids=["newer", "backdated"]
+)
+@pytest.mark.parametrize(
+    ("job", "table", "time"),
+    [
+        (jobs.refresh_daily_aggregate, "bookings", "created_at"),
+        (jobs.merge_supplier_versions, "supplier_history", "valid_from"),
+    ],
+)
+def test_a_rerun_takes_in_the_rows_that_the_source_has_gained(spark, awkward, tmp_path, job, table, time, earlier):
+    rows, source = Sources(spark, awkward)[table], Table(spark, f"{tmp_path}/source/{table}")
+    assert 0 < source.overwrite(rows.where(earlier.format(time=time))).count() < rows.count()
+    job(spark, f"{tmp_path}/source", f"{tmp_path}/target")
+    source.overwrite(rows)
+    found = job(spark, f"{tmp_path}/source", f"{tmp_path}/target")
+    assert_same(found.toArrow(), run_sql(spec(job.__name__), awkward))
+
+
+def test_the_open_last_period_grows_and_a_cutoff_inside_it_doubles_nothing(spark, tmp_path, target):
+    def total(count: int, *cutoffs: date) -> int:
+        rows = [booking(hour, "2024-01-05", created_at=at(f"2024-03-01T{hour:02}:00")) for hour in range(count)]
+        days = jobs.refresh_daily_aggregate(spark, write_sources(tmp_path, bookings=rows), target, cutoffs)
+        return sum(day.total_bookings for day in days.collect())
+
+    assert [total(0), total(3), total(5), total(8, date(2024, 3, 1)), total(2)] == [0, 3, 5, 8, 2]
+
+
+def test_a_tiny_load_reads_and_rewrites_a_small_part_of_a_large_table(spark, target):
+    def add(rows, load: int) -> None:
+        fold(table, rows, ["id"], lambda parts: parts.groupBy("id").agg(F.sum("total").alias("total")), load)
+
+    table, tiny = Table(spark, target), frame(spark, "id bigint, total bigint", [(70_000, 5), (None, 1)])
+    add(spark.range(100_000).selectExpr("id", "1L AS total"), 0)
+    files = data_files(target)
+    assert table.read(Matches(table, tiny, ["id"]).files).count() < 10_000
+    assert table.read().where(among(tiny, "id")).count() == 1
+    add(tiny, 1)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(target) - files) < 10_000
+    assert plain_rows(target, "count(*), sum(total), max(total)") == bag([(100_001, 100_006, 6)])
 
 
 def test_a_further_cutoff_makes_later_records_the_next_load(spark, tmp_path, target):
@@ -61,7 +117,7 @@ def test_a_booking_load_rewrites_only_its_months_and_follows_a_moved_booking(spa
     source = write_sources(tmp_path / "source", bookings=stored, tours=[], destinations=[])
     load = f"{write_sources(tmp_path / 'load', bookings=changes)}/bookings.parquet"
     before, table = bag(fct_bookings(spark, source, target)), Table(spark, f"{target}/fct_bookings")
-    january_files = table.read(["2024-01-01"]).inputFiles()
+    january_files = data_files(f"{table.path}/checkout_month=2024-01-01")
 
     stop_before_publishing(monkeypatch, "fct_bookings")
     with pytest.raises(Stopped):
@@ -70,12 +126,15 @@ def test_a_booking_load_rewrites_only_its_months_and_follows_a_moved_booking(spa
 
     merged = jobs.merge_booking_load(spark, source, target, load, 1)
     assert bag(merged, "booking_id", "merge_action") == bag([(1, "kept"), (2, "updated"), (3, "kept"), (4, "inserted")])
-    assert table.read(["2024-01-01"]).inputFiles() == january_files
+    assert data_files(f"{table.path}/checkout_month=2024-01-01") == january_files
     assert bag(jobs.merge_booking_load(spark, source, target, load, 1), "merge_action") == bag([("kept",)] * 4)
+    with pytest.raises(LoadOutOfOrder):
+        jobs.merge_booking_load(spark, source, target, load, 0)
 
 
 def test_a_load_with_a_booking_twice_is_refused(spark, tmp_path, target):
-    source = write_sources(tmp_path, bookings=[booking(7, "2024-01-05"), booking(7, "2024-02-05")])
+    twice = [booking(7, "2024-01-05"), booking(7, "2024-02-05")]
+    source = write_sources(tmp_path, bookings=twice, tours=[], destinations=[])
     with pytest.raises(ValueError, match="booking 7 more than once"):
         jobs.merge_booking_load(spark, source, target, f"{source}/bookings.parquet", 1)
 
@@ -101,7 +160,7 @@ def test_supplier_changes_that_cant_be_placed_are_quarantined_once(spark, target
 
     def apply(load: int, *changes: tuple) -> None:
         rows = [{"supplier_id": 1, "supplier_name": name, "valid_from": time and at(time)} for name, time in changes]
-        loads.apply_supplier_changes(dimension, quarantine, frame(spark, ddl("supplier_history"), rows), load)
+        loads.apply_supplier_changes(dimension, frame(spark, ddl("supplier_history"), rows), load, quarantine)
 
     apply(0, ("First", "2024-01-01"), ("Untimed", None))
     for _ in range(2):
@@ -125,9 +184,9 @@ def test_a_stopped_extension_of_the_tour_history_resumes_and_can_be_repeated(spa
     assert bag(extended.where("merge_action = 'kept'").drop("merge_action")) == before & bag(stored.read())
     assert extended.where("merge_action != 'inserted'").count() == before.total()
 
-    folders = stored.folders()
+    files = data_files(stored.path)
     jobs.extend_tour_lifecycle(spark, awkward, target)
-    assert stored.folders() == folders
+    assert data_files(stored.path) == files
 
 
 def test_extending_the_tour_history_drops_a_run_that_a_late_row_disproves(spark, tmp_path, target):

@@ -94,6 +94,15 @@ def test_the_time_spine_gives_each_series_every_period(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(("grain", "periods"), [("day", 31), ("week", 5), ("year", 1)])
+def test_a_time_filter_also_limits_the_time_spine(spark, awkward, grain, periods):
+    march = Filter("checkout_at", "between", (date(2024, 3, 1), date(2024, 3, 31)))
+    request = MetricRequest(("booking_count",), ("metric_time",), grain, (march,), on_time_spine=True)
+    counts = [row.booking_count for row in jobs.answer_metric_request(spark, awkward, request=request).collect()]
+    in_march = "SELECT count(*) FROM fct_bookings WHERE checkout_date BETWEEN '2024-03-01' AND '2024-03-31'"
+    assert (len(counts), [(sum(counts),)]) == (periods, tuples(from_facts(in_march, awkward)))
+
+
 def test_a_stored_mart_answers_without_the_sources(spark, awkward, target):
     agg_bookings_checkout_daily(spark, awkward, target)
     found = jobs.answer_metric_request(

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from martkit.cli import all_jobs
+from martkit.metrics.jobs import answer_metric_request
+from martkit.metrics.semantic import Filter, MetricRequest
 from martkit.plans.warehouse import Warehouse
+from martkit.quality.audit import SOURCE_STANDARD
+from martkit.quality.checks import run_checks
 
 
 @pytest.fixture
@@ -64,3 +69,27 @@ def test_first_rows_per_key_are_picked_before_the_shuffle(spark, awkward, plan_o
 
 def test_only_bookable_option_rows_are_read(spark, awkward, plan_of):
     assert "EqualNullSafe(tour_status,active)" in plan_of(Warehouse(spark, awkward)["tour_online_daily"])
+
+
+def test_a_metric_requests_days_prune_raw_bookings_and_the_stored_fact(spark, awkward, target, plan_of):
+    days = Filter("metric_time", "between", (date(2024, 3, 5), date(2024, 3, 20)))
+    request = MetricRequest(("booking_count",), filters=(days,))
+    raw = answer_metric_request(spark, awkward, target, request=request)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(checkout_at,.*LessThan\(checkout_at,", plan_of(raw))
+
+    Warehouse(spark, awkward, target).materialize("fct_bookings")
+    stored = answer_metric_request(spark, awkward, target, request=request)
+    assert re.search(r"PartitionFilters: [^\]]*checkout_month#\d+ >= 2024-03-01[^\]]* < 2024-03-21", plan_of(stored))
+    assert stored.collect() == raw.collect()
+
+
+def test_the_tour_history_reads_each_log_once(spark, awkward, plan_of):
+    plan = plan_of(Warehouse(spark, awkward)["dim_tour_lifecycle_stage_history"])
+    assert (plan.count("FileScan"), plan.count("Join")) == (3, 0)
+
+
+def test_tests_that_count_share_one_scan_of_each_table_and_need_no_join(spark, awkward, plan_of):
+    sources = Warehouse(spark, awkward).sources
+    checks = {name: [rule[name] for rule in SOURCE_STANDARD.rules.values() if name in rule] for name in sources}
+    plan = plan_of(run_checks(checks, lambda name, columns: sources[name].select(*columns)))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (len(sources) + 1, 2, 0)

@@ -27,6 +27,7 @@ ALL_CHECKS = [
     checks.Relationship("parent_id", "parents", severity=checks.WARN),
     checks.NotBefore("valid_to", earlier="valid_from"),
     checks.NoOverlap("parent_id"),
+    checks.NoOverlappingPairs("parent_id"),
     checks.AddsUpTo("id", "parents", ("size",), "sum(size)"),
 ]
 
@@ -48,15 +49,16 @@ def test_every_kind_of_test_finds_its_fault(spark):
         "unique": [1, 2, "fail"],
         "accepted_values": [2, 3, "fail"],
         "between": [1, 1, "fail"],
-        "relationship": [1, 2, "warn"],
-        "not_before": [1, 1, "fail"],
-        "no_overlap": [2, 2, "fail"],
-        "adds_up": [1, 1, "fail"],
+        "relationships": [2, 2, "warn"],
+        "milestone_order": [1, 1, "fail"],
+        "overlapping_versions": [2, 2, "fail"],
+        "no_overlaps": [2, 2, "fail"],
+        "reconciles": [1, 1, "fail"],
     }
 
 
 def test_listed_failures_are_those_that_the_tests_count(spark, awkward):
-    listed = checkpoint(jobs.dq_test_failures(spark, awkward))
+    listed = checkpoint(jobs.dq_test_failures(spark, awkward, models=tuple(STAGING_TESTS)))
     results = checks.run_checks({model: checks_of(model) for model in STAGING_TESTS}, Warehouse(spark, awkward).read)
     tests = ["model", "column_name", "test"]
     assert bag(listed.groupBy(*tests).count()) == bag(results.where("failures > 0"), *tests, "failures")

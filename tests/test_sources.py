@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import csv
+from contextlib import suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from martkit.extracts.jobs import load_seeds
 from martkit.functions.times import END_OF_TIME
-from martkit.session import CHECKPOINT_DIR, ROWS_PER_SLICE, output_folder, shared_folder
+from martkit.session import CHECKPOINT_DIR, ROWS_PER_SLICE, checkpoint, output_folder, scratch_scope, shared_folder
 from martkit.sources.catalog import SchemaMismatch, Sources
 from martkit.sources.csv import CsvExport
-from martkit.sources.tables import Partitioning, Table
+from martkit.sources.files import Folder
+from martkit.sources.swaps import SUPERSEDED
+from martkit.sources.tables import FILE, LoadOutOfOrder, Partitioning, Table
 from tests.awkward import TEXTS
-from tests.support import Stopped, arrow_table, at, bag, frame, stop_before_publishing
+from tests.support import Stopped, arrow_table, at, bag, data_files, frame, plain_rows, stop_before_publishing
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 REVIEW_HEADER = "review_id,activity_id,status,created_at,review_date"
@@ -58,46 +63,81 @@ def test_a_stopped_write_leaves_the_table_as_it_was(monthly, days, monkeypatch):
     with pytest.raises(Stopped):
         monthly.overwrite(days((JANUARY, 2), (FEBRUARY, 3)))
     assert bag(monthly.read()) == bag([(JANUARY, 1)])
-    assert len(monthly.superseded_folders()) == 1
+    assert plain_rows(monthly.path, "day, value") == bag([(JANUARY, 1)])
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(monthly, days):
-    earlier = monthly.overwrite(days((JANUARY, 1)))
+def test_any_reader_finds_the_present_rows_once_and_the_earlier_ones_are_kept_aside(spark, monthly, days, tmp_path):
+    monthly.overwrite(days((JANUARY, 1)))
     monthly.overwrite(days((FEBRUARY, 2)))
-    assert (bag(earlier), bag(monthly.read())) == (bag([(JANUARY, 1)]), bag([(FEBRUARY, 2)]))
-
-
-def test_replacing_partitions_leaves_the_files_of_the_others(monthly, days):
-    monthly.overwrite(days((JANUARY, 1), (FEBRUARY, 2), (None, 3)))
-    january_files = monthly.read(["2024-01-01"]).inputFiles()
-    monthly.replace(["2024-02-01", "null"], days((None, 4)))
-    assert bag(monthly.read()) == bag([(JANUARY, 1), (None, 4)])
-    assert monthly.read(["2024-01-01"]).inputFiles() == january_files
-    assert monthly.partitions() == {"2024-01-01", "2024-02-01", "null"}
-
-
-def test_a_load_is_appended_only_once(monthly, days):
-    for load in (0, 0, 1, 0, 1):
+    assert bag(spark.read.parquet(monthly.path)) == bag([(FEBRUARY, 2, FEBRUARY)])
+    assert plain_rows(tmp_path / SUPERSEDED, "day, value") == bag([(JANUARY, 1)])
+
+
+def test_rewriting_files_leaves_the_others(monthly, days):
+    monthly.overwrite(days((JANUARY, 1), (FEBRUARY, 2), (FEBRUARY, 5), (None, 3)))
+    january_files = data_files(f"{monthly.path}/day_month={JANUARY}")
+    files = [name for (name,) in bag(monthly.located().where("value > 1"), FILE)]
+    monthly.rewrite(files, monthly.read(files).where("value = 5"), days((None, 4)))
+    assert bag(monthly.read()) == bag([(JANUARY, 1), (FEBRUARY, 5), (None, 4)])
+    assert set() < january_files < data_files(monthly.path)
+
+
+@pytest.mark.parametrize("change", ["overwrite", "rewrite"])
+def test_a_swap_stopped_at_any_rename_shows_no_mix_and_is_finished_later(spark, tmp_path, days, monkeypatch, change):
+    old, new, move = [(JANUARY, 1), (FEBRUARY, 2)], [(JANUARY, 3), (FEBRUARY, 4)], Folder.move
+
+    def apply(table: Table) -> None:
+        if table.has_load(1):
+            return
+        if change == "overwrite":
+            table.overwrite(days(*new), 1)
+        else:
+            table.rewrite([name for (name,) in bag(table.located(), FILE)], None, days(*new), 1)
+
+    for allowed in count():
+        table, renames = Table(spark, f"{tmp_path}/{allowed}/table", Partitioning.by_month("day")), count()
+        table.overwrite(days(*old))
+
+        def move_or_stop(*arguments) -> None:
+            if next(renames) == allowed:
+                raise Stopped
+            move(*arguments)
+
+        with monkeypatch.context() as patch, suppress(Stopped):
+            patch.setattr(Folder, "move", move_or_stop)
+            apply(table)
+            break
+        assert not table.exists() or plain_rows(table.path, "day, value") in (bag(old), bag(new))
+        apply(table)
+        assert plain_rows(table.path, "day, value") == bag(new)
+    assert allowed > 3
+
+
+def test_a_load_is_appended_only_once_and_one_passed_over_is_refused(monthly, days):
+    for load in (0, 0, 2, 0, 2):
         monthly.append(days((JANUARY, load)), load)
-    assert bag(monthly.read()) == bag([(JANUARY, 0), (JANUARY, 1)])
+    with pytest.raises(LoadOutOfOrder, match="can't take load 1"):
+        monthly.append(days((JANUARY, 1)), 1)
+    assert bag(monthly.read()) == bag([(JANUARY, 0), (JANUARY, 2)])
 
 
-def test_compacting_keeps_rows_and_applied_loads(monthly, days):
-    monthly.append(days((JANUARY, 1), (FEBRUARY, 2)), 0)
-    monthly.append(days((JANUARY, 1)), 1)
-    monthly.compact()
-    assert bag(monthly.read()) == bag([(JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2)])
-    assert len(monthly.folders()) == 2
-    assert monthly.has_load(1)
-
-
-def test_an_empty_table_keeps_its_columns_and_refuses_others(monthly, days):
+def test_an_empty_table_keeps_its_columns_and_refuses_others(spark, monthly, days):
     stored = monthly.overwrite(days())
     assert (stored.dtypes, stored.count()) == ([("day", "date"), ("value", "int")], 0)
+    assert spark.read.parquet(monthly.path).columns[:2] == ["day", "value"]
     with pytest.raises(ValueError, match="holds"):
         monthly.append(days((JANUARY, 1)).withColumnRenamed("value", "amount"))
 
 
+def test_a_scope_removes_its_own_checkpoints_but_those_that_it_keeps(spark):
+    earlier = checkpoint(spark.range(1))
+    with scratch_scope() as scratch:
+        passing = checkpoint(earlier.union(earlier))
+        kept = scratch.keep(checkpoint(passing))
+    assert (earlier.count(), kept.count()) == (1, 2)
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+
+
 def test_any_text_and_instant_survives_csv(spark, target):
     # The awkward text is made up for the test.
     texts = [
@@ -135,8 +175,7 @@ def test_sorted_files_are_in_order_and_share_a_run_of_copies(spark, target, conf
     export.overwrite_sorted(rows.limit(5), ["id", "note"])
     export.overwrite_sorted(rows, ["id", "note"])
 
-    (folder,) = export.folders()
-    files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
+    files = [path.read_text().splitlines() for path in sorted(Path(target).glob("**/*.csv"))]
     lines = [line for file in files for line in file[1:]]
     records = [(int(number), note or None) for number, note in csv.reader(lines)]
     assert {file[0] for file in files} == {"id,note"}

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from martkit.lifecycle.stages import ACTIVATED, CREATED, DORMANT, PRE_ACTIVATED
+from martkit.session import CHECKPOINT_DIR
+from martkit.sources.schemas import ddl
 from martkit.sources.tables import Table
 from martkit.specs import spec
 from martkit.streaming import jobs
-from tests.support import assert_same, at, bag, deliver, run_sql, stop_before_publishing, write_sources
+from martkit.streaming.feeds import SourceRewritten
+from martkit.streaming.supply import STAGE_SOURCES
+from tests.support import assert_same, at, bag, deliver, frame, run_sql, stop_before_publishing, write_sources
+
+STREAMED = (jobs.STATUS_TOPIC, *STAGE_SOURCES)
 
 
 def event(booking: int, status: str | None, time: str | None) -> tuple:
@@ -35,29 +43,58 @@ def review(number: int, day: int) -> tuple:
         (jobs.stream_tour_stages, "live_tour_stages"),
     ],
 )
-def test_a_stream_stopped_halfway_through_a_batch_resumes(spark, awkward, target, monkeypatch, job, table):
-    stop_before_publishing(monkeypatch, f"{target}/{table}", attempt=2)
+def test_a_stream_follows_a_growing_source_and_resumes_halfway_through_a_batch(
+    spark, awkward, tmp_path, target, monkeypatch, job, table
+):
+    def source_with(half: int) -> str:
+        logs = {name: pq.read_table(f"{awkward}/{name}.parquet").to_pylist()[half::2] for name in STREAMED}
+        return deliver(tmp_path, **logs)
+
+    shutil.copy(f"{awkward}/bookings.parquet", tmp_path)
+    job(spark, source_with(0), target)
+    stop_before_publishing(monkeypatch, f"{target}/{table}")
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, awkward, target, batches=2)
-    assert_same(job(spark, awkward, target, batches=2).toArrow(), run_sql(spec(job.__name__), awkward))
+        job(spark, source_with(1), target)
+    assert_same(job(spark, str(tmp_path), target).toArrow(), run_sql(spec(job.__name__), awkward))
+
+
+@pytest.mark.parametrize("kind", ["one file", "loaded table"])
+def test_a_source_that_was_rewritten_is_refused(spark, tmp_path, target, kind):
+    def source_with(count: int) -> str:
+        rows = [review(day, day) for day in range(1, count + 1)]
+        if kind == "one file":
+            return write_sources(tmp_path, reviews=rows)
+        Table(spark, f"{tmp_path}/reviews").overwrite(frame(spark, ddl("reviews"), rows))
+        return str(tmp_path)
+
+    source = source_with(3)
+    for _ in range(2):
+        assert bag(jobs.stream_tour_activation(spark, source, target), "active_reviews") == bag([(3,)])
+    with pytest.raises(SourceRewritten, match="reviews.* was changed or removed"):
+        jobs.stream_tour_activation(spark, source_with(4), target)
 
 
 def test_a_batch_that_is_stored_but_offered_again_counts_once(spark, tmp_path, target, monkeypatch):
-    source, publish = deliver(tmp_path, reviews=[review(1, 1), review(2, 2), review(3, 3)]), Table._publish
+    source, rewrite = deliver(tmp_path, reviews=[review(1, 1), review(2, 2), review(3, 3)]), Table.rewrite
 
-    def publish_and_stop(*arguments) -> None:
-        publish(*arguments)
+    def rewrite_and_stop(*arguments) -> None:
+        rewrite(*arguments)
         raise RuntimeError("stopped before Spark recorded the batch")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-        patch.setattr(Table, "_publish", publish_and_stop)
+        patch.setattr(Table, "rewrite", rewrite_and_stop)
         jobs.stream_tour_activation(spark, source, target)
     assert bag(jobs.stream_tour_activation(spark, source, target)) == bag([(1, 3, date(2024, 1, 3), 3)])
 
 
-def test_a_single_file_is_streamed_in_the_batches_asked_for(spark, awkward, target):
-    jobs.stream_option_state(spark, awkward, target, batches=5)
-    assert len(list(Path(target, "option_states", "versions").glob("*.json"))) == 5
+def test_files_are_streamed_in_the_batches_asked_for_and_leave_no_scratch(spark, tmp_path, target):
+    for day in range(1, 7):
+        deliver(tmp_path, reviews=[review(day, day)])
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+    jobs.stream_tour_activation(spark, str(tmp_path), target, batches=3)
+    assert Table(spark, f"{target}/tour_activations").notes()["loads"] == [0, 1, 2]
+    assert set(shared.iterdir()) == before
 
 
 def test_hourly_counts_keep_few_state_stores_on_a_wide_cluster(spark, tmp_path, target, configure):

@@ -2,22 +2,43 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.lifecycle.jobs import tour_stage_transitions
 from martkit.marts import jobs as marts
 from martkit.plans import builds
 from martkit.plans.expectations import checks_of
-from martkit.plans.jobs import build_warehouse, rebuild_selected_models
-from martkit.plans.models import MARTS, MODELS
+from martkit.plans.jobs import (
+    build_warehouse,
+    compare_model_builds,
+    compare_stored_builds,
+    publish_dashboard_marts,
+    rebuild_selected_models,
+    refresh_downstream_models,
+)
+from martkit.plans.models import INTERMEDIATE, MARTS, MODELS, ancestors
+from martkit.plans.statements import LIFECYCLE_DIFFERENCES
 from martkit.plans.warehouse import BrokenBuild, Warehouse
-from martkit.quality import jobs as quality
-from martkit.settings import DEFAULTS
-from martkit.sources.schemas import SCHEMAS, ddl
+from martkit.settings import DEFAULTS, Calendar
+from martkit.sources.catalog import SchemaMismatch
+from martkit.sources.schemas import SCHEMAS
 from martkit.sources.tables import Table
 from martkit.specs import spec
-from tests.support import Stopped, assert_same, at, bag, frame, run_sql, stop_before_publishing, write_sources
+from tests.support import (
+    Stopped,
+    assert_same,
+    at,
+    bag,
+    frame,
+    plain_rows,
+    run_sql,
+    stop_before_publishing,
+    write_sources,
+)
 
 
 def booking(number: int, checkout: str | None = "2024-05-01", status: str = "active") -> dict:
@@ -34,26 +55,111 @@ def test_a_stopped_build_is_finished_by_running_it_again(spark, awkward, target,
     without_sources = Warehouse(spark.newSession(), f"{target}/nowhere", target).use_stored()
     for name in builds.MART_NAMES:
         assert_same(without_sources[name].toArrow(), run_sql(spec(name), awkward))
-    declared = [(name, check.column, check.test) for name in MODELS for check in checks_of(name)]
+    declared = [(name, check.label, check.test) for name in MODELS for check in checks_of(name)]
     assert bag(without_sources.test_results(), "model", "column_name", "test") == bag(declared)
     assert {*SCHEMAS, *MODELS} <= {view.name for view in spark.catalog.listTables()}
 
 
-@pytest.mark.parametrize("name", builds.MART_NAMES)
-def test_a_mart_declares_exactly_the_marts_that_it_reads(spark, awkward, name):
-    plain, read = Warehouse(spark, awkward), set()
+@pytest.mark.parametrize("name", [model.name for model in (*INTERMEDIATE, *MARTS)])
+def test_a_model_declares_the_marts_sources_and_settings_that_it_reads(spark, awkward, name):
+    read, asked = set(), set()
 
-    class Watched(Warehouse):
-        def __getitem__(self, other):
+    class WatchedWarehouse(Warehouse):
+        def is_stored(self, other):
             read.add(other)
-            return plain[other]
+            return False
+
+    class WatchedSettings:
+        def __getattr__(self, field):
+            asked.add(field)
+            return getattr(DEFAULTS, field)
+
+    WatchedWarehouse(spark, awkward, settings=WatchedSettings()).compute(name)
+    assert read <= ancestors(name)
+    assert read & set(builds.MART_NAMES) == ancestors(name) & set(builds.MART_NAMES)
+    assert asked == {field for each in (name, *ancestors(name)) for field in MODELS[each].settings}
+
+
+def test_models_of_any_layer_select_their_dependents():
+    found = builds.distances({"stg_bookings": builds.ANY_DEPTH, "tour_online_daily": 1})
+    assert (found["bookings_enriched"], found["fct_bookings"], found["agg_bookings_checkout_daily"]) == (1, 2, 3)
+    assert found["dim_tour_lifecycle_stage_history"] == 1
+    assert not found.keys() & {"dim_tour_lifecycle_stage", "dim_tours"}
+
+
+def test_a_refresh_carries_a_delivery_as_far_as_selected_and_no_further(spark, tmp_path, target):
+    def refresh(depth: int, *bookings: dict):
+        source = write_sources(tmp_path / str(depth), **{**{name: [] for name in SCHEMAS}, "bookings": list(bookings)})
+        return refresh_downstream_models(spark, source, target, selection={"bookings_enriched": depth})
+
+    refresh(2, booking(1))
+    outcomes = refresh(1, booking(1), booking(2, checkout=None))
+    assert bag(outcomes) == bag(
+        [("bookings_enriched", 0, 2, 0), ("fct_bookings", 1, 2, 1), ("fct_bookings_accumulating_snapshot", 1, 2, 0)]
+    )
+    assert plain_rows(f"{target}/agg_bookings_checkout_daily", "total_bookings") == bag([(1,)])
+
+
+def test_a_broken_business_rule_is_reported_but_fails_no_rebuild(spark, awkward, target):
+    outcomes = rebuild_selected_models(spark, awkward, target, selection=("dim_suppliers_history",))
+    assert bag(outcomes, "status", "failed_tests") == bag([("passed", 0)])
+    assert ("fail",) in bag(Warehouse(spark, awkward, target).test_results(), "status")
 
-        def star(self, other):
-            read.add(other)
-            return plain.star(other)
 
-    Watched(spark, awkward).compute(name)
-    assert read & {model.name for model in MARTS} == set(MODELS[name].parents)
+def test_a_release_replaces_all_marts_or_none(spark, tmp_path, target, monkeypatch):
+    def release(name: str, *numbers: int):
+        tours = [{"tour_id": 1, "tour_name": name}]
+        source = write_sources(tmp_path / name, bookings=list(map(booking, numbers)), tours=tours)
+        return publish_dashboard_marts(spark, write_sources(Path(source), destinations=[], suppliers=[]), target)
+
+    def visible() -> tuple:
+        return plain_rows(f"{target}/fct_bookings", "booking_id"), plain_rows(f"{target}/dim_tours", "tour_name")
+
+    release("first", 1)
+    assert set(bag(release("faulty", 1, 2, 2), "is_published", "visible_rows")) == {(False, 1), (False, 0)}
+    stop_before_publishing(monkeypatch, "dim_tours")
+    with pytest.raises(Stopped):
+        release("last", 1, 2)
+    assert visible() == (bag([(1,)]), bag([("first",)]))
+    release("last", 1, 2)
+    assert visible() == (bag([(1,), (2,)]), bag([("last",)]))
+
+
+def test_a_renamed_source_column_stops_a_single_mart(spark, awkward, tmp_path):
+    renamed = pq.read_table(f"{awkward}/bookings.parquet").rename_columns({"booking_status": "state"})
+    pq.write_table(renamed, tmp_path / "bookings.parquet")
+    with pytest.raises(SchemaMismatch, match="booking_status should be string but is missing"):
+        marts.agg_bookings_checkout_daily(spark, str(tmp_path))
+
+
+def test_a_history_stored_for_another_calendar_is_not_used(spark, awkward, target):
+    history, spring = "dim_tour_lifecycle_stage_history", Calendar(date(2024, 3, 1), date(2024, 5, 31))
+    Warehouse(spark, awkward, target, replace(DEFAULTS, calendar=spring)).materialize(history)
+    found = tour_stage_transitions(spark, awkward, target)
+    assert_same(found.toArrow(), run_sql(spec("tour_stage_transitions"), awkward))
+    unrelated = replace(DEFAULTS, calendar=spring, snapshot_status="active")
+    assert Warehouse(spark, awkward, target, unrelated).use_stored().is_stored(history)
+
+
+def test_two_lifecycle_builds_differ_as_their_sql_says(spark, awkward):
+    found = compare_model_builds(spark, awkward).toArrow()
+    assert_same(found, run_sql(LIFECYCLE_DIFFERENCES, awkward))
+    assert set(found["change"].to_pylist()) == {"added", "removed", "changed"}
+
+
+def test_stored_builds_are_compared_unless_their_columns_differ_or_a_key_repeats(spark, tmp_path):
+    def compare(schema: str, *rows: tuple):
+        Table(spark, f"{tmp_path}/new/visits").overwrite(frame(spark, schema, list(rows)))
+        return bag(compare_stored_builds(spark, f"{tmp_path}/old", f"{tmp_path}/new", "visits", ("id",)))
+
+    frame(spark, "id int, time timestamp", [(1, None), (None, None)]).write.parquet(f"{tmp_path}/old/visits")
+    assert compare("time timestamp, id int", (at("2024-05-01T09:30"), 1), (None, None)) == bag(
+        [("1", "time", "changed", None, "2024-05-01 09:30:00")]
+    )
+    with pytest.raises(ValueError, match="schemas differ"):
+        compare("id bigint, time timestamp")
+    with pytest.raises(ValueError, match="'id': 1.* is repeated"):
+        compare("id int, time timestamp", (1, None), (1, None))
 
 
 def test_a_selection_reaches_as_deep_as_asked():
@@ -93,28 +199,21 @@ def test_dirty_rows_are_reported_and_kept(spark, tmp_path, target, caplog):
             ("review_id", "unique", 1, 2, "fail"),
             ("review_date", "not_null", 2, 2, "fail"),
             ("review_status", "accepted_values", 1, 2, "fail"),
-            ("tour_id", "relationship", 1, 2, "warn"),
+            ("tour_id", "relationships", 2, 2, "warn"),
         ]
     )
     assert set(bag(results, "model")) == {("dim_destinations",), ("fct_reviews",)}
-    assert "warn: relationship on fct_reviews.tour_id" in caplog.text
-
-
-def test_a_stored_warehouse_is_tested_as_it_stands(spark, tmp_path, target):
-    source = write_sources(tmp_path, **{name: [] for name in SCHEMAS})
-    twice = frame(spark, ddl("destinations"), [{"destination_id": 1, "destination_name": "Twice"}] * 2)
-    Table(spark, f"{target}/dim_destinations").overwrite(twice)
-    results = quality.test_warehouse(spark, source, target)
-    assert bag(results.where("failures > 0"), "model", "test") == bag([("dim_destinations", "unique")])
-    assert not Table(spark, f"{target}/dim_tours").exists()
+    assert "warn: relationships on fct_reviews.tour_id" in caplog.text
 
 
-def test_an_aggregate_that_doesnt_add_up_stops_its_job(spark, tmp_path, monkeypatch):
-    model = MODELS["agg_bookings_checkout_daily"]
+def test_an_aggregate_that_doesnt_add_up_never_replaces_the_good_one(spark, tmp_path, target, monkeypatch):
+    model, source = MODELS["agg_bookings_checkout_daily"], write_sources(tmp_path, bookings=[booking(1)])
+    marts.agg_bookings_checkout_daily(spark, source, target)
     miscounting = replace(model, query=lambda w: model.query(w).withColumn("confirmed_bookings", F.lit(5)))
     monkeypatch.setitem(MODELS, model.name, miscounting)
-    with pytest.raises(BrokenBuild, match="adds_up"):
-        marts.agg_bookings_checkout_daily(spark, write_sources(tmp_path, bookings=[booking(1)]))
+    with pytest.raises(BrokenBuild, match="reconciles"):
+        marts.agg_bookings_checkout_daily(spark, source, target)
+    assert plain_rows(f"{target}/{model.name}", "confirmed_bookings") == bag([(1,)])
 
 
 def test_as_of_and_statuses_are_settings(spark, tmp_path):
