@@ -18,6 +18,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it has dots in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """`rows` with a column for each field of a struct. A column of the same name is replaced."""
     name = unused_name(rows, "fields")

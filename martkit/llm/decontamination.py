@@ -148,7 +148,7 @@ class PieceIndex:
         start, end = (cut * self.sizes[item] // pieces[item] for cut in (rank, rank + 1))
         hashes = RollingHash(self._words).at(self._bounds[item] + start, end - start)
         order = np.argsort(hashes)
-        self._hashes, self._items, self._offsets = hashes[order], item[order], start[order]
+        self._hashes, self._places = hashes[order], np.column_stack([item, start])[order]
         self._lengths = np.unique(end - start).tolist()
 
         # A table of the hashes' upper bits turns most positions away without a search.
@@ -162,7 +162,7 @@ class PieceIndex:
         for text, hits in groupby(sorted(self._hits(words, bounds)), key=lambda hit: hit[0]):
             own, alignments = words[bounds[text] : bounds[text + 1]], defaultdict(set)
             for _, position, first, stop in hits:
-                for item, offset in zip(self._items[first:stop].tolist(), self._offsets[first:stop].tolist(), strict=True):
+                for item, offset in self._places[first:stop].tolist():
                     alignments[item].add(position - offset)
             for item, starts in alignments.items():
                 distance = self._verify(item, own, sorted(starts))

@@ -35,7 +35,7 @@ JOINED_WORDS = 64
 
 # A token that runs on into the next word. Vocabularies write a space as one of these three.
 SPANS_WORDS = re.compile("[!-~][ ▁Ġ]")
-PROBE = "  One word's  end.\nÜber 12 3, (a) .b \n\n c\td\r\ne 日本 語\x0b\x0cf \xa0 g ▁ h ▁i <s> ́j k "
+PROBE = "  One word's  end.\nÜber 12 3, (a) .b \n\n c\td\r\ne 日本 語\x0b\x0cf \xa0 g ▁ h ▁i <s> \u0301j k "
 
 
 class Boundary(Enum):

@@ -72,15 +72,17 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, source: str, matching: Matching = Matching()) -> DataFrame:
     """Say for each document whether it holds an item of `benchmark`, word for word or nearly."""
-    return flag_contaminated(_documents(spark, source), _table(spark, source, "benchmark"), matching=matching).drop("text")
+    items = _table(spark, source, "benchmark")
+    return flag_contaminated(_documents(spark, source), items, matching=matching).drop("text")
 
 
 def quality_classifier(
     spark: SparkSession, source: str, threshold: float = 0.3, settings: KernelRidge = KernelRidge()
 ) -> DataFrame:
     """Score each document's quality, having learnt from the `labels` of four fifths of the ids."""
-    docs, held_out = _documents(spark, source), F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = fit_quality_model(docs.where(~held_out), _table(spark, source, "labels").where(~held_out), settings=settings)
+    docs, labels = _documents(spark, source), _table(spark, source, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = fit_quality_model(docs.where(~held_out), labels.where(~held_out), settings=settings)
     predicted = (F.col("score") >= threshold).cast("int")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -90,7 +92,9 @@ def line_dedup(spark: SparkSession, source: str, min_lines: int = 2) -> DataFram
     return remove_repeated_chunks(_documents(spark, source), min_lines=min_lines)
 
 
-def sequence_packing(spark: SparkSession, source: str, vocabulary: str | None = None, end_id: int = END_ID) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, source: str, vocabulary: str | None = None, end_id: int = END_ID
+) -> DataFrame:
     """Lay all documents out in training sequences, similar ones together, with a checksum of each piece."""
     path = vocabulary or vocabulary_path(PACKING_VOCABULARY)
     pieces = pack_documents(_documents(spark, source), path, end_id, SEQUENCE_LENGTH)

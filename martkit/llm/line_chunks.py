@@ -45,7 +45,8 @@ def remove_repeated_chunks(
     corpus = Corpus(docs, id_column, text_column)
     lines = F.when(F.col("text") != "", F.split("text", LINE_BREAK, -1)).otherwise(F.array())
 
-    chunked = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _chunks(hashes, min_lines, rolling_lines))
+    line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    chunked = let(line_hashes, lambda hashes: _chunks(hashes, min_lines, rolling_lines))
     chunks = checkpoint(corpus.texts.select("doc", F.inline(chunked)).where(F.col("size") >= min_lines))
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = checkpoint(salted_lookup(chunks, repeated, "hash", "left_semi"))

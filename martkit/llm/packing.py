@@ -57,7 +57,8 @@ def pack_documents(
     returns = "curve_key bigint, doc_tokens bigint, ids binary"
     encoded = text_function(partial(_encode, encoder, end_id), returns, text, max_bytes=TEXT_BYTES_AT_ONCE)
     ties = F.xxhash64(doc_id, text).alias("tie"), F.monotonically_increasing_id().alias("copy")
-    tokens = checkpoint(docs.select(doc_id.alias("id"), *ties, encoded.alias("doc")).select("id", "tie", "copy", "doc.*"))
+    described = docs.select(doc_id.alias("id"), *ties, encoded.alias("doc"))
+    tokens = checkpoint(described.select("id", "tie", "copy", "doc.*"))
 
     order = ("curve_key", "tie", "copy")
     ranges = Ranges(tokens.select(*order))

@@ -55,7 +55,9 @@ def margin_sql(trees: list[Split | float], features: str) -> str:
     return f"aggregate(array({', '.join(map(branch, trees))}), 0D, (total, leaf) -> total + leaf)"
 
 
-def _best_split(features: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: float) -> tuple[int, int] | None:
+def _best_split(
+    features: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: float
+) -> tuple[int, int] | None:
     """The feature and limit that lower the loss most, from one histogram of all features."""
     count, levels = features.shape[1], int(features.max(initial=0)) + 1
     cells = (features + np.arange(count) * levels).ravel()

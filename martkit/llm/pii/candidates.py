@@ -25,12 +25,14 @@ PLAIN_PATTERNS = {
     PHONE: r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+NAME, LABEL = r"[\w%+-]{1,64}+", r"[\w-]{1,63}+"
+YEAR, DAY_OR_MONTH = "(?:19|20)[0-9]{2}", "[0-3]?[0-9]"
 AT = r"(?: ?@ ?| ?[\[({](?i:at)[\])}] ?| (?i:at) )"
 DOT = r"(?:\.| ?[\[({](?i:dot|\.)[\])}] ?| (?i:dot) )"
 
 # Loose patterns, whose matches may overlap each other and the plain ones.
 GENERATORS = (
-    (EMAIL, rf"(?<![\w.%+-])[\w%+-]{{1,64}}+(?:{DOT}[\w%+-]{{1,64}}+){{0,3}}{AT}[\w-]{{1,63}}+(?:{DOT}[\w-]{{1,63}}+){{1,4}}"),
+    (EMAIL, rf"(?<![\w.%+-]){NAME}(?:{DOT}{NAME}){{0,3}}{AT}{LABEL}(?:{DOT}{LABEL}){{1,4}}"),
     (IP, rf"(?<![\w.])[0-9]{{1,3}}(?:{DOT}[0-9]{{1,3}}){{3}}(?!\w)"),
     (IP, r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     (CARD, r"(?<![\w.])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{4,5})(?!\w)"),
@@ -71,7 +73,7 @@ FORMAT_COUNTS = {
     "leading zero": r"^\(?0",
     "card issuer": "^(?:4|5[1-5]|3[04678]|6)",
     "three, three, four": "(?:^|[^0-9])[2-9][0-9]{2}[^0-9]{1,2}[0-9]{3}[^0-9][0-9]{4}$",
-    "date": r"^(?:(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9]|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2})\b",
+    "date": rf"^(?:{YEAR}(?:[./-]{DAY_OR_MONTH}){{2}}|(?:{DAY_OR_MONTH}[./-]){{2}}{YEAR})\b",
     "years": r"\b(?:1[89]|20)[0-9]{2}\b",
     "thousands": "^[1-9][0-9]{0,2}(?:[ .][0-9]{3})+$",
     "decimals": r"(?:^|[ +(])[0-9]+\.[0-9]+(?: |$)",
@@ -161,4 +163,5 @@ def _features(match: Column) -> Column:
         after.rlike(rf"(?iU)^ ?(?:{UNITS})(?!\w)"),
         before.rlike("[0-9][ ./:-]?$") | after.rlike("^[./:-][0-9]"),
     ]
-    return F.array(*[flag.cast("int") for flag in flags], *[_count(value, pattern) for pattern in FORMAT_COUNTS.values()])
+    counts = [_count(value, pattern) for pattern in FORMAT_COUNTS.values()]
+    return F.array(*[flag.cast("int") for flag in flags], *counts)

@@ -84,9 +84,9 @@ AMBIGUOUS = {
 DECOYS = (
     *("20##-0%-1#", "1#.0%.19##", "0%/1#/20##", "0%.0%.20##", "20##-0%-1# 1#:3#:2#", "19##-20##", "(19##-19##)"),
     *("20## 20## 20##", "#.#######", "%#.###### %#.####", "+#.######", "0.########", "% ### ###", "%#.###.###.###"),
-    *("# # # # # # # #", "1# %# 1# %# #", "1#########", "1############", "#######", "978-#-###-#####-#", "978##########"),
+    *("# # # # # # # #", "1# %# 1# %# #", "1#########", "1############", "#######", "978##########"),
     *("4##############?", "4### #### #### ###?", "52##-####-####-###?", "37############?", "4#################?"),
-    *("#### #### #### #### #### ####", "+% ### ###", "+%# #### #### #### ####", "#####-####"),
+    *("#### #### #### #### #### ####", "+% ### ###", "+%# #### #### #### ####", "#####-####", "978-#-###-#####-#"),
     *("9##.%#.1##.%", "1#.#.7##.1#", "1##.1##.%#.4##", "1#:3#:2#", "^^:^^:^^:^^:^^:^^", "#:#:#", "a::b#", "#::#"),
     *("~~~~ at ~~~~~.~~~~~", "~~~~~~ at #.##", "~~~ @ ##.##", "~~~~~ at ~~~ dot ~~~~~~", "~~~~ at ~.~"),
 )
@@ -98,7 +98,9 @@ CUE_OPENINGS = {
     PHONE: ("Phone: ", "Call us on ", "Tel. ", "my mobile is ", "Telefon ", "Téléphone : ", "teléfono ", "Fax "),
 }
 PLAIN_OPENINGS = ("", "and then ", "It was ", "see below:\n", "und der ", "pour les ", "con el ", "| ")
-COUNTER_OPENINGS = ("Order ", "invoice no. ", "ISBN ", "Serial: ", "version ", "Total: $", "ref ", "Rechnung ", "Visit ")
+COUNTER_OPENINGS = (
+    "Order ", "invoice no. ", "ISBN ", "Serial: ", "version ", "Total: $", "ref ", "Rechnung ", "Visit ",
+)
 CLOSINGS = ("", ".", " and so on", ", thanks", "\nNext line", " oder", " |")
 UNIT_CLOSINGS = (" euros", " people", " bytes", " km", " views")
 
@@ -107,9 +109,11 @@ def annotated_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     """`count` sentences as `text`, each with the `spans` of personal data in it. They are the same on every call."""
     cases = [(None, form, PLAIN_OPENINGS + COUNTER_OPENINGS, CLOSINGS + UNIT_CLOSINGS) for form in DECOYS]
     cases += [(None, form, CUE_OPENINGS[CARD], CLOSINGS) for form in DECOYS if form.endswith("?")]
-    cases += [(None, form, CUE_OPENINGS[PHONE] + CUE_OPENINGS[IP], CLOSINGS) for form in DECOYS if set(form) & set(".:-")]
+    punctuated = [form for form in DECOYS if set(form) & set(".:-")]
+    cases += [(None, form, CUE_OPENINGS[PHONE] + CUE_OPENINGS[IP], CLOSINGS) for form in punctuated]
     for kind, forms in TELLING.items():
-        cases += [(kind, form, openings, CLOSINGS) for form in forms for openings in (PLAIN_OPENINGS, CUE_OPENINGS[kind])]
+        for openings in (PLAIN_OPENINGS, CUE_OPENINGS[kind]):
+            cases += [(kind, form, openings, CLOSINGS) for form in forms]
     for kind, forms in AMBIGUOUS.items():
         cases += [(kind, form, CUE_OPENINGS[kind], CLOSINGS) for form in forms]
         cases += [(None, form, PLAIN_OPENINGS + COUNTER_OPENINGS, CLOSINGS + UNIT_CLOSINGS) for form in forms]
@@ -135,7 +139,8 @@ def _one_of(choices: Column | Sequence[str], draw: Column) -> Column:
 
 def _filled(form: Column) -> Column:
     def drawn(symbol: Column, place: Column) -> Column:
-        return F.coalesce(*[F.when(symbol == mark, _one_of(alphabet, place)) for mark, alphabet in ALPHABETS.items()], symbol)
+        draws = [F.when(symbol == mark, _one_of(alphabet, place)) for mark, alphabet in ALPHABETS.items()]
+        return F.coalesce(*draws, symbol)
 
     def checked(value: Column) -> Column:
         miss = F.when(value.endswith("?"), 1 + F.col("id") % 9).otherwise(0)

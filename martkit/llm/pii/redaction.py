@@ -6,6 +6,7 @@ runs no Python on the executors.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,6 @@ from martkit.llm.pii.candidates import KINDS, certain_spans, proposals
 from martkit.session import checkpoint
 
 CALIBRATE_ONE_IN = 4
-BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
     # In UTF-32 a position is found without reading all that comes before it.
     def blanked(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
         def up_to_mark(span: Column, number: Column) -> Column:
             done = F.coalesce(F.get(reach, number - 1), F.lit(0))
@@ -101,7 +102,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
 
 def _outermost(spans: Column) -> Column:
     def ranked(span: Column) -> Column:
-        return F.struct(span["start"], (-span["end"]).alias("longest"), (-span["score"]).alias("best"), span.alias("span"))
+        ties = (-span["end"]).alias("longest"), (-span["score"]).alias("best")
+        return F.struct(span["start"], *ties, span.alias("span"))
 
     def thinned(ordered: Column, reach: Column) -> Column:
         def if_it_stays(span: Column, number: Column) -> Column:

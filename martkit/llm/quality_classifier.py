@@ -14,7 +14,7 @@ from string import ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.arrays import covered
@@ -119,7 +119,8 @@ def fit_quality_model(
     inverse = (vectors / (values + settings.ridge)) @ vectors.T
     weights = inverse @ equations[:, -1]
 
-    left_out = map_batches(examples, partial(_left_out, features, prior, inverse, weights), "score double, label double")
+    without_itself = partial(_left_out, features, prior, inverse, weights)
+    left_out = map_batches(examples, without_itself, "score double, label double")
     binned = left_out.groupBy(F.floor(F.tanh("score") * SCORE_BINS)).agg(F.avg("score"), F.count("*"), F.sum("label"))
     return QualityModel(features, weights, Calibration.fit(row[1:] for row in binned.collect()))
 
@@ -162,14 +163,18 @@ def _normal_equations(features: FourierFeatures, prior: float, batches: Batches)
 
 
 def _summed(shares: DataFrame) -> np.ndarray:
-    nothing = F.array().cast("array<double>")
-    total = F.aggregate(
-        F.collect_list("row"), nothing, lambda sums, row: F.zip_with(sums, row, lambda a, b: F.coalesce(a, F.lit(0)) + b)
-    )
+    """Add up each row of the matrix in a task of its own. It has one share per partition, and those are limited."""
+
+    def added(sums: Column, row: Column) -> Column:
+        return F.zip_with(sums, row, lambda so_far, value: F.coalesce(so_far, F.lit(0)) + value)
+
+    total = F.aggregate(F.collect_list("row"), F.array().cast("array<double>"), added)
     return np.array([row for _, row in sorted(shares.groupBy("n").agg(total).collect())])
 
 
-def _left_out(features: FourierFeatures, prior: float, inverse: np.ndarray, weights: np.ndarray, batches: Batches) -> Batches:
+def _left_out(
+    features: FourierFeatures, prior: float, inverse: np.ndarray, weights: np.ndarray, batches: Batches
+) -> Batches:
     """The score that each example would get from a fit without it, which for ridge has a closed form."""
     for batch in batches:
         design, labels = _design(features, batch)

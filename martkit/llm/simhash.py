@@ -64,7 +64,8 @@ def near_duplicate_groups(
     prints = checkpoint(docs.select(F.col(id_column).alias("id"), printed.alias("fingerprint")))
     links = close_fingerprints(prints, max_distance)
     roots = component_roots(links, "one", "other").withColumnRenamed("node", "fingerprint")
-    rooted = checkpoint(salted_lookup(prints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))
+    root = F.coalesce("root", "fingerprint")
+    rooted = checkpoint(salted_lookup(prints, roots, "fingerprint").withColumn("root", root))
     names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     return salted_lookup(rooted, names, "root").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 

@@ -135,7 +135,8 @@ def _fringes(matches: DataFrame, plan: Anchoring) -> DataFrame:
     ends = (F.col("first") - plan.slack, F.col("last") - plan.slack + 1)
     ranges = [F.struct(doc.alias("doc"), (end + shift).alias("first")) for doc, shift in sides for end in ends]
     starts = F.struct("first", (F.col("first") + plan.slack - 1).alias("last"))
-    return matches.select(F.inline(F.array(*ranges))).distinct().groupBy("doc").agg(F.collect_list(starts).alias("starts"))
+    distinct = matches.select(F.inline(F.array(*ranges))).distinct()
+    return distinct.groupBy("doc").agg(F.collect_list(starts).alias("starts"))
 
 
 def _anchor_starts(plan: Anchoring, words: Words, _: pa.RecordBatch) -> np.ndarray:
@@ -160,9 +161,9 @@ def _hash_runs(choose: Callable, length: int, bases: dict[str, np.uint64], batch
     for rows in (batch[part] for batch in batches for part in balanced_slices(batch["text"])):
         words = Words(rows["text"])
         starts = choose(words, rows)
-        hashes = {name: RollingHash(words.hashes, base).at(starts, length).view(np.int64) for name, base in bases.items()}
-        places = {"doc": rows["doc"].to_numpy()[words.owner[starts]], "at": words.rank[starts]}
-        held.append(pa.record_batch({**hashes, **places}))
+        hashes = [RollingHash(words.hashes, base).at(starts, length).view(np.int64) for base in bases.values()]
+        places = [rows["doc"].to_numpy()[words.owner[starts]], words.rank[starts]]
+        held.append(pa.record_batch(hashes + places, names=[*bases, "doc", "at"]))
         if sum(map(len, held)) >= GROUPED_AT_ONCE:
             yield from _salt_repeats(pa.concat_batches(held))
             held.clear()

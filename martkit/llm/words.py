@@ -86,4 +86,5 @@ def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def from_buffers(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The reverse of `buffers`, for a `kind` of string or binary."""
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(data)])
+    _, offsets = pa.array(bounds, pa.int32()).buffers()
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
