@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.logic import is_true
+from martkit.llm.corpus import quoted
 from martkit.llm.decontamination import drop_contaminated
 from martkit.llm.encoding import vocabulary_path
 from martkit.llm.jobs import END_ID, PACKING_VOCABULARY, SEQUENCE_LENGTH
@@ -29,13 +31,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A text that was null or empty before stays, and repeated rows stay or go together.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    others = F.struct(*[quoted(name) for name in docs.columns if name != "text"])
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others.alias("others")))
     is_changed = F.col("n_removed_lines") > 0
-    changes = {"text": F.col("text"), "n_chars": F.length("text")}
-    columns = {name: F.col("given")[name] for name in docs.columns}
-    for name in changes.keys() & columns.keys():
-        columns[name] = F.when(is_changed, changes[name]).otherwise(columns[name])
-    left = cleaned.where(~is_changed | (F.col("n_removed_lines") < F.col("n_lines")))
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(is_changed, F.length("text")).otherwise(columns["n_chars"])
+    left = cleaned.where(~is_true(is_changed & (F.col("text") == "")))
     return left.select(*[column.alias(name) for name, column in columns.items()])
 
 
