@@ -131,7 +131,7 @@ def _typed(value: Any, kind: Any, base: Any = None) -> Any:
         return dataclasses.replace(base, **fields) if has_base else kind(**fields)
     container, contents = get_origin(kind) or kind, get_args(kind) or (None,)
     if container is Mapping:
-        return {name: _typed(item, contents[-1]) for name, item in dict(value).items()}
+        return {contents[0](name): _typed(item, contents[-1]) for name, item in dict(value).items()}
     if container in (tuple, Sequence):
         return tuple(_typed(item, contents[0]) for item in (value if isinstance(value, list) else [value]))
     if isinstance(kind, type) and type(value) is not kind:

@@ -50,7 +50,8 @@ WITH keyed(model, parts) AS (
 )
 SELECT model, rule,
        CASE WHEN rule = 'accepted_values' AND model IN ('dim_tours', 'agg_bookings_tour_category_monthly')
-            THEN 'SUPPRESSED' WHEN failures IS NULL THEN 'NA' WHEN failures = 0 THEN 'PASS' ELSE 'DEVIATES' END AS status,
+            THEN 'SUPPRESSED'
+            WHEN failures IS NULL THEN 'NA' WHEN failures = 0 THEN 'PASS' ELSE 'DEVIATES' END AS status,
        failures, avg((failures = 0)::INT) OVER (PARTITION BY model) AS model_pass_rate,
        avg((failures = 0)::INT) OVER () AS pass_rate
 FROM (SELECT model, unnest((SELECT list(DISTINCT rule) FROM found)) AS rule FROM test_mart_layer GROUP BY model)

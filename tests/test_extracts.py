@@ -45,7 +45,8 @@ def test_seeds_are_sorted_anonymised_and_the_same_on_a_rerun(spark, awkward, tar
     hashes = {
         hashed for (hashed,) in tuples(run_sql(with_uses("-- uses: id_hashes\nSELECT h FROM id_hashes"), awkward))
     }
-    assert {int(record["customer_id"]) for record in seeds["bookings"] + seeds["care_tickets"]} <= hashes | {NO_CUSTOMER}
+    pseudonyms = {int(record["customer_id"]) for record in seeds["bookings"] + seeds["care_tickets"]}
+    assert pseudonyms <= hashes | {NO_CUSTOMER}
 
     for _, group in groupby(seeds["supplier_history"], lambda record: record["supplier_id"]):
         starts, ends = zip(*[(record["valid_from"], record["valid_to"]) for record in group])
