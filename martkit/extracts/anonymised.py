@@ -60,7 +60,7 @@ def bookings_of_known_tours(bookings: DataFrame, tours: DataFrame, salt: str = "
 def suppliers_by_destination(accounts: DataFrame, tours: DataFrame, destinations: DataFrame) -> DataFrame:
     """Each known supplier once for each known destination where it has tours, with a masked address."""
     served = tours.select("supplier_id", "destination_id").distinct()
-    served = lookup(served, destinations.select("destination_id"), "destination_id", "left_semi")
+    served = salted_lookup(served, destinations.select("destination_id"), "destination_id", "left_semi", origin=tours)
     return lookup(served, accounts.withColumnRenamed("user_id", "supplier_id"), "supplier_id", "inner").select(
         "supplier_id",
         F.col("company_name").alias("supplier_name"),

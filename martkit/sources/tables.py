@@ -200,3 +200,5 @@ def publish(*drafts: Draft) -> None:
     """Swap in all drafts or none. Their tables must have the same home."""
     changes = [swaps.Swap(draft.table._name, draft.folder.name, draft.files) for draft in drafts]
     swaps.swap(drafts[0].table._home, changes)
+    for draft in drafts:
+        draft.discard()
