@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -48,17 +50,24 @@ class Corpus:
             self._rows = docs.withColumn(self._number, F.col(id_column).cast("bigint"))
         else:
             self._rows = _numbered(docs, F.col(id_column), text, self._number)
-        texts = self._once(self._rows.select(self._number, text)).toDF("doc", "text")
-        # Inner joins would add this filter by themselves. With it in all of them, they share one shuffle of the texts.
-        self.texts = texts.where(F.col("doc").isNotNull())
-
-    def attach(self, results: DataFrame) -> DataFrame:
-        """Every row of the table with the columns of `results`, which has one row per `doc` at most."""
+        # Joins share one shuffle of the texts only if they read them by the very same plan. So there is no needless
+        # alias, which Spark drops in some, and there is the filter that it adds to others.
+        is_as_wanted = (text_column, dict(docs.dtypes).get(text_column)) == ("text", "string")
+        texts = self._once(self._rows.select(self._number, "text" if is_as_wanted else text.alias("text")))
+        self.texts = texts.withColumnRenamed(self._number, "doc").where("doc IS NOT NULL")
+
+    def attach(self, results: DataFrame, finish: Callable[[Column], Column] = lambda fields: fields) -> DataFrame:
+        """Every row of the table with the columns of `results`, which has one row per `doc` at most.
+
+        `finish` turns the struct of those columns into another, after the join. A Python function belongs there:
+        Spark forgets how its rows were partitioned, and would shuffle them again.
+        """
         name = unused_name(self._rows, "fields")
         fields = F.struct(*[column for column in results.columns if column != "doc"])
         packed = results.select(F.col("doc").alias(self._number), fields.alias(name))
         join = DataFrame.join if self._has_own_numbers else lookup
-        return _unpacked(join(self._rows, packed, self._number, "left").drop(self._number), name)
+        joined = join(self._rows, packed, self._number, "left").drop(self._number)
+        return _unpacked(joined.withColumn(name, finish(F.col(name))), name)
 
     def without(self, dropped: DataFrame, once: bool = False) -> DataFrame:
         """The rows whose `doc` isn't in `dropped`; with `once`, a single row for each document."""

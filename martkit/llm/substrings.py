@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.arrays import GOLDEN, MIXERS, RollingHash, bounds_of, covered, mix, occurrences
@@ -99,10 +99,13 @@ def remove_repeated_substrings(
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "last")).alias("starts"))
     )
-    returns = "text string, n_words bigint, n_removed bigint"
-    cut = text_function(partial(_cut, plan.window), returns, F.col("text"), F.col("starts"))
-    results = corpus.texts.join(repeats, "doc", "left").select("doc", cut.alias("cut")).select("doc", "cut.*")
-    return corpus.attach(results.withColumnRenamed("text", text_column))
+
+    def cut(fields: Column) -> Column:
+        returns = "text string, n_words bigint, n_removed bigint"
+        done = text_function(partial(_cut, plan.window), returns, fields["text"], fields["starts"])
+        return F.struct(done["text"].alias(text_column), *[done[name].alias(name) for name in ("n_words", "n_removed")])
+
+    return corpus.attach(corpus.texts.join(repeats, "doc", "left"), cut)
 
 
 def _links(texts: DataFrame, choose: Callable, length: int, bases: dict[str, np.uint64]) -> DataFrame:
