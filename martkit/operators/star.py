@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import named
-from martkit.operators.joins import lookup, salted_lookup
+from martkit.operators.joins import salted_lookup
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Star:
         own = [name for name in by if name not in attributes]
         totals = self.facts.groupBy(*own, *extra_keys).agg(*named(measures))
         for dimension in needed:
-            totals = lookup(totals, dimension.rows(), dimension.key)
+            totals = salted_lookup(totals, dimension.rows(), dimension.key, origin=self.facts)
         if extra_keys:
             return totals.groupBy(*by).agg(*named({name: F.sum(name) for name in measures}))
         return totals.select(*by, *measures)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martkit.functions.logic import is_true
 from martkit.functions.times import END_OF_TIME, instant
 from martkit.operators.frames import expand_range, stacked
-from martkit.operators.joins import as_of_join, lookup
+from martkit.operators.joins import as_of_join, lookup, salted_lookup
 from martkit.operators.ordered import following, max_before, row_number, running_sum, scan
 from martkit.session import checkpoint
 
@@ -104,11 +104,11 @@ def _timeline(versions: DataFrame, key: str, version: Column) -> DataFrame:
     questions = (
         edges.where(~F.col("_since").eqNullSafe(F.col("_next")))
         .withColumn("_level", _levels(F.when(has_to_ask, F.col("_position")).otherwise(1)))
-        .withColumn("_block", F.expr("shiftright(_position, _level)"))
+        .withColumn("_cell", F.struct(key, "_level", F.expr("shiftright(_position, _level)").alias("_block")))
     )
     winner = F.when(F.col("_sign") > 0, F.col("_version")).otherwise(F.col("_best"))
     return (
-        lookup(questions, _best_per_block(edges, key), [key, "_level", "_block"])
+        salted_lookup(questions, _best_per_block(edges, key), "_cell")
         .groupBy(key, "_since", "_open")
         .agg(F.max(winner).alias("_winner"))
     )
@@ -126,7 +126,7 @@ def _best_per_block(edges: DataFrame, key: str) -> DataFrame:
         ranges.withColumn("_level", _levels(F.col("_to") - F.col("_from")))
         .where(first <= last)
         .withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
-        .groupBy(key, "_level", "_block")
+        .groupBy(F.struct(key, "_level", "_block").alias("_cell"))
         .agg(F.max("_version").alias("_best"))
     )
 
