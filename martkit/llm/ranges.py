@@ -14,17 +14,19 @@ SAMPLES_PER_RANGE = 24
 
 
 class Ranges:
-    """Ranges of about equally many of `keys`, one for each shuffle partition, ordered by all their columns.
+    """Ranges of `keys`, ordered by all their columns: of about `size` rows, or else one per shuffle partition.
 
     A bounded sample places the cuts. It decides how even the ranges are, never a result. Let the last column
     tell rows apart, so that cuts can fall inside a hot key.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
-        wanted = SAMPLES_PER_RANGE * min(MAX_RANGES, shuffle_partitions(keys.sparkSession))
-        sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0)
-        ordered = sample.repartition(1).sortWithinPartitions(*keys.columns).take(2 * wanted)
-        cuts = ordered[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    def __init__(self, keys: DataFrame, size: int | None = None) -> None:
+        rows, cuts = keys.count(), []
+        if rows > (size or 0):
+            ranges = rows // size + 1 if size else shuffle_partitions(keys.sparkSession)
+            wanted = SAMPLES_PER_RANGE * min(MAX_RANGES, ranges)
+            sample = keys.sample(min(1.0, wanted / rows), seed=0).repartition(1).sortWithinPartitions(*keys.columns)
+            cuts = sample.take(2 * wanted)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
         self.count = len(cuts) + 1
         self._names = keys.columns
         self._cuts = literal_structs(dict(keys.dtypes), cuts)

@@ -4,6 +4,7 @@ With its labels reversed, `www.example.net` is `net.example.www.`, so a host and
 interval of keys, and any two intervals are nested or apart. URLs and rules are sorted together into ranges, a
 rule going to every range that its interval meets. A sweep through each range keeps a stack of the rule hosts
 that enclose the present key, and holds no other rules. Nothing is broadcast, and a hot host spans many ranges.
+If a host has too many rules to hold, paths are cut into bands, each of which is swept by itself.
 """
 
 from __future__ import annotations
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 
 from martkit.llm.batches import Batches, map_batches
 from martkit.llm.ranges import Ranges
+from martkit.operators.frames import union_all
+from martkit.operators.joins import with_parent
+from martkit.session import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+RULES_PER_HOST = 200_000
 LEAST_TIE = -(1 << 63)
 ADDED = ("host", "path", "rule", "verdict")
 
@@ -36,30 +41,43 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     A null URL, or one without `://`, has an empty host and path. Every row is returned, repeated ones too, and the
     four columns replace any of their names. A rule without host or verdict is ignored; a null path is empty.
     """
-    url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
+    stated = checkpoint(
+        rules.dropna(subset=["host", "verdict"])
+        .select(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+        .distinct()
+    )
+    crowded = stated.groupBy("host").count().where(F.col("count") > RULES_PER_HOST)
+    bands = Ranges(with_parent(stated, "host", crowded).select("path"), RULES_PER_HOST)
+
+    url = F.make_valid_utf8(F.coalesce(F.col(url_column).cast("string"), F.lit("")))
     host, path = _lower(F.regexp_extract(url, HOST_AND_PATH, 1)), F.regexp_extract(url, HOST_AND_PATH, 2)
     # The input partition tells copies of a URL apart, and is the same when a task is run again.
     tie = F.xxhash64(url, F.spark_partition_id())
     asked = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"), tie.alias("tie"))
-    asked = asked.withColumn("key", _key(F.col("host")))
+    asked = asked.withColumns({"key": _key(bands.of(F.col("path"))), "is_page": F.lit(True)})
     ranges = Ranges(asked.select("key", "tie"))
 
-    # The keys that start with "net." end before "net/".
-    key, beyond = F.col("key"), F.regexp_replace("key", r"\.\z", "/")
-    met = F.sequence(*[ranges.of(end, F.lit(LEAST_TIE)) for end in (key, beyond)])
-    stated = rules.dropna(subset=["host", "verdict"]).select(
-        _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
-    )
-    merged = asked.withColumns({"range": ranges.of(key, F.col("tie")), "is_page": F.lit(True)}).unionByName(
-        stated.withColumns({"key": _key(F.col("host")), "is_page": F.lit(False)}).withColumn("range", F.explode(met)),
-        allowMissingColumns=True,
-    )
+    placed = asked.withColumn("range", ranges.of(F.col("key"), F.col("tie"))).drop("tie")
+    merged = union_all([placed, _placed_rules(stated, bands, ranges)])
     returns = merged.select("page", "host", "path").schema.toNullable().add("rule", "string").add("verdict", "string")
-    judged = map_batches(ranges.sort(merged.drop("tie"), "range", "key", "is_page"), partial(_sweep, default), returns)
+    judged = map_batches(ranges.sort(merged, "range", "key", "is_page"), partial(_sweep, default), returns)
     own = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in ADDED]
     return judged.select(*own, *ADDED)
 
 
+def _placed_rules(rules: DataFrame, bands: Ranges, ranges: Ranges) -> DataFrame:
+    """A copy of each rule for every band that its paths meet, and every range that its hosts meet there."""
+    # No text has the byte FF in it, and the keys that start with "net." end before "net/".
+    paths = F.col("path"), F.concat("path", F.lit(b"\xff").cast("string"))
+    keys = F.col("key"), F.regexp_replace("key", r"\.\z", "/")
+    return (
+        rules.withColumn("band", F.explode(F.sequence(*map(bands.of, paths))))
+        .withColumns({"key": _key(F.col("band")), "is_page": F.lit(False)})
+        .withColumn("range", F.explode(F.sequence(*[ranges.of(key, F.lit(LEAST_TIE)) for key in keys])))
+        .drop("band")
+    )
+
+
 @dataclass
 class _HostRules:
     """The verdicts of one rule host, by path."""
@@ -107,5 +125,5 @@ def _lower(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
-def _key(host: Column) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), "."), F.lit("."))
+def _key(band: Column) -> Column:
+    return F.format_string("%d %s.", band, F.array_join(F.reverse(F.split("host", r"\.", -1)), "."))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from martkit.llm import url_filter
 from martkit.llm.jobs import URL_RULES
 from martkit.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tests.llm.support import assert_working_names_untouched, with_working_names
@@ -20,7 +22,9 @@ def rules(spark, rows):
     return frame(spark, "host string, path string, verdict string", list(rows))
 
 
-def test_the_sweep_agrees_with_trying_every_rule(spark, configure):
+@pytest.mark.parametrize("rules_per_host", [1000, 4])
+def test_the_sweep_agrees_with_trying_every_rule(spark, configure, monkeypatch, rules_per_host):
+    monkeypatch.setattr(url_filter, "RULES_PER_HOST", rules_per_host)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     dice = random.Random(0)
 
