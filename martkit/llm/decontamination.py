@@ -2,7 +2,8 @@
 
 An item that may have k errors is split into k + 1 pieces, of which at least one must occur unchanged. Rolling
 hashes find the exact hits of all pieces in one pass, and Myers' bit-parallel algorithm measures the edit distance
-around each hit ("A fast bit-vector algorithm for approximate string matching", 1999). No text is shuffled.
+around each hit ("A fast bit-vector algorithm for approximate string matching", 1999). The same hits also
+reveal a long passage of an item whose rest is missing. No text is shuffled.
 
 Texts are compared as sequences of words: runs of letters and digits, or single ideographs, after NFKC and case
 folding. Punctuation and spacing make no difference.
@@ -36,6 +37,7 @@ UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x2000
 
 MATCHES = pa.schema({"doc": pa.int64(), "item": pa.string(), "item_words": pa.int64(), "distance": pa.int64()})
 BYTES_PER_ITEM = 200
+IN_PART = -1
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,14 @@ class Matching:
         error_percent: The edits allowed per 100 words of the item, rounded down.
         min_words: A shorter item turns up in prose by chance, so it only matches a document with no more words
             than it and its allowed errors.
+        passage_words: So many consecutive words of an item give it away too, as when a question comes without its
+            answer or an earlier step has cut lines out. With None, only the edit distance counts.
         block_bytes: About so much of the benchmark is broadcast at once. Each block takes a pass over the corpus.
     """
 
     error_percent: int = 20
     min_words: int = 8
+    passage_words: int | None = 13
     block_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
@@ -67,8 +72,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """A row for each row of `docs` and each of the `items` (`item_id`, `text`) that it holds.
 
-    The columns are the document's id, `item_id`, `item_words` and the least edit `distance`. For odd rows, see
-    `flag_contaminated`.
+    The columns are the document's id, `item_id`, `item_words` and the least edit `distance`, which is null if
+    the document has only a passage of the item. For odd rows, see `flag_contaminated`.
     """
     corpus = Corpus(docs.select(id_column, text_column), id_column, text_column)
     names = items.select("item_id", F.sha2(F.col("text").cast("string"), 256).alias("item")).distinct()
@@ -140,9 +145,12 @@ class PieceIndex:
         self.sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
         self._words, self._bounds = np.concatenate([words for words, _ in parts]), bounds_of(self.sizes)
         self._budgets = self.sizes * matching.error_percent // 100
-        self._min_words = matching.min_words
+        self._matching = matching
 
         pieces = np.where(self.sizes > 0, self._budgets + 1, 0)
+        if matching.passage_words:
+            # Where few errors are allowed, it takes more pieces for every passage to hold a whole one.
+            pieces = np.maximum(pieces, -(-self.sizes // ((matching.passage_words + 1) // 2)))
         item = owners(bounds_of(pieces))
         rank = np.arange(len(item)) - bounds_of(pieces)[item]
         start, end = (cut * self.sizes[item] // pieces[item] for cut in (rank, rank + 1))
@@ -157,7 +165,7 @@ class PieceIndex:
         self._may_hit[hashes >> self._shift] = True
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
-        """The text, item and distance of every match."""
+        """The text, item and distance of every match. The distance is `IN_PART` if only a passage matches."""
         words, bounds = _word_hashes(texts)
         for text, hits in groupby(sorted(self._hits(words, bounds)), key=lambda hit: hit[0]):
             own, alignments = words[bounds[text] : bounds[text + 1]], defaultdict(set)
@@ -168,6 +176,8 @@ class PieceIndex:
                 distance = self._verify(item, own, sorted(starts))
                 if distance <= self._budgets[item]:
                     yield text, item, distance
+                elif self._matching.passage_words and any(self._has_passage(item, own, start) for start in starts):
+                    yield text, item, IN_PART
 
     def _hits(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The text and position of every exact hit, with the range of the pieces that it equals."""
@@ -186,7 +196,7 @@ class PieceIndex:
         """The item's least distance around the places where hits let it start, if that is within its budget."""
         pattern, budget = self._words[self._bounds[item] : self._bounds[item + 1]].tolist(), int(self._budgets[item])
         least, symbols = len(pattern), set(pattern)
-        if len(pattern) < self._min_words and len(text) > len(pattern) + budget:
+        if len(pattern) < self._matching.min_words and len(text) > len(pattern) + budget:
             return least
         for first, stop in _merged((max(start - budget, 0), start + len(pattern) + budget) for start in starts):
             region = text[first:stop].tolist()
@@ -194,6 +204,12 @@ class PieceIndex:
                 least = min(least, least_distance(pattern, region))
         return least
 
+    def _has_passage(self, item: int, text: np.ndarray, start: int) -> bool:
+        """Whether enough words in a row are equal when the item is laid over the text from `start` on."""
+        first, stop, shift = max(start, 0), min(start + self.sizes[item], len(text)), self._bounds[item] - start
+        are_equal = text[first:stop] == self._words[first + shift : stop + shift]
+        return bytes([True] * self._matching.passage_words) in are_equal.tobytes()
+
 
 def _matches(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The columns of `MATCHES`, in which an item goes by the digest of its text."""
@@ -213,8 +229,8 @@ def _matches(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFram
 def _search(index: Broadcast[PieceIndex], batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in balanced_slices(batch["text"])):
         text, item, distance = np.array(list(index.value.search(rows["text"])), np.int64).reshape(-1, 3).T
-        columns = [rows["doc"].take(text), index.value.names.take(item), index.value.sizes[item], distance]
-        yield pa.record_batch(columns, schema=MATCHES)
+        columns = [rows["doc"].take(text), index.value.names.take(item), index.value.sizes[item]]
+        yield pa.record_batch([*columns, pa.array(distance, mask=distance == IN_PART)], schema=MATCHES)
 
 
 def _merged(regions: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -38,7 +39,14 @@ def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
     assert least_distance(pattern, text) == table_distance(pattern, text)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(error_percent=35, block_bytes=1500)])
+def passages(words: list, length: int | None) -> set[tuple]:
+    return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)} if length else set()
+
+
+@pytest.mark.parametrize(
+    "matching",
+    [Matching(), Matching(error_percent=35, passage_words=None, block_bytes=1500), Matching(0, passage_words=6)],
+)
 def test_matches_equal_those_from_comparing_every_pair(spark, matching):
     dice, vocabulary = random.Random(0), prose("vocabulary", 9).split()
     tests = [dice.choices(vocabulary, k=length) for length in (8, 9, 10, 14, 15, 21, 33, 70)]
@@ -49,12 +57,13 @@ def test_matches_equal_those_from_comparing_every_pair(spark, matching):
             place = dice.randrange(len(words))
             words[place : place + dice.randint(0, 1)] = dice.choices(vocabulary, k=dice.randint(0, 1))
         texts.append(dice.choices(vocabulary, k=dice.choice([0, 20])) + words + vocabulary[: dice.choice([0, 9])])
-    distances = {(d, t): table_distance(test, text) for d, text in enumerate(texts) for t, test in enumerate(tests)}
-    expected = [
-        (doc, test, len(tests[test]), distance)
-        for (doc, test), distance in distances.items()
-        if distance <= len(tests[test]) * matching.error_percent // 100
-    ]
+    expected = []
+    for (doc, text), (number, test) in product(enumerate(texts), enumerate(tests)):
+        distance = table_distance(test, text)
+        if distance <= len(test) * matching.error_percent // 100:
+            expected.append((doc, number, len(test), distance))
+        elif passages(test, matching.passage_words) & passages(text, matching.passage_words):
+            expected.append((doc, number, len(test), None))
     docs = documents(spark, enumerate(map(" ".join, texts)))
     assert bag(benchmark_matches(docs, items(spark, list(map(" ".join, tests))), matching=matching)) == bag(expected)
     assert len(expected) > 75
