@@ -115,6 +115,8 @@ class Encoder:
         places[places < 0] = len(self._known) + np.arange(len(new))
         self._known_ids = pa.concat_arrays([self._known_ids, *self._encode_new(new)])
         self._known = pa.concat_arrays([self._known, new])
+        # The allocator would hold on to the earlier, slightly smaller copies of these two.
+        pa.default_memory_pool().release_unused()
         return self._known_ids.take(places), coded.indices, bounds
 
     def _encode_new(self, parts: pa.Array) -> Iterator[pa.ListArray]:
