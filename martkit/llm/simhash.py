@@ -24,7 +24,7 @@ from martkit.llm.corpus import Corpus
 from martkit.llm.words import SPACE, Words
 from martkit.operators.components import component_roots
 from martkit.operators.joins import salted_lookup
-from martkit.session import checkpoint
+from martkit.session import checkpoint, shuffle_partitions
 
 SEED = 42
 
@@ -134,7 +134,10 @@ def _keyed(distinct: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray
                 keys, prints = keys_of(batch["fingerprint"][first : first + KEYED_AT_ONCE].to_numpy())
                 yield pa.record_batch({"key": keys, "fingerprint": prints})
 
-    return map_batches(distinct, with_keys, "key bigint, fingerprint bigint")
+    # Rows multiply here, so their partitions must not be merged for being small. A shuffle by the plain
+    # fingerprint would be dropped as redundant.
+    dealt = distinct.repartition(shuffle_partitions(distinct.sparkSession), F.xxhash64("fingerprint"))
+    return map_batches(dealt, with_keys, "key bigint, fingerprint bigint")
 
 
 def _blanked_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
