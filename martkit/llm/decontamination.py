@@ -3,7 +3,7 @@
 An item that may have k errors is split into k + 1 pieces, of which at least one must occur unchanged. Rolling
 hashes find the exact hits of all pieces in one pass, and Myers' bit-parallel algorithm measures the edit distance
 around each hit ("A fast bit-vector algorithm for approximate string matching", 1999). The same hits also
-reveal a long passage of an item whose rest is missing. No text is shuffled.
+reveal a long passage of an item whose rest is missing. The search shuffles no text.
 
 Texts are compared as sequences of words: runs of letters and digits, or single ideographs, after NFKC and case
 folding. Punctuation and spacing make no difference.
