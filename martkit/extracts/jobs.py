@@ -77,17 +77,15 @@ def sample_seed_extract(
     counts the written rows of each sampled id.
     """
     sources, target = Sources(spark, source), output_folder(spark, target)
-    samples = sampling.draw_profiles(sources, profiles)
 
-    def write(seed: tuple[str, str]) -> DataFrame:
-        profile, table = seed
+    def write(seed: tuple[str, str, DataFrame]) -> DataFrame:
+        profile, table, rows = seed
         export = CsvExport(spark, f"{target}/{profile}/{table}", home=target)
-        written = seeds.write_seed(table, samples[profile][table], export, settings.hash_salt)
+        written = seeds.write_seed(table, rows, export, settings.hash_salt)
         columns = {"profile": F.lit(profile), "table_name": F.lit(table), "sampled_id": id_column(table)}
         return written.select(*named(columns))
 
-    wanted = [(profile, table) for profile, tables in samples.items() for table in tables]
-    ids = union_all(in_parallel(spark, write, wanted, settings.threads))
+    ids = union_all(in_parallel(spark, write, sampling.draw_profiles(sources, profiles), settings.threads))
     return ids.groupBy(*ids.columns).agg(F.count("*").alias("row_count"))
 
 

@@ -1,9 +1,9 @@
-"""Repeatable samples of related tables. Kept ids stay in Spark and reach child tables through semi joins."""
+"""Repeatable samples of related tables. Kept ids stay in Spark and reach child tables through joins."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from operator import and_
 
@@ -69,20 +69,23 @@ SLICE_LINKS = {
 
 def draw_profiles(
     sources: Mapping[str, DataFrame], profiles: Mapping[str, Sequence[Draw]]
-) -> dict[str, dict[str, DataFrame]]:
-    """For each profile, the kept rows of each table. Chains that differ only in their divisors share their scans."""
+) -> Iterator[tuple[str, str, DataFrame]]:
+    """Each profile and table with its kept rows, as soon as they are drawn.
+
+    Chains that differ only in their divisors share their scans.
+    """
     alike = defaultdict(list)
     for name, chain in profiles.items():
         alike[tuple(replace(step, divisor=1) for step in chain)].append(name)
-    samples = {}
     for names in alike.values():
-        drawn = _draw_together(sources, [profiles[name] for name in names])
-        for number, name in enumerate(names):
-            samples[name] = {table: rows.where(F.col(KEPT)[number]).drop(KEPT) for table, rows in drawn.items()}
-    return samples
+        for table, rows in _draw_together(sources, [profiles[name] for name in names]):
+            for number, name in enumerate(names):
+                yield name, table, rows.where(F.col(KEPT)[number]).drop(KEPT)
 
 
-def _draw_together(sources: Mapping[str, DataFrame], chains: Sequence[Sequence[Draw]]) -> dict[str, DataFrame]:
+def _draw_together(
+    sources: Mapping[str, DataFrame], chains: Sequence[Sequence[Draw]]
+) -> Iterator[tuple[str, DataFrame]]:
     """The rows that any chain keeps, with a flag for each chain. Each table is scanned once, into a checkpoint."""
     drawn: dict[str, DataFrame] = {}
     for steps in zip(*chains, strict=True):
@@ -97,7 +100,7 @@ def _draw_together(sources: Mapping[str, DataFrame], chains: Sequence[Sequence[D
             both = salted_lookup(rows, parents, key, "inner").withColumn(KEPT, F.zip_with(KEPT, "_parent", and_))
             rows = both.drop("_parent").where(F.array_max(KEPT))
         drawn[step.table] = checkpoint(rows.distinct() if step.distinct else rows)
-    return drawn
+        yield step.table, drawn[step.table]
 
 
 def supplier_slice(sources: Mapping[str, DataFrame], divisor: int) -> dict[str, DataFrame]:

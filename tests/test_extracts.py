@@ -66,7 +66,7 @@ def test_a_salted_rerun_leaves_no_unsalted_pseudonym_in_the_profile(spark, awkwa
 
 def test_a_child_cant_be_drawn_before_its_parent(spark, awkward):
     with pytest.raises(ValueError, match="before its parent"):
-        sampling.draw_profiles(Sources(spark, awkward), {"orphans": [sampling.Draw("bookings", "tours")]})
+        list(sampling.draw_profiles(Sources(spark, awkward), {"orphans": [sampling.Draw("bookings", "tours")]}))
 
 
 def test_a_smaller_hash_sample_lies_within_a_larger_one(spark, awkward):
