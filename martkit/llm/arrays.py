@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # Odd multipliers: the golden ratio and the two of the SplitMix64 finaliser.
@@ -28,6 +30,12 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def continued(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Values and the bounds of their runs, from one part with all runs or from consecutive parts of a single run."""
+    values, bounds = zip(*parts, strict=True)
+    return np.concatenate(values), sum(bounds)
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of `size` places lie in at least one of the half-open ranges."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

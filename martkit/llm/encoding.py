@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from enum import Enum, auto
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -23,9 +23,9 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from martkit.llm.arrays import bounds_of, run_sums
+from martkit.llm.arrays import bounds_of, continued, run_sums
 from martkit.llm.batches import balanced_slices
-from martkit.llm.words import SPACE, Words, from_buffers
+from martkit.llm.words import SPACE, Words, from_buffers, sections
 
 MAX_VOCABULARY_BYTES = 128 << 20
 TEXT_BYTES_AT_ONCE = 4 << 20
@@ -72,14 +72,11 @@ class Encoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        ids, parts, bounds = self._look_up(texts)
-        return run_sums(ids.value_lengths().to_numpy()[parts.to_numpy()], bounds)
+        return sum(map(self._count_section, self._sections(texts)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
-        ids, parts, bounds = self._look_up(texts)
-        in_order = ids.take(parts)
-        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[bounds].astype(np.int64)
+        return continued(map(self._encode_section, self._sections(texts)))
 
     @cached_property
     def largest_id(self) -> int:
@@ -98,6 +95,18 @@ class Encoder:
     def _library(self) -> _SentencePiece | _Tokenizers:
         return LIBRARIES[self._suffix](self._vocabulary)
 
+    def _sections(self, texts: pa.Array) -> Iterator[pa.Array]:
+        return sections(texts, spans=partial(_part_spans, self.boundary))
+
+    def _count_section(self, texts: pa.Array) -> np.ndarray:
+        ids, parts, bounds = self._look_up(texts)
+        return run_sums(ids.value_lengths().to_numpy()[parts.to_numpy()], bounds)
+
+    def _encode_section(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, parts, bounds = self._look_up(texts)
+        in_order = ids.take(parts)
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[bounds].astype(np.int64)
+
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
@@ -130,17 +139,20 @@ class Encoder:
 def split(texts: pa.Array, boundary: Boundary) -> tuple[pa.Array, np.ndarray]:
     """The parts of all texts, and the bounds of each text among them."""
     words = Words(texts)
-    if boundary is Boundary.ANY_WHITE_SPACE_DROPPED:
-        starts, ends = words.starts, words.ends
-    else:
-        spaces = words.ends[:0] if boundary is Boundary.NOWHERE else _lone_spaces(words)
-        before = np.searchsorted(spaces, words.text_bounds)
-        starts = np.insert(spaces + (boundary is Boundary.SINGLE_SPACE_DROPPED), before[:-1], words.text_bounds[:-1])
-        ends = np.insert(spaces, before[1:], words.text_bounds[1:] - 1)
+    starts, ends = _part_spans(boundary, words)
     with_gaps = from_buffers(words.data, np.append(np.column_stack([starts, ends]), len(words.data)), pa.binary())
     return with_gaps.take(np.arange(0, len(with_gaps), 2)), np.searchsorted(starts, words.text_bounds)
 
 
+def _part_spans(boundary: Boundary, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    if boundary is Boundary.ANY_WHITE_SPACE_DROPPED:
+        return words.starts, words.ends
+    spaces = words.ends[:0] if boundary is Boundary.NOWHERE else _lone_spaces(words)
+    before = np.searchsorted(spaces, words.text_bounds)
+    starts = np.insert(spaces + (boundary is Boundary.SINGLE_SPACE_DROPPED), before[:-1], words.text_bounds[:-1])
+    return starts, np.insert(spaces, before[1:], words.text_bounds[1:] - 1)
+
+
 def _lone_spaces(words: Words) -> np.ndarray:
     """The spaces between two words, except after the blocks that hold Unicode's other spaces and U+2581."""
     gaps = words.ends[:-1][words.starts[1:] == words.ends[:-1] + 1]

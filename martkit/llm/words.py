@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -12,6 +13,8 @@ from martkit.llm.arrays import owners, run_sums, span_hashes
 
 TAB, NEWLINE, RETURN, SPACE = b"\t\n\r "
 
+SECTION_BYTES = 1 << 20
+
 
 class Words:
     """Positions in one buffer that holds all texts, each followed by a newline. A null text is empty.
@@ -76,6 +79,33 @@ class Words:
         return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(flags, bool)), self.text_bounds))
 
 
+def sections(
+    texts: pa.Array,
+    overlap: int = 0,
+    spans: Callable[[Words], tuple[np.ndarray, np.ndarray]] = lambda words: (words.starts, words.ends),
+) -> Iterator[pa.Array]:
+    """A slice of several texts as it is, or a single text in sections of about `SECTION_BYTES`.
+
+    Cuts fall only between words, or between the `spans` if those are given. Neighbouring sections share `overlap`
+    of them, so each run of `overlap` + 1 lies in exactly one section, and counts by text can be added up.
+    """
+    if len(texts) != 1 or texts.null_count:
+        yield texts
+        return
+    data, _ = buffers(texts)
+    reach = SECTION_BYTES
+    while reach < len(data):
+        starts, ends = spans(Words(_one_text(data[:reach])))
+        # The last span may run on beyond the reach.
+        whole = len(starts) - 1
+        if whole > overlap:
+            yield _one_text(data[: ends[whole - 1]])
+            data, reach = data[starts[whole - overlap] :], SECTION_BYTES
+        else:
+            reach *= 2
+    yield _one_text(data)
+
+
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an array of strings or binaries, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())
@@ -88,3 +118,7 @@ def from_buffers(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.
     """The reverse of `buffers`, for a `kind` of string or binary."""
     _, offsets = pa.array(bounds, pa.int32()).buffers()
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def _one_text(data: np.ndarray) -> pa.Array:
+    return from_buffers(data, np.array([0, len(data)]), pa.binary())
