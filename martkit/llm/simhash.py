@@ -21,7 +21,7 @@ from martkit.llm import golay
 from martkit.llm.arrays import bounds_of, mix
 from martkit.llm.batches import Batches, map_batches, text_function
 from martkit.llm.corpus import Corpus
-from martkit.llm.words import SPACE, Words
+from martkit.llm.words import SPACE, Words, sections
 from martkit.operators.components import component_roots
 from martkit.operators.joins import salted_lookup
 from martkit.session import checkpoint, shuffle_partitions
@@ -107,7 +107,12 @@ def close_fingerprints(prints: DataFrame, max_distance: int = 3, max_bucket: int
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    words = Words(texts)
+    leads = sum(_bit_leads(shingle_words, Words(section)) for section in sections(texts, shingle_words - 1))
+    return pa.array(np.packbits(leads > 0, bitorder="little").view("<i8"))
+
+
+def _bit_leads(shingle_words: int, words: Words) -> np.ndarray:
+    """For each text and bit, the shingles whose hash has it set less those whose hash has not."""
     stays = ~words.is_space
     stays[words.ends] = True
     spaced = np.where(words.is_space, np.uint8(SPACE), words.data)[stays].tobytes().lower()
@@ -119,12 +124,11 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     hashes = np.fromiter((xxh64_intdigest(spaced[start:end], SEED) for start, end in spans), "<u8", len(first))
 
     # Counting the values of each byte of the hashes takes eight passes, where counting bits would take 64.
-    cells = words.owner[first] * 256
+    cells, texts = words.owner[first] * 256, len(words.counts)
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
-    tallies = (np.bincount(cells + byte, minlength=256 * len(texts)) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    tallies = (np.bincount(cells + byte, minlength=256 * texts) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
     ones = np.hstack([tally.reshape(-1, 256) @ bits for tally in tallies])
-    shingles = np.bincount(words.owner[first], minlength=len(texts))
-    return pa.array(np.packbits(2 * ones > shingles[:, None], bitorder="little").view("<i8"))
+    return 2 * ones - np.bincount(words.owner[first], minlength=texts)[:, None]
 
 
 def _keyed(distinct: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
