@@ -24,9 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.arrays import RollingHash, bounds_of, owners, span_hashes
+from martkit.llm.arrays import RollingHash, bounds_of, continued, owners, span_hashes
 from martkit.llm.batches import Batches, balanced_slices, map_batches
 from martkit.llm.corpus import Corpus
+from martkit.llm.words import sections
 from martkit.operators.frames import union_all
 from martkit.operators.joins import lookup
 from martkit.session import checkpoint
@@ -38,6 +39,7 @@ UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x2000
 MATCHES = pa.schema({"doc": pa.int64(), "item": pa.string(), "item_words": pa.int64(), "distance": pa.int64()})
 BYTES_PER_ITEM = 200
 IN_PART = -1
+PROBED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -181,16 +183,19 @@ class PieceIndex:
 
     def _hits(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The text and position of every exact hit, with the range of the pieces that it equals."""
-        rolling, owner = RollingHash(words), owners(bounds)
-        room = bounds[owner + 1] - np.arange(len(words))
-        for length in self._lengths:
-            starts = np.flatnonzero(room >= length)
-            hashes = rolling.at(starts, length)
-            passed = self._may_hit[hashes >> self._shift]
-            first, stop = (np.searchsorted(self._hashes, hashes[passed], side) for side in ("left", "right"))
-            text = owner[starts[passed]]
-            found = np.column_stack([text, starts[passed] - bounds[text], first, stop])
-            yield from map(tuple, found[first < stop].tolist())
+        for skipped in range(0, len(words), PROBED_AT_ONCE):
+            rolling = RollingHash(words[skipped : skipped + PROBED_AT_ONCE + max(self._lengths, default=0)])
+            moved = bounds - skipped
+            owner = owners(moved.clip(0, PROBED_AT_ONCE))
+            room = moved[owner + 1] - np.arange(len(owner))
+            for length in self._lengths:
+                starts = np.flatnonzero(room >= length)
+                hashes = rolling.at(starts, length)
+                passed = self._may_hit[hashes >> self._shift]
+                first, stop = (np.searchsorted(self._hashes, hashes[passed], side) for side in ("left", "right"))
+                text = owner[starts[passed]]
+                found = np.column_stack([text, starts[passed] - moved[text], first, stop])
+                yield from map(tuple, found[first < stop].tolist())
 
     def _verify(self, item: int, text: np.ndarray, starts: list[int]) -> int:
         """The item's least distance around the places where hits let it start, if that is within its budget."""
@@ -245,6 +250,10 @@ def _merged(regions: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all folded words, and the bounds of each text among them."""
+    return continued(map(_section_hashes, sections(texts)))
+
+
+def _section_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
     folded = [unicodedata.normalize("NFKC", text).casefold() + " " for text in decoded]
     points = np.frombuffer("".join(folded).encode("utf-32-le"), "<u4")
