@@ -27,6 +27,7 @@ from martkit.session import checkpoint
 
 HASHED_DIMENSIONS, CURVE_DIMENSIONS, CURVE_BITS = 512, 4, 15
 ID_TYPE = np.dtype("<u4")
+COUNTED_AT_ONCE = 1 << 20
 
 PIECE_NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "curve_key")
 
@@ -83,8 +84,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
 def curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The position on the curve of each document, from the square roots of its hashed token counts."""
     slots = (mix(np.arange(int(ids.max()) + 1)) % HASHED_DIMENSIONS).astype(np.int16)
-    cells = owners(bounds) * HASHED_DIMENSIONS + slots.take(ids)
-    counts = np.bincount(cells, minlength=(len(bounds) - 1) * HASHED_DIMENSIONS).reshape(-1, HASHED_DIMENSIONS)
+    counts = np.zeros((len(bounds) - 1, HASHED_DIMENSIONS), np.int64)
+    for first in range(0, len(ids), COUNTED_AT_ONCE):
+        owner = owners((bounds - first).clip(0, COUNTED_AT_ONCE))
+        cells = owner * HASHED_DIMENSIONS + slots.take(ids[first : first + COUNTED_AT_ONCE])
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
     points = np.sqrt(counts / np.diff(bounds)[:, None]) @ _projection()
     return hilbert_keys(((np.tanh(points) + 1) / 2 * ((1 << CURVE_BITS) - 1)).astype(np.int64), CURVE_BITS)
 
