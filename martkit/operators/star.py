@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.frames import named
 from martkit.operators.joins import salted_lookup
+from martkit.session import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,16 @@ class Star:
             rows = salted_lookup(rows, dimension.rows(), dimension.key, origin=self.facts)
         return rows.select(*columns)
 
+    def select_shuffled(self, shuffle: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        """As `select`, partitioned by a `shuffle` on the facts' own columns.
+
+        Broadcast joins leave rows where they are. So while the dimensions are small, the shuffle comes first and
+        doesn't carry their attributes.
+        """
+        if all(fits_broadcast(dimension.rows()) for dimension in self._needed(columns)):
+            return replace(self, facts=shuffle(self.facts)).select(*columns)
+        return shuffle(self.select(*columns))
+
     def aggregate(self, by: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
         """Counts and sums of the facts' own columns, by any columns and attributes.
 

@@ -19,6 +19,7 @@ if TYPE_CHECKING:
     from martkit.plans.warehouse import Warehouse
 
 VIEW, TABLE = "view", "table"
+BY_CHECKOUT_MONTH = Partitioning.by_month("checkout_date")
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class Model:
         parents: The models that it is made from, which are built before it.
         settings: The names of the settings that shape its rows, beside those of its parents.
         star: For a fact, its rows and dimensions apart, so that readers of a few columns can skip joins.
+        gathered: Its rows gathered by partition, if it has a cheaper way than to shuffle those of `query`.
     """
 
     name: str
@@ -40,6 +42,7 @@ class Model:
     settings: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     star: Callable[[Warehouse], Star] | None = None
+    gathered: Callable[[Warehouse], DataFrame] | None = None
 
 
 def booking_star(w: Warehouse) -> Star:
@@ -144,8 +147,9 @@ MARTS = [
         TABLE,
         lambda w: w["bookings_enriched"],
         parents=("bookings_enriched",),
-        partitioning=Partitioning.by_month("checkout_date"),
+        partitioning=BY_CHECKOUT_MONTH,
         star=booking_star,
+        gathered=lambda w: booking_star(w).select_shuffled(BY_CHECKOUT_MONTH.gather, *facts.BOOKING_FACT_COLUMNS),
     ),
     Model(
         "fct_bookings_snapshot",

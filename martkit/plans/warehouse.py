@@ -16,7 +16,7 @@ from martkit.quality.checks import RESULT_SCHEMA, WARN, Check, Relationship, run
 from martkit.session import Result, in_parallel, output_folder
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.catalog import Sources
-from martkit.sources.tables import Partitioning, Table, publish
+from martkit.sources.tables import Draft, Partitioning, Table, publish
 
 log = logging.getLogger(__name__)
 
@@ -102,9 +102,10 @@ class Warehouse:
 
     def materialize(self, name: str) -> DataFrame:
         """Store a table model, replacing any earlier table, and offer any model to SQL under its name."""
-        rows = self.compute(name)
-        if MODELS[name].materialized == TABLE:
-            rows, self._stored[name] = self.table(name).overwrite(rows), self.table(name)
+        if model_named(name).materialized == TABLE:
+            publish(self._stage(name))
+            self._stored[name] = self.table(name)
+        rows = self[name]
         rows.createOrReplaceTempView(name)
         return rows
 
@@ -129,7 +130,7 @@ class Warehouse:
         drafts, before = [], dict(self._stored)
         try:
             for name in names:
-                drafts.append(self.table(name).stage(self.compute(name)))
+                drafts.append(self._stage(name))
                 self._stored[name] = drafts[-1].as_table()
             yield
         except Exception:
@@ -167,6 +168,11 @@ class Warehouse:
     def in_parallel(self, work: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
         return in_parallel(self.spark, work, names, self.settings.threads)
 
+    def _stage(self, name: str) -> Draft:
+        if gathered := model_named(name).gathered:
+            return self.table(name).stage(gathered(self), gathered=True)
+        return self.table(name).stage(self.compute(name))
+
     def _settings_of(self, name: str) -> dict[str, str]:
         fields = [field for each in (name, *ancestors(name)) for field in MODELS[each].settings]
         return {field: str(getattr(self.settings, field)) for field in sorted(fields)}

@@ -47,6 +47,10 @@ class Partitioning:
     def label(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.name, F.expr(self.expression))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` so that a small partition makes one file and a large one is split over many tasks."""
+        return self.label(rows).hint("rebalance", self.name).select(*rows.columns)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -102,12 +106,15 @@ class Table:
         depth = 2 if self.notes().get("partitioning") else 1
         return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/", -depth))
 
-    def stage(self, rows: DataFrame, load: int | None = None) -> Draft:
-        """Write `rows` aside, to take the place of the whole table once they are published."""
+    def stage(self, rows: DataFrame, load: int | None = None, gathered: bool = False) -> Draft:
+        """Write `rows` aside, to take the place of the whole table once they are published.
+
+        Rows that are already `gathered` by partition aren't shuffled again.
+        """
         self.resume()
         loads = [] if load is None else [*self.notes().get("loads", []), load]
         notes = {"schema": rows.schema.jsonValue(), "partitioning": self.partitioning and asdict(self.partitioning)}
-        return self._write(rows, None, None, {**notes, "loads": loads})
+        return self._write(rows, None, None, {**notes, "loads": loads}, gathered)
 
     def overwrite(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Replace the whole table by `rows`, and return them as stored."""
@@ -159,21 +166,23 @@ class Table:
         paths = [self.path] if files is None else [f"{self.path}/{name}" for name in files]
         return reader.schema(schema).option("basePath", self.path).load(paths), columns
 
-    def _write(self, rows: DataFrame, kept: DataFrame | None, files: Sequence[str] | None, notes: dict) -> Draft:
+    def _write(
+        self, rows: DataFrame, kept: DataFrame | None, files: Sequence[str] | None, notes: dict, gathered: bool = False
+    ) -> Draft:
         folder = NewFolder(self.spark, f"{self._home.path}/{swaps.STAGING}", f"{posixpath.basename(self._name)}-")
         if files != [] or not rows.isEmpty():
-            self._save(folder, rows, kept, notes["partitioning"] and Partitioning(**notes["partitioning"]))
+            layout = notes["partitioning"] and Partitioning(**notes["partitioning"])
+            added = layout.gather(rows) if layout and not gathered else rows
+            self._save(folder, added if kept is None else added.unionByName(kept), layout)
         notes = {**notes, "loads": notes["loads"][-REMEMBERED_LOADS:], **self._new_notes}
         folder.create_text(swaps.NOTES, json.dumps(notes))
         return Draft(self, folder, files)
 
-    def _save(self, folder: Folder, rows: DataFrame, kept: DataFrame | None, layout: Partitioning | None) -> None:
+    def _save(self, folder: Folder, rows: DataFrame, layout: Partitioning | None) -> None:
         if layout is None:
-            self._configure_writer((rows if kept is None else rows.unionByName(kept)).write).save(folder.path)
+            self._configure_writer(rows.write).save(folder.path)
             return
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        labelled = layout.label(rows).hint("rebalance", layout.name)
-        labelled = labelled if kept is None else labelled.unionByName(layout.label(kept))
+        labelled = layout.label(rows)
         self._configure_writer(labelled.write).partitionBy(layout.name).save(folder.path)
         if not folder.count("*=*"):
             # Other readers learn the columns of an empty table from an empty file.

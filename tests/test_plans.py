@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from martkit.cli import all_jobs
 from martkit.metrics.jobs import answer_metric_request
 from martkit.metrics.semantic import Filter, MetricRequest
+from martkit.plans.models import MODELS
 from martkit.plans.warehouse import Warehouse
 from martkit.quality.audit import SOURCE_STANDARD
 from martkit.quality.checks import run_checks
+from tests.support import bag
 
 
 @pytest.fixture
@@ -58,6 +61,20 @@ def test_bookings_are_added_up_before_they_meet_their_tours(spark, awkward, plan
     assert "destinations" not in plan
 
 
+@pytest.mark.parametrize(
+    ("broadcast_limit", "top_down"),
+    [("10m", "BroadcastHashJoin.*BroadcastHashJoin.*REBALANCE"), (-1, "REBALANCE.*Join.*Join")],
+)
+def test_the_fact_is_gathered_by_month_before_its_joins_if_those_are_broadcast(
+    spark, awkward, target, plan_of, configure, broadcast_limit, top_down
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    warehouse = Warehouse(spark, awkward, target)
+    assert re.search(top_down, plan_of(MODELS["fct_bookings"].gathered(warehouse)), re.DOTALL)
+    assert bag(warehouse.materialize("fct_bookings")) == bag(warehouse.compute("fct_bookings"))
+    assert {len(list(month.glob("part-*"))) for month in Path(target).glob("fct_bookings/checkout_month=*")} == {1}
+
+
 def test_the_snapshot_status_reaches_the_scan(spark, awkward, plan_of):
     assert "EqualTo(booking_status,confirmed)" in plan_of(Warehouse(spark, awkward)["fct_bookings_snapshot"])
 
