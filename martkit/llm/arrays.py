@@ -12,6 +12,8 @@ MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+ROLLED_AT_ONCE = 1 << 18
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, and where the last one ends."""
@@ -38,15 +40,38 @@ def continued(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarra
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of `size` places lie in at least one of the half-open ranges."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
+    steps, one = np.zeros(size + 1, np.int32), np.int32(1)
+    np.add.at(steps, starts, one)
+    np.subtract.at(steps, ends, one)
+    return np.cumsum(steps[:size], dtype=np.int32) > 0
 
 
 def equal_runs(ordered: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal values."""
-    is_bound = np.ones(len(ordered) + 1, bool)
-    is_bound[1:-1] = ordered[1:] != ordered[:-1]
-    return np.flatnonzero(is_bound)
+    return np.flatnonzero(_run_edges(ordered))
+
+
+def repeated_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, whether it occurs more than once, and whether it has occurred before."""
+    order = np.argsort(keys)
+    is_edge = _run_edges(keys[order])
+    has_twin = ~(is_edge[:-1] & is_edge[1:])
+    order = order[has_twin]
+    repeats = np.zeros(len(keys), bool)
+    repeats[order] = True
+    again = repeats.copy()
+    again[np.minimum.reduceat(order, np.flatnonzero(is_edge[:-1][has_twin]))] = False
+    return repeats, again
+
+
+def equal_to_marked(keys: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """For each key, whether it or an equal one is `marked`."""
+    order = np.argsort(keys)
+    runs = np.cumsum(_run_edges(keys[order])[:-1], dtype=np.int32)
+    has_mark, found = np.zeros(len(keys) + 1, bool), np.empty(len(keys), bool)
+    has_mark[runs[marked[order]]] = True
+    found[order] = has_mark[runs]
+    return found
 
 
 def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,3 +116,27 @@ class RollingHash:
 
     def at(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         return (self._sums[starts + length] - self._sums[starts]) * self._shifts[starts]
+
+
+def window_hashes(values: np.ndarray, is_start: np.ndarray, length: int) -> np.ndarray:
+    """The rolling hash of the `length` values from each flagged start, worked out block by block."""
+    hashes, done = np.empty(np.count_nonzero(is_start), np.uint64), 0
+    for first in range(0, len(is_start), ROLLED_AT_ONCE):
+        starts = np.flatnonzero(is_start[first : first + ROLLED_AT_ONCE])
+        rolling = RollingHash(values[first : first + ROLLED_AT_ONCE + length])
+        hashes[done : done + len(starts)] = rolling.at(starts, length)
+        done += len(starts)
+    return hashes
+
+
+def in_windows(size: int, is_start: np.ndarray, length: int) -> np.ndarray:
+    """Which of `size` places lie among the `length` from a flagged start."""
+    starts = np.flatnonzero(is_start)
+    return covered(size, starts, starts + length)
+
+
+def _run_edges(ordered: np.ndarray) -> np.ndarray:
+    """Before each value and after the last, whether a run of equal values starts or ends there."""
+    is_edge = np.ones(len(ordered) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    return is_edge

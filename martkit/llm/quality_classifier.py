@@ -14,14 +14,14 @@ from string import ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.arrays import covered
 from martkit.llm.batches import Batches, map_batches, text_function
 from martkit.llm.calibration import Calibration
 from martkit.llm.repetition import SYMBOLS, repeated_lines, repeated_ngrams
-from martkit.llm.words import Words
+from martkit.llm.words import Outline
 from martkit.operators.joins import lookup
 from martkit.session import checkpoint
 
@@ -127,20 +127,15 @@ def fit_quality_model(
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of `STATISTICS` numbers for each text. None depends on a word list, so they serve any language."""
-    words = Words(texts)
+    _, line_chars = repeated_lines(texts)
+    lines = pc.count_substring(texts, "\n").fill_null(0).to_numpy() + 1
+    words = Outline(texts, BYTE_CLASSES)
     count, chars = np.maximum(words.counts, 1), words.per_text(words.chars)
-    (_, singles, again), (_, triples, _) = repeated_ngrams(words, (1, 3))
-    _, line_chars = repeated_lines(words)
-    word_flags = (
-        words.chars == 1,
-        words.chars <= 3,
-        words.chars > 12,
-        covered(len(words), singles[again], singles[again] + 1),
-        covered(len(words), triples, triples + 3),
-    )
-    sizes = [words.counts, chars / count, words.counts / words.count_bytes(b"\n")]
+    (_, _, seen_before), (_, in_repeated_triple, _) = repeated_ngrams(words, (1, 3))
+    word_flags = (words.chars == 1, words.chars <= 3, words.chars > 12, seen_before, in_repeated_triple)
+    sizes = [words.counts, chars / count, words.counts / lines]
     of_words = [words.per_text(flags) / count for flags in word_flags]
-    of_chars = [found / np.maximum(chars, 1) for found in (line_chars, *map(words.count_bytes, BYTE_CLASSES))]
+    of_chars = [found / np.maximum(chars, 1) for found in (line_chars, *words.byte_counts.values())]
     return np.column_stack([*np.log1p(sizes), *of_words, *of_chars])
 
 

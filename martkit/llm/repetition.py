@@ -12,15 +12,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.arrays import RollingHash, bounds_of, covered, mix, occurrences, span_hashes
+from martkit.llm.arrays import in_windows, repeated_keys, window_hashes
 from martkit.llm.batches import struct_array, text_function
 from martkit.llm.corpus import with_fields
-from martkit.llm.words import NEWLINE, Words
+from martkit.llm.words import Outline
 
 SYMBOLS = b"#*$%&|<>"
+SPACES_IN_LINES = " \t\v\f\r"
 BASE_WINDOW = 3
 
 
@@ -67,30 +69,28 @@ def drop_repetitive(
     return docs.where(_judgement(F.col(text_column), rules)["kept"])
 
 
-def repeated_ngrams(words: Words, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """By rising n, the starts of the n-grams that occur twice in their text, and which are not the first time.
+def repeated_ngrams(words: Outline, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By rising n, which words lie in an n-gram that occurs twice in their text, and which in one that came before.
 
     An n-gram can only repeat if its beginning does, so each length looks at what the last one left.
     """
-    rolling, salts, starts = RollingHash(words.hashes), mix(np.arange(len(words.counts))), np.arange(len(words))
+    repeats = np.ones(len(words), bool)
     for length in sorted(set(lengths)):
-        starts = starts[words.room[starts] >= length]
-        counts, is_first = occurrences(rolling.at(starts, length) + salts[words.owner[starts]])
-        starts = starts[counts > 1]
-        yield length, starts, ~is_first[counts > 1]
+        may_repeat = repeats[: words.windows(length)]
+        repeats, again = np.zeros((2, len(may_repeat)), bool)
+        repeats[may_repeat], again[may_repeat] = repeated_keys(window_hashes(words.hashes, may_repeat, length))
+        yield length, in_windows(len(words), repeats, length), in_windows(len(words), again, length)
 
 
-def repeated_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def repeated_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how many lines with a word equal an earlier line, and the characters in their words."""
-    ends = np.flatnonzero(words.data == NEWLINE)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    owner = np.searchsorted(words.text_bounds, starts, "right") - 1
-    word_bounds = np.searchsorted(words.starts, np.append(starts, len(words.data)))
-    _, is_first = occurrences(span_hashes(words.data, starts, ends) + mix(owner))
-    again = ~is_first & (np.diff(word_bounds) > 0)
-    chars = np.diff(bounds_of(words.chars)[word_bounds])
-    texts = len(words.counts)
-    return np.bincount(owner[again], minlength=texts), np.bincount(owner[again], chars[again], texts)
+    split = pc.split_pattern(texts, "\n")
+    lines, owner = split.flatten(), split.value_parent_indices().to_numpy()
+    _, again = repeated_keys(owner * len(lines) + lines.dictionary_encode().indices.to_numpy())
+    lines, owner = lines.filter(again), owner[again]
+    spaces = sum(pc.count_substring(lines, space).to_numpy() for space in SPACES_IN_LINES)
+    chars = pc.utf8_length(lines).to_numpy() - spaces
+    return np.bincount(owner[chars > 0], minlength=len(texts)), np.bincount(owner, chars, len(texts))
 
 
 def _judgement(text: Column, rules: RepetitionRules) -> Column:
@@ -106,16 +106,14 @@ def _limits(rules: RepetitionRules) -> dict[str, float]:
 
 
 def _judge(rules: RepetitionRules, texts: pa.Array) -> pa.StructArray:
-    words = Words(texts)
-    word_chars = words.per_text(words.chars)
-    dup_lines, line_chars = repeated_lines(words)
-    repeated_chars = [line_chars]
-    for length, starts, again in repeated_ngrams(words, [BASE_WINDOW, *rules.max_ngram_shares]):
+    dup_lines, line_chars = repeated_lines(texts)
+    words = Outline(texts, [SYMBOLS])
+    word_chars, repeated_chars = words.per_text(words.chars), [line_chars]
+    for length, repeats, again in repeated_ngrams(words, [BASE_WINDOW, *rules.max_ngram_shares]):
         if length == BASE_WINDOW:
-            repeat_words = words.per_text(covered(len(words), starts, starts + length))
+            repeat_words = words.per_text(repeats)
         if length in rules.max_ngram_shares:
-            inside = covered(len(words), starts[again], starts[again] + length)
-            repeated_chars.append(words.per_text(words.chars * inside))
+            repeated_chars.append(words.per_text(words.chars * again))
 
     limits = _limits(rules)
     shares = {name: chars / np.maximum(word_chars, 1) for name, chars in zip(limits, repeated_chars, strict=True)}
@@ -123,7 +121,7 @@ def _judge(rules: RepetitionRules, texts: pa.Array) -> pa.StructArray:
     return struct_array(
         n_words=words.counts,
         word_chars=word_chars,
-        n_symbols=words.count_bytes(SYMBOLS),
+        n_symbols=words.byte_counts[SYMBOLS],
         n_dup_lines=dup_lines,
         n_repeat_words=repeat_words,
         base_failed=base_failed,

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martkit.llm.arrays import owners, run_sums, span_hashes
+from martkit.llm.arrays import mix, owners, run_sums, span_hashes
 
 TAB, NEWLINE, RETURN, SPACE = b"\t\n\r "
 
@@ -24,9 +24,11 @@ class Words:
         text_bounds: The bounds of each text in `data`, with its added newline.
         starts, ends: The bytes of each word.
         bounds: The bounds of each text among the words.
+        skipped: For a section of a text, the number of words before it.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, skipped: int = 0) -> None:
+        self.skipped = skipped
         nothing, newline = pa.array([b"", b"\n"], pa.large_binary())
         ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(b""), nothing, newline)
         self.data, self.text_bounds = buffers(ended)
@@ -51,7 +53,7 @@ class Words:
     @cached_property
     def rank(self) -> np.ndarray:
         """For each word, the number of words before it in its text."""
-        return np.arange(len(self)) - np.repeat(self.bounds[:-1], self.counts)
+        return np.arange(len(self)) - np.repeat(self.bounds[:-1] - self.skipped, self.counts)
 
     @cached_property
     def room(self) -> np.ndarray:
@@ -79,11 +81,63 @@ class Words:
         return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(flags, bool)), self.text_bounds))
 
 
-def sections(
-    texts: pa.Array,
-    overlap: int = 0,
-    spans: Callable[[Words], tuple[np.ndarray, np.ndarray]] = lambda words: (words.starts, words.ends),
-) -> Iterator[pa.Array]:
+class Outline:
+    """Whole texts at twelve bytes a word, for comparing each with itself. A long one is read in sections.
+
+    Attributes:
+        hashes: A hash of each word and the number of its text, so that equal runs lie within one text.
+        chars: The length of each word in code points.
+        bounds, counts: The bounds of each text among the words, and its number of words.
+        byte_counts: For each of the `byte_classes`, which hold no white space, its bytes in each text.
+    """
+
+    def __init__(self, texts: pa.Array, byte_classes: Sequence[bytes] = ()) -> None:
+        salts, hashes, chars = mix(np.arange(len(texts))), [], []
+        self.bounds = np.zeros(len(texts) + 1, np.int64)
+        self.byte_counts = {wanted: np.zeros(len(texts), np.int64) for wanted in byte_classes}
+        for words in word_sections(texts):
+            hashes.append(words.hashes ^ np.repeat(salts, words.counts))
+            chars.append(words.chars.astype(np.int32))
+            self.bounds += words.bounds
+            for wanted in self.byte_counts:
+                self.byte_counts[wanted] += words.count_bytes(wanted)
+        self.hashes, self.chars, self.counts = np.concatenate(hashes), np.concatenate(chars), np.diff(self.bounds)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def windows(self, length: int) -> int:
+        """The number of runs of `length` words, counting those that span texts and so equal no other."""
+        return max(len(self) - length + 1, 0)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Add up a number or flag of each word."""
+        return run_sums(values, self.bounds)
+
+
+Spans = Callable[[Words], tuple[np.ndarray, np.ndarray]]
+
+
+def bare_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    return words.starts, words.ends
+
+
+def spaced_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each word together with the white space after it."""
+    next_starts = np.append(words.starts, len(words.data))[1:]
+    return words.starts, np.minimum(next_starts, np.repeat(words.text_bounds[1:] - 1, words.counts))
+
+
+def word_sections(texts: pa.Array, overlap: int = 0, spans: Spans = bare_words) -> Iterator[Words]:
+    """The words of each of the `sections`, ranked as in the whole text. `spans` gives one span for each word."""
+    skipped = 0
+    for section in sections(texts, overlap, spans):
+        words = Words(section, skipped)
+        skipped += len(words) - overlap
+        yield words
+
+
+def sections(texts: pa.Array, overlap: int = 0, spans: Spans = bare_words) -> Iterator[pa.Array]:
     """A slice of several texts as it is, or a single text in sections of about `SECTION_BYTES`.
 
     Cuts fall only between words, or between the `spans` if those are given. Neighbouring sections share `overlap`
