@@ -74,16 +74,6 @@ def equal_to_marked(keys: np.ndarray, marked: np.ndarray) -> np.ndarray:
     return found
 
 
-def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, how often it occurs and whether this is its first occurrence."""
-    order = np.argsort(keys)
-    bounds = equal_runs(keys[order])
-    counts, is_first = np.empty(len(keys), np.int64), np.zeros(len(keys), bool)
-    counts[order] = np.repeat(np.diff(bounds), np.diff(bounds))
-    is_first[np.minimum.reduceat(order, bounds[:-1])] = True
-    return counts, is_first
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     mixed = values.astype(np.uint64) + GOLDEN

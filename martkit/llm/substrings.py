@@ -16,7 +16,7 @@ repeat is missed although no group is ever paired up. Equality is that of hashes
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,10 +26,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.arrays import GOLDEN, MIXERS, RollingHash, bounds_of, covered, mix, occurrences
+from martkit.llm.arrays import (
+    GOLDEN,
+    MIXERS,
+    RollingHash,
+    bounds_of,
+    continued,
+    covered,
+    equal_to_marked,
+    in_windows,
+    mix,
+    repeated_keys,
+    run_sums,
+    window_hashes,
+)
 from martkit.llm.batches import Batches, balanced_slices, map_batches, struct_array, text_function
 from martkit.llm.corpus import Corpus
-from martkit.llm.words import Words, from_buffers
+from martkit.llm.words import Outline, Words, from_buffers, spaced_words, word_sections
 from martkit.session import checkpoint, dropping_shuffles
 
 # Perfect difference sets by period: the smallest covers there are.
@@ -148,21 +161,20 @@ def _anchor_starts(plan: Anchoring, words: Words, _: pa.RecordBatch) -> np.ndarr
 
 
 def _fringe_starts(plan: Anchoring, words: Words, rows: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(_listed(words, rows["starts"]) & (words.room >= plan.window))
+    return np.flatnonzero(_listed(rows["starts"], words.bounds, words.skipped) & (words.room >= plan.window))
 
 
-def _listed(words: Words, ranges: pa.ListArray) -> np.ndarray:
-    """Which words lie in the ranges listed for their text."""
+def _listed(ranges: pa.ListArray, bounds: np.ndarray, skipped: int = 0) -> np.ndarray:
+    """Which words lie in the ranges listed for their text, of which the first `skipped` words are left out."""
     owner = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy())
-    first, last = (field.to_numpy() for field in ranges.flatten().flatten())
-    start, end = (words.bounds[owner] + np.clip(rank, 0, words.counts[owner]) for rank in (first, last + 1))
-    return covered(len(words), start, end)
+    first, last = (field.to_numpy() - skipped for field in ranges.flatten().flatten())
+    start, end = (bounds[owner] + np.clip(rank, 0, np.diff(bounds)[owner]) for rank in (first, last + 1))
+    return covered(bounds[-1], start, end)
 
 
 def _hash_runs(choose: Callable, length: int, bases: dict[str, np.uint64], batches: Batches) -> Batches:
     held: list[pa.RecordBatch] = []
-    for rows in (batch[part] for batch in batches for part in balanced_slices(batch["text"])):
-        words = Words(rows["text"])
+    for rows, words in _sections_of_rows(batches, overlap=length - 1):
         starts = choose(words, rows)
         hashes = [RollingHash(words.hashes, base).at(starts, length).view(np.int64) for base in bases.values()]
         places = [rows["doc"].to_numpy()[words.owner[starts]], words.rank[starts]]
@@ -174,31 +186,52 @@ def _hash_runs(choose: Callable, length: int, bases: dict[str, np.uint64], batch
         yield from _salt_repeats(pa.concat_batches(held))
 
 
+def _sections_of_rows(batches: Batches, overlap: int) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for rows in (batch[part] for batch in batches for part in balanced_slices(batch["text"])):
+        for words in word_sections(rows["text"], overlap):
+            yield rows, words
+
+
 def _salt_repeats(runs: pa.RecordBatch) -> Batches:
     """Give the keys that repeat among `runs` a salt of their own, and send only the first under the plain key too.
 
     A passage in a third of all documents then reaches its key's task once per batch, not once per copy.
     """
     keys = runs["key"].to_numpy()
-    counts, is_first = occurrences(keys)
-    salt = mix(runs["doc"].to_numpy()[:1]).view(np.int64) | 1
-    yield runs.set_column(0, "key", pa.array(np.where(counts > 1, keys ^ salt, keys)))
-    yield runs.filter(is_first & (counts > 1))
+    repeats, again = repeated_keys(keys)
+    doc, at = (runs[name].to_numpy()[:1].view(np.uint64) for name in ("doc", "at"))
+    salt = mix(mix(doc) + at).view(np.int64) | 1
+    yield runs.set_column(0, "key", pa.array(np.where(repeats, keys ^ salt, keys)))
+    yield runs.filter(repeats & ~again)
 
 
 def _cut(window: int, texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
-    """Remove the listed windows and their copies in the same text, which may be linked only to each other."""
-    words = Words(texts)
-    starts = np.flatnonzero((words.room >= window) & repeats.is_valid().to_numpy(zero_copy_only=False)[words.owner])
-    keys = RollingHash(words.hashes).at(starts, window) + mix(words.owner[starts])
-    is_repeat = pc.is_in(keys, pa.array(keys[_listed(words, repeats)[starts]])).to_numpy(zero_copy_only=False)
-    removed = covered(len(words), starts[is_repeat], starts[is_repeat] + window)
+    removed, bounds = _removed_words(window, texts, repeats)
+    left = continued(_without(removed, words) for words in word_sections(texts, spans=spaced_words))
+    kept = pc.if_else(texts.is_valid(), from_buffers(*left, pa.string()), None)
+    return struct_array(text=kept, n_words=np.diff(bounds), n_removed=run_sums(removed, bounds))
 
-    added_newlines = words.text_bounds[1:] - 1
-    next_starts = np.minimum(np.append(words.starts, len(words.data))[1:], added_newlines[words.owner])
-    edges = np.column_stack([words.starts[removed], next_starts[removed]]).ravel()
+
+def _removed_words(window: int, texts: pa.Array, repeats: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words go, and the bounds of each text among the words.
+
+    Besides the listed windows, their copies in the same text go, which may be linked only to each other.
+    """
+    words = Outline(texts)
+    windows = words.windows(window)
+    may_go = np.repeat(repeats.is_valid().to_numpy(zero_copy_only=False), words.counts)[:windows]
+    goes = _listed(repeats, words.bounds)[:windows]
+    goes[may_go] = equal_to_marked(window_hashes(words.hashes, may_go, window), goes[may_go])
+    return in_windows(len(words), goes, window), words.bounds
+
+
+def _without(removed: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that are left of a section, and the bounds of each text in them."""
+    removed = removed[words.skipped : words.skipped + len(words)]
+    starts, ends = spaced_words(words)
+    edges = np.column_stack([starts[removed], ends[removed]]).ravel()
     stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(words.data)))
+    added_newlines = words.text_bounds[1:] - 1
     stays[added_newlines] = False
-    sizes = np.diff(words.text_bounds) - 1 - words.per_text((next_starts - words.starts) * removed)
-    kept = pc.if_else(texts.is_valid(), from_buffers(words.data[stays], bounds_of(sizes), pa.string()), None)
-    return struct_array(text=kept, n_words=words.counts, n_removed=words.per_text(removed))
+    sizes = np.diff(words.text_bounds) - 1 - run_sums((ends - starts) * removed, words.bounds)
+    return words.data[stays], bounds_of(sizes)

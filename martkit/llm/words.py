@@ -71,10 +71,6 @@ class Words:
         surplus = np.bincount(np.searchsorted(self.ends, continuations, "right"), minlength=len(self))
         return self.ends - self.starts - surplus
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Add up a number or flag of each word."""
-        return run_sums(values, self.bounds)
-
     def count_bytes(self, wanted: bytes) -> np.ndarray:
         """How many bytes of each text are among `wanted`."""
         flags = self.data.tobytes().translate(bytes(value in wanted for value in range(256)))
