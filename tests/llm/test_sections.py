@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import random
+import re
 import tracemalloc
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from martkit.llm import decontamination, packing, words
+from martkit.llm import arrays, decontamination, packing, substrings, words
 from martkit.llm.decontamination import Matching, PieceIndex
 from martkit.llm.encoding import Encoder, vocabulary_path
+from martkit.llm.quality_classifier import text_statistics
+from martkit.llm.repetition import RepetitionRules, _judge
 from martkit.llm.simhash import _fingerprints
+from martkit.llm.substrings import ANCHOR_HASHES, Anchoring
 from martkit.llm.words import sections
 from tests.llm.support import ODD_TEXTS, prose, words_of
 from tests.llm.test_simhash import ALL_BITS, simhash
@@ -22,11 +28,16 @@ from tests.llm.test_tokens import BOUNDARIES, FRAGMENTS, library
 JUMBLES = ["".join(random.Random(seed).choices(FRAGMENTS, k=seed)) for seed in range(80)]
 TEXTS = [*ODD_TEXTS, *JUMBLES, prose("long", 200, per_line=7), f"{' ' * 99}a{' ' * 99}b{' ' * 99}"]
 
+LINES = ["a b c", "a b c\r", " a  b\tc d é", "# <é> | 7", "", " \t", "la la la la la"]
+REPETITIVE = ["\n".join(random.Random(seed).choices(LINES, k=seed)) for seed in range(30)]
+RANGES = pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()}))
+
 
 @pytest.fixture(params=[5, 32])
 def short_sections(request, monkeypatch) -> None:
     monkeypatch.setattr(words, "SECTION_BYTES", request.param)
     monkeypatch.setattr(decontamination, "PROBED_AT_ONCE", request.param)
+    monkeypatch.setattr(arrays, "ROLLED_AT_ONCE", request.param)
 
 
 def alone(text: str | None) -> pa.Array:
@@ -46,6 +57,15 @@ def runs_of(text: str | None, length: int) -> list[list[str]]:
     return [found[first : first + length] for first in range(len(found) - length + 1)]
 
 
+def peak_bytes(work: Callable[[pa.Array], object], texts: pa.Array) -> int:
+    work(alone(prose("page", 1000) + "\n"))
+    tracemalloc.start()
+    work(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return peak
+
+
 @pytest.mark.parametrize("length", [1, 3])
 def test_each_run_of_words_lies_in_exactly_one_section(short_sections, length):
     for text in TEXTS:
@@ -82,15 +102,48 @@ def test_an_item_with_one_whole_piece_is_found_wherever_the_cuts_fall(short_sect
         assert list(index.search(pa.array([prose(1, before), None, edited, prose(2, 9)]))) == [(2, 0, 4)]
 
 
+def test_a_text_in_sections_measures_the_same_as_whole_among_its_copies(short_sections):
+    texts, rules = [*TEXTS, *REPETITIVE, *REPETITIVE], RepetitionRules(min_words=5)
+    assert [_judge(rules, alone(text))[0].as_py() for text in texts] == _judge(rules, pa.array(texts)).to_pylist()
+    assert [text_statistics(alone(text))[0].tolist() for text in texts] == text_statistics(pa.array(texts)).tolist()
+
+
+@pytest.mark.parametrize("window", [1, 6, 13])
+def test_anchors_and_fringes_are_those_of_the_whole_text(short_sections, monkeypatch, window):
+    monkeypatch.setattr(substrings, "_salt_repeats", lambda runs: [runs])
+    plan, listed = Anchoring.for_window(window), pa.array([[(-3, 4), (17, 40)]] * len(TEXTS), RANGES)
+    rows = pa.record_batch({"doc": range(len(TEXTS)), "text": TEXTS, "starts": listed})
+    one_by_one = [rows.slice(row, 1) for row in range(len(rows))]
+    for choose, length in ((substrings._anchor_starts, plan.anchor), (substrings._fringe_starts, window)):
+        hashed = partial(substrings._hash_runs, partial(choose, plan), length, ANCHOR_HASHES)
+        whole = pa.concat_batches(hashed([rows]))
+        assert len(whole) > 0
+        assert pa.concat_batches(hashed(one_by_one)).equals(whole)
+
+
+def test_a_window_and_its_copies_are_cut_out_wherever_the_sections_end(short_sections):
+    for text in (text for text in [*TEXTS, *REPETITIVE] if len(words_of(text)) > 4):
+        runs = runs_of(text, 3)
+        gone = {first + n for first, run in enumerate(runs) if run in runs[1:3] for n in range(3)}
+        lead, *spaced = re.split(r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D])", text)
+        kept = lead + "".join(word for place, word in enumerate(spaced) if place not in gone)
+        (found,) = substrings._cut(3, alone(text), pa.array([[(1, 2)]], RANGES)).to_pylist()
+        assert found == {"text": kept, "n_words": len(spaced), "n_removed": len(gone)}
+
+
 def test_working_memory_stays_within_a_few_times_the_text(monkeypatch):
     monkeypatch.setattr(words, "SECTION_BYTES", 1 << 14)
     monkeypatch.setattr(decontamination, "PROBED_AT_ONCE", 1 << 12)
     index, encoder, page = index_of(prose("item", 20)), encoder_of("piece_bpe_32k.model"), prose("page", 1000) + "\n"
     text = alone(page * 300)
     for work in (lambda texts: _fingerprints(3, texts), encoder.count, lambda texts: list(index.search(texts))):
-        work(alone(page))
-        tracemalloc.start()
-        work(text)
-        _, peak = tracemalloc.get_traced_memory()
-        tracemalloc.stop()
-        assert peak < 3 * text.nbytes
+        assert peak_bytes(work, text) < 3 * text.nbytes
+
+
+def test_comparing_a_text_with_itself_takes_under_64_bytes_a_word(monkeypatch):
+    monkeypatch.setattr(words, "SECTION_BYTES", 1 << 14)
+    monkeypatch.setattr(arrays, "ROLLED_AT_ONCE", 1 << 12)
+    cut = partial(substrings._cut, 13, repeats=pa.array([[(0, 900)]], RANGES))
+    for text in (prose("varied", 100_000, per_line=12), f"{prose('page', 1000)}\n" * 100):
+        for work in (partial(_judge, RepetitionRules()), text_statistics, cut):
+            assert peak_bytes(work, alone(text)) < 64 * 100_000
