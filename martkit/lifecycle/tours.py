@@ -45,6 +45,16 @@ def tour_stage_history(tour_log: DataFrame, option_log: DataFrame, reviews: Data
     instead of on every day.
     """
     spans = ownership_spans(tour_log, option_log, settings, activation_dates(reviews, settings.reviews_to_activate))
+    return _stage_runs(spans, settings)
+
+
+def history_from_spans(spans: DataFrame, reviews: DataFrame, settings: Settings) -> DataFrame:
+    """`tour_stage_history` from `ownership_spans` that are already worked out."""
+    activations = activation_dates(reviews, settings.reviews_to_activate)
+    return _stage_runs(spans.join(activations, "tour_id", "left"), settings)
+
+
+def _stage_runs(spans: DataFrame, settings: Settings) -> DataFrame:
     activated_on = F.col("activation_date")
     dormant_on = F.date_add("last_online", settings.dormant_after_days)
     churned_on = F.date_add("last_online", settings.churned_after_days)

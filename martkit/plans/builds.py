@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
+from functools import partial
 from graphlib import TopologicalSorter
+from operator import call
 
 from pyspark.sql import DataFrame, Row
 
 from martkit.operators.frames import literal_rows
-from martkit.plans.expectations import INTERMEDIATE_TESTS, MART_TESTS, STAGING_TESTS
+from martkit.plans.expectations import INTERMEDIATE_TESTS, MART_TESTS, STAGING_TESTS, checks_of
 from martkit.plans.models import INTERMEDIATE, MARTS, MODELS, STAGING, ancestors, model_named
 from martkit.plans.warehouse import Warehouse
 from martkit.quality.checks import FAIL
+from martkit.session import in_parallel
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 ANY_DEPTH = -1
@@ -27,7 +30,22 @@ MART_NAMES = tuple(model.name for model in MARTS)
 def materialize_all(warehouse: Warehouse, names: Collection[str]) -> None:
     """Materialize the named models, each after those of its parents that are named too."""
     for wave in _waves(names):
-        warehouse.in_parallel(warehouse.materialize, wave)
+        warehouse.in_parallel(lambda name: warehouse.keep_basis(name).materialize(name), wave)
+
+
+def materialize_and_test(warehouse: Warehouse, names: Collection[str]) -> list[Row]:
+    """As `materialize_all`, with the results of the models' tests.
+
+    A model is tested once all that its tests read is built, on the cores that the next models leave idle.
+    """
+    unbuilt, untested, results = set(names), list(names), []
+    for wave in (*_waves(names), []):
+        due = [name for name in untested if not unbuilt & _read_by_tests(name)]
+        steps = partial(materialize_all, warehouse, wave), partial(warehouse.test, due)
+        results += in_parallel(warehouse.spark, call, steps, warehouse.settings.threads)[1]
+        unbuilt.difference_update(wave)
+        untested = [name for name in untested if name not in due]
+    return results
 
 
 def materialize_missing(warehouse: Warehouse, names: Collection[str]) -> None:
@@ -39,8 +57,7 @@ def materialize_missing(warehouse: Warehouse, names: Collection[str]) -> None:
 def build_everything(warehouse: Warehouse) -> DataFrame:
     """Check the sources, materialize and test every model, and describe the marts as stored."""
     warehouse.sources.register()
-    materialize_all(warehouse, [model.name for model in (*MARTS, *INTERMEDIATE, *STAGING)])
-    warehouse.test(MODELS)
+    materialize_and_test(warehouse, [model.name for model in (*MARTS, *INTERMEDIATE, *STAGING)])
 
     def describe(name: str) -> tuple:
         rows = warehouse[name]
@@ -70,10 +87,10 @@ def with_dependents(selection: Collection[str], depth: int) -> list[str]:
 
 
 def refresh(warehouse: Warehouse, selection: Mapping[str, int]) -> DataFrame:
-    """Rebuild the `distances` of a selection, parents first, then test them. A failing test skips nothing."""
+    """Rebuild the `distances` of a selection, parents first, and test them. A failing test skips nothing."""
     chosen = distances(selection)
-    materialize_all(warehouse.use_stored(), chosen)
-    failing = [result.model for result in warehouse.test(chosen) if result.status == FAIL]
+    results = materialize_and_test(warehouse.use_stored(), chosen)
+    failing = [result.model for result in results if result.status == FAIL]
 
     def describe(name: str) -> tuple:
         return name, chosen[name], warehouse.star(name).facts.count(), failing.count(name)
@@ -109,6 +126,11 @@ def _decides_status(result: Row) -> bool:
     return result.status == FAIL and (result.column_name, result.test) in {(each.column, each.test) for each in own}
 
 
+def _read_by_tests(name: str) -> set[str]:
+    read = {name, *(other for check in checks_of(name) for other in check.references)}
+    return read.union(*map(ancestors, read))
+
+
 def _waves(names: Collection[str]) -> Iterator[list[str]]:
     sorter = TopologicalSorter({name: ancestors(name).intersection(names) for name in names})
     sorter.prepare()

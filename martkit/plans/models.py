@@ -32,6 +32,7 @@ class Model:
         settings: The names of the settings that shape its rows, beside those of its parents.
         star: For a fact, its rows and dimensions apart, so that readers of a few columns can skip joins.
         gathered: Its rows gathered by partition, if it has a cheaper way than to shuffle those of `query`.
+        basis: For a view, a compact but costly form of its rows, which a build works out once for all readers.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Model:
     partitioning: Partitioning | None = None
     star: Callable[[Warehouse], Star] | None = None
     gathered: Callable[[Warehouse], DataFrame] | None = None
+    basis: Callable[[Warehouse], DataFrame] | None = None
 
 
 def booking_star(w: Warehouse) -> Star:
@@ -57,6 +59,12 @@ def tour_logs(w: Warehouse) -> tuple[DataFrame, DataFrame]:
     return w["stg_tour_history"], w["stg_tour_option_bookable_history"]
 
 
+def tour_stage_history(w: Warehouse) -> DataFrame:
+    if w.keeps_basis("tour_online_daily"):
+        return tours.history_from_spans(w.basis("tour_online_daily"), w["stg_reviews"], w.settings)
+    return tours.tour_stage_history(*tour_logs(w), w["stg_reviews"], w.settings)
+
+
 def supplier_stage_spans(w: Warehouse) -> DataFrame:
     windows, tour_history = w["supplier_deactivation_windows"], w["dim_tour_lifecycle_stage_history"]
     return suppliers.supplier_stage_spans(w["stg_supplier_accounts"], windows, tour_history, w.settings)
@@ -101,9 +109,10 @@ INTERMEDIATE = [
     Model(
         "tour_online_daily",
         VIEW,
-        lambda w: online.online_days(online.ownership_spans(*tour_logs(w), w.settings)),
+        lambda w: online.online_days(w.basis("tour_online_daily")),
         parents=("stg_tour_history", "stg_tour_option_bookable_history"),
         settings=("calendar", "unbookable_ends_period"),
+        basis=lambda w: online.ownership_spans(*tour_logs(w), w.settings),
     ),
     Model(
         "supplier_deactivation_windows",
@@ -118,7 +127,7 @@ MARTS = [
     Model(
         "dim_tour_lifecycle_stage_history",
         TABLE,
-        lambda w: tours.tour_stage_history(*tour_logs(w), w["stg_reviews"], w.settings),
+        tour_stage_history,
         # It takes the online days as spans, before they are spelled out day by day.
         parents=("tour_online_daily", "stg_reviews"),
         settings=("dormant_after_days", "churned_after_days", "reviews_to_activate"),

@@ -13,7 +13,7 @@ from martkit.operators.star import Star
 from martkit.plans.expectations import checks_of
 from martkit.plans.models import MODELS, TABLE, ancestors, model_named
 from martkit.quality.checks import RESULT_SCHEMA, WARN, Check, Relationship, run_checks
-from martkit.session import Result, in_parallel, output_folder
+from martkit.session import Result, checkpoint, in_parallel, output_folder
 from martkit.settings import DEFAULTS, Settings
 from martkit.sources.catalog import Sources
 from martkit.sources.tables import Draft, Partitioning, Table, publish
@@ -47,6 +47,7 @@ class Warehouse:
         self.target = output_folder(spark, target)
         self.settings = settings
         self._stored: dict[str, Table] = {}
+        self._bases: dict[str, DataFrame] = {}
         self._uses_earlier_runs = self._accepts_any_settings = False
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -66,6 +67,19 @@ class Warehouse:
     def read(self, name: str, columns: Sequence[str]) -> DataFrame:
         return self.star(name).select(*columns)
 
+    def basis(self, name: str) -> DataFrame:
+        """The compact form of a view's rows: as kept, else computed."""
+        return self._bases[name] if self.keeps_basis(name) else model_named(name).basis(self)
+
+    def keep_basis(self, name: str) -> Warehouse:
+        """Work out a view's basis now, if it has one, so that its dependents, tests and counts needn't each do so."""
+        if basis := model_named(name).basis:
+            self._bases[name] = checkpoint(basis(self))
+        return self
+
+    def keeps_basis(self, name: str) -> bool:
+        return name in self._bases
+
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """The table of a model, which is stored with the settings that shape it, or any other in the target."""
         if name not in MODELS:

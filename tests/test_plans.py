@@ -11,11 +11,12 @@ import pytest
 from martkit.cli import all_jobs
 from martkit.metrics.jobs import answer_metric_request
 from martkit.metrics.semantic import Filter, MetricRequest
+from martkit.plans import builds
 from martkit.plans.models import MODELS
 from martkit.plans.warehouse import Warehouse
 from martkit.quality.audit import SOURCE_STANDARD
-from martkit.quality.checks import run_checks
-from tests.support import bag
+from martkit.quality.checks import Unique, run_checks
+from tests.support import bag, frame
 
 
 @pytest.fixture
@@ -110,3 +111,22 @@ def test_tests_that_count_share_one_scan_of_each_table_and_need_no_join(spark, a
     checks = {name: [rule[name] for rule in SOURCE_STANDARD.rules.values() if name in rule] for name in sources}
     plan = plan_of(run_checks(checks, lambda name, columns: sources[name].select(*columns)))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (len(sources) + 1, 2, 0)
+
+
+def test_a_refresh_reads_the_tour_logs_once_for_the_online_days_and_their_history(spark, awkward, target, plan_of):
+    warehouse = Warehouse(spark, awkward, target)
+    builds.refresh(warehouse, {"tour_online_daily": 1})
+    for name in ("tour_online_daily", "dim_tour_lifecycle_stage_history"):
+        assert "_history.parquet" not in plan_of(warehouse.compute(name))
+        assert bag(warehouse[name]) == bag(Warehouse(spark, awkward)[name])
+
+
+@pytest.mark.parametrize(
+    ("repeated", "expected"), [([], (0, 0)), ([63], (1, 2)), ([-1, -1], (1, 3)), ([-(2**63), 2**63 - 1], (2, 4))]
+)
+def test_many_ids_are_counted_one_by_one_only_if_some_repeat(spark, plan_of, repeated, expected):
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1, 2**32, None, None, *repeated]
+    rows = frame(spark, "id bigint", [(each,) for each in ids])
+    results = run_checks({"model": [Unique("id")]}, lambda name, columns: rows)
+    assert ("allowed" in plan_of(results)) == bool(repeated)
+    assert bag(results, "failures", "failing_rows") == bag([expected])

@@ -100,6 +100,24 @@ def test_a_refresh_carries_a_delivery_as_far_as_selected_and_no_further(spark, t
     assert plain_rows(f"{target}/agg_bookings_checkout_daily", "total_bookings") == bag([(1,)])
 
 
+def test_models_are_tested_during_a_build_but_never_before_what_their_tests_read(spark, awkward):
+    built, built_when_tested = set(), {}
+
+    class WatchedWarehouse(Warehouse):
+        def materialize(self, name):
+            built.add(name)
+
+        def test(self, names):
+            built_when_tested.update(dict.fromkeys(names, set(built)))
+            return list(names)
+
+    names = builds.with_dependents(["stg_bookings", "stg_suppliers"], builds.ANY_DEPTH)
+    assert bag(builds.materialize_and_test(WatchedWarehouse(spark, awkward), names)) == bag(names)
+    assert all(name in built_when_tested[name] for name in names)
+    assert {"fct_bookings", "stg_suppliers"} <= built_when_tested["agg_bookings_supplier_monthly"]
+    assert "fct_bookings" not in built_when_tested["stg_bookings"]
+
+
 def test_a_broken_business_rule_is_reported_but_fails_no_rebuild(spark, awkward, target):
     outcomes = rebuild_selected_models(spark, awkward, target, selection=("dim_suppliers_history",))
     assert bag(outcomes, "status", "failed_tests") == bag([("passed", 0)])
