@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import share_in_cents
 from martkit.functions.times import utc_date
 from martkit.marts.vocabulary import ACTIVE
 from martkit.operators.star import Dimension, Star
+from martkit.sources.tables import Partitioning
 
 BOOKING_FACT_COLUMNS = (
     "booking_id", "tour_id", "customer_id", "supplier_id", "destination_id", "booking_status", "is_cancelled",
@@ -44,18 +45,16 @@ def booking_star(
 
     Commission and payout are each cut to whole cents, so together they may miss the price by a cent.
     """
-    price, rate = F.col("total_price_in_cents"), F.col("commission_rate")
-    facts = bookings.withColumns(
-        {
-            "commission_in_cents": share_in_cents(price, rate),
-            "supplier_payout_in_cents": share_in_cents(price, 1 - rate),
-            "checkout_date": utc_date("checkout_at"),
-            "travel_date": utc_date("travel_at"),
-        }
-    )
     tour = Dimension(tours, "tour_id", BOOKED_TOUR)
     destination = Dimension(destinations, "destination_id", BOOKED_DESTINATION)
-    return Star(facts, (tour, destination))
+    return Star(bookings.withColumns(_derived_columns()), (tour, destination))
+
+
+def gathered_bookings(bookings: Star, layout: Partitioning) -> DataFrame:
+    """The booking fact gathered by partition. Columns that follow from others are worked out after the shuffle."""
+    derived = _derived_columns()
+    given = [name for name in BOOKING_FACT_COLUMNS if name not in derived]
+    return bookings.select_gathered(layout, "booking_id", given).withColumns(derived).select(*BOOKING_FACT_COLUMNS)
 
 
 def review_star(reviews: DataFrame, tours: Callable[[], DataFrame]) -> Star:
@@ -63,3 +62,13 @@ def review_star(reviews: DataFrame, tours: Callable[[], DataFrame]) -> Star:
     facts = reviews.withColumnsRenamed({"activity_id": "tour_id", "status": "review_status"})
     facts = facts.withColumn("is_active", F.col("review_status") == ACTIVE)
     return Star(facts, (Dimension(tours, "tour_id", REVIEWED_TOUR),))
+
+
+def _derived_columns() -> dict[str, Column]:
+    price, rate = F.col("total_price_in_cents"), F.col("commission_rate")
+    return {
+        "commission_in_cents": share_in_cents(price, rate),
+        "supplier_payout_in_cents": share_in_cents(price, 1 - rate),
+        "checkout_date": utc_date("checkout_at"),
+        "travel_date": utc_date("travel_at"),
+    }

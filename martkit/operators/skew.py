@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martkit.session import rows_per_slice, shuffle_partitions
 
@@ -13,6 +15,9 @@ from martkit.session import rows_per_slice, shuffle_partitions
 MAX_SLICES = 20_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
+SLICES_PER_TASK = 2
+
+TASK = "_task"
 
 
 @dataclass(frozen=True)
@@ -23,6 +28,18 @@ class SliceSample:
     per_slice: int
 
 
+@dataclass(frozen=True)
+class Deal:
+    """`rows` that each name, in the column `TASK`, the one of so many `tasks` that is to get them."""
+
+    rows: DataFrame
+    tasks: int
+
+    def send(self, rows: DataFrame) -> DataFrame:
+        """Shuffle these or other rows to their `TASK`. A join on it between such frames shuffles no more."""
+        return rows.repartitionById(self.tasks, TASK)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle by a key and its slice, into a fixed number of partitions.
 
@@ -40,3 +57,30 @@ def sample_slices(rows: DataFrame) -> SliceSample | None:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     return SliceSample(rows.sample(per_slice / slice_rows, seed=0), per_slice)
+
+
+def deal(rows: DataFrame, group: Column, key: str, salt: str) -> Deal | None:
+    """Give each of a few groups, such as months, tasks of its own by its size, unless all `rows` fit in one slice.
+
+    A key's rows in a group share a task. If they fill more than a slice, the column `salt` spreads them. A row's
+    task follows from its values alone, so it is the same in every scan.
+    """
+    group_id, key_id = F.xxhash64(group), F.xxhash64(key)
+    sample = sample_slices(rows.select(group_id.alias("group"), key_id.alias("key")))
+    if sample is None:
+        return None
+    needed = F.ceil(F.sum("count") / (SLICES_PER_TASK * sample.per_slice)).alias("tasks")
+    hot = F.collect_list(F.when(F.col("count") > sample.per_slice, F.xxhash64("group", "key"))).alias("hot")
+    groups = sorted(sample.rows.groupBy("group", "key").count().groupBy("group").agg(needed, hot).collect())
+    if not groups:
+        return None
+
+    def of_group(values: list[int]) -> Column:
+        return F.try_element_at(F.map_from_arrays(F.lit([each.group for each in groups]), F.lit(values)), group_id)
+
+    shares = [each.tasks for each in groups]
+    *firsts, tasks = accumulate(shares, initial=0)
+    is_hot = F.xxhash64(group_id, key_id).isin(list(chain.from_iterable(each.hot for each in groups)))
+    task = of_group(firsts) + F.pmod(F.hash(key, F.when(is_hot, F.col(salt))), of_group(shares))
+    # A group that the sample missed is small, so it can join any task.
+    return Deal(rows.withColumn(TASK, F.coalesce(task, F.pmod(F.hash(group), F.lit(tasks)))), tasks)

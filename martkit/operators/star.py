@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import named
-from martkit.operators.joins import salted_lookup
+from martkit.operators.joins import lookup, salted_lookup
+from martkit.operators.skew import TASK, Deal, deal
 from martkit.session import fits_broadcast
+from martkit.sources.tables import Partitioning
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,11 @@ class Dimension:
     def rows(self) -> DataFrame:
         return self.table().select(self.key, *named(self.attributes))
 
+    def sent_to(self, dealt: Deal) -> DataFrame:
+        """Its rows, once in each task whose facts name them."""
+        wanted = dealt.rows.select(self.key, TASK).distinct()
+        return dealt.send(wanted.join(self.rows(), self.key))
+
 
 @dataclass(frozen=True)
 class Star:
@@ -50,15 +57,27 @@ class Star:
             rows = salted_lookup(rows, dimension.rows(), dimension.key, origin=self.facts)
         return rows.select(*columns)
 
-    def select_shuffled(self, shuffle: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
-        """As `select`, partitioned by a `shuffle` on the facts' own columns.
+    def select_gathered(self, layout: Partitioning, fact_id: str, columns: Sequence[str]) -> DataFrame:
+        """As `select`, gathered by the partitions of a `layout` on the facts' own columns.
 
-        Broadcast joins leave rows where they are. So while the dimensions are small, the shuffle comes first and
-        doesn't carry their attributes.
+        Unless they are few, the facts are shuffled once and without attributes. A small dimension is then
+        broadcast, and a large one sends each task the rows that it needs. `fact_id` spreads the facts of a hot key.
         """
-        if all(fits_broadcast(dimension.rows()) for dimension in self._needed(columns)):
-            return replace(self, facts=shuffle(self.facts)).select(*columns)
-        return shuffle(self.select(*columns))
+        needed = self._needed(columns)
+        large = [dimension for dimension in needed if not fits_broadcast(dimension.rows())]
+        if not large:
+            return replace(self, facts=layout.gather(self.facts)).select(*columns)
+        dealt = deal(self.facts, F.expr(layout.expression), large[0].key, fact_id)
+        if dealt is None:
+            attributes = [name for name in columns if name not in self.facts.columns]
+            return layout.gather(self.select(*self.facts.columns, *attributes)).select(*columns)
+        rows = dealt.send(dealt.rows)
+        for dimension in needed:
+            if dimension in large:
+                rows = rows.join(dimension.sent_to(dealt), [dimension.key, TASK], "left")
+            else:
+                rows = lookup(rows, dimension.rows(), dimension.key)
+        return rows.select(*columns)
 
     def aggregate(self, by: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
         """Counts and sums of the facts' own columns, by any columns and attributes.

@@ -158,7 +158,7 @@ MARTS = [
         parents=("bookings_enriched",),
         partitioning=BY_CHECKOUT_MONTH,
         star=booking_star,
-        gathered=lambda w: booking_star(w).select_shuffled(BY_CHECKOUT_MONTH.gather, *facts.BOOKING_FACT_COLUMNS),
+        gathered=lambda w: facts.gathered_bookings(booking_star(w), BY_CHECKOUT_MONTH),
     ),
     Model(
         "fct_bookings_snapshot",

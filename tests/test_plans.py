@@ -16,7 +16,8 @@ from martkit.plans.models import MODELS
 from martkit.plans.warehouse import Warehouse
 from martkit.quality.audit import SOURCE_STANDARD
 from martkit.quality.checks import Unique, run_checks
-from tests.support import bag, frame
+from martkit.session import ROWS_PER_SLICE
+from tests.support import at, bag, frame, write_sources
 
 
 @pytest.fixture
@@ -76,6 +77,32 @@ def test_the_fact_is_gathered_by_month_before_its_joins_if_those_are_broadcast(
     assert {len(list(month.glob("part-*"))) for month in Path(target).glob("fct_bookings/checkout_month=*")} == {1}
 
 
+def test_many_bookings_are_shuffled_once_though_no_dimension_is_broadcast(spark, awkward, target, plan_of, configure):
+    expected = bag(Warehouse(spark, awkward)["fct_bookings"])
+    configure({ROWS_PER_SLICE: 7})
+    warehouse = Warehouse(spark, awkward, target)
+    above_bookings = plan_of(MODELS["fct_bookings"].gathered(warehouse)).split("FileScan")[0]
+    assert re.findall("Join|Exchange", above_bookings) == ["Join", "Join", "Exchange"]
+    assert "commission_in_cents" not in above_bookings.split("Exchange")[1]
+    assert bag(warehouse.materialize("fct_bookings")) == expected
+
+
+@pytest.mark.parametrize("hot_tour", [1, None])
+def test_gathering_spreads_a_hot_tour_and_keeps_a_small_month_in_one_file(spark, tmp_path, target, configure, hot_tour):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SLICE: 100})
+    checkouts = [None, at("2024-03-01"), *[at("2024-04-01")] * 50, *[at("2024-05-01")] * 3000]
+    bookings = [
+        {"booking_id": number, "tour_id": hot_tour if number % 2 else number % 500, "checkout_at": checkout}
+        for number, checkout in enumerate(checkouts)
+    ]
+    tours = [{"tour_id": number, "tour_name": f"Tour {number}"} for number in range(400)]
+    warehouse = Warehouse(spark, write_sources(tmp_path, bookings=bookings, tours=tours, destinations=[]), target)
+    stored = warehouse.materialize("fct_bookings")
+    assert bag(stored) == bag(warehouse.compute("fct_bookings"))
+    assert max(bag(stored.selectExpr("input_file_name()")).values()) < 400
+    assert len(list(Path(target).glob("fct_bookings/checkout_month=2024-04-01/part-*"))) == 1
+
+
 def test_the_snapshot_status_reaches_the_scan(spark, awkward, plan_of):
     assert "EqualTo(booking_status,confirmed)" in plan_of(Warehouse(spark, awkward)["fct_bookings_snapshot"])
 
