@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 from enum import Enum, auto
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -23,9 +23,10 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from martkit.llm.arrays import bounds_of, continued, run_sums
+from martkit.llm.arrays import bounds_of, continued, run_sums, span_hashes
 from martkit.llm.batches import balanced_slices
-from martkit.llm.words import SPACE, Words, from_buffers, sections
+from martkit.llm.letters import LetterRuns, isolates_letters
+from martkit.llm.words import SPACE, Spans, Words, buffers, from_buffers, sections
 
 MAX_VOCABULARY_BYTES = 128 << 20
 TEXT_BYTES_AT_ONCE = 4 << 20
@@ -88,15 +89,21 @@ class Encoder:
         if any(map(SPANS_WORDS.search, self._library.tokens())):
             return Boundary.NOWHERE
         whole, _ = self._library.encode([PROBE])
-        splits = ((boundary, _decoded(split(pa.array([PROBE]), boundary)[0])) for boundary in Boundary)
-        return next(boundary for boundary, parts in splits if self._library.encode(parts)[0] == whole)
+        splits = ((boundary, split(pa.array([PROBE]), partial(_part_spans, boundary))[0]) for boundary in Boundary)
+        return next(boundary for boundary, parts in splits if self._library.encode(_decoded(parts))[0] == whole)
 
     @cached_property
     def _library(self) -> _SentencePiece | _Tokenizers:
         return LIBRARIES[self._suffix](self._vocabulary)
 
+    @cached_property
+    def _spans(self) -> Spans:
+        if self.boundary is Boundary.ANY_WHITE_SPACE_DROPPED and self._library.letter_runs:
+            return self._library.letter_runs.spans
+        return partial(_part_spans, self.boundary)
+
     def _sections(self, texts: pa.Array) -> Iterator[pa.Array]:
-        return sections(texts, spans=partial(_part_spans, self.boundary))
+        return sections(texts, spans=self._spans)
 
     def _count_section(self, texts: pa.Array) -> np.ndarray:
         ids, parts, bounds = self._look_up(texts)
@@ -108,22 +115,16 @@ class Encoder:
         return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[bounds].astype(np.int64)
 
     def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._known, self._known_ids = _KnownParts(), pa.array([], pa.list_(pa.uint32()))
 
     def _look_up(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
         """The ids of each distinct part, which of those each part is, and the bounds of the texts among the parts."""
         if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        parts, bounds = split(texts, self.boundary)
+        parts, bounds = split(texts, self._spans)
         coded = parts.dictionary_encode()
-        # Probing the few distinct parts with the many known ones builds the smaller of the two hash tables.
-        found = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
+        places, new = self._known.add(coded.dictionary)
         self._known_ids = pa.concat_arrays([self._known_ids, *self._encode_new(new)])
-        self._known = pa.concat_arrays([self._known, new])
         # The allocator would hold on to the earlier, slightly smaller copies of these two.
         pa.default_memory_pool().release_unused()
         return self._known_ids.take(places), coded.indices, bounds
@@ -136,10 +137,43 @@ class Encoder:
             yield pa.ListArray.from_arrays(bounds_of(np.array(sizes)).astype(np.int32), np.array(ids, np.uint32))
 
 
-def split(texts: pa.Array, boundary: Boundary) -> tuple[pa.Array, np.ndarray]:
+class _KnownParts:
+    """Parts in the order in which they were met, with their hashes sorted so that none is hashed again."""
+
+    def __init__(self) -> None:
+        self._parts = pa.array([], pa.binary())
+        self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.uint32)
+
+    @property
+    def nbytes(self) -> int:
+        return self._parts.nbytes + self._hashes.nbytes + self._places.nbytes
+
+    def add(self, parts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The place of each of these distinct parts, and those that had to be appended.
+
+        A hash only proposes a place and the bytes decide, so a collision at worst appends a part once more.
+        """
+        data, bounds = buffers(parts)
+        hashes = span_hashes(data, bounds[:-1], bounds[1:]).astype(np.uint32)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places, is_new = np.empty(len(parts), np.uint32), np.ones(len(parts), bool)
+        if len(self._parts):
+            places[order] = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._parts.take(places), parts).to_numpy(zero_copy_only=False)
+
+        new, is_inserted = parts.filter(is_new), is_new[order]
+        places[is_new] = len(self._parts) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[is_inserted], hashes[order[is_inserted]])
+        self._places = np.insert(self._places, slots[is_inserted], places[order[is_inserted]])
+        self._parts = pa.concat_arrays([self._parts, new])
+        return places, new
+
+
+def split(texts: pa.Array, spans: Spans) -> tuple[pa.Array, np.ndarray]:
     """The parts of all texts, and the bounds of each text among them."""
     words = Words(texts)
-    starts, ends = _part_spans(boundary, words)
+    starts, ends = spans(words)
     with_gaps = from_buffers(words.data, np.append(np.column_stack([starts, ends]), len(words.data)), pa.binary())
     return with_gaps.take(np.arange(0, len(with_gaps), 2)), np.searchsorted(starts, words.text_bounds)
 
@@ -165,6 +199,8 @@ def _decoded(parts: pa.Array) -> list[str]:
 
 
 class _SentencePiece:
+    letter_runs = None
+
     def __init__(self, vocabulary: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=vocabulary)
 
@@ -186,6 +222,7 @@ class _Tokenizers:
         self._model = Tokenizer.from_buffer(vocabulary)
         self._model.no_truncation()
         self._model.no_padding()
+        self.letter_runs = LetterRuns(self._model) if isolates_letters(vocabulary) else None
 
     def tokens(self) -> dict[str, int]:
         return self._model.get_vocab()
@@ -195,15 +232,26 @@ class _Tokenizers:
         encoded = [encoding.ids for encoding in self._model.encode_batch_fast(parts, add_special_tokens=False)]
         return list(chain.from_iterable(encoded)), list(map(len, encoded))
 
-    def encode_words(self, words: list[str]) -> tuple[list[int], np.ndarray]:
-        """The same where spaces are dropped. Words are joined into lines, as each input has a high fixed cost."""
-        word_bounds = bounds_of(np.array([len(word) + 1 for word in words]))
-        ids, starts = [], []
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same where spaces are dropped."""
+        if not self.letter_runs:
+            return self._encode_joined(words)
+        is_run, sizes = self.letter_runs.among(words), np.empty(len(words), np.int64)
+        run_ids, sizes[is_run] = self.letter_runs.encode(list(compress(words, is_run)))
+        other_ids, sizes[~is_run] = self._encode_joined(list(compress(words, ~is_run)))
+        of_run, ids = np.repeat(is_run, sizes), np.empty(sizes.sum(), np.uint32)
+        ids[of_run], ids[~of_run] = run_ids, other_ids
+        return ids, sizes
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words are joined into lines, as each input has a high fixed cost."""
+        word_bounds = bounds_of(np.array([len(word) + 1 for word in words], np.int64))
+        ids, starts = [], [word_bounds[:0]]
         for first in range(0, len(words), JOINED_WORDS):
             line = self._model.encode(" ".join(words[first : first + JOINED_WORDS]), add_special_tokens=False)
             ids += line.ids
             starts.append(np.array([start for start, _ in line.offsets], np.int64) + word_bounds[first])
-        return ids, np.diff(np.searchsorted(np.concatenate(starts), word_bounds))
+        return np.array(ids, np.uint32), np.diff(np.searchsorted(np.concatenate(starts), word_bounds))
 
 
 LIBRARIES = {".model": _SentencePiece, ".json": _Tokenizers}

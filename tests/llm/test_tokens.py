@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from functools import cache
 from pathlib import Path
+from string import punctuation
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from martkit.llm import encoding
 from martkit.llm.encoding import Boundary, Encoder, vocabulary_path
@@ -41,6 +43,17 @@ def library(name: str):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture
+def word_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
+
+
+def assert_same_ids(encoder: Encoder, tokenizer: Tokenizer, texts: list[str]) -> None:
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 @pytest.mark.parametrize("name", BOUNDARIES)
 def test_split_and_remembered_parts_give_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 150_000)
@@ -62,6 +75,52 @@ def test_a_vocabulary_with_a_token_across_words_is_never_split():
     assert encoder.encode(pa.array(["in New York"]))[0].tolist() == tokenizer.encode("in New York").ids
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows_it(word_tokenizer):
+    encoder, words = Encoder(".json", word_tokenizer.to_str().encode()), prose("once", 200).split()
+    encoder._library.encode_words = watched = Mock(wraps=encoder._library.encode_words)
+    endings = (",", ".", "?!", "'s")
+    for ending in ("", *endings):
+        assert_same_ids(encoder, word_tokenizer, [" ".join(word + ending for word in words)])
+    assert sorted(part for call in watched.call_args_list for part in call.args[0]) == sorted({*words, *endings})
+
+
+def test_only_parts_other_than_letters_take_all_steps_of_the_tokenizer(word_tokenizer):
+    encoder = Encoder(".json", word_tokenizer.to_str().encode())
+    encoder._library._model = watched = Mock(wraps=encoder._library._model)
+    assert_same_ids(encoder, word_tokenizer, [f"{prose('plain', 200)} 42 Straße ΟΔΟΣ Улица."])
+    assert [call.args[0] for call in watched.encode.call_args_list] == ["42 ."]
+
+
+def test_letters_and_punctuation_keep_their_ids_in_any_surroundings(word_tokenizer):
+    encoder = Encoder(".json", word_tokenizer.to_str().encode())
+    # Made-up texts that put each character next to letters, marks, contractions and special tokens.
+    pattern = "{0} a{0} {0}B {0}{0}. {0}'S x'{0} '{0}e, é{0}\u0338 {0}\u0301! {0}<|endoftext|>{0} <|endoftext{0}>"
+    assert_same_ids(encoder, word_tokenizer, [pattern.format(chr(point)) for point in range(0x900)])
+    assert_same_ids(encoder, word_tokenizer, [f"we{one}{other}ll" for one in punctuation for other in punctuation])
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["ell", "e.g"]),
+        lambda tokenizer: tokenizer.add_tokens(["<br/>"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("ll", "y")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+    ],
+)
+def test_letters_stay_with_their_punctuation_where_a_vocabulary_reads_them_together(word_tokenizer, change):
+    change(word_tokenizer)
+    encoder = Encoder(".json", word_tokenizer.to_str().encode())
+    assert_same_ids(encoder, word_tokenizer, ["Hello, e.g. yellow<br/> bells."])
+
+
+def test_parts_with_the_same_hash_keep_their_own_ids(word_tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "span_hashes", lambda data, starts, ends: ends - starts)
+    encoder = Encoder(".json", word_tokenizer.to_str().encode())
+    for seed in (1, 2, 1):
+        assert_same_ids(encoder, word_tokenizer, [prose(seed, 200)])
+
+
 def test_every_row_is_counted_whole(spark):
     name = "piece_bpe_32k.model"
     rows = [*enumerate([*ODD_TEXTS, prose("long", 60_000, per_line=40)]), (None, "a b c"), (3, "one")]
